@@ -42,14 +42,17 @@ def _allow_repeated_keys(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _checksum(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _sealed(text: Column) -> Column:
     """Parse ``[text, checksum]``: the checksum comes second only if the text is one value."""
-    checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _checksum(text), F.lit("]")))
 
 
 def _unsealed(sealed: str, text: Column, as_type: str) -> Column:
-    whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    whole = F.to_json(F.try_variant_get(sealed, "$[1]", "variant")) == _checksum(text)
     return F.when(whole, F.try_variant_get(sealed, "$[0]", as_type))
 
 
@@ -114,6 +117,13 @@ def _field_steps(strings: tuple[str, ...], numbers: tuple[str, ...]) -> dict[str
     def per_key(column: Callable[[str], Column]) -> Column:
         return F.struct(*[column(key).alias(key) for key in keys])
 
+    def text(key: str) -> Column:
+        content = values[key].cast("string")
+        if key in strings:
+            return content
+        # Printing a number is several times faster than casting it.
+        return F.when(types[key].isin(*_KINDS["number"]), F.to_json(values[key])).otherwise(content)
+
     # The few rows with a number that would not print as it was written are parsed a second time,
     # with every number in quotes.
     respelled = F.lit(False)
@@ -130,7 +140,7 @@ def _field_steps(strings: tuple[str, ...], numbers: tuple[str, ...]) -> dict[str
         "_sealed": _sealed(payload),
         "_values": _unsealed("_sealed", payload, struct_of("variant")),
         "_types": per_key(lambda key: _type_code(values[key])),
-        "_texts": per_key(lambda key: values[key].cast("string")),
+        "_texts": per_key(text),
         "_written": F.when(respelled, F.try_variant_get(quoted, "$", struct_of("string"))),
         "fields": once(
             F.struct(

@@ -14,12 +14,11 @@ from marketlake.operators.reports import performers
 
 def biggest_moves(silver: DataFrame, places: int = 10) -> DataFrame:
     """Each day's biggest gainers and losers; ties go to the better-ranked coin."""
-    moves = performers(silver).where(
-        (F.col("performance_label") != "neutral") & F.col("price_change_pct").isNotNull()
-    )
+    label, percentage = F.col("performance_label"), F.col("price_change_pct")
+    moves = performers(silver).where((label != "neutral") & percentage.isNotNull())
     # Spark applies a row-number limit inside each task first, so no date is shuffled whole.
-    podium = Window.partitionBy("snapshot_date", "performance_label").orderBy(
-        F.abs("price_change_pct").desc(), "market_cap_rank", "coin_id"
+    podium = Window.partitionBy("snapshot_date", label).orderBy(
+        F.when(label == "gainer", -percentage).otherwise(percentage), "market_cap_rank", "coin_id"
     )
     return (
         moves.withColumn("place", F.row_number().over(podium))

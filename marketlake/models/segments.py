@@ -39,12 +39,13 @@ def segment_coins(silver: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
     coins = materialize(coin_traits(silver))
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]
     count, *scales = coins.agg(F.count("*"), *moments).first()
-    if not count:
-        return coins.withColumn("segment", F.lit(0))
     standardised = [
-        F.round((F.col(name) - mean) / spread, 9) if spread > 1e-12 else F.lit(0.0)
+        F.round((F.col(name) - mean) / spread, 9)
         for name, (mean, spread) in zip(TRAITS, scales)
+        if count and spread > 1e-12
     ]
+    if not standardised:
+        return coins.withColumn("segment", F.lit(0))
     # K-means samples its starting centres by position. A layout that follows from the coins alone
     # makes the grouping the same on any cluster and for any order of the input.
     points = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,18 +42,14 @@ def fit_rule(field: Field) -> str:
     return "bad_text" if field.type == "string" else "overflow"
 
 
-def conform(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
+def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Exactly ``fields``, in order: absent columns get their default, mistyped ones are coerced."""
     types = dict(rows.dtypes)
-
-    def column(field: Field) -> Column | str:
-        if field.name not in types:
-            return F.expr(f"CAST({field.default} AS {field.type}) AS {field.name}")
-        if types[field.name] != field.type:
-            return coerce(F.col(field.name), field).alias(field.name)
-        return field.name
-
-    return rows.select(*map(column, fields))
+    if mistyped := [field for field in fields if types.get(field.name, field.type) != field.type]:
+        rows = rows.withColumns({field.name: coerce(F.col(field.name), field) for field in mistyped})
+    return rows.selectExpr(
+        *[f.name if f.name in types else f"CAST({f.default} AS {f.type}) AS {f.name}" for f in fields]
+    )
 
 
 def missing_checks(columns: Iterable[str]) -> list[Check]:

@@ -5,9 +5,7 @@ Keys are compared null-safely, so a NULL is a key like any other.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ def incoming(name: str) -> Column:
 
 
 def _same_key(keys: Sequence[str]) -> Column:
-    return reduce(operator.and_, [stored(key).eqNullSafe(incoming(key)) for key in keys])
+    return F.expr(" AND ".join(f"stored.`{key}` <=> incoming.`{key}`" for key in keys))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,12 +58,14 @@ def upsert(
     to a condition on ``stored`` and ``incoming`` under which it is overwritten. An update to NULL
     counts like any other.
     """
-    conditions = update if isinstance(update, Mapping) else dict.fromkeys(update, F.lit(True))
     is_new, has_news = stored("_present").isNull(), incoming("_present").isNotNull()
+    if isinstance(update, Mapping):
+        takes = {name: is_new | (has_news & condition) for name, condition in update.items()}
+    else:
+        takes = dict.fromkeys(update, has_news)
 
     def merged(name: str) -> Column:
-        take = is_new | (has_news & conditions[name]) if name in conditions else is_new
-        return F.when(take, incoming(name)).otherwise(stored(name)).alias(name)
+        return F.when(takes.get(name, is_new), incoming(name)).otherwise(stored(name)).alias(name)
 
     old = target.withColumn("_present", F.lit(True)).alias("stored")
     new = rows.withColumn("_present", F.lit(True)).alias("incoming")

@@ -17,6 +17,8 @@ SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run generates several hundred classes; at the default of 100 each run compiles them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

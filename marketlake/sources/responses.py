@@ -14,14 +14,16 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def read_response_files(
     spark: SparkSession, folder: str, source_name: str, stream: bool = False
 ) -> DataFrame:
-    """The ``*.json`` files of ``folder`` as pages, in a batch or as a stream.
+    """The ``*.json`` files under ``folder`` as pages, in a batch or as a stream.
 
     A file's name ends in its page id, a unique number that rises in the order of saving, such as
     ``markets-20250425060000.json``; a name without one is an error. The file's modification time
     is taken as the time of the request.
     """
     reader = spark.readStream if stream else spark.read
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder, pathGlobFilter="*.json")
+    files = reader.load(
+        folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
     number = F.regexp_extract("path", r"(\d+)\.json$", 1).try_cast("bigint")
     unnamed = F.raise_error(F.concat(F.lit("no page id in the name of "), F.col("path")))
     pages = files.select(

@@ -105,7 +105,7 @@ class TableStore:
             names = set(map(str, partitions))
             rows = self._scan(table, lambda name: name in names)
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
-        return rows.select(*[field.name for field in table.fields + table.tracking])
+        return rows.selectExpr(*[field.name for field in table.fields + table.tracking])
 
     def read_since(self, table: Table, cursor: int) -> DataFrame:
         """The rows of ``table`` whose ingestion id is above ``cursor``."""

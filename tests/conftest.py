@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from marketlake.session import build_session
-from tests.support import settings
+from tests.odd_tables import odd_tables
+from tests.support import add_rows, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The optimizing compiler costs more than it gains on inputs this small.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,6 +30,38 @@ def data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data) -> str:
+    return str(data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(data) -> str:
+    return str(data / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request) -> str:
+    """An input folder: once the sample tables and once the hostile ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def root(tmp_path) -> str:
+    """A place for a new warehouse."""
+    return str(tmp_path / "warehouse")
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps even tiny shuffles in eight partitions, so that their boundaries are exercised."""

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -134,12 +135,26 @@ def read_rows(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
-def sql(folder, statement: str) -> duckdb.DuckDBPyConnection:
+def sql(folder, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(folder) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection.execute(statement)
+    return connection.sql(statement)
+
+
+def grouped(rows, column: str) -> dict[object, list]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(row[column], []).append(row)
+    return groups
+
+
+def return_matrix(folder) -> pd.DataFrame:
+    """Coins with at least thirty returns by dates, with 0 where a coin has none."""
+    returns = sql(folder, definition("log_returns")).df()
+    matrix = returns.pivot(index="coin_id", columns="snapshot_date", values="daily_return")
+    return matrix.dropna(thresh=30).dropna(axis=1, how="all").fillna(0)
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -168,7 +183,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_definition(result: DataFrame, folder, name: str) -> None:
     expected = sql(folder, definition(name))
-    assert result.columns == [column[0] for column in expected.description]
+    assert result.columns == expected.columns
     assert_same_rows(result.collect(), expected.fetchall())
 
 
