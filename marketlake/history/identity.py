@@ -52,29 +52,29 @@ def shared_symbols(bronze: DataFrame) -> DataFrame:
 def alias_groups(silver: DataFrame) -> DataFrame:
     """Coins grouped by the names they ever shared, through chains of any length.
 
-    Each bearer of a name is linked to that name's least coin only, so a name shared by a million
-    coins makes a million links and not their square.
+    Each name is represented by its least coin, and only renamed coins link one representative to
+    another. A name shared by a million coins is thus one node of the graph that is iterated on.
     """
     names = materialize(
         silver.select("coin_id", "coin_name")
         .distinct()
         .select("coin_id", match_key(F.col("coin_name")).alias("name_key"))
+        .distinct()
     )
-    named = names.where(F.col("name_key").isNotNull())
-    first_bearers = named.groupBy("name_key").agg(F.min("coin_id").alias("bearer"))
-    links = join_back(named, first_bearers, ["name_key"]).select("coin_id", "bearer")
-    roots = connected_components(links).toDF("coin_id", "root")
+    bearers = names.dropna().groupBy("name_key").agg(F.min("coin_id").alias("bearer"))
+    borne = materialize(join_back(names, bearers, ["name_key"], "left").drop("name_key"))
 
-    # Every name is counted once, at its least coin.
-    names_led = first_bearers.groupBy(F.col("bearer").alias("coin_id")).count()
-    members = materialize(
-        names.select("coin_id")
-        .distinct()
-        .join(roots, "coin_id", "left")
-        .join(names_led, "coin_id", "left")
-        .select("coin_id", F.coalesce("root", "coin_id").alias("group_id"), "count")
+    # A coin has at most one name per date, so this window is small.
+    anchored = borne.select("bearer", F.min("bearer").over(Window.partitionBy("coin_id")).alias("to"))
+    roots = connected_components(anchored).toDF("anchor", "root")
+    coins = borne.groupBy("coin_id").agg(
+        F.coalesce(F.min("bearer"), "coin_id").alias("anchor"),
+        F.count_if(F.col("bearer") == F.col("coin_id")).alias("names_represented"),
+    )
+    members = join_back(coins, roots, ["anchor"], "left").withColumn(
+        "group_id", F.coalesce("root", "anchor")
     )
     groups = members.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), F.zeroifnull(F.sum("count")).alias("group_names")
+        F.count("*").alias("group_size"), F.sum("names_represented").alias("group_names")
     )
-    return join_back(members.drop("count"), groups, ["group_id"])
+    return join_back(members.select("coin_id", "group_id"), groups, ["group_id"])

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_of, stamp
-from marketlake.functions.decimals import ratio
+from marketlake.functions.decimals import percent, ratio, total_cap
+from marketlake.functions.market import change_pct
 from marketlake.operators.layers import opening_quote
+from marketlake.operators.merge import join_back
 from marketlake.operators.ordered import as_of_join
-from marketlake.session import cached
+from marketlake.operators.reports import dominance, performers
+from marketlake.session import cached, materialize
 
 _FETCH_ORDER = ("extraction_timestamp", "ingestion_id")
 
@@ -81,21 +84,36 @@ def restatements(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _opening_and_closing(quotes: DataFrame) -> DataFrame:
+    """Per coin and date, the closing price and cap beside those of the opening quote."""
+    opening = opening_quote(
+        F.col("created_at").alias("opened_at"),
+        F.col("current_price").alias("opening_price"),
+        F.col("market_cap").alias("opening_cap"),
+    )
+    closing = F.max_by(F.struct("current_price", "market_cap", "market_cap_rank"), "ingestion_id")
+    return (
+        quotes.groupBy("coin_id", date_of("created_at").alias("snapshot_date"))
+        .agg(opening.alias("opening"), closing.alias("closing"))
+        .select("coin_id", "snapshot_date", "opening.*", "closing.*")
+    )
+
+
 def cursor_drift(quotes: DataFrame) -> DataFrame:
     """Per day, the summary that refreshing from new rows only leaves, beside the true one.
 
     Each refresh overwrites the summary with just the coins that opened in its batch, so the last
     batch in which any coin opened is the one that stays.
     """
-    days = quotes.groupBy("coin_id", date_of("created_at").alias("snapshot_date")).agg(
-        opening_quote("created_at", "current_price", "market_cap").alias("opening"),
-        F.max_by(F.struct("current_price", "market_cap"), "ingestion_id").alias("closing"),
-    )
-    batches = days.groupBy("snapshot_date", F.col("opening.created_at").alias("opened_at")).agg(
-        F.count("*").alias("coins"),
-        F.sum("opening.market_cap").alias("opening_cap"),
-        F.sum("closing.market_cap").alias("closing_cap"),
-        F.count_if(F.col("opening.current_price") != F.col("closing.current_price")).alias("stale"),
+    batches = (
+        _opening_and_closing(quotes)
+        .groupBy("snapshot_date", "opened_at")
+        .agg(
+            F.count("*").alias("coins"),
+            F.sum("opening_cap").alias("opening_cap"),
+            F.sum("market_cap").alias("closing_cap"),
+            F.count_if(F.col("opening_price") != F.col("current_price")).alias("stale"),
+        )
     )
     return batches.groupBy("snapshot_date").agg(
         F.max_by("coins", "opened_at").alias("cursor_coins"),
@@ -107,6 +125,27 @@ def cursor_drift(quotes: DataFrame) -> DataFrame:
     )
 
 
+def as_first_published(quotes: DataFrame) -> DataFrame:
+    """The move and share that refreshing from new rows after every batch leaves for each snapshot.
+
+    Such a refresh sees a snapshot only once, when it opens: its opening price is compared with the
+    previous close, and its share is taken of the coins that opened in the same batch. The true
+    figures stand beside them. One pass gives what replaying every batch would.
+    """
+    days = materialize(_opening_and_closing(quotes))
+    cohort = ["snapshot_date", "opened_at"]
+    cohort_caps = days.groupBy(*cohort).agg(total_cap("opening_cap").alias("cohort_cap"))
+    true = join_back(performers(dominance(days)), cohort_caps, cohort)
+    return true.select(
+        "snapshot_date",
+        "coin_id",
+        change_pct(F.col("opening_price"), F.col("previous_price")).alias("published_change_pct"),
+        "price_change_pct",
+        percent(F.col("opening_cap"), F.col("cohort_cap")).alias("published_dominance_pct"),
+        "dominance_pct",
+    )
+
+
 def in_top_coin(quotes: DataFrame, max_age: timedelta = timedelta(hours=24)) -> DataFrame:
     """Every price in units of the latest rank-1 quote fetched at most ``max_age`` before it."""
     is_base = (F.col("market_cap_rank") == 1) & (F.col("current_price") > 0)

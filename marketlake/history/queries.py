@@ -35,6 +35,11 @@ def gold_cursor_drift(spark: SparkSession, folder: str) -> DataFrame:
     return intraday.cursor_drift(read_quotes(spark, folder))
 
 
+def gold_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each coin's move and share as refreshes from new rows only left them, beside the truth."""
+    return intraday.as_first_published(read_quotes(spark, folder))
+
+
 def prices_in_top_coin(spark: SparkSession, folder: str) -> DataFrame:
     """Every quote in units of the top-ranked coin, at the price known when it was fetched."""
     return intraday.in_top_coin(read_quotes(spark, folder))

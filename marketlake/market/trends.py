@@ -47,26 +47,25 @@ def smoothed_indicators(
     """Exponential moving averages and the relative strength index over each coin's history.
 
     These are recursions, which no window function expresses. Each history travels as one array,
-    so that pandas can smooth thousands of coins per call.
+    and NumPy advances thousands of coins by one snapshot at a time.
     """
+    averages = [f"ema_{span}" for span in spans]
+    smoothed = [*averages, "gain", "loss"]
+    alphas = np.array([2 / (span + 1) for span in spans] + [1 / rsi_period] * 2)
 
     def smooth_histories(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for coins in batches:
-            owner = np.repeat(np.arange(len(coins)), coins["days"].map(len))
-            price = pd.Series(np.concatenate(coins["prices"].to_numpy()))
-            move = pd.Series(np.concatenate(coins["moves"].to_numpy()), dtype=float)
-            result = pd.DataFrame(
-                {
-                    "coin_id": coins["coin_id"].to_numpy()[owner],
-                    "day": np.concatenate(coins["days"].to_numpy()),
-                }
-            )
-            series = {f"ema_{span}": (price, 2 / (span + 1)) for span in spans}
-            series["gain"] = (move.clip(lower=0), 1 / rsi_period)
-            series["loss"] = ((-move).clip(lower=0), 1 / rsi_period)
-            for name, (values, alpha) in series.items():
-                result[name] = values.groupby(owner).ewm(alpha=alpha, adjust=False).mean().to_numpy()
-            yield result
+            lengths = coins["days"].map(len).to_numpy()
+            starts = lengths.cumsum() - lengths
+            days, prices, moves = (np.concatenate(coins[c].array) for c in ("days", "prices", "moves"))
+            series = np.column_stack([prices] * len(spans) + [moves.clip(0), (-moves).clip(0)])
+            for step in range(1, lengths.max()):
+                rows = starts[lengths > step] + step
+                new, last = series[rows], series[rows - 1]
+                # Gains and losses have no value on the first snapshot and begin on the second.
+                series[rows] = np.where(np.isnan(last), new, alphas * new + (1 - alphas) * last)
+            owners = coins["coin_id"].to_numpy().repeat(lengths)
+            yield pd.DataFrame(series, columns=smoothed).assign(coin_id=owners, day=days)
 
     price = F.col("current_price")
     point = F.struct(
@@ -80,8 +79,7 @@ def smoothed_indicators(
         .agg(F.sort_array(F.collect_list("point")).alias("points"))
         .select("coin_id", "points.days", "points.prices", "points.moves")
     )
-    averages = [f"ema_{span}" for span in spans]
-    doubles = ", ".join(f"{name} double" for name in [*averages, "gain", "loss"])
+    doubles = ", ".join(f"{name} double" for name in smoothed)
     return histories.mapInPandas(smooth_histories, f"coin_id string, day int, {doubles}").select(
         "coin_id",
         F.date_from_unix_date("day").alias("snapshot_date"),

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.monitoring import delivery, feeds, payloads, rejections, snapshots
+from marketlake.operators.constraints import violations
 from marketlake.operators.quotes import dated_quotes
-from marketlake.schemas import BRONZE, QUALITY_LOG, RUN_EVENTS, SILVER
+from marketlake.operators.runs import latest_metrics
+from marketlake.schemas import BRONZE, LANDING, QUALITY_LOG, RUN_EVENTS, SILVER, STAGING
 from marketlake.sources.tables import read_landing, read_pages, read_silver, read_table
 from marketlake.sources.warehouse import SILVER_STAGE, Warehouse
 
@@ -32,6 +37,16 @@ def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.pending_violations(read_landing(spark, folder), bronze)
 
 
+def table_integrity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Check the stored layers against their keys, required columns and text lengths."""
+    house = Warehouse(spark, warehouse, opening=folder)
+    reports = [
+        violations(house.read(table), table).select(F.lit(table.name).alias("table_name"), "*")
+        for table in (LANDING, STAGING, BRONZE, SILVER)
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Which validation rules fail, per day and source."""
     return rejections.failures_by_field(read_landing(spark, folder))
@@ -91,6 +106,11 @@ def latest_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.feed_quality(events, counts)
 
 
+def newest_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of the newest quality row of any feed, or zeros if there is none."""
+    return latest_metrics(read_table(spark, folder, QUALITY_LOG))
+
+
 def run_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's outcomes, run times, most failing task and missed slots."""
     return feeds.reliability(read_table(spark, folder, RUN_EVENTS))

@@ -57,13 +57,14 @@ def missing_checks(columns: Iterable[str]) -> list[Check]:
     return [Check(name, "missing", F.col(name).isNull()) for name in columns]
 
 
-def table_checks(table: Table) -> list[Check]:
-    """The row-level constraints of ``table``, for rows that have all its columns in any type."""
+def table_checks(table: Table, types: dict[str, str]) -> list[Check]:
+    """The row-level constraints of ``table`` that columns of the given ``types`` could break."""
     checks = missing_checks(field.name for field in table.fields if field.required)
     for field in table.fields:
-        value = F.col(field.name)
-        unfit = value.isNotNull() & coerce(value, field).isNull()
-        checks.append(Check(field.name, fit_rule(field), unfit))
+        if field.max_length is not None or types[field.name] != field.type:
+            value = F.col(field.name)
+            unfit = value.isNotNull() & coerce(value, field).isNull()
+            checks.append(Check(field.name, fit_rule(field), unfit))
     return checks
 
 
@@ -109,7 +110,8 @@ def count_violations(
 
 def violations(rows: DataFrame, table: Table) -> DataFrame:
     """How many of ``rows`` break each constraint of ``table``, its key included."""
-    return count_violations(rows, table_checks(table), (",".join(table.key), F.struct(*table.key)))
+    key = (",".join(table.key), F.struct(*table.key))
+    return count_violations(rows, table_checks(table, dict(rows.dtypes)), key)
 
 
 def require_fit(rows: DataFrame, table: Table) -> DataFrame:

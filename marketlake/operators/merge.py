@@ -10,6 +10,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.session import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def stored(name: str) -> Column:
     """A column of the existing row, for the conditions of ``upsert``."""
@@ -41,6 +46,21 @@ def absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.alias("incoming").join(known, _same_key(keys), "left_anti")
 
 
+def having_key(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The ``rows`` whose key is in ``keys``, which has one string column.
+
+    The keys are measured first. Few are broadcast, so that ``rows`` are filtered where they are
+    read; many go through an ordinary shuffle join.
+    """
+    (key,) = keys.columns
+    keys = materialize(keys)
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
+    if size is None:
+        return rows.limit(0)
+    matches = rows.join(F.broadcast(keys) if size <= max_bytes else keys, key, "left_semi")
+    return matches.select(*rows.columns)
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` plus the ``rows`` with unseen keys. An existing row always wins."""
     return target.unionByName(absent(target, rows, keys))

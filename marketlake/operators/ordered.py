@@ -52,6 +52,7 @@ def running(
     results = [*values, *(f"{name}_overall" for name in values)]
     return (
         ranges.unionByName(carried, allowMissingColumns=True)
+        .repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
         .withColumns({name: aggregate(name).over(frame) for name in results})
         .where(F.col("_carried").isNull())
         .drop("_range", "_carried")

@@ -31,7 +31,7 @@ def _typed_fields() -> Column:
 
 def with_quote_columns(parsed: DataFrame) -> DataFrame:
     """Add the six typed columns from ``fields``; a value that does not fit becomes NULL."""
-    return parsed.select("*", _typed_fields())
+    return parsed.drop(*QUOTE_COLUMNS).select("*", _typed_fields())
 
 
 def fits() -> Column:

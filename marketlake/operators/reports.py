@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.decimals import mean_price, percent, total_cap
 from marketlake.functions.market import change, change_pct, direction, largest_first, tier
 from marketlake.operators.calendar import join_per_date, with_previous
-from marketlake.operators.merge import upsert
+from marketlake.operators.merge import having_key, upsert
 from marketlake.schemas import DOMINANCE, NAMES, PERFORMERS, SUMMARY, Table
 
 # The columns that keep their first value when a report row is written again.
@@ -57,23 +57,20 @@ def performers(silver: DataFrame) -> DataFrame:
     )
 
 
-def performers_from(silver: DataFrame, first: date) -> DataFrame:
-    """``performers`` for the dates from ``first`` on.
+def performers_from(silver: DataFrame, first: date, nearby_days: int = 3) -> DataFrame:
+    """``performers`` for the dates from ``first`` on, without shuffling the whole history.
 
-    Of the older history only three columns are read, and they are reduced to one price per coin
-    before they meet the window.
+    Nearly every coin finds its previous snapshot within ``nearby_days``. Older dates are searched
+    only for the coins that are new or returning, and not read at all if there are none.
     """
-    recent = F.col("snapshot_date") >= first
-    last_known = (
-        silver.where(~recent)
-        .groupBy("coin_id")
-        .agg(
-            F.max_by("current_price", "snapshot_date").alias("current_price"),
-            F.max("snapshot_date").alias("snapshot_date"),
-        )
-    )
-    history = silver.where(recent).unionByName(last_known, allowMissingColumns=True)
-    return performers(history).where(recent)
+    day = F.col("snapshot_date")
+    nearby = day >= first - timedelta(nearby_days)
+    prices = silver.select("coin_id", day, "current_price")
+    sightings = prices.where(nearby).groupBy("coin_id").agg(F.min(day).alias("earliest"))
+    newcomers = sightings.where(F.col("earliest") >= first).select("coin_id")
+    earlier = prices.where(nearby & (day < first)).union(having_key(prices.where(~nearby), newcomers))
+    history = silver.where(day >= first).unionByName(earlier, allowMissingColumns=True)
+    return performers(history).where(day >= first)
 
 
 def with_day_total(silver: DataFrame) -> DataFrame:

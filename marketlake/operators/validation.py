@@ -96,11 +96,10 @@ def _verdict(rules: tuple[Rule, ...]) -> tuple[Column, dict[str, Column]]:
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Judge each row's ``payload``, adding ``valid``, ``errors`` and ``failed_fields``."""
+    """Judge each ``payload``, adding ``valid``, ``errors``, ``failed_fields`` and ``fields``."""
     rules = tuple(rules or quote_rules())
     valid, failures = _verdict(rules)
-    judged = with_rule_fields(rows, rules).withColumn("valid", valid).withColumns(failures)
-    return judged.drop("fields")
+    return with_rule_fields(rows, rules).withColumn("valid", valid).withColumns(failures)
 
 
 def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:

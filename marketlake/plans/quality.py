@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.backlog import scan_since
+from marketlake.operators.quotes import with_quote_columns
 from marketlake.operators.validation import (
     MIN_SCORE,
     quality_gate,
@@ -53,10 +54,10 @@ class QualityReport(NamedTuple):
 
 
 def judge(rows: DataFrame, clock: Column) -> DataFrame:
-    """Validated landing rows stamped with ``clock``, cut down to what ``route`` needs."""
-    return validate(rows).select(
-        "ingestion_id", "page_id", "payload", "valid", "errors", clock.alias("created_at")
-    )
+    """Validated and typed landing rows stamped with ``clock``, as ``route`` needs them."""
+    judged = with_quote_columns(validate(rows))
+    stamped = judged.withColumns({"created_at": clock, "typed": F.lit(True)})
+    return stamped.selectExpr(*STAGING.all_columns, "valid", "errors")
 
 
 def route(store: TableStore, judged: DataFrame, load: Load) -> None:
@@ -77,9 +78,9 @@ def record_metrics(store: TableStore, judged: DataFrame, load: Load, min_score:
         store.replace(QUALITY_METRICS, quality_metrics(uncounted, min_score), load)
 
 
-def _report(counts: DataFrame, min_score: float) -> QualityReport:
-    totals = counts.agg(*[F.sum(name).alias(name) for name in ("total_records", "valid_records")])
-    return QualityReport(*quality_gate(totals, min_score).select(*QualityReport._fields).first())
+def _report(rows: DataFrame, total: Column, valid: Column, min_score: float) -> QualityReport:
+    counts = rows.agg(total.alias("total_records"), valid.alias("valid_records"))
+    return QualityReport(**quality_gate(counts, min_score).first().asDict())
 
 
 def check_quality(
@@ -93,9 +94,10 @@ def check_quality(
     if load is None:
         return None
     with cached(judge(spread(rows, "ingestion_id"), clock)) as judged:
-        report, *_ = concurrently(
+        # Counting first fills the cache, so that the writes do not race to parse the same rows.
+        report = _report(judged, F.count("*"), F.count_if("valid"), min_score)
+        concurrently(
             warehouse.spark,
-            lambda: _report(quality_metrics(judged), min_score),
             lambda: route(warehouse, judged, load),
             lambda: record_metrics(warehouse, judged, load, min_score),
         )
@@ -106,7 +108,10 @@ def check_quality(
 def last_report(store: TableStore, min_score: float = MIN_SCORE) -> QualityReport | None:
     """The stored result of the most recent load, judged against ``min_score``."""
     load_end = store.highest_partition(QUALITY_METRICS)
-    return None if load_end is None else _report(store.read(QUALITY_METRICS, [load_end]), min_score)
+    if load_end is None:
+        return None
+    metrics = store.read(QUALITY_METRICS, [load_end])
+    return _report(metrics, F.sum("total_records"), F.sum("valid_records"), min_score)
 
 
 def enforce_gate(

@@ -33,7 +33,13 @@ from marketlake.plans.gold import (
 )
 from marketlake.plans.landing import land_pages
 from marketlake.plans.medallion import catch_up, cut_into_loads, run_batch
-from marketlake.plans.quality import QualityGateError, check_quality, record_metrics
+from marketlake.plans.quality import (
+    Gate,
+    QualityGateError,
+    check_quality,
+    enforce_gate,
+    record_metrics,
+)
 from marketlake.plans.recovery import daily_balance, load_with_stops
 from marketlake.plans.refine import report_misfits, update_bronze, update_silver
 from marketlake.schemas import (
@@ -102,11 +108,13 @@ def quality_check(
     warehouse: str | None = None,
     clock: datetime = datetime(2025, 4, 30),
     min_score: float = MIN_SCORE,
+    gate: Gate = Gate.WARN,
 ) -> DataFrame:
     """Stage or quarantine the unread landing rows; returns the load's counts and its verdict."""
     house = Warehouse(spark, warehouse, opening=folder)
     staged_before = house.read(STAGING).count()
     report = check_quality(house, stamp(clock), min_score)
+    enforce_gate(house, report, gate, min_score)
     total, valid = report[:2] if report else (0, 0)
     counts = house.read(STAGING).agg(
         F.lit(total).cast("bigint").alias("total_records"),

@@ -19,15 +19,19 @@ from marketlake.operators.layers import (
 )
 from marketlake.operators.quotes import QUOTE_COLUMNS, candidate_quotes, fit_checks, fits, set_aside
 from marketlake.schemas import BRONZE, SET_ASIDE, SILVER
-from marketlake.session import cached, concurrently
+from marketlake.session import concurrently, materialize
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import BRONZE_STAGE, SILVER_STAGE, Warehouse
 
 
 def _candidates(staged: DataFrame) -> DataFrame:
-    typed = candidate_quotes(spread(staged, "ingestion_id"))
-    return typed.select(*QUOTE_COLUMNS, "ingestion_id", "page_id", "created_at")
+    """Staged rows as typed quotes. Only those of the opening table still need parsing."""
+    columns = [*QUOTE_COLUMNS, "ingestion_id", "page_id", "created_at"]
+    typed, raw = staged.where("typed").selectExpr(*columns), staged.where("NOT typed")
+    if raw.isEmpty():
+        return typed
+    return typed.union(materialize(candidate_quotes(spread(raw, "ingestion_id")).select(*columns)))
 
 
 def report_misfits(store: TableStore, candidates: DataFrame, load: Load) -> None:
@@ -40,13 +44,13 @@ def update_bronze(warehouse: Warehouse, clock: datetime) -> None:
     staged, load = warehouse.next_load(BRONZE_STAGE)
     if load is None:
         return
-    with cached(_candidates(staged)) as candidates:
-        merged = current_state(warehouse.read(BRONZE), candidates.where(fits()), stamp(clock))
-        concurrently(
-            warehouse.spark,
-            lambda: report_misfits(warehouse, candidates, load),
-            lambda: warehouse.replace(BRONZE, merged),
-        )
+    candidates = _candidates(staged)
+    merged = current_state(warehouse.read(BRONZE), candidates.where(fits()), stamp(clock))
+    concurrently(
+        warehouse.spark,
+        lambda: report_misfits(warehouse, candidates, load),
+        lambda: warehouse.replace(BRONZE, merged),
+    )
     warehouse.move_cursor(BRONZE_STAGE, load.through)
 
 
@@ -70,20 +74,20 @@ def absorb_staged(warehouse: Warehouse) -> None:
     """Bring bronze and silver up to date with staged quotes that keep their own clock.
 
     Such a load can span many days, of which bronze would remember only the last. Silver therefore
-    reads staging too, and the two stages share one parse.
+    reads staging too, and the two stages run side by side.
     """
     cursors = {stage: warehouse.cursor(stage) for stage in (BRONZE_STAGE, SILVER_STAGE)}
     staged, load = warehouse.next_load(BRONZE_STAGE, after=min(cursors.values()))
     if load is None:
         return
-    with cached(_candidates(staged)) as candidates:
-        quotes = {stage: scan_since(candidates.where(fits()), at) for stage, at in cursors.items()}
-        concurrently(
-            warehouse.spark,
-            lambda: report_misfits(warehouse, candidates, load),
-            lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
-            lambda: warehouse.merge(SILVER, days_of(quotes[SILVER_STAGE]), absorb_days),
-        )
+    candidates = _candidates(staged)
+    quotes = {stage: scan_since(candidates.where(fits()), at) for stage, at in cursors.items()}
+    concurrently(
+        warehouse.spark,
+        lambda: report_misfits(warehouse, candidates, load),
+        lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
+        lambda: warehouse.merge(SILVER, days_of(quotes[SILVER_STAGE]), absorb_days),
+    )
     for stage, position in cursors.items():
         if position < load.through:
             warehouse.move_cursor(stage, load.through)

@@ -42,10 +42,17 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the public columns."""
         return [field.name for field in self.fields]
 
+    @property
+    def all_columns(self) -> list[str]:
+        """The names of the public and the tracking columns."""
+        return [field.name for field in self.fields + self.tracking]
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
+        """Everything that is written, the partition column included."""
         return tuple(dict.fromkeys((*self.fields, *self.tracking, self.partition)))
 
 
@@ -125,7 +132,8 @@ STAGING = Table(
     (INGESTION_ID, Field("payload", "string", required=True), CREATED_AT),
     key=("ingestion_id",),
     partition=BY_LOAD,
-    tracking=(PAGE_ID,),
+    # Validation has parsed the payload anyway, so it leaves the typed columns for later stages.
+    tracking=(PAGE_ID, *QUOTE_FIELDS, Field("typed", "boolean", default="false")),
 )
 
 QUARANTINE = Table(

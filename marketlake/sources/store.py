@@ -61,9 +61,9 @@ class TableStore:
         path = self._hadoop_path(location)
         return path.getFileSystem(self._hadoop_conf), path
 
-    def create(self, table: Table) -> None:
-        """Make the table's folder if it is missing."""
-        files, path = self._locate(self.path(table))
+    def make_folder(self, location: str) -> None:
+        """Create a folder if it is missing."""
+        files, path = self._locate(location)
         files.mkdirs(path)
 
     def partitions(self, table: Table) -> list[str]:
@@ -105,7 +105,7 @@ class TableStore:
             names = set(map(str, partitions))
             rows = self._scan(table, lambda name: name in names)
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
-        return rows.selectExpr(*[field.name for field in table.fields + table.tracking])
+        return rows.selectExpr(*table.all_columns)
 
     def read_since(self, table: Table, cursor: int) -> DataFrame:
         """The rows of ``table`` whose ingestion id is above ``cursor``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators.constraints import conform
 from marketlake.operators.quotes import project_quotes
@@ -21,14 +22,18 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def spread(scan: DataFrame, unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that has fewer than half as many splits as cores.
+    """Give every core a share of a scan that would leave more than half of them idle.
 
     Parsing JSON costs far more than moving a few splits. Larger inputs are left as they are. A
     stream has no splits to count, so it names a batch read that it is ``sized_like``.
     """
+    sample = scan if sized_like is None else sized_like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
-    return scan.repartition(cores, unique_key) if splits * 2 < cores else scan
+    splits = sample.rdd.getNumPartitions()
+    if len(sample.inputFiles()) < cores / 2 <= splits <= cores:
+        # A Parquet row group cannot be divided, so most splits of a few small files may be empty.
+        splits = sample.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, unique_key) if splits < cores / 2 else scan
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,7 @@ class Warehouse(TableStore):
     def initialize(self) -> None:
         """Create missing tables and seed missing cursors. Harmless on a warehouse in use."""
         for table in MEDALLION_TABLES:
-            self.create(table)
+            self.make_folder(self.path(table))
         self.seed_cursors()
 
     def cursor(self, stage: str) -> int:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.operators.constraints import conform
+from marketlake.operators.merge import absent
 from marketlake.schemas import Table, ddl
 from marketlake.sources.store import TableStore
 from marketlake.sources.tables import read_table, spread, table_path
@@ -24,24 +26,30 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder.
     stream = reader.parquet(f"{folder}/{{{table.name}.parquet}}")
-    stream = spread(stream, table.key[0], sized_like=read_table(spark, folder, table))
+    batch = read_table(spark, folder, table)
+    if files_per_batch is not None and (files := batch.inputFiles()[:files_per_batch]):
+        batch = spark.read.schema(ddl(table.fields)).parquet(*map(unquote, files))
+    stream = spread(stream, table.key[0], sized_like=batch)
     return conform(stream, table.fields + table.tracking)
 
 
 def stream_in_steps(store: TableStore, folder: str, table: Table, steps: int) -> DataFrame:
     """A stream that works off a table's backlog in ``steps`` micro-batches, each one committed.
 
-    A micro-batch is made of whole files, so an archive kept as one file is first split into the
-    store, once.
+    A micro-batch is made of whole files. The rows of an archive that is kept as one file are
+    therefore split into an inbox in the store first, except those that are already there.
     """
-    archive = read_table(store.spark, folder, table)
-    files = archive.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{table.name}.parquet"):
+    spark = store.spark
+    archive = read_table(spark, folder, table)
+    if any(file.endswith(f"/{table.name}.parquet") for file in archive.inputFiles()):
         folder = f"{store.root}/inbox"
-        parts = archive.repartitionByRange(max(steps, archive.rdd.getNumPartitions()), *table.key)
-        parts.write.mode("ignore").parquet(table_path(folder, table))
-        files = read_table(store.spark, folder, table).inputFiles()
-    return stream_table(store.spark, folder, table, max(math.ceil(len(files) / steps), 1))
+        store.make_folder(table_path(folder, table))
+        unfiled = absent(read_table(spark, folder, table), archive, table.key)
+        if not unfiled.isEmpty():
+            parts = unfiled.repartitionByRange(max(steps, archive.rdd.getNumPartitions()), *table.key)
+            parts.write.mode("append").parquet(table_path(folder, table))
+    files = len(read_table(spark, folder, table).inputFiles())
+    return stream_table(spark, folder, table, max(math.ceil(files / steps), 1))
 
 
 def each_batch(

@@ -19,6 +19,12 @@ RANGED = [
     "market_breadth",
     "market_concentration",
 ]
+FIXED_SIZE = {
+    "stage_backlog": 4,
+    "schema_violations": 13,
+    "table_integrity": 27,
+    "newest_quality_counts": 1,
+}
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -33,5 +39,4 @@ def test_result_does_not_depend_on_partition_boundaries(spark, odd, many_partiti
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_tables(spark, empty, name):
-    fixed_size = {"stage_backlog": 4, "schema_violations": 13}
-    assert len(QUERIES[name](spark, empty).collect()) == fixed_size.get(name, 0)
+    assert len(QUERIES[name](spark, empty).collect()) == FIXED_SIZE.get(name, 0)
