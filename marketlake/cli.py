@@ -40,7 +40,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         page_reader=from_files if options.responses_from else read_pages,
     )
     checked, valid = run.quality[:2] if run.quality else (0, 0)
-    print(f"run {run.run_id}: {valid} of {checked} quotes valid, {len(run.gold_dates)} dates reported")
+    dates = len(run.gold_dates)
+    print(f"run {run.run_id}: {valid} of {checked} quotes valid, report dates refreshed: {dates}")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

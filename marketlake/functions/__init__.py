@@ -1 +1 @@
-"""Row-level expressions. All are built-in Spark functions and run inside the JVM."""
+"""Row-level building blocks: column expressions for time, decimals, JSON, text and prices."""

@@ -65,8 +65,8 @@ def alias_groups(silver: DataFrame) -> DataFrame:
     borne = materialize(join_back(names, bearers, ["name_key"], "left").drop("name_key"))
 
     # A coin has at most one name per date, so this window is small.
-    anchored = borne.select("bearer", F.min("bearer").over(Window.partitionBy("coin_id")).alias("to"))
-    roots = connected_components(anchored).toDF("anchor", "root")
+    anchor = F.min("bearer").over(Window.partitionBy("coin_id")).alias("anchor")
+    roots = connected_components(borne.select("bearer", anchor)).toDF("anchor", "root")
     coins = borne.groupBy("coin_id").agg(
         F.coalesce(F.min("bearer"), "coin_id").alias("anchor"),
         F.count_if(F.col("bearer") == F.col("coin_id")).alias("names_represented"),

@@ -102,7 +102,8 @@ def chained_index(silver: DataFrame, base: float = 1000.0, max_ratio: int = 5) -
     per_date = links.groupBy("snapshot_date").agg(
         F.count_if(member).alias("members"), F.coalesce(growth, F.lit(1.0)).alias("growth")
     )
-    return per_date.withColumn("index_level", base * F.product("growth").over(so_far(across_dates())))
+    level = base * F.product("growth").over(so_far(across_dates()))
+    return per_date.withColumn("index_level", level)
 
 
 def capped_weights(silver: DataFrame, limit: float = 0.1) -> DataFrame:

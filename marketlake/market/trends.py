@@ -16,17 +16,11 @@ from marketlake.operators.reports import performers
 
 def crossovers(silver: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     """Mean prices over two spans of calendar days, and the days on which they cross."""
-    windowed = silver
-    for days in (short, long):
-        windowed = windowed.withColumns(
-            {
-                f"sum_{days}": F.sum("current_price").over(last_days(days)),
-                f"count_{days}": F.count("*").over(last_days(days)).cast("decimal(6,0)"),
-            }
-        )
-    (short_sum, short_count), (long_sum, long_count) = [
-        (F.col(f"sum_{days}"), F.col(f"count_{days}")) for days in (short, long)
-    ]
+    sums = {f"sum_{days}": F.sum("current_price").over(last_days(days)) for days in (short, long)}
+    counts = {f"count_{days}": F.count("*").over(last_days(days)) for days in (short, long)}
+    windowed = silver.withColumns(sums | counts)
+    short_sum, long_sum = map(F.col, sums)
+    short_count, long_count = (F.col(name).cast("decimal(6,0)") for name in counts)
     # Cross-multiplied decimals compare the means exactly, so a constant price never crosses.
     lead = short_sum * long_count - long_sum * short_count
     trend = F.col("trend")
@@ -57,7 +51,9 @@ def smoothed_indicators(
         for coins in batches:
             lengths = coins["days"].map(len).to_numpy()
             starts = lengths.cumsum() - lengths
-            days, prices, moves = (np.concatenate(coins[c].array) for c in ("days", "prices", "moves"))
+            days, prices, moves = (
+                np.concatenate(coins[name].to_numpy()) for name in ("days", "prices", "moves")
+            )
             series = np.column_stack([prices] * len(spans) + [moves.clip(0), (-moves).clip(0)])
             for step in range(1, lengths.max()):
                 rows = starts[lengths > step] + step

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.vectors import dense_returns
 from marketlake.market.returns import return_vectors
 
 
@@ -17,10 +18,7 @@ def _gram_entries(vectors: DataFrame) -> DataFrame:
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for coins in batches:
-            days, column = np.unique(np.concatenate(coins["days"].to_numpy()), return_inverse=True)
-            matrix = np.zeros((len(coins), len(days)))
-            row = np.repeat(np.arange(len(coins)), coins["days"].map(len))
-            matrix[row, column] = np.concatenate(coins["returns"].to_numpy())
+            days, matrix = dense_returns(coins)
             i, j = np.triu_indices(len(days))
             yield pd.DataFrame({"x": days[i], "y": days[j], "product": (matrix.T @ matrix)[i, j]})
 
@@ -50,7 +48,7 @@ def principal_factors(silver: DataFrame, factors: int = 3, min_returns: int = 30
         loadings = directions[:, index]
         loadings = loadings * np.sign(loadings[np.abs(loadings).argmax()])
         share = float(energies[index] / total)
-        rows += [(number, day, share, value) for day, value in zip(days.tolist(), loadings.tolist())]
+        rows += [(number, int(day), share, float(value)) for day, value in zip(days, loadings)]
     schema = "factor_no int, snapshot_date int, variance_share double, loading double"
     result = silver.sparkSession.createDataFrame(rows, schema)
     return result.withColumn("snapshot_date", F.date_from_unix_date("snapshot_date"))

@@ -38,7 +38,9 @@ def next_day_gains(silver: DataFrame, cutoff: date) -> DataFrame:
     features["gain_share"] = _trailing_mean(move > 0, 21)
     features["flat_share"] = _trailing_mean(move == 0, 7)
     gained = F.first(move).over(days_away(1, 1)) > 0
-    examples = materialize(_examples(daily_returns(silver), {**features, "gained": gained}).dropna())
+    examples = materialize(
+        _examples(daily_returns(silver), {**features, "gained": gained}).dropna()
+    )
     probability = fit_probability(examples.where(day < cutoff), list(features), F.col("gained"))
     return examples.where(day >= cutoff).select(*_KEY, "gained", probability.alias("probability"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import FETCH_INTERVAL_SECONDS, date_of, parse_utc, seconds_between
@@ -35,13 +35,18 @@ def freshness(quotes: DataFrame, stale_after: int = FETCH_INTERVAL_SECONDS) -> D
         "source_name",
         seconds_between(parse_utc(F.col("source_time")), F.col("created_at")).alias("age"),
     )
-    kinds = {"undated": age.isNull(), "stale": age > stale_after, "ahead": age < 0}
+
+    def quotes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     return (
         value_positions(ages, group, "age")
         .groupBy(*group)
         .agg(
             F.sum("copies").alias("quotes"),
-            *[F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(n) for n, test in kinds.items()],
+            quotes_where(age.isNull()).alias("undated"),
+            quotes_where(age > stale_after).alias("stale"),
+            quotes_where(age < 0).alias("ahead"),
             percentile_of("age", 50).cast("double").alias("median_age"),
             percentile_of("age", 95).cast("double").alias("p95_age"),
             F.max(age).cast("double").alias("max_age"),

@@ -49,7 +49,8 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 def normalize_payloads(landing: DataFrame) -> DataFrame:
     """Each payload in one normal spelling, so that equal values have equal text."""
-    parsed = with_document(landing.withColumn("payload", shield_digits(F.col("payload"))), "payload")
+    shielded = landing.withColumn("payload", shield_digits(F.col("payload")))
+    parsed = with_document(shielded, "payload")
     values = F.col("values")
     return parsed.select(
         "ingestion_id",

@@ -9,7 +9,13 @@ from marketlake.functions.clock import date_of
 from marketlake.functions.json_text import is_quoted_number, once, unquote_numbers
 from marketlake.operators.merge import join_back
 from marketlake.operators.ordered import running
-from marketlake.operators.quotes import QUOTE_COLUMNS, fits, with_quote_columns
+from marketlake.operators.quotes import (
+    QUOTE_COLUMNS,
+    checked_quotes,
+    fits,
+    is_quote,
+    with_quote_columns,
+)
 from marketlake.operators.validation import (
     MIN_SCORE,
     meets,
@@ -67,7 +73,8 @@ def sample_rejections(landing: DataFrame, size: int = 20, seed: int = 0) -> Data
     rejected = materialize(
         validate(landing)
         .where(~F.col("valid"))
-        .select(F.array_join("failed_fields", ",").alias("failed_fields"), "ingestion_id", "payload")
+        .withColumn("failed_fields", F.array_join("failed_fields", ","))
+        .select("failed_fields", "ingestion_id", "payload")
     )
     # Spark applies a row-number limit inside each task first, so no stratum is shuffled whole.
     lottery = Window.partitionBy("failed_fields").orderBy(
@@ -85,12 +92,10 @@ def sample_rejections(landing: DataFrame, size: int = 20, seed: int = 0) -> Data
 
 def gate_releases(landing: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """What reaches bronze with each passing batch when failed batches wait for the next one."""
-    rules = quote_rules()
-    judged = with_quote_columns(with_rule_fields(landing, rules).withColumn("valid", meets(rules)))
+    checked = checked_quotes(landing)
     # One parse serves both the scores and the quotes: rows that are no quote share a NULL coin.
-    usable_coin = F.when(F.col("valid") & fits(), F.col("coin_id"))
     per_coin = materialize(
-        judged.groupBy("created_at", usable_coin.alias("coin_id")).agg(
+        checked.groupBy("created_at", F.when(is_quote(), F.col("coin_id")).alias("coin_id")).agg(
             F.count("*").alias("total_records"),
             F.count_if("valid").alias("valid_records"),
             F.max("ingestion_id").alias("ingestion_id"),

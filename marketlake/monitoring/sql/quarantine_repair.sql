@@ -1,7 +1,7 @@
--- uses: judged_rows
+-- uses: checked_rows
 SELECT ingestion_id, coin_id, symbol, coin_name, current_price, market_cap, market_cap_rank,
        failed_fields AS repaired_fields
-FROM judged_rows
+FROM checked_rows
 WHERE NOT valid AND fits
   AND len(errors) = len([
       place FOR place IN [4, 5, 6]

@@ -1,10 +1,10 @@
--- uses: judged_rows
+-- uses: checked_rows
 WITH quotes AS (
     SELECT created_at::DATE AS load_date, source_name,
            try_strptime(source_time, '%Y-%m-%dT%H:%M:%S.%gZ') AS stamped,
            CASE WHEN strftime(stamped, '%Y-%m-%dT%H:%M:%S.%gZ') = source_time
                THEN (epoch_us(created_at) - epoch_us(stamped)) / 1e6 END AS age
-    FROM judged_rows
+    FROM checked_rows
     WHERE valid AND fits
 )
 SELECT load_date, source_name, count(*) AS quotes, count(*) - count(age) AS undated,

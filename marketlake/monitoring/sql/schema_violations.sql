@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: checked_rows
 SELECT 'bronze' AS target,
        unnest(['coin_id', 'symbol', 'coin_name', 'current_price', 'market_cap', 'market_cap_rank',
                'coin_id']) AS column_name,
@@ -10,7 +10,7 @@ SELECT 'bronze' AS target,
                count(*) FILTER (fits) - count(DISTINCT (coin_id, created_at)) FILTER (fits)])
            AS violations,
        count(*) AS rows_checked
-FROM judged_rows
+FROM checked_rows
 WHERE valid
 UNION ALL
 SELECT 'silver',

@@ -45,11 +45,15 @@ def fit_rule(field: Field) -> str:
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Exactly ``fields``, in order: absent columns get their default, mistyped ones are coerced."""
     types = dict(rows.dtypes)
-    if mistyped := [field for field in fields if types.get(field.name, field.type) != field.type]:
-        rows = rows.withColumns({field.name: coerce(F.col(field.name), field) for field in mistyped})
-    return rows.selectExpr(
-        *[f.name if f.name in types else f"CAST({f.default} AS {f.type}) AS {f.name}" for f in fields]
-    )
+    columns = []
+    for field in fields:
+        if field.name not in types:
+            columns.append(f"CAST({field.default} AS {field.type}) AS {field.name}")
+            continue
+        if types[field.name] != field.type:
+            rows = rows.withColumn(field.name, coerce(F.col(field.name), field))
+        columns.append(field.name)
+    return rows.selectExpr(*columns)
 
 
 def missing_checks(columns: Iterable[str]) -> list[Check]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.json_text import field_is, field_text, string_field
 from marketlake.operators.constraints import Check, broken_rules, coerce, fit_rule
-from marketlake.operators.validation import meets, quote_rules, with_rule_fields
+from marketlake.operators.validation import meets, quote_rules, validate, with_rule_fields
 from marketlake.schemas import QUOTE_FIELDS
 
 QUOTE_COLUMNS = [field.name for field in QUOTE_FIELDS]
@@ -34,16 +34,27 @@ def with_quote_columns(parsed: DataFrame) -> DataFrame:
     return parsed.drop(*QUOTE_COLUMNS).select("*", _typed_fields())
 
 
+@cache
 def fits() -> Column:
     """Whether all six typed columns of a valid payload hold their value."""
     return reduce(operator.and_, [F.col(name).isNotNull() for name in QUOTE_COLUMNS])
 
 
+def is_quote() -> Column:
+    """Whether a row of ``checked_quotes`` is valid and fits."""
+    return F.col("valid") & fits()
+
+
 def fit_checks() -> list[Check]:
     """The ways in which a valid payload can fail to fit."""
     return [Check(f.name, fit_rule(f), F.col(f.name).isNull()) for f in QUOTE_FIELDS]
 
 
+def checked_quotes(rows: DataFrame) -> DataFrame:
+    """Every row, with the verdict of ``validate`` and the typed columns, from one parse."""
+    return with_quote_columns(validate(rows))
+
+
 def candidate_quotes(
     rows: DataFrame, strings: tuple[str, ...] = (), numbers: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -68,7 +68,8 @@ def performers_from(silver: DataFrame, first: date, nearby_days: int = 3) -> Dat
     prices = silver.select("coin_id", day, "current_price")
     sightings = prices.where(nearby).groupBy("coin_id").agg(F.min(day).alias("earliest"))
     newcomers = sightings.where(F.col("earliest") >= first).select("coin_id")
-    earlier = prices.where(nearby & (day < first)).union(having_key(prices.where(~nearby), newcomers))
+    long_ago = having_key(prices.where(~nearby), newcomers)
+    earlier = prices.where(nearby & (day < first)).union(long_ago)
     history = silver.where(day >= first).unionByName(earlier, allowMissingColumns=True)
     return performers(history).where(day >= first)
 

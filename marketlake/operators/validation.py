@@ -28,7 +28,7 @@ class Rule:
 
 
 def is_positive(number_text: Column) -> Column:
-    """Whether a number is above 0, judged by its digits so that no rounding interferes."""
+    """Whether a number is above 0, going by its digits so that no rounding interferes."""
     return number_text.rlike(r"^[0.]*[1-9]")
 
 
@@ -96,22 +96,22 @@ def _verdict(rules: tuple[Rule, ...]) -> tuple[Column, dict[str, Column]]:
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Judge each ``payload``, adding ``valid``, ``errors``, ``failed_fields`` and ``fields``."""
+    """Check each ``payload``, adding ``valid``, ``errors``, ``failed_fields`` and ``fields``."""
     rules = tuple(rules or quote_rules())
     valid, failures = _verdict(rules)
     return with_rule_fields(rows, rules).withColumn("valid", valid).withColumns(failures)
 
 
-def split(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the others as quarantine rows. Each row goes to exactly one side."""
-    rejected = judged.where(~F.col("valid")).select(
+    rejected = checked.where(~F.col("valid")).select(
         "ingestion_id",
         F.col("payload").alias("source_payload"),
         rejection_reason(F.col("errors")).alias("rejection_reason"),
         F.size("errors").alias("error_count"),
         F.col("created_at").alias("rejected_at"),
     )
-    return judged.where("valid"), rejected
+    return checked.where("valid"), rejected
 
 
 def quality_gate(counts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -123,9 +123,9 @@ def quality_gate(counts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     )
 
 
-def quality_metrics(judged: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def quality_metrics(checked: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Counts, score and verdict of each batch, that is, of the rows sharing ``created_at``."""
-    counts = judged.groupBy(F.col("created_at").alias("batch_ts")).agg(
+    counts = checked.groupBy(F.col("created_at").alias("batch_ts")).agg(
         F.count("*").alias("total_records"),
         F.count_if("valid").alias("valid_records"),
         F.max("ingestion_id").alias("max_ingestion_id"),

@@ -52,7 +52,8 @@ def _upsert_report(
     store: TableStore, report: Table, rows: DataFrame, clock: datetime, dates: list[date]
 ) -> None:
     target = store.read(report, None if report == SUMMARY else dates)
-    store.replace(report, merge_report(target, rows.withColumn("generated_at", stamp(clock)), report))
+    stamped = rows.withColumn("generated_at", stamp(clock))
+    store.replace(report, merge_report(target, stamped, report))
 
 
 def _dependent_dates(silver: DataFrame, changed: Column, dates: list[date]) -> list[date]:

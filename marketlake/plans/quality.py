@@ -11,14 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.backlog import scan_since
-from marketlake.operators.quotes import with_quote_columns
-from marketlake.operators.validation import (
-    MIN_SCORE,
-    quality_gate,
-    quality_metrics,
-    split,
-    validate,
-)
+from marketlake.operators.quotes import checked_quotes
+from marketlake.operators.validation import MIN_SCORE, quality_gate, quality_metrics, split
 from marketlake.schemas import QUALITY_METRICS, QUARANTINE, STAGING
 from marketlake.session import cached, concurrently
 from marketlake.sources.store import Load, TableStore
@@ -53,16 +47,15 @@ class QualityReport(NamedTuple):
     passed: bool
 
 
-def judge(rows: DataFrame, clock: Column) -> DataFrame:
+def inspect_rows(rows: DataFrame, clock: Column) -> DataFrame:
     """Validated and typed landing rows stamped with ``clock``, as ``route`` needs them."""
-    judged = with_quote_columns(validate(rows))
-    stamped = judged.withColumns({"created_at": clock, "typed": F.lit(True)})
+    stamped = checked_quotes(rows).withColumns({"created_at": clock, "typed": F.lit(True)})
     return stamped.selectExpr(*STAGING.all_columns, "valid", "errors")
 
 
-def route(store: TableStore, judged: DataFrame, load: Load) -> None:
+def route(store: TableStore, checked: DataFrame, load: Load) -> None:
     """Add each row to staging or to quarantine, unless its id is already there."""
-    valid, rejected = split(judged)
+    valid, rejected = split(checked)
     concurrently(
         store.spark,
         lambda: store.append_absent(STAGING, valid, load),
@@ -70,11 +63,11 @@ def route(store: TableStore, judged: DataFrame, load: Load) -> None:
     )
 
 
-def record_metrics(store: TableStore, judged: DataFrame, load: Load, min_score: float) -> None:
+def record_metrics(store: TableStore, checked: DataFrame, load: Load, min_score: float) -> None:
     """Append one metric per batch, leaving out rows that an earlier attempt has counted."""
     counted = store.highest_partition(QUALITY_METRICS)
     if counted is None or counted < load.through:
-        uncounted = judged if counted is None else scan_since(judged, counted)
+        uncounted = checked if counted is None else scan_since(checked, counted)
         store.replace(QUALITY_METRICS, quality_metrics(uncounted, min_score), load)
 
 
@@ -93,20 +86,20 @@ def check_quality(
     rows, load = warehouse.next_load(QUALITY_STAGE)
     if load is None:
         return None
-    with cached(judge(spread(rows, "ingestion_id"), clock)) as judged:
+    with cached(inspect_rows(spread(rows, "ingestion_id"), clock)) as checked:
         # Counting first fills the cache, so that the writes do not race to parse the same rows.
-        report = _report(judged, F.count("*"), F.count_if("valid"), min_score)
+        report = _report(checked, F.count("*"), F.count_if("valid"), min_score)
         concurrently(
             warehouse.spark,
-            lambda: route(warehouse, judged, load),
-            lambda: record_metrics(warehouse, judged, load, min_score),
+            lambda: route(warehouse, checked, load),
+            lambda: record_metrics(warehouse, checked, load, min_score),
         )
     warehouse.move_cursor(QUALITY_STAGE, load.through)
     return report
 
 
 def last_report(store: TableStore, min_score: float = MIN_SCORE) -> QualityReport | None:
-    """The stored result of the most recent load, judged against ``min_score``."""
+    """The stored result of the most recent load, held against ``min_score``."""
     load_end = store.highest_partition(QUALITY_METRICS)
     if load_end is None:
         return None

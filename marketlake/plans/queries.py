@@ -205,12 +205,16 @@ def _whole_report(
     return store.read(report).select(*report.columns)
 
 
-def gold_market_summary(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def gold_market_summary(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Write each day's coin count, total cap, price statistics and top-ranked coin."""
     return _whole_report(spark, folder, warehouse, SUMMARY)
 
 
-def gold_top_performers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def gold_top_performers(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Write every snapshot's price move since the coin's previous one, with its label."""
     return _whole_report(spark, folder, warehouse, PERFORMERS)
 
@@ -294,7 +298,8 @@ def typed_quotes(spark: SparkSession, folder: str, warehouse: str | None = None)
     columns = ["ingestion_id", *QUOTE_COLUMNS, "source_name", "extraction_timestamp", "created_at"]
     candidates = materialize(candidate_quotes(read_landing(spark, folder)).select(*columns))
     if load := load_of(candidates):
-        report_misfits(TableStore(spark, warehouse), candidates, load)
+        store = TableStore(spark, warehouse)
+        report_misfits(store, candidates.withColumn("valid", F.lit(True)), load)
     return candidates.where(fits())
 
 
@@ -319,4 +324,5 @@ def run_audit(spark: SparkSession, folder: str, warehouse: str | None = None) ->
 
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """One row per run with its own quality counts, flagging those the audit gets wrong."""
-    return ledger_runs(read_table(spark, folder, RUN_EVENTS), read_table(spark, folder, QUALITY_LOG))
+    events, counts = read_table(spark, folder, RUN_EVENTS), read_table(spark, folder, QUALITY_LOG)
+    return ledger_runs(events, counts)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions.clock import as_utc, stamp
 from marketlake.operators.backlog import scan_since
-from marketlake.operators.constraints import missing_checks
+from marketlake.operators.constraints import Check, missing_checks
 from marketlake.operators.layers import (
     absorb_coins,
     absorb_days,
@@ -17,7 +18,13 @@ from marketlake.operators.layers import (
     daily_snapshot,
     days_of,
 )
-from marketlake.operators.quotes import QUOTE_COLUMNS, candidate_quotes, fit_checks, fits, set_aside
+from marketlake.operators.quotes import (
+    QUOTE_COLUMNS,
+    checked_quotes,
+    fit_checks,
+    is_quote,
+    set_aside,
+)
 from marketlake.schemas import BRONZE, SET_ASIDE, SILVER
 from marketlake.session import concurrently, materialize
 from marketlake.sources.store import Load, TableStore
@@ -25,18 +32,23 @@ from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import BRONZE_STAGE, SILVER_STAGE, Warehouse
 
 
-def _candidates(staged: DataFrame) -> DataFrame:
-    """Staged rows as typed quotes. Only those of the opening table still need parsing."""
+def _typed(staged: DataFrame) -> DataFrame:
+    """Staged rows with ``valid`` and the typed columns. Only opening rows still need parsing."""
     columns = [*QUOTE_COLUMNS, "ingestion_id", "page_id", "created_at"]
-    typed, raw = staged.where("typed").selectExpr(*columns), staged.where("NOT typed")
+    known = staged.where("typed").selectExpr(*columns, "true AS valid")
+    raw = staged.where("NOT typed")
     if raw.isEmpty():
-        return typed
-    return typed.union(materialize(candidate_quotes(spread(raw, "ingestion_id")).select(*columns)))
+        return known
+    parsed = checked_quotes(spread(raw, "ingestion_id")).select(*known.columns)
+    return known.union(materialize(parsed))
 
 
-def report_misfits(store: TableStore, candidates: DataFrame, load: Load) -> None:
-    """List the valid quotes that are too long or too large for bronze in the set-aside table."""
-    store.append_absent(SET_ASIDE, set_aside(candidates, fit_checks(), BRONZE.layer), load)
+def report_misfits(store: TableStore, checked: DataFrame, load: Load) -> None:
+    """List in the set-aside table the rows that are invalid, or too long or large for bronze."""
+    valid = F.col("valid")
+    checks = [check._replace(broken=valid & check.broken) for check in fit_checks()]
+    checks.append(Check("payload", "invalid", ~valid))
+    store.append_absent(SET_ASIDE, set_aside(checked, checks, BRONZE.layer), load)
 
 
 def update_bronze(warehouse: Warehouse, clock: datetime) -> None:
@@ -44,11 +56,11 @@ def update_bronze(warehouse: Warehouse, clock: datetime) -> None:
     staged, load = warehouse.next_load(BRONZE_STAGE)
     if load is None:
         return
-    candidates = _candidates(staged)
-    merged = current_state(warehouse.read(BRONZE), candidates.where(fits()), stamp(clock))
+    checked = _typed(staged)
+    merged = current_state(warehouse.read(BRONZE), checked.where(is_quote()), stamp(clock))
     concurrently(
         warehouse.spark,
-        lambda: report_misfits(warehouse, candidates, load),
+        lambda: report_misfits(warehouse, checked, load),
         lambda: warehouse.replace(BRONZE, merged),
     )
     warehouse.move_cursor(BRONZE_STAGE, load.through)
@@ -80,11 +92,11 @@ def absorb_staged(warehouse: Warehouse) -> None:
     staged, load = warehouse.next_load(BRONZE_STAGE, after=min(cursors.values()))
     if load is None:
         return
-    candidates = _candidates(staged)
-    quotes = {stage: scan_since(candidates.where(fits()), at) for stage, at in cursors.items()}
+    checked = _typed(staged)
+    quotes = {stage: scan_since(checked.where(is_quote()), at) for stage, at in cursors.items()}
     concurrently(
         warehouse.spark,
-        lambda: report_misfits(warehouse, candidates, load),
+        lambda: report_misfits(warehouse, checked, load),
         lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
         lambda: warehouse.merge(SILVER, days_of(quotes[SILVER_STAGE]), absorb_days),
     )

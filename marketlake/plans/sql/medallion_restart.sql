@@ -1,4 +1,4 @@
--- uses: judged_rows, gold_market_summary over silver_backfill
+-- uses: checked_rows, gold_market_summary over silver_backfill
 SELECT created_at::DATE AS load_date,
        count(*) AS landed,
        count(*) FILTER (valid) AS staged,
@@ -7,5 +7,5 @@ SELECT created_at::DATE AS load_date,
        coalesce(any_value(total_coins), 0) AS snapshots,
        snapshots AS dominance_rows,
        any_value(total_market_cap) AS total_market_cap
-FROM judged_rows LEFT JOIN gold_market_summary ON snapshot_date = created_at::DATE
+FROM checked_rows LEFT JOIN gold_market_summary ON snapshot_date = created_at::DATE
 GROUP BY load_date

@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: checked_rows
 SELECT ingestion_id, valid, errors,
        CASE WHEN NOT valid THEN array_to_string(errors, ' | ') END AS rejection_reason
-FROM judged_rows
+FROM checked_rows

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.vectors import dense_returns
 from marketlake.market.returns import return_vectors
 from marketlake.operators.merge import join_back
 from marketlake.session import materialize
@@ -33,10 +34,7 @@ def _with_buckets(vectors: DataFrame, bits: int, hashes: int, seed: int) -> Data
 
     def hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for coins in batches:
-            days, column = np.unique(np.concatenate(coins["days"].to_numpy()), return_inverse=True)
-            matrix = np.zeros((len(coins), len(days)))
-            row = np.repeat(np.arange(len(coins)), coins["days"].map(len))
-            matrix[row, column] = np.concatenate(coins["returns"].to_numpy())
+            days, matrix = dense_returns(coins)
             # A day's coordinates depend on the day alone, so every task draws the same planes.
             planes = [np.random.default_rng([seed, d % 2**32]) for d in days.tolist()]
             normals = np.array([plane.standard_normal(hashes * bits) for plane in planes])
@@ -85,10 +83,7 @@ def similar_coins(
     """
 
     def qualifying_pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        days, column = np.unique(np.concatenate(tile["days"].to_numpy()), return_inverse=True)
-        matrix = np.zeros((len(tile), len(days)))
-        row = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-        matrix[row, column] = np.concatenate(tile["returns"].to_numpy())
+        _, matrix = dense_returns(tile)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
         left = np.flatnonzero(tile["block"] == tile["low"])
         right = np.flatnonzero(tile["block"] == tile["high"])

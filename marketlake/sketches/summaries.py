@@ -5,7 +5,7 @@ Each task keeps one sketch per date, so only sketches are shuffled, never rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_of
@@ -53,7 +53,7 @@ def quantiles(
         ]
     )
 
-    def stored_value(name: str, index: int):
+    def stored_value(name: str, index: int) -> Column:
         hit = F.col(f"{name}_double") == F.col(f"{name}_at")[index]
         return F.min(F.when(hit, F.col(name))).alias(name)
 
@@ -65,9 +65,9 @@ def quantiles(
         )
         for index, percentile in enumerate(percentiles)
     ]
-    doubles = silver.withColumns({f"{name}_double": F.col(name).cast("double") for name in measures})
+    doubles = {f"{name}_double": F.col(name).cast("double") for name in measures}
     return (
-        join_per_date(doubles, estimates)
+        join_per_date(silver.withColumns(doubles), estimates)
         .groupBy("snapshot_date")
         .agg(F.array(*lines).alias("lines"))
         .select("snapshot_date", F.inline("lines"))

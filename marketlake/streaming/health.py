@@ -78,7 +78,8 @@ def track_runs(events: DataFrame, store: TableStore) -> DataStreamWriter:
     def write(tables: TableStore, batch: DataFrame) -> None:
         with cached(batch.distinct()) as notices:
             shards = tables.touched(RUN_EVENTS, notices)
-            tables.append(RUN_EVENTS, absent(tables.read(RUN_EVENTS, shards), notices, ["event_id"]))
+            known = tables.read(RUN_EVENTS, shards)
+            tables.append(RUN_EVENTS, absent(known, notices, RUN_EVENTS.key))
         runs = fold_runs(tables.read(RUN_EVENTS, shards), F.count("*").alias("events"))
         tables.replace(RUN_STATUS, runs)
 

@@ -10,7 +10,7 @@ from marketlake.operators.layers import absorb_coins, coins_of
 from marketlake.operators.quotes import project_quotes
 from marketlake.operators.validation import MIN_SCORE
 from marketlake.plans.medallion import catch_up
-from marketlake.plans.quality import judge, route
+from marketlake.plans.quality import inspect_rows, route
 from marketlake.schemas import BRONZE
 from marketlake.session import cached
 from marketlake.sources.store import TableStore, load_of
@@ -33,9 +33,9 @@ def route_quotes(landing: DataFrame, store: TableStore) -> DataStreamWriter:
     """Send each landed row to staging or to quarantine."""
 
     def write(warehouse: Warehouse, batch: DataFrame) -> None:
-        with cached(judge(batch, F.col("created_at"))) as judged:
-            if load := load_of(judged):
-                route(warehouse, judged, load)
+        with cached(inspect_rows(batch, F.col("created_at"))) as checked:
+            if load := load_of(checked):
+                route(warehouse, checked, load)
 
     return each_batch(landing, store, "route_quotes", write)
 

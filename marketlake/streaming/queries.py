@@ -66,13 +66,17 @@ def stream_run_ledger(spark: SparkSession, folder: str, warehouse: str | None =
     return _drained(health.track_runs, folder, RUN_EVENTS, store, health.RUN_STATUS)
 
 
-def stream_dedup_quotes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stream_dedup_quotes(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Each distinct quote once, although the landing log repeats them."""
     store = TableStore(spark, warehouse)
     return _drained(quotes.deduplicate, folder, LANDING, store, quotes.DISTINCT_QUOTES)
 
 
-def stream_price_alerts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """An alert for each quote whose price jumps or falls by a fifth from the coin's last."""
     store = TableStore(spark, warehouse)
     return _drained(quotes.alert_on_jumps, folder, LANDING, store, quotes.PRICE_ALERTS)

@@ -46,7 +46,8 @@ def stream_in_steps(store: TableStore, folder: str, table: Table, steps: int) ->
         store.make_folder(table_path(folder, table))
         unfiled = absent(read_table(spark, folder, table), archive, table.key)
         if not unfiled.isEmpty():
-            parts = unfiled.repartitionByRange(max(steps, archive.rdd.getNumPartitions()), *table.key)
+            count = max(steps, archive.rdd.getNumPartitions())
+            parts = unfiled.repartitionByRange(count, *table.key)
             parts.write.mode("append").parquet(table_path(folder, table))
     files = len(read_table(spark, folder, table).inputFiles())
     return stream_table(spark, folder, table, max(math.ceil(files / steps), 1))

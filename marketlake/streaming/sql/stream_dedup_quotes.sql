@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: checked_rows
 SELECT DISTINCT coin_id, extraction_timestamp, source_time, current_price, market_cap, market_cap_rank
-FROM judged_rows
+FROM checked_rows
 WHERE valid AND fits

@@ -7,6 +7,9 @@ from marketlake.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import add_rows, settings
 
+# The optimizing compiler costs more than it gains on inputs this small.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The optimizing compiler costs more than it gains on inputs this small.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
         },
     )

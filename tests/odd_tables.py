@@ -11,9 +11,10 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from marketlake.operators.runs import METRIC_COUNTS
 from tests.support import MISSING, Raw, hour, landed, page, payload, snapshot
 
-COINS = ["hot", "Hot", " hot", "0", " ", "é", "é", "～", "\U0001f315"]
+COINS = ["hot", "Hot", " hot", "0", " ", "\u00e9", "e\u0301", "\uff5e", "\U0001f315"]
 COINS += [f"coin-{number}" for number in range(27)]
 BATCHES = [hour(24 * date + at) for date in (0, 6, 8, 12, 16, 21) for at in (0, 6, 9, 18)]
 
@@ -54,7 +55,7 @@ UNUSUAL = [
     {"last_updated": 17},
     {"last_updated": MISSING},
 ]
-UNREADABLE = [None, "", "{}", "[]", "null", '"maintenance"', '{"id": "cut off', '{"id": "a"} and more']
+UNREADABLE = [None, "", "{}", "[]", "null", '"maintenance"', '{"id": "cut off', '{"id": "a"} x']
 
 
 def _quote(draw: random.Random, at: datetime, fault_rate: float) -> str:
@@ -87,7 +88,8 @@ def _pages(draw: random.Random) -> list[dict]:
     pages = []
     for number in range(18):
         at = hour(24 * draw.randrange(24, 28))
-        pages.append(page(number * 7, *[_quote(draw, at, 0.02) for _ in range(1 + number % 6)], at=at))
+        quotes = [_quote(draw, at, 0.02) for _ in range(1 + number % 6)]
+        pages.append(page(number * 7, *quotes, at=at))
     return pages + [
         {**pages[3], "page_id": 200},
         {**pages[3], "page_id": 201, "per_page": None},
@@ -112,17 +114,14 @@ def _silver(draw: random.Random) -> list[dict]:
             name += draw.choice([-1, 1]) * (draw.random() < 0.02)
             if date == 64 or draw.random() < 0.05:
                 continue
-            rows.append(
-                snapshot(
-                    coin,
-                    date,
-                    price * draw.choice([1] * 60 + [0, -1, 5, 0.2, 100_000]),
-                    9 * 10**27 if date == 50 else draw.choice([-3, 0, 10, 10, 450, 10**number // 10**12]),
-                    draw.choice([2, 10, 11, 50, 51] * 5 + [1]),
-                    coin_name=" " if number == 4 else draw.choice(["Name {}"] * 30 + [" NAME {}"]).format(name),
-                    ingestion_id=100 if (date, number) == (55, 10) else date + number % 2,
-                )
-            )
+            tick = price * draw.choice([1] * 60 + [0, -1, 5, 0.2, 100_000])
+            caps = [-3, 0, 10, 10, 450, 10**number // 10**12]
+            cap = 9 * 10**27 if date == 50 else draw.choice(caps)
+            row = snapshot(coin, date, tick, cap, draw.choice([2, 10, 11, 50, 51] * 5 + [1]))
+            spellings = ["Name {}"] * 30 + [" NAME {}"]
+            row["coin_name"] = " " if number == 4 else draw.choice(spellings).format(name)
+            row["ingestion_id"] = 100 if (date, number) == (55, 10) else date + number % 2
+            rows.append(row)
     return rows + [snapshot("lonely", 40, cap=0)]
 
 
@@ -156,7 +155,7 @@ def _runs(draw: random.Random) -> tuple[list[dict], list[dict]]:
             }
             events += [event] * draw.choice([1, 1, 2])
         for _ in range(draw.randrange(3)):
-            counts = {f"{n}_records": draw.choice([0, 7, 250, None]) for n in ("total", "valid", "invalid")}
+            counts = {name: draw.choice([0, 7, 250, None]) for name in METRIC_COUNTS}
             metrics.append(
                 {
                     "metric_id": len(metrics) * 13 % 503,
@@ -165,7 +164,7 @@ def _runs(draw: random.Random) -> tuple[list[dict], list[dict]]:
                     **counts,
                 }
             )
-    idle = {"event_id": -1, "run_id": -5, "dag_id": "idle", "event_ts": hour(0), "status": "running"}
+    idle = dict(event_id=-1, run_id=-5, dag_id="idle", event_ts=hour(0), status="running")
     return events + [idle] * 200, metrics
 
 

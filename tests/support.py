@@ -139,7 +139,8 @@ def sql(folder, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.sql(statement)
 
 

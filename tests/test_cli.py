@@ -9,7 +9,7 @@ from tests.support import payload, tuples
 
 
 def test_run_reports_its_outcome_in_the_exit_status(spark, tmp_path, root, capsys):
-    command = ["run", str(tmp_path), root, "--responses-from", "main", "--clock", "2025-04-01T06:00"]
+    command = ["run", str(tmp_path), root, "--responses-from", "main", "--clock", "2025-04-01"]
     (tmp_path / "page-1.json").write_text(f"[{payload('alpha')}]")
     assert main(command) == 0
     assert "run 1: 1 of 1 quotes valid" in capsys.readouterr().out
@@ -21,7 +21,8 @@ def test_stream_follows_response_files(spark, tmp_path, root):
     (tmp_path / "page-1.json").write_text(f"[{payload('alpha', 1)}]")
     (tmp_path / "page-2.json").write_text(f"[{payload('alpha', 2)}]")
     assert main(["stream", str(tmp_path), root, "--responses-from", "main"]) == 0
-    assert tuples(TableStore(spark, root).read(BRONZE), "coin_id", "current_price") == [("alpha", 2)]
+    bronze = TableStore(spark, root).read(BRONZE)
+    assert tuples(bronze, "coin_id", "current_price") == [("alpha", 2)]
 
 
 def test_query_writes_its_result(spark, odd, tmp_path, capsys):

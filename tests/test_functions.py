@@ -82,7 +82,8 @@ def test_match_key_folds_only_spaces_and_ascii_letters(spark):
 
 
 def test_failure_text_fills_in_what_is_unknown(spark):
-    messages = evaluate(spark, "task string, error string", [("load", ""), (None, None)], failure_text)
+    failures = [("load", ""), (None, None)]
+    messages = evaluate(spark, "task string, error string", failures, failure_text)
     assert messages == ["[task: load] ", "[task: unknown] Unknown error"]
 
 

@@ -36,7 +36,7 @@ AWKWARD = [
     "-0.0",
     "null",
     "false",
-    r'"🌕\u0000"',
+    r'"\ud83c\udf15\u0000"',
 ]
 
 
@@ -104,12 +104,13 @@ def test_normal_form_is_exact_and_stable(spark):
 
 
 def test_spellings_of_one_value_get_one_normal_form(spark):
-    spellings = ['{"a":"é/","b":{"x":1,"y":2}}', r' { "b": {"y": 2, "x": 1}, "a": "é\/" }']
+    spellings = ['{"a":"é/","b":{"x":1,"y":2}}', r' { "b": {"y": 2, "x": 1}, "a": "\u00e9\/" }']
     assert normalized(spark, spellings) == [spellings[0]] * 2
 
 
 def test_protecting_digits_never_repairs_a_malformed_text(spark):
-    assert normalized(spark, ["{1e5: 2}", "[01e5]", "[1e5 2]", "1e5]", "[1e]", "1e5,1"]) == [None] * 6
+    texts = ["{1e5: 2}", "[01e5]", "[1e5 2]", "1e5]", "[1e]", "1e5,1"]
+    assert normalized(spark, texts) == [None] * len(texts)
 
 
 def test_response_files_become_pages(spark, tmp_path):

@@ -15,7 +15,8 @@ def smoothed(previous, value, alpha):
 
 def redistributed(rows: list[dict], limit: float) -> list[tuple]:
     expected = []
-    for date, coins in grouped([row for row in rows if row["market_cap"] > 0], "snapshot_date").items():
+    members = [row for row in rows if row["market_cap"] > 0]
+    for date, coins in grouped(members, "snapshot_date").items():
         total = sum(row["market_cap"] for row in coins)
         raw = [float(row["market_cap"] / total) for row in coins]
         weights = raw if len(raw) * limit > 1 else [1 / len(raw)] * len(raw)
@@ -66,5 +67,5 @@ def test_ninety_percent_is_reached_exactly_within_a_block_of_equal_caps(spark):
 def test_the_earlier_of_two_equal_falls_is_the_drawdown(spark):
     prices = ["0.3", "0.3", "0.1", "0", "0.3", "3", "1"]
     rows = [snapshot("a", date, price) for date, price in enumerate(prices)]
-    found = tuples(drawdowns(frame(spark, SILVER, rows)), "peak_date", "trough_date", "recovery_date")
-    assert found == [(day(0), day(2), day(4))]
+    found = drawdowns(frame(spark, SILVER, rows))
+    assert tuples(found, "peak_date", "trough_date", "recovery_date") == [(day(0), day(2), day(4))]

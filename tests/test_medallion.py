@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from marketlake.history.intraday import as_first_published
+from marketlake.operators.quotes import project_quotes
 from marketlake.operators.reports import merge_report
 from marketlake.plans import queries
 from marketlake.plans.gold import Scope, refresh_gold, stored_reports
@@ -26,7 +28,13 @@ from marketlake.schemas import (
     SUMMARY,
     WAREHOUSE_RUNS,
 )
-from marketlake.sources.warehouse import QUALITY_STAGE, SILVER_STAGE, STAGE_INPUTS, Warehouse
+from marketlake.sources.warehouse import (
+    BRONZE_STAGE,
+    QUALITY_STAGE,
+    SILVER_STAGE,
+    STAGE_INPUTS,
+    Warehouse,
+)
 from tests.support import (
     add_rows,
     assert_matches_definition,
@@ -43,7 +51,11 @@ from tests.support import (
 DATA_TABLES = [table for table in MEDALLION_TABLES if table not in (CURSORS, WAREHOUSE_RUNS)]
 FIRST, THIRD = hour(0).date(), hour(48).date()
 FOUR_RUNS = {
-    0: [payload("alpha", 100, 6000, 1), payload("beta", 10, 3000, 11), payload("gamma", 1, 1000, 51)],
+    0: [
+        payload("alpha", 100, 6000, 1),
+        payload("beta", 10, 3000, 11),
+        payload("gamma", 1, 1000, 51),
+    ],
     6: [payload("alpha", 110, 6600, 1, name="Alpha II"), payload("beta", 8, 2400, 10)],
     12: [payload("omega", 2, 500, 50)],
     48: [
@@ -98,24 +110,36 @@ def test_scopes_differ_on_a_day_with_several_runs(four_runs):
         Scope.NEW_ROWS: ((1, 500, 2, 6600), "60.0000 30.0000 10.0000 100.0000", 100),
         Scope.TOUCHED_DATES: ((4, 10500, 30.25, 6600), "62.8571 22.8571 9.5238 4.7619", 110),
     }[scope]
-    figures = ("snapshot_date", "total_coins", "total_market_cap", "avg_price", "top_coin_market_cap")
-    assert tuples(warehouse.read(SUMMARY), *figures) == [
+    figures = ("total_coins", "total_market_cap", "avg_price", "top_coin_market_cap")
+    assert tuples(warehouse.read(SUMMARY), "snapshot_date", *figures) == [
         (FIRST, *first_day),
         (THIRD, 3, 10060, Decimal("42.66666667"), 7260),
     ]
     stored = tuples(warehouse.read(DOMINANCE), "snapshot_date", "coin_id", "dominance_pct")
     assert " ".join(str(row[2]) for row in stored) == f"{shares} 72.1670 17.8926 9.9404"
     alpha = warehouse.read(PERFORMERS).where("coin_id = 'alpha'")
-    assert tuples(alpha, "current_price", "price_change", "price_change_pct", "performance_label") == [
+    move = ("current_price", "price_change", "price_change_pct", "performance_label")
+    assert tuples(alpha, *move) == [
         (alpha_price, None, None, "neutral"),
         (121, 11, 10, "gainer"),
     ]
 
 
+def test_one_pass_over_the_log_reproduces_the_successive_runs(four_runs):
+    warehouse, scope = four_runs
+    replayed = as_first_published(project_quotes(warehouse.read(LANDING)))
+    true = ("price_change_pct", "dominance_pct")
+    published = ("published_change_pct", "published_dominance_pct")
+    figures = published if scope == Scope.NEW_ROWS else true
+    stored = tuples(stored_reports(warehouse), *PERFORMERS.key, *true)
+    assert tuples(replayed, *PERFORMERS.key, *figures) == stored
+
+
 def test_runs_are_audited_and_cursors_advance(four_runs):
     warehouse, _ = four_runs
     runs = warehouse.read(WAREHOUSE_RUNS).where("run_id <= 4 AND duration_seconds >= 0")
-    assert tuples(runs, "run_id", "status", "records_valid", "records_invalid", "error_message") == [
+    columns = ("run_id", "status", "records_valid", "records_invalid", "error_message")
+    assert tuples(runs, *columns) == [
         (run_id, "success", quotes, 0, None) for run_id, quotes in enumerate([3, 2, 1, 3], start=1)
     ]
     assert [warehouse.cursor(stage) for stage in STAGE_INPUTS] == [9, 9, 9, 9]
@@ -133,9 +157,10 @@ def test_gate_stops_the_run_after_the_quality_writes(spark, tmp_path, root):
     folder = add_rows(tmp_path, api_pages=[page(1, payload("alpha"), payload("beta", price=0))])
     assert queries.medallion_run(spark, folder, root, hour(0)).isEmpty()
     warehouse = Warehouse(spark, root)
-    written = [warehouse.read(table).count() for table in (STAGING, QUARANTINE, QUALITY_METRICS, BRONZE)]
-    assert written == [1, 1, 1, 0]
-    assert tuples(warehouse.read(WAREHOUSE_RUNS), "status", "records_extracted", "error_message") == [
+    tables = (STAGING, QUARANTINE, QUALITY_METRICS, BRONZE)
+    assert [warehouse.read(table).count() for table in tables] == [1, 1, 1, 0]
+    runs = warehouse.read(WAREHOUSE_RUNS)
+    assert tuples(runs, "status", "records_extracted", "error_message") == [
         ("failed", 2, "[task: quality_check] quality score 50.00 is under the minimum of 95.0")
     ]
 
@@ -178,8 +203,9 @@ def test_a_restart_may_find_more_rows_than_the_stopped_run_did(spark, tmp_path,
     texts = [payload("a", 1), payload("b", 0), payload("a", 2), payload("b", 3), payload("a", 4)]
     rows = [landed(n, text, hour(n // 4 * 24)) for n, text in enumerate(texts, start=1)]
     for stage, arrived in ((QUALITY_STAGE, 2), (SILVER_STAGE, 4)):
+        quotes = frame(spark, LANDING, rows[:arrived])
         with pytest.raises(PlannedStop):
-            catch_up(StoppingWarehouse(spark, root, stage), quotes=frame(spark, LANDING, rows[:arrived]))
+            catch_up(StoppingWarehouse(spark, root, stage), quotes=quotes)
     warehouse = Warehouse(spark, root)
     catch_up(warehouse, quotes=frame(spark, LANDING, rows))
 
@@ -200,6 +226,21 @@ def test_replaying_the_log_doubles_nothing(spark, odd, root):
     assert tuples(stored, "ingestion_id") == tuples(rejected, "ingestion_id")
 
 
+def test_bronze_stage_reports_what_it_sets_aside_and_reads_nothing_twice(spark, tmp_path, root):
+    texts = [payload(price=1), payload(price=0), payload(symbol="s" * 51)]
+    folder = add_rows(tmp_path, staging_quotes=[landed(n, text) for n, text in enumerate(texts, 1)])
+    first = tuples(queries.bronze_upsert(spark, folder, root, hour(0)))
+    assert tuples(queries.bronze_upsert(spark, folder, root, hour(6))) == first
+
+    warehouse = Warehouse(spark, root)
+    assert tuples(warehouse.read(BRONZE), "ingestion_id") == [(1,)]
+    assert tuples(warehouse.read(SET_ASIDE), "ingestion_id", "violations") == [
+        (2, ["payload: invalid"]),
+        (3, ["symbol: bad_text"]),
+    ]
+    assert warehouse.cursor(BRONZE_STAGE) == 3
+
+
 def test_silver_stage_writes_one_date_and_reports_incomplete_coins(spark, tmp_path, root):
     bronze = [snapshot("whole", 5), snapshot("nameless", 6, coin_name=None, market_cap=None)]
     history = [snapshot("old", 0), snapshot("old", 1)]
@@ -224,7 +265,8 @@ def test_refresh_leaves_other_dates_alone(spark, tmp_path, root):
     warehouse = Warehouse(spark, root, folder)
     assert refresh_gold(warehouse, hour(6)) == [day(1)]
     assert len(untouched) == 2 and untouched.items() <= data_files(root).items()
-    assert tuples(warehouse.read(SUMMARY), "total_coins", "generated_at") == [(1, hour(0)), (2, hour(6))]
+    summary = warehouse.read(SUMMARY)
+    assert tuples(summary, "total_coins", "generated_at") == [(1, hour(0)), (2, hour(6))]
     assert refresh_gold(warehouse, hour(12)) == []
 
 
@@ -246,7 +288,8 @@ def test_each_report_keeps_its_own_columns_on_conflict(spark, report, kept):
 
 
 def test_cursors_are_seeded_once_and_unknown_stages_are_refused(spark, tmp_path, root):
-    folder = add_rows(tmp_path, stage_cursors=[{"stage_name": SILVER_STAGE, "last_ingestion_id": 7}])
+    existing = {"stage_name": SILVER_STAGE, "last_ingestion_id": 7}
+    folder = add_rows(tmp_path, stage_cursors=[existing])
     for _ in range(2):
         warehouse = Warehouse(spark, root, folder)
         warehouse.initialize()

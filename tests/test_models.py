@@ -15,6 +15,7 @@ from marketlake.models.factors import principal_factors
 from marketlake.models.queries import CUTOFF
 from marketlake.models.ranks import estimate_missing_ranks
 from marketlake.models.segments import TRAITS, segment_coins
+from marketlake.operators.quotes import QUOTE_COLUMNS
 from marketlake.schemas import LANDING, SILVER
 from marketlake.sources.tables import read_silver
 from tests.support import (
@@ -60,7 +61,8 @@ def test_direction_examples(spark, folder):
 
 def test_volatility_forecast_beats_the_baseline(spark, large_sample):
     result = queries.volatility_forecast(spark, large_sample).toPandas()
-    errors = result[["predicted_move", "baseline_move"]].sub(result.actual_move, axis=0).abs().mean()
+    guesses = result[["predicted_move", "baseline_move"]]
+    errors = guesses.sub(result.actual_move, axis=0).abs().mean()
     assert errors.predicted_move <= 0.85 * errors.baseline_move
 
 
@@ -70,7 +72,8 @@ def test_volatility_examples(spark, folder):
         week = [returns.get((coin, date + timedelta(ahead))) for ahead in range(1, 8)]
         if None not in week:
             moves[coin, date] = float(np.abs(week).mean())
-    baseline = float(np.mean([m for (_, date), m in moves.items() if date <= CUTOFF - timedelta(7)]))
+    training = [move for (_, date), move in moves.items() if date <= CUTOFF - timedelta(7)]
+    baseline = sum(training) / len(training)
     rows = queries.volatility_forecast(spark, folder).collect()
     expected = [(*key, move, baseline) for key, move in moves.items() if key[1] >= CUTOFF]
     assert_same_rows([row[:4] for row in rows], expected)
@@ -105,7 +108,8 @@ def test_predictions_do_not_see_past_the_cutoff(spark, sample, forecast):
 
     silver = read_silver(spark, sample)
     price = F.when(F.col("snapshot_date") > CUTOFF, F.col("current_price") * 1.25)
-    altered = silver.withColumn("current_price", F.coalesce(price.cast("decimal(20,8)"), "current_price"))
+    price = price.otherwise(F.col("current_price")).cast("decimal(20,8)")
+    altered = silver.withColumn("current_price", price)
     original, changed = predictions(silver), predictions(altered.repartition(3))
     shared = original.keys() & changed.keys()
     assert len(shared) > 50 and all(original[coin] == changed[coin] for coin in shared)
@@ -161,9 +165,9 @@ def test_factors_beyond_the_rank_are_left_out(spark):
 
 
 def test_rank_estimates_are_monotone_and_near_their_neighbours(spark, sample):
-    rows = sql(sample, definition("judged_rows")).df().sort_values("ingestion_id")
+    rows = sql(sample, definition("checked_rows")).df().sort_values("ingestion_id")
     rows["load_date"] = rows.created_at.dt.date
-    typed = rows[["coin_id", "symbol", "coin_name", "current_price", "market_cap"]].notna().all(axis=1)
+    typed = rows[QUOTE_COLUMNS].drop(columns="market_cap_rank").notna().all(axis=1)
     unranked = rows.errors.map(list).map(["invalid market_cap_rank: None"].__eq__)
     result = queries.missing_rank_estimate(spark, sample).toPandas()
     assert sorted(result.ingestion_id) == list(rows.ingestion_id[typed & unranked])

@@ -54,7 +54,8 @@ def test_upsert_can_make_an_update_conditional(spark):
 def test_insert_if_absent_lets_the_existing_row_win(spark):
     target = spark.createDataFrame([("a", 1, 1), (None, 1, 1)], ROW)
     rows = spark.createDataFrame([("a", 2, 2), (None, 2, 2), ("b", 2, 2)], ROW)
-    assert tuples(insert_if_absent(target, rows, ["key"])) == [(None, 1, 1), ("a", 1, 1), ("b", 2, 2)]
+    merged = insert_if_absent(target, rows, ["key"])
+    assert tuples(merged) == [(None, 1, 1), ("a", 1, 1), ("b", 2, 2)]
 
 
 def test_latest_per_key_keeps_the_nulls_of_the_winning_row(spark):

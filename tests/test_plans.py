@@ -6,13 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.catalog import entry_points
-from marketlake.operators.merge import join_back
+from marketlake.operators.merge import having_key, join_back
 from marketlake.operators.quotes import dated_quotes
-from marketlake.operators.reports import dominance
+from marketlake.operators.reports import dominance, performers_from
 from marketlake.schemas import LANDING
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import read_silver, read_table
-from tests.support import final_plan, frame, landed, payload, settings
+from tests.support import (
+    add_rows,
+    day,
+    final_plan,
+    frame,
+    landed,
+    payload,
+    settings,
+    snapshot,
+    tuples,
+)
 
 QUERIES = entry_points()
 # The JVM leaves methods above this many bytes of bytecode to its interpreter.
@@ -28,15 +38,16 @@ def shuffles(plan: str) -> list[str]:
 def test_reading_above_a_cursor_skips_older_loads_and_pushes_the_filter(spark, root):
     store = TableStore(spark, root)
     for last in (10, 20):
-        store.append(LANDING, frame(spark, LANDING, [landed(last, payload())]), Load(last - 10, last))
+        rows = frame(spark, LANDING, [landed(last, payload())])
+        store.append(LANDING, rows, Load(last - 10, last))
     unread = store.read_since(LANDING, 10)
     assert all("load_end=20" in file for file in unread.inputFiles())
     assert "GreaterThan(ingestion_id,10)" in final_plan(unread)
 
 
 def test_filters_on_typed_quotes_do_not_repeat_the_parse(spark, odd):
-    quotes = dated_quotes(read_table(spark, odd, LANDING)).where("current_price > 1 AND symbol > 'a'")
-    plan = final_plan(quotes.select("coin_id", "source_time"))
+    quotes = dated_quotes(read_table(spark, odd, LANDING))
+    plan = final_plan(quotes.where("current_price > 1 AND symbol > 'a'").select("source_time"))
     # The second parse is the conditional one for numbers with exponents.
     assert plan.count("parseJson") == 2
     assert "ReadSchema: struct<payload:string>" in plan and "Python" not in plan
@@ -78,6 +89,28 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, odd, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(QUERIES[name](spark, odd)))
 
 
+@pytest.mark.parametrize(
+    ("max_bytes", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
+def test_keys_are_broadcast_only_when_measured_small(spark, max_bytes, join):
+    rows = spark.range(100).selectExpr("id", "CAST(id AS string) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = having_key(rows, rows.where("id < 2").select("key"), max_bytes)
+        assert join in final_plan(found)
+    assert tuples(found) == [(0, "0"), (1, "1")]
+
+
+def test_old_history_is_read_only_for_a_returning_coin(spark, tmp_path):
+    history = [snapshot("steady", date) for date in range(12)] + [snapshot("away", 0, price=7)]
+    folder = add_rows(tmp_path, silver_snapshots=history)
+    assert "Join" not in final_plan(performers_from(read_silver(spark, folder), day(11)))
+
+    add_rows(folder, silver_snapshots=[snapshot("away", 11)])
+    moves = performers_from(read_silver(spark, folder), day(11))
+    assert "BroadcastHashJoin" in final_plan(moves)
+    assert tuples(moves, "coin_id", "previous_price") == [("away", 7), ("steady", 1)]
+
+
 def test_a_hot_key_is_split_when_group_figures_are_joined_back(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn(
         "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -30,8 +31,8 @@ from tests.support import (
 )
 
 
-def judged_rows(folder) -> list[dict]:
-    return sql(folder, definition("judged_rows")).to_arrow_table().to_pylist()
+def checked_rows(folder) -> list[dict]:
+    return sql(folder, definition("checked_rows")).to_arrow_table().to_pylist()
 
 
 def assert_finds_the_similar_pairs(found, folder):
@@ -46,7 +47,7 @@ def assert_finds_the_similar_pairs(found, folder):
 
 
 def test_distinct_coins_per_period(spark, folder):
-    quotes = [row for row in judged_rows(folder) if row["valid"] and row["fits"]]
+    quotes = [row for row in checked_rows(folder) if row["valid"] and row["fits"]]
     first = min(row["created_at"] for row in quotes).date()
     coins = {}
     for row in quotes:
@@ -69,7 +70,7 @@ def test_distinct_estimate_is_close_and_unmoved_by_repeats(spark):
 def test_quantiles_are_stored_values_at_about_the_right_position(spark, folder):
     dates = grouped(read_rows(folder, "silver_snapshots"), "snapshot_date")
     rows = queries.approx_cap_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == [(d, p) for d in sorted(dates) for p in (1, 25, 50, 75, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(dates, (1, 25, 50, 75, 99)))
     for row in rows:
         for column in ("market_cap", "current_price"):
             values = sorted(coin[column] for coin in dates[row.snapshot_date])
@@ -81,7 +82,7 @@ def test_quantiles_are_stored_values_at_about_the_right_position(spark, folder):
 def test_frequent_coins_include_all_heavy_ids_and_no_light_ones(spark, folder):
     ids = [
         (row["created_at"].date(), row["texts"][0])
-        for row in judged_rows(folder)
+        for row in checked_rows(folder)
         if row["kinds"][0] == "VARCHAR" and row["texts"][0]
     ]
     counts, totals = Counter(ids), Counter(date for date, _ in ids)
@@ -101,7 +102,8 @@ def test_frequent_coins_with_more_ids_than_counters(spark):
 
 
 def test_correlated_coins_in_the_sample(spark, large_sample):
-    assert_finds_the_similar_pairs(queries.approx_correlated_coins(spark, large_sample), large_sample)
+    found = queries.approx_correlated_coins(spark, large_sample)
+    assert_finds_the_similar_pairs(found, large_sample)
 
 
 def test_a_crowded_bucket_is_tiled_without_losing_pairs(spark, tmp_path):
@@ -126,7 +128,7 @@ def test_hashing_grows_far_slower_than_the_number_of_coins():
 
 def test_sample_covers_every_kind_of_failure(spark, folder):
     strata = {}
-    for row in judged_rows(folder):
+    for row in checked_rows(folder):
         strata.setdefault(",".join(row["failed_fields"]), {})[row["ingestion_id"]] = row["payload"]
     del strata[""]
     drawn = grouped(quarantine_sample(spark, folder).collect(), "failed_fields")

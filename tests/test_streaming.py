@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlake.catalog import entry_points
+from marketlake.plans.queries import landing_load
 from marketlake.plans.recovery import PlannedStop, daily_balance
 from marketlake.schemas import STAGING, WAREHOUSE_RUNS
 from marketlake.sources.store import TableStore
@@ -41,14 +42,16 @@ def test_stream_resumes_and_survives_a_repeated_micro_batch(
     if name == "stream_price_alerts":
         rows.sort(key=lambda row: row["ingestion_id"])
     third = len(rows) // 3
-    folder = add_rows(tmp_path, bronze_coins=read_rows(odd, "bronze_coins"), **{source: rows[:third]})
+    stored = read_rows(odd, "bronze_coins")
+    folder = add_rows(tmp_path, bronze_coins=stored, **{source: rows[:third]})
     query(spark, folder, root)
 
     add_rows(folder, **{source: rows[third:-third]})
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="PlannedStop"):
+    with monkeypatch.context() as patch:
         for module in (health, layers, quotes):
             patch.setattr(module, "each_batch", stop_before_commit)
-        query(spark, folder, root)
+        with pytest.raises(StreamingQueryException, match="PlannedStop"):
+            query(spark, folder, root)
 
     add_rows(folder, **{source: rows[-third:]})
     result = query(spark, folder, root)
@@ -60,7 +63,7 @@ def test_stream_resumes_and_survives_a_repeated_micro_batch(
         assert tuples(routed) == sorted((row["ingestion_id"],) for row in rows)
     if name == "stream_medallion":
         balance = daily_balance(store).collect()
-        assert sum(day.landed for day in balance) == entry_points()["landing_load"](spark, odd).count()
+        assert sum(day.landed for day in balance) == landing_load(spark, odd).count()
         assert all(day.landed == day.staged + day.quarantined for day in balance)
 
 

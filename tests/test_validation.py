@@ -39,7 +39,7 @@ ERRORS = {
     payload(price=Raw("1e-400")): [],
     payload(extra={"id": None, "current_price": -1}): [],
     f"\n {payload()} \t": [],
-    payload().replace('"id"', r'"id"'): [],
+    payload().replace('"id"', r'"\u0069d"'): [],
     payload(id=None): NO_ID,
     payload(id=""): NO_ID,
     payload(id=0): NO_ID,
@@ -74,6 +74,7 @@ ERRORS = {
     payload(volume=Raw("1,")): ALL_SIX,
 }
 
+TWENTY_DIGITS = "123456789012.12345678"
 TYPED = [
     (payload(price=Raw("4e-9")), "current_price", Decimal(0)),
     (payload(price=Raw("5e-9")), "current_price", Decimal("0.00000001")),
@@ -81,7 +82,7 @@ TYPED = [
     (payload(price=Raw("1.2345678949999999999999e-1")), "current_price", Decimal("0.12345679")),
     (payload(price=Raw("1.2345678499999999999999e-1")), "current_price", Decimal("0.12345678")),
     (payload(price=Raw("0.123456784" + "9" * 40)), "current_price", Decimal("0.12345678")),
-    (payload(price=Raw("123456789012.12345678")), "current_price", Decimal("123456789012.12345678")),
+    (payload(price=Raw(TWENTY_DIGITS)), "current_price", Decimal(TWENTY_DIGITS)),
     (payload(cap=Raw("2e23")), "market_cap", Decimal(2 * 10**23)),
     (payload(cap=Raw("10.125")), "market_cap", Decimal("10.13")),
     (payload(rank=2.5), "market_cap_rank", 3),
@@ -122,7 +123,8 @@ def test_values_are_typed_from_their_written_form(typed, case):
 
 def test_a_very_long_payload_is_read_to_its_end(spark):
     text = payload(id=MISSING, price=Raw("1e2"), notice='a "1" \\' * 200_000)[:-1] + ', "id": "z"}'
-    assert tuples(project_quotes(landing(spark, [text])), "coin_id", "current_price") == [("z", 100)]
+    quotes = project_quotes(landing(spark, [text]))
+    assert tuples(quotes, "coin_id", "current_price") == [("z", 100)]
 
 
 def test_valid_rows_that_do_not_fit_are_reported(spark, tmp_path, root):
@@ -151,12 +153,12 @@ def test_every_row_goes_to_exactly_one_side(spark):
 
 def test_further_rules_can_be_added(spark):
     rules = [*quote_rules(), positive("total_volume"), required("last_updated", "source time")]
-    judged = validate(landing(spark, [payload(total_volume=-1)]), rules).first()
-    assert judged.errors == ["invalid total_volume: -1", "source time is null or empty"]
-    assert judged.failed_fields == ["total_volume", "last_updated"]
+    checked = validate(landing(spark, [payload(total_volume=-1)]), rules).first()
+    assert checked.errors == ["invalid total_volume: -1", "source time is null or empty"]
+    assert checked.failed_fields == ["total_volume", "last_updated"]
 
 
-def test_gate_judges_the_score_rounded_half_to_even(spark):
+def test_gate_uses_the_score_rounded_half_to_even(spark):
     expected = [
         (18, 19, Decimal("94.74"), False),
         (19, 20, Decimal("95.00"), True),
@@ -165,6 +167,6 @@ def test_gate_judges_the_score_rounded_half_to_even(spark):
         (18999, 20000, Decimal("95.00"), True),
         (18999 * 10**9 - 1, 20000 * 10**9, Decimal("94.99"), False),
     ]
-    counts = spark.createDataFrame([row[:2] for row in expected], ["valid_records", "total_records"])
-    scored = quality_gate(counts)
-    assert tuples(scored, "valid_records", "total_records", "quality_score", "passed") == expected
+    counts = ["valid_records", "total_records"]
+    scored = quality_gate(spark.createDataFrame([row[:2] for row in expected], counts))
+    assert tuples(scored, *counts, "quality_score", "passed") == expected
