@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="compute one query")
     query.add_argument("name", metavar="NAME", help="see the list command")
     query.add_argument("input", help="folder with the input tables")
-    query.add_argument("--warehouse", help="where a job that writes tables puts them")
+    query.add_argument("--warehouse", help="the warehouse to read from or write to")
     query.add_argument("--output", help="a new folder for the result (default: print the top)")
     query.set_defaults(action=_query)
     return parser
@@ -112,9 +112,9 @@ def main(arguments: list[str] | None = None) -> int:
     if options.command == "query":
         if options.name not in queries:
             parser.error(f"unknown query {options.name!r}; see the list command")
-        writes_tables = "warehouse" in inspect.signature(queries[options.name]).parameters
-        if options.warehouse and not writes_tables:
-            parser.error(f"{options.name} writes no tables; use --output for its result")
+        takes_warehouse = "warehouse" in inspect.signature(queries[options.name]).parameters
+        if options.warehouse and not takes_warehouse:
+            parser.error(f"{options.name} reads only the input folder")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
@@ -122,4 +122,6 @@ def main(arguments: list[str] | None = None) -> int:
     except QualityGateError as error:
         log.error("%s", error)
         return 3
+    except FileNotFoundError as error:
+        parser.error(str(error))
     return 0

@@ -1,4 +1,4 @@
-"""The history reports as entry points that take an input folder."""
+"""The history reports as entry points over an input folder or a warehouse built on it."""
 
 from __future__ import annotations
 
@@ -8,68 +8,77 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.history import coverage, identity, intraday
 from marketlake.schemas import BRONZE
-from marketlake.sources.tables import read_quotes, read_silver, read_table
+from marketlake.sources.layers import read_layer, read_quotes, read_silver
 
 MONDAY_MORNINGS = (datetime(2025, 4, 7, 9), datetime(2025, 4, 14, 9), datetime(2025, 4, 21, 9))
 
 
 def market_as_of(
-    spark: SparkSession, folder: str, instants: tuple[datetime, ...] = MONDAY_MORNINGS
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    instants: tuple[datetime, ...] = MONDAY_MORNINGS,
 ) -> DataFrame:
     """The current-state table as it stood at past instants."""
-    return intraday.state_as_of(read_quotes(spark, folder), instants)
+    return intraday.state_as_of(read_quotes(spark, folder, warehouse), instants)
 
 
-def daily_candles(spark: SparkSession, folder: str) -> DataFrame:
+def daily_candles(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Daily open, high, low and close per coin, from all intraday quotes."""
-    return intraday.candles(read_quotes(spark, folder))
+    return intraday.candles(read_quotes(spark, folder, warehouse))
 
 
-def late_quote_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def late_quote_restatement(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The snapshots that change when late quotes are filed under the day they were fetched."""
-    return intraday.restatements(read_quotes(spark, folder))
+    return intraday.restatements(read_quotes(spark, folder, warehouse))
 
 
-def gold_cursor_drift(spark: SparkSession, folder: str) -> DataFrame:
+def gold_cursor_drift(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How far reports refreshed from new rows only fall from the true figures, per day."""
-    return intraday.cursor_drift(read_quotes(spark, folder))
+    return intraday.cursor_drift(read_quotes(spark, folder, warehouse))
 
 
-def gold_as_published(spark: SparkSession, folder: str) -> DataFrame:
+def gold_as_published(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each coin's move and share as refreshes from new rows only left them, beside the truth."""
-    return intraday.as_first_published(read_quotes(spark, folder))
+    return intraday.as_first_published(read_quotes(spark, folder, warehouse))
 
 
-def prices_in_top_coin(spark: SparkSession, folder: str) -> DataFrame:
+def prices_in_top_coin(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every quote in units of the top-ranked coin, at the price known when it was fetched."""
-    return intraday.in_top_coin(read_quotes(spark, folder))
+    return intraday.in_top_coin(read_quotes(spark, folder, warehouse))
 
 
-def snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_gaps(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The holes in each coin's daily history, with outages of the whole feed told apart."""
-    return coverage.gaps(read_silver(spark, folder))
+    return coverage.gaps(read_silver(spark, folder, warehouse))
 
 
-def snapshot_forward_fill(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_forward_fill(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """A daily history without gaps, made by carrying each snapshot forward."""
-    return coverage.forward_fill(read_silver(spark, folder))
+    return coverage.forward_fill(read_silver(spark, folder, warehouse))
 
 
-def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
+def listing_churn(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How many coins enter, return to and leave the feed each day."""
-    return coverage.churn(read_silver(spark, folder))
+    return coverage.churn(read_silver(spark, folder, warehouse))
 
 
-def coin_identity_history(spark: SparkSession, folder: str) -> DataFrame:
+def coin_identity_history(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The history of each coin's symbol and name, with validity ranges."""
-    return identity.name_versions(read_silver(spark, folder))
+    return identity.name_versions(read_silver(spark, folder, warehouse))
 
 
-def symbol_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def symbol_collisions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Ticker symbols used by several coins, and the coin that leads each."""
-    return identity.shared_symbols(read_table(spark, folder, BRONZE))
+    return identity.shared_symbols(read_layer(spark, folder, BRONZE, warehouse))
 
 
-def coin_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+def coin_alias_groups(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Coin ids linked through shared names, which reveals migrations and copies."""
-    return identity.alias_groups(read_silver(spark, folder))
+    return identity.alias_groups(read_silver(spark, folder, warehouse))

@@ -1,88 +1,96 @@
-"""The market reports as entry points that take an input folder."""
+"""The market reports as entry points over an input folder or a warehouse built on it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.market import breadth, returns, structure, trends
-from marketlake.sources.tables import read_silver
+from marketlake.sources.layers import read_silver
 
 
-def top_movers(spark: SparkSession, folder: str) -> DataFrame:
+def top_movers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The ten biggest gainers and losers of each day."""
-    return breadth.biggest_moves(read_silver(spark, folder))
+    return breadth.biggest_moves(read_silver(spark, folder, warehouse))
 
 
-def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+def market_breadth(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Daily gainers against losers, the advance-decline line, and new highs and lows."""
-    return breadth.breadth(read_silver(spark, folder))
+    return breadth.breadth(read_silver(spark, folder, warehouse))
 
 
-def tier_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def tier_rollup(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Daily size, market share and direction of the large, mid and small tiers."""
-    return breadth.tier_totals(read_silver(spark, folder))
+    return breadth.tier_totals(read_silver(spark, folder, warehouse))
 
 
-def tier_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def tier_transitions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How often coins move between size tiers, per month."""
-    return breadth.tier_moves(read_silver(spark, folder))
+    return breadth.tier_moves(read_silver(spark, folder, warehouse))
 
 
-def market_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def market_concentration(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """How concentrated market cap is on each day."""
-    return structure.concentration(read_silver(spark, folder))
+    return structure.concentration(read_silver(spark, folder, warehouse))
 
 
-def dominance_shift(spark: SparkSession, folder: str) -> DataFrame:
+def dominance_shift(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each coin's change in market share, rank and tier over one week."""
-    return structure.share_shifts(read_silver(spark, folder))
+    return structure.share_shifts(read_silver(spark, folder, warehouse))
 
 
-def cap_weighted_index(spark: SparkSession, folder: str) -> DataFrame:
+def cap_weighted_index(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """A price index of the whole market that listings and delistings do not move."""
-    return structure.chained_index(read_silver(spark, folder))
+    return structure.chained_index(read_silver(spark, folder, warehouse))
 
 
-def capped_index_weights(spark: SparkSession, folder: str) -> DataFrame:
+def capped_index_weights(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Daily index weights by market cap with no coin above 10%."""
-    return structure.capped_weights(read_silver(spark, folder))
+    return structure.capped_weights(read_silver(spark, folder, warehouse))
 
 
-def moving_average_crossovers(spark: SparkSession, folder: str) -> DataFrame:
+def moving_average_crossovers(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Seven-day and thirty-day mean prices per coin, and the days on which they cross."""
-    return trends.crossovers(read_silver(spark, folder))
+    return trends.crossovers(read_silver(spark, folder, warehouse))
 
 
-def price_ema(spark: SparkSession, folder: str) -> DataFrame:
+def price_ema(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Exponential moving averages and the relative strength index of every coin."""
-    return trends.smoothed_indicators(read_silver(spark, folder))
+    return trends.smoothed_indicators(read_silver(spark, folder, warehouse))
 
 
-def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each coin's worst fall from an earlier peak, and when it recovered."""
-    return trends.drawdowns(read_silver(spark, folder))
+    return trends.drawdowns(read_silver(spark, folder, warehouse))
 
 
-def price_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def price_streaks(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Runs of three or more consecutive gains or losses per coin."""
-    return trends.streaks(read_silver(spark, folder))
+    return trends.streaks(read_silver(spark, folder, warehouse))
 
 
-def period_returns(spark: SparkSession, folder: str) -> DataFrame:
+def period_returns(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The daily history rolled up to weeks and months, with the move between periods."""
-    return trends.periods(read_silver(spark, folder))
+    return trends.periods(read_silver(spark, folder, warehouse))
 
 
-def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The annualised thirty-day volatility of every coin on every day."""
-    return returns.volatility(read_silver(spark, folder))
+    return returns.volatility(read_silver(spark, folder, warehouse))
 
 
-def coin_beta(spark: SparkSession, folder: str) -> DataFrame:
+def coin_beta(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How strongly each coin follows the whole market: beta, alpha and correlation."""
-    return returns.betas(read_silver(spark, folder))
+    return returns.betas(read_silver(spark, folder, warehouse))
 
 
-def top_coin_correlations(spark: SparkSession, folder: str) -> DataFrame:
+def top_coin_correlations(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The correlation of every coin's daily returns with each of the twenty largest coins."""
-    return returns.leader_correlations(read_silver(spark, folder))
+    return returns.leader_correlations(read_silver(spark, folder, warehouse))

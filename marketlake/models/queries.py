@@ -1,4 +1,4 @@
-"""The models as entry points that take an input folder."""
+"""The models as entry points over an input folder or a warehouse built on it."""
 
 from __future__ import annotations
 
@@ -7,42 +7,53 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models import anomalies, factors, forecasts, ranks, segments
-from marketlake.sources.tables import read_landing, read_silver
+from marketlake.sources.layers import read_landing, read_silver
 
 # The default last day of training.
 CUTOFF = date(2025, 3, 10)
 
 
-def price_direction_model(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def price_direction_model(
+    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The chance that a coin gains the next day, for every day after training ends."""
-    return forecasts.next_day_gains(read_silver(spark, folder), cutoff)
+    return forecasts.next_day_gains(read_silver(spark, folder, warehouse), cutoff)
 
 
-def volatility_forecast(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The expected size of a coin's daily moves over the coming week, beside the real one."""
-    return forecasts.coming_moves(read_silver(spark, folder), cutoff)
+    return forecasts.coming_moves(read_silver(spark, folder, warehouse), cutoff)
 
 
-def delisting_risk(spark: SparkSession, folder: str, cutoff: date = CUTOFF) -> DataFrame:
+def delisting_risk(
+    spark: SparkSession, folder: str, warehouse: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The chance that each coin has left the feed three weeks after the cutoff."""
-    return forecasts.dropout_risk(read_silver(spark, folder), cutoff)
+    return forecasts.dropout_risk(read_silver(spark, folder, warehouse), cutoff)
 
 
-def coin_segments(spark: SparkSession, folder: str) -> DataFrame:
+def coin_segments(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Five clusters of coins by size, trend and volatility, as an alternative to rank tiers."""
-    return segments.segment_coins(read_silver(spark, folder))
+    return segments.segment_coins(read_silver(spark, folder, warehouse))
 
 
-def market_factors(spark: SparkSession, folder: str) -> DataFrame:
+def market_factors(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The three common factors that explain most of all coins' daily returns."""
-    return factors.principal_factors(read_silver(spark, folder))
+    return factors.principal_factors(read_silver(spark, folder, warehouse))
 
 
-def missing_rank_estimate(spark: SparkSession, folder: str) -> DataFrame:
+def missing_rank_estimate(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """A rank, learned from market cap, for quotes rejected only because theirs is missing."""
-    return ranks.estimate_missing_ranks(read_landing(spark, folder))
+    return ranks.estimate_missing_ranks(read_landing(spark, folder, warehouse))
 
 
-def quote_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quote_anomaly_scores(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """How implausible each valid quote's mix of price, cap, rank and volume is."""
-    return anomalies.score_quotes(read_landing(spark, folder), read_silver(spark, folder))
+    landing = read_landing(spark, folder, warehouse)
+    return anomalies.score_quotes(landing, read_silver(spark, folder, warehouse))

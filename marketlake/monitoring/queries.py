@@ -1,4 +1,4 @@
-"""The monitoring reports as entry points that take an input folder."""
+"""The monitoring reports as entry points over an input folder or a warehouse built on it."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from marketlake.operators.constraints import violations
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.runs import latest_metrics
 from marketlake.schemas import BRONZE, LANDING, QUALITY_LOG, RUN_EVENTS, SILVER, STAGING
-from marketlake.sources.tables import read_landing, read_pages, read_silver, read_table
+from marketlake.sources.layers import read_landing, read_layer, read_silver
+from marketlake.sources.tables import read_pages, read_table
 from marketlake.sources.warehouse import SILVER_STAGE, Warehouse
 
 
@@ -21,20 +22,22 @@ def page_audit(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.audit_pages(read_pages(spark, folder))
 
 
-def payload_normalize(spark: SparkSession, folder: str) -> DataFrame:
+def payload_normalize(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every raw payload in one normal JSON form that keeps unknown keys, nulls and digits."""
-    return payloads.normalize_payloads(read_landing(spark, folder))
+    return payloads.normalize_payloads(read_landing(spark, folder, warehouse))
 
 
-def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def payload_schema_drift(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Which payload keys occur, with which JSON types, and since when."""
-    return payloads.schema_drift(read_landing(spark, folder))
+    return payloads.schema_drift(read_landing(spark, folder, warehouse))
 
 
-def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+def schema_violations(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Count the rows that would break a length, range, key or required column of the next layer."""
-    bronze = read_table(spark, folder, BRONZE)
-    return payloads.pending_violations(read_landing(spark, folder), bronze)
+    bronze = read_layer(spark, folder, BRONZE, warehouse)
+    return payloads.pending_violations(read_landing(spark, folder, warehouse), bronze)
 
 
 def table_integrity(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -47,44 +50,48 @@ def table_integrity(spark: SparkSession, folder: str, warehouse: str | None = No
     return reduce(DataFrame.union, reports)
 
 
-def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def rejection_breakdown(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Which validation rules fail, per day and source."""
-    return rejections.failures_by_field(read_landing(spark, folder))
+    return rejections.failures_by_field(read_landing(spark, folder, warehouse))
 
 
-def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Recover rejected quotes whose only fault is numbers sent as strings."""
-    return rejections.repair_quoted_numbers(read_landing(spark, folder))
+    return rejections.repair_quoted_numbers(read_landing(spark, folder, warehouse))
 
 
-def quarantine_sample(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_sample(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """A repeatable sample of rejected payloads that covers every kind of failure."""
-    return rejections.sample_rejections(read_landing(spark, folder))
+    return rejections.sample_rejections(read_landing(spark, folder, warehouse))
 
 
-def quality_gate_release(spark: SparkSession, folder: str) -> DataFrame:
+def quality_gate_release(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Which quotes each passing batch releases when the gate holds failed batches back."""
-    return rejections.gate_releases(read_landing(spark, folder))
+    return rejections.gate_releases(read_landing(spark, folder, warehouse))
 
 
-def repeated_quotes(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_quotes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Observations that landed more than once, and whether their copies disagree."""
-    return delivery.repeated_observations(dated_quotes(read_landing(spark, folder)))
+    return delivery.repeated_observations(dated_quotes(read_landing(spark, folder, warehouse)))
 
 
-def quote_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def quote_freshness(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """How old quotes are when they land, per day and source."""
-    return delivery.freshness(dated_quotes(read_landing(spark, folder)))
+    return delivery.freshness(dated_quotes(read_landing(spark, folder, warehouse)))
 
 
-def top_coin_check(spark: SparkSession, folder: str) -> DataFrame:
+def top_coin_check(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Whether each day's rank 1 is missing, shared, or not the largest cap."""
-    return snapshots.check_top_coin(read_silver(spark, folder))
+    return snapshots.check_top_coin(read_silver(spark, folder, warehouse))
 
 
-def rank_consistency(spark: SparkSession, folder: str) -> DataFrame:
+def rank_consistency(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Reported ranks that are shared or disagree with the stored market caps."""
-    return snapshots.rank_mismatches(read_silver(spark, folder))
+    return snapshots.rank_mismatches(read_silver(spark, folder, warehouse))
 
 
 def layer_reconciliation(
@@ -95,9 +102,9 @@ def layer_reconciliation(
     return snapshots.reconcile(house.read(BRONZE), house.read(SILVER), house.cursor(SILVER_STAGE))
 
 
-def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def price_spikes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Prices that passed validation but lie far from the surrounding days, such as unit errors."""
-    return snapshots.find_spikes(read_silver(spark, folder))
+    return snapshots.find_spikes(read_silver(spark, folder, warehouse))
 
 
 def latest_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:

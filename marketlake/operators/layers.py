@@ -29,8 +29,10 @@ def _arrival() -> Column:
 
 
 def _arrived_later(identifier: str) -> Column:
-    new = F.struct(incoming("page_id"), incoming(identifier))
-    return new > F.struct(stored("page_id"), stored(identifier))
+    """Two quotes from different pages go by their pages, and any others by their ids."""
+    new_page, old_page = incoming("page_id"), stored("page_id")
+    higher_id = stored(identifier).isNull() | (incoming(identifier) > stored(identifier))
+    return F.when(new_page != old_page, new_page > old_page).otherwise(higher_id)
 
 
 def current_state(bronze: DataFrame, quotes: DataFrame, clock: Column) -> DataFrame:

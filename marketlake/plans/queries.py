@@ -57,8 +57,9 @@ from marketlake.schemas import (
     Table,
 )
 from marketlake.session import materialize
+from marketlake.sources.layers import read_landing
 from marketlake.sources.store import TableStore, load_of
-from marketlake.sources.tables import read_landing, read_pages, read_table, spread
+from marketlake.sources.tables import read_pages, read_table, spread
 from marketlake.sources.warehouse import QUALITY_STAGE, SILVER_STAGE, STAGE_INPUTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -226,21 +227,21 @@ def gold_market_dominance(
     return _whole_report(spark, folder, warehouse, DOMINANCE)
 
 
-def _all_quotes(store: TableStore) -> DataFrame:
-    return project_quotes(spread(store.read(LANDING), "ingestion_id"))
+def _landing(store: TableStore) -> DataFrame:
+    return spread(store.read(LANDING), "ingestion_id")
 
 
 def bronze_rebuild(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Replace the current state by each coin's latest valid quote in the landing log."""
     store = TableStore(spark, warehouse, opening=folder)
-    store.replace(BRONZE, coins_of(_all_quotes(store)))
+    store.replace(BRONZE, coins_of(project_quotes(_landing(store))))
     return store.own_tables().read(BRONZE).select(*CURRENT_STATE_COLUMNS)
 
 
 def silver_backfill(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the days that the landing log covers, as if each batch had been processed at once."""
     store = TableStore(spark, warehouse, opening=folder)
-    store.replace(SILVER, days_of(_all_quotes(store)))
+    store.replace(SILVER, days_of(project_quotes(_landing(store))))
     return store.own_tables().read(SILVER).select(*SILVER.columns, "last_ingestion_id")
 
 
@@ -287,18 +288,19 @@ def stage_backlog(spark: SparkSession, folder: str, warehouse: str | None = None
     return reduce(DataFrame.union, stages).withColumn("will_run", F.col("pending_rows") > 0)
 
 
-def quote_validation(spark: SparkSession, folder: str) -> DataFrame:
+def quote_validation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Every landing row's verdict under the six rules, with all of its errors."""
     reason = rejection_reason(F.col("errors")).alias("rejection_reason")
-    return validate(read_landing(spark, folder)).select("ingestion_id", "valid", "errors", reason)
+    checked = validate(read_landing(spark, folder, warehouse))
+    return checked.select("ingestion_id", "valid", "errors", reason)
 
 
 def typed_quotes(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The valid landing rows as typed quotes; those that do not fit go to the set-aside table."""
+    store = TableStore(spark, warehouse, opening=folder)
     columns = ["ingestion_id", *QUOTE_COLUMNS, "source_name", "extraction_timestamp", "created_at"]
-    candidates = materialize(candidate_quotes(read_landing(spark, folder)).select(*columns))
+    candidates = materialize(candidate_quotes(_landing(store)).select(*columns))
     if load := load_of(candidates):
-        store = TableStore(spark, warehouse)
         report_misfits(store, candidates.withColumn("valid", F.lit(True)), load)
     return candidates.where(fits())
 
@@ -308,9 +310,8 @@ def batch_quality_metrics(
 ) -> DataFrame:
     """Write the counts, score and verdict of every batch in the landing log."""
     store = TableStore(spark, warehouse, opening=folder)
-    landing = store.read(LANDING)
-    if load := load_of(landing):
-        record_metrics(store, validate(spread(landing, "ingestion_id")), load, min_score)
+    if load := load_of(store.read(LANDING)):
+        record_metrics(store, validate(_landing(store)), load, min_score)
     return conform(whole_batches(store.read(QUALITY_METRICS), min_score), QUALITY_METRICS.fields)
 
 

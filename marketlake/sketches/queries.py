@@ -1,28 +1,36 @@
-"""The approximate reports as entry points that take an input folder."""
+"""The approximate reports as entry points over an input folder or a warehouse built on it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sketches import similarity, summaries
-from marketlake.sources.tables import read_landing, read_quotes, read_silver
+from marketlake.sources.layers import read_landing, read_quotes, read_silver
 
 
-def approx_distinct_coins(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_coins(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """About how many different coins were quoted per day, per week and overall."""
-    return summaries.distinct_coins(read_quotes(spark, folder))
+    return summaries.distinct_coins(read_quotes(spark, folder, warehouse))
 
 
-def approx_cap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_cap_quantiles(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The daily distribution of market caps and prices, which the summary's mean hides."""
-    return summaries.quantiles(read_silver(spark, folder))
+    return summaries.quantiles(read_silver(spark, folder, warehouse))
 
 
-def approx_frequent_coins(spark: SparkSession, folder: str) -> DataFrame:
+def approx_frequent_coins(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The coin ids that flood the landing log each day."""
-    return summaries.frequent_coins(read_landing(spark, folder))
+    return summaries.frequent_coins(read_landing(spark, folder, warehouse))
 
 
-def approx_correlated_coins(spark: SparkSession, folder: str) -> DataFrame:
+def approx_correlated_coins(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """Pairs of coins that move almost alike, such as wrapped or tracking coins."""
-    return similarity.similar_coins(read_silver(spark, folder))
+    return similarity.similar_coins(read_silver(spark, folder, warehouse))

@@ -48,6 +48,8 @@ class TableStore:
         self.opening = opening
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        if opening is not None:
+            self.require_folder(opening)
 
     def own_tables(self) -> TableStore:
         """The same store without its opening tables: only what was written here."""
@@ -61,6 +63,15 @@ class TableStore:
         path = self._hadoop_path(location)
         return path.getFileSystem(self._hadoop_conf), path
 
+    def _exists(self, location: str) -> bool:
+        files, path = self._locate(location)
+        return files.exists(path)
+
+    def require_folder(self, location: str) -> None:
+        """Refuse a mistyped folder, whose tables would otherwise all read as empty."""
+        if not self._exists(location):
+            raise FileNotFoundError(f"no such folder: {location}")
+
     def make_folder(self, location: str) -> None:
         """Create a folder if it is missing."""
         files, path = self._locate(location)
@@ -79,8 +90,7 @@ class TableStore:
     def _opens_with(self, table: Table) -> bool:
         if self.opening is None or table not in _EXTENDED + _SUPERSEDED:
             return False
-        files, path = self._locate(table_path(self.opening, table))
-        return files.exists(path)
+        return self._exists(table_path(self.opening, table))
 
     def _scan(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
         """The opening rows and the ``wanted`` partitions. No other partition is even listed."""

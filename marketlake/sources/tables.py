@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.constraints import conform
-from marketlake.operators.quotes import project_quotes
-from marketlake.schemas import API_PAGES, LANDING, SILVER, Table, ddl
+from marketlake.schemas import API_PAGES, Table, ddl
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -36,21 +35,6 @@ def spread(scan: DataFrame, unique_key: str, sized_like: DataFrame | None = None
     return scan.repartition(cores, unique_key) if splits < cores / 2 else scan
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing log of an input folder, ready to be parsed."""
-    return spread(read_table(spark, folder, LANDING), "ingestion_id")
-
-
-def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The landing rows of an input folder that are valid and fit, as typed quotes."""
-    return project_quotes(read_landing(spark, folder))
-
-
-def read_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily history of an input folder."""
-    return read_table(spark, folder, SILVER)
-
-
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The saved API responses of an input folder, ready to be parsed."""
     return spread(read_table(spark, folder, API_PAGES), "page_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -188,6 +189,18 @@ def assert_matches_definition(result: DataFrame, folder, name: str) -> None:
     assert_same_rows(result.collect(), expected.fetchall())
 
 
+def selected_cases(request) -> list[tuple]:
+    """The parameter values of those selected tests that use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return list(dict.fromkeys(tuple(item.callspec.params.values()) for item in users))
+
+
+def side_by_side(function, cases: list[tuple]) -> dict[tuple, Future]:
+    """Run the cases to their end, several at a time: a tiny Spark job leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(function, *case) for case in cases}
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that actually ran."""
     rows.collect()

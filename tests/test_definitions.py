@@ -4,10 +4,12 @@ import pytest
 
 from marketlake.catalog import entry_points
 from marketlake.definitions import defined_names
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, selected_cases, side_by_side
 
 QUERIES = entry_points()
 EXACT = [name for name in QUERIES if name in defined_names()]
+CASES = [(name, tables) for name in EXACT for tables in ("sample", "odd")]
+CASES += [(name, "empty") for name in QUERIES]
 # These carry totals from one range of rows into the next.
 RANGED = [
     "run_ledger",
@@ -19,24 +21,26 @@ RANGED = [
     "market_breadth",
     "market_concentration",
 ]
-FIXED_SIZE = {
-    "stage_backlog": 4,
-    "schema_violations": 13,
-    "table_integrity": 27,
-    "newest_quality_counts": 1,
-}
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, folder, name):
-    assert_matches_definition(QUERIES[name](spark, folder), folder, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, odd, empty):
+    def compare(name, tables):
+        folder = {"sample": sample, "odd": odd, "empty": empty}[tables]
+        result = QUERIES[name](spark, folder)
+        if name in EXACT:
+            assert_matches_definition(result, folder, name)
+        else:
+            assert result.collect() == []
+
+    return side_by_side(compare, selected_cases(request))
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", RANGED)
 def test_result_does_not_depend_on_partition_boundaries(spark, odd, many_partitions, name):
     assert_matches_definition(QUERIES[name](spark, odd), odd, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == FIXED_SIZE.get(name, 0)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from marketlake.history.intraday import as_first_published
+from marketlake.market.queries import top_movers
 from marketlake.operators.quotes import project_quotes
 from marketlake.operators.reports import merge_report
 from marketlake.plans import queries
@@ -44,6 +45,7 @@ from tests.support import (
     landed,
     page,
     payload,
+    side_by_side,
     snapshot,
     tuples,
 )
@@ -72,13 +74,23 @@ def data_files(folder, pattern="**/*.parquet") -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in files}
 
 
-@pytest.fixture(scope="module", params=list(Scope))
-def four_runs(spark, tmp_path_factory, request):
-    folder, root = (str(tmp_path_factory.mktemp(name)) for name in ("input", "warehouse"))
-    for at, quotes in FOUR_RUNS.items():
-        add_rows(folder, api_pages=[page(at, *quotes)])
-        run_batch(spark, folder, root, hour(at), scope=request.param)
-    return Warehouse(spark, root, folder), request.param
+@pytest.fixture(scope="module")
+def warehouses(spark, tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("four_runs")
+
+    def fill(scope):
+        folder, root = (str(scratch / scope / part) for part in ("input", "warehouse"))
+        for at, quotes in FOUR_RUNS.items():
+            add_rows(folder, api_pages=[page(at, *quotes)])
+            run_batch(spark, folder, root, hour(at), scope=scope)
+        return Warehouse(spark, root, folder)
+
+    return side_by_side(fill, [(scope,) for scope in Scope])
+
+
+@pytest.fixture(params=list(Scope))
+def four_runs(warehouses, request):
+    return warehouses[request.param,].result(), request.param
 
 
 def test_bronze_holds_the_latest_quote_and_the_first_sighting(four_runs):
@@ -135,6 +147,14 @@ def test_one_pass_over_the_log_reproduces_the_successive_runs(four_runs):
     assert tuples(replayed, *PERFORMERS.key, *figures) == stored
 
 
+def test_reports_read_the_warehouse(spark, four_runs):
+    warehouse, _ = four_runs
+    movers = top_movers(spark, warehouse.opening, warehouse.root)
+    assert tuples(movers, "coin_id", "price_change_pct") == [("alpha", 10), ("beta", -25)]
+    with pytest.raises(FileNotFoundError):
+        top_movers(spark, warehouse.opening, warehouse.root + "-mistyped")
+
+
 def test_runs_are_audited_and_cursors_advance(four_runs):
     warehouse, _ = four_runs
     runs = warehouse.read(WAREHOUSE_RUNS).where("run_id <= 4 AND duration_seconds >= 0")

@@ -17,7 +17,7 @@ from marketlake.models.ranks import estimate_missing_ranks
 from marketlake.models.segments import TRAITS, segment_coins
 from marketlake.operators.quotes import QUOTE_COLUMNS
 from marketlake.schemas import LANDING, SILVER
-from marketlake.sources.tables import read_silver
+from marketlake.sources.layers import read_silver
 from tests.support import (
     assert_same_rows,
     frame,

@@ -10,8 +10,9 @@ from marketlake.operators.merge import having_key, join_back
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.reports import dominance, performers_from
 from marketlake.schemas import LANDING
+from marketlake.sources.layers import read_silver
 from marketlake.sources.store import Load, TableStore
-from marketlake.sources.tables import read_silver, read_table
+from marketlake.sources.tables import read_table
 from tests.support import (
     add_rows,
     day,

@@ -6,10 +6,18 @@ from pyspark.errors import StreamingQueryException
 from marketlake.catalog import entry_points
 from marketlake.plans.queries import landing_load
 from marketlake.plans.recovery import PlannedStop, daily_balance
-from marketlake.schemas import STAGING, WAREHOUSE_RUNS
+from marketlake.schemas import QUARANTINE, STAGING, WAREHOUSE_RUNS
 from marketlake.sources.store import TableStore
 from marketlake.streaming import health, layers, quotes, runner
-from tests.support import add_rows, assert_matches_definition, read_rows, tuples
+from marketlake.streaming.queries import stream_medallion
+from tests.support import (
+    add_rows,
+    assert_matches_definition,
+    read_rows,
+    selected_cases,
+    side_by_side,
+    tuples,
+)
 
 SOURCES = {
     "stream_medallion": "api_pages",
@@ -23,52 +31,68 @@ SOURCES = {
 }
 
 
-def stop_before_commit(stream, store, name, write):
-    """Lets a micro-batch write everything and then fail, so that Spark delivers it again."""
+@pytest.fixture(scope="module")
+def restarted(request, spark, odd, tmp_path_factory):
+    """Each stream after three deliveries, the second of which was stopped and so came twice."""
+    stopping = set()
 
-    def write_then_stop(tables, batch):
-        write(tables, batch)
-        raise PlannedStop(name)
+    def stoppable(stream, store, name, write):
+        def write_then_stop(tables, batch):
+            write(tables, batch)
+            if store.root in stopping:
+                stopping.remove(store.root)
+                raise PlannedStop(name)
 
-    return runner.each_batch(stream, store, name, write_then_stop)
+        return runner.each_batch(stream, store, name, write_then_stop)
 
+    def deliver(name):
+        query, source = entry_points()[name], SOURCES[name]
+        folder, root = (str(scratch / name / part) for part in ("input", "warehouse"))
+        rows = read_rows(odd, source)
+        if name == "stream_price_alerts":
+            rows.sort(key=lambda row: row["ingestion_id"])
+        third = len(rows) // 3
 
-@pytest.mark.parametrize("name", SOURCES)
-def test_stream_resumes_and_survives_a_repeated_micro_batch(
-    spark, odd, tmp_path, root, monkeypatch, name
-):
-    query, source = entry_points()[name], SOURCES[name]
-    rows = read_rows(odd, source)
-    if name == "stream_price_alerts":
-        rows.sort(key=lambda row: row["ingestion_id"])
-    third = len(rows) // 3
-    stored = read_rows(odd, "bronze_coins")
-    folder = add_rows(tmp_path, bronze_coins=stored, **{source: rows[:third]})
-    query(spark, folder, root)
-
-    add_rows(folder, **{source: rows[third:-third]})
-    with monkeypatch.context() as patch:
-        for module in (health, layers, quotes):
-            patch.setattr(module, "each_batch", stop_before_commit)
+        add_rows(folder, bronze_coins=read_rows(odd, "bronze_coins"), **{source: rows[:third]})
+        query(spark, folder, root)
+        add_rows(folder, **{source: rows[third:-third]})
+        stopping.add(root)
         with pytest.raises(StreamingQueryException, match="PlannedStop"):
             query(spark, folder, root)
+        add_rows(folder, **{source: rows[-third:]})
+        return query(spark, folder, root), TableStore(spark, root)
+
+    scratch = tmp_path_factory.mktemp("streams")
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (health, layers, quotes):
+            patch.setattr(module, "each_batch", stoppable)
+        return side_by_side(deliver, selected_cases(request))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_stream_resumes_and_survives_a_repeated_micro_batch(restarted, odd, name):
+    result, _ = restarted[name,].result()
+    assert_matches_definition(result, odd, name)
+
+
+@pytest.mark.parametrize("name", ["stream_quarantine"])
+def test_every_streamed_row_is_staged_or_quarantined_once(restarted, odd, name):
+    _, store = restarted[name,].result()
+    routed = [tuples(store.read(table), "ingestion_id") for table in (STAGING, QUARANTINE)]
+    landed = [(row["ingestion_id"],) for row in read_rows(odd, "landing_quotes")]
+    assert sorted(routed[0] + routed[1]) == sorted(landed)
 
-    add_rows(folder, **{source: rows[-third:]})
-    result = query(spark, folder, root)
-    assert_matches_definition(result, folder, name)
 
-    store = TableStore(spark, root)
-    if name == "stream_quarantine":
-        routed = result.select("ingestion_id").union(store.read(STAGING).select("ingestion_id"))
-        assert tuples(routed) == sorted((row["ingestion_id"],) for row in rows)
-    if name == "stream_medallion":
-        balance = daily_balance(store).collect()
-        assert sum(day.landed for day in balance) == landing_load(spark, odd).count()
-        assert all(day.landed == day.staged + day.quarantined for day in balance)
+@pytest.mark.parametrize("name", ["stream_medallion"])
+def test_every_streamed_page_is_landed_and_checked_once(spark, restarted, odd, name):
+    _, store = restarted[name,].result()
+    balance = daily_balance(store).collect()
+    assert sum(day.landed for day in balance) == landing_load(spark, odd).count()
+    assert all(day.landed == day.staged + day.quarantined for day in balance)
 
 
 def test_a_one_file_archive_is_worked_off_in_steps_and_only_once(spark, data, root):
     for _ in range(2):
-        entry_points()["stream_medallion"](spark, str(data / "sf0.001"), root, steps=2)
+        stream_medallion(spark, str(data / "sf0.001"), root, steps=2)
     runs = TableStore(spark, root).read(WAREHOUSE_RUNS)
     assert tuples(runs, "run_id", "status") == [(1, "success"), (2, "success")]
