@@ -20,19 +20,25 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return conform(rows, table.fields + table.tracking) if table.tracking else rows
 
 
+def _leaves_cores_idle(scan: DataFrame, cores: int) -> bool:
+    """Whether one split holds more than twice a core's share of the rows."""
+    splits = scan.rdd.getNumPartitions()
+    if not cores / 2 <= splits <= cores * 2:
+        return splits < cores
+    # A Parquet row group cannot be divided, so the splits of a few files can be very uneven.
+    sizes = scan.groupBy(F.spark_partition_id()).count()
+    return bool(sizes.agg(F.max("count") * cores > F.sum("count") * 2).first()[0])
+
+
 def spread(scan: DataFrame, unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of a scan that would leave more than half of them idle.
+    """Give every core a share of a small scan that would leave most of them idle.
 
     Parsing JSON costs far more than moving a few splits. Larger inputs are left as they are. A
     stream has no splits to count, so it names a batch read that it is ``sized_like``.
     """
-    sample = scan if sized_like is None else sized_like
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = sample.rdd.getNumPartitions()
-    if len(sample.inputFiles()) < cores / 2 <= splits <= cores:
-        # A Parquet row group cannot be divided, so most splits of a few small files may be empty.
-        splits = sample.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores, unique_key) if splits < cores / 2 else scan
+    idle = _leaves_cores_idle(scan if sized_like is None else sized_like, cores)
+    return scan.repartition(cores, unique_key) if idle else scan
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

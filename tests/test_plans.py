@@ -12,7 +12,7 @@ from marketlake.operators.reports import dominance, performers_from
 from marketlake.schemas import LANDING
 from marketlake.sources.layers import read_silver
 from marketlake.sources.store import Load, TableStore
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_table, spread
 from tests.support import (
     add_rows,
     day,
@@ -61,6 +61,14 @@ def test_generated_parsing_code_is_small_enough_to_be_compiled(spark, odd, capsy
     assert 0 < max(map(int, sizes)) < JIT_LIMIT
 
 
+def test_only_a_lopsided_scan_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(1000 * cores, numPartitions=cores)
+    assert spread(even, "id") is even
+    if cores > 2:
+        assert shuffles(final_plan(spread(even.where("id < 1000"), "id"))) == ["id"]
+
+
 def test_dominance_shuffles_only_the_daily_totals(spark, odd):
     plan = final_plan(dominance(read_silver(spark, odd)))
     assert shuffles(plan) == ["snapshot_date"]
