@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,15 +41,16 @@ def principal_factors(silver: DataFrame, factors: int = 3, min_returns: int = 30
     energies, directions = np.linalg.eigh(gram, UPLO="U")
     total = np.trace(gram)
 
-    rows = []
-    for number, index in enumerate(np.argsort(-energies)[:factors], start=1):
-        if energies[index] <= total * len(days) * np.finfo(float).eps:
-            break
-        # A factor's sign is arbitrary; making its largest loading positive keeps reruns equal.
-        loadings = directions[:, index]
-        loadings = loadings * np.sign(loadings[np.abs(loadings).argmax()])
-        share = float(energies[index] / total)
-        rows += [(number, int(day), share, float(value)) for day, value in zip(days, loadings)]
-    schema = "factor_no int, snapshot_date int, variance_share double, loading double"
-    result = silver.sparkSession.createDataFrame(rows, schema)
-    return result.withColumn("snapshot_date", F.date_from_unix_date("snapshot_date"))
+    # Eigenvalues within floating-point error of 0 lie beyond the rank of the matrix.
+    leading = np.argsort(-energies)[:factors]
+    leading = leading[energies[leading] > total * len(days) * np.finfo(float).eps]
+    # A factor's sign is arbitrary; making its loadings sum to 0 or more keeps reruns equal.
+    loadings = directions[:, leading].T
+    loadings *= np.where(loadings.sum(axis=1, keepdims=True) < 0, -1, 1)
+    columns = {
+        "factor_no": np.arange(1, len(leading) + 1, dtype="int32").repeat(len(days)),
+        "snapshot_date": np.tile(days, len(leading)).astype("datetime64[D]"),
+        "variance_share": (energies[leading] / total).repeat(len(days)),
+        "loading": loadings.ravel(),
+    }
+    return silver.sparkSession.createDataFrame(pa.table(columns))

@@ -38,11 +38,16 @@ def land_pages(store: TableStore, pages: DataFrame, clock: Column) -> LandingRep
     Each new page first enters the page log, with the reason it is refused or with the ids reserved
     for it. A retry finds the reservation, so a page is numbered once and landed once.
     """
-    landed = _highest_id(store)
     seen = store.read(PAGE_LOG)
-    (reserved,) = seen.agg(F.greatest(F.max("last_id"), F.lit(landed))).first()
+    landed, (reserved,), (first_page,) = concurrently(
+        store.spark,
+        lambda: _highest_id(store),
+        seen.agg(F.max("last_id")).first,
+        pages.agg(F.min("page_id")).first,
+    )
+    reserved = landed if reserved is None else max(reserved, landed)
 
-    fresh = classify_pages(absent(seen, pages, PAGE_LOG.key))
+    fresh = classify_pages(absent(seen.where(F.col("page_id") >= first_page), pages, PAGE_LOG.key))
     entries = assign_ids(
         fresh.select("page_id", "outcome", "records", clock.alias("created_at")), after=reserved
     )

@@ -63,13 +63,14 @@ class TableStore:
         path = self._hadoop_path(location)
         return path.getFileSystem(self._hadoop_conf), path
 
-    def _exists(self, location: str) -> bool:
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at ``location``."""
         files, path = self._locate(location)
         return files.exists(path)
 
     def require_folder(self, location: str) -> None:
         """Refuse a mistyped folder, whose tables would otherwise all read as empty."""
-        if not self._exists(location):
+        if not self.exists(location):
             raise FileNotFoundError(f"no such folder: {location}")
 
     def make_folder(self, location: str) -> None:
@@ -90,7 +91,7 @@ class TableStore:
     def _opens_with(self, table: Table) -> bool:
         if self.opening is None or table not in _EXTENDED + _SUPERSEDED:
             return False
-        return self._exists(table_path(self.opening, table))
+        return self.exists(table_path(self.opening, table))
 
     def _scan(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
         """The opening rows and the ``wanted`` partitions. No other partition is even listed."""

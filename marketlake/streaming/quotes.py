@@ -109,7 +109,7 @@ def price_jumps(prices: DataFrame, percent: int) -> DataFrame:
 
 
 def alert_on_jumps(landing: DataFrame, store: TableStore, percent: int = 20) -> DataStreamWriter:
-    """Append an alert for each price jump. Micro-batches must come in ``ingestion_id`` order.
+    """Append an alert for each price jump. A micro-batch out of id order stops the stream.
 
     Each coin's last price is carried between micro-batches in a table. Per-key streaming state
     would hand all of a hot coin's quotes to one task to be sorted.
@@ -120,13 +120,16 @@ def alert_on_jumps(landing: DataFrame, store: TableStore, percent: int = 20) ->
             load = load_of(quotes)
             if load is None:
                 return
-            # The alerts are written first. If a repeated micro-batch finds its own prices already
-            # stored, it leaves them out here and knows that its alerts are complete.
-            carried = tables.read(LAST_PRICES).where(F.col("ingestion_id") <= load.after)
-            prices = quotes.unionByName(carried)
+            known = tables.read(LAST_PRICES)
+            (reached,) = known.agg(F.max("ingestion_id")).first()
+            # The prices are stored last, so a micro-batch that finds its own is already complete.
+            if reached == load.through:
+                return
+            if reached is not None and reached > load.after:
+                raise ValueError(f"quote {load.after + 1} arrived after quote {reached}")
+            prices = quotes.unionByName(known)
             tables.append_absent(PRICE_ALERTS, price_jumps(prices, percent), load)
-            newest = quotes.unionByName(tables.read(LAST_PRICES))
-            tables.replace(LAST_PRICES, latest_per_key(newest, LAST_PRICES.key, ["ingestion_id"]))
+            tables.replace(LAST_PRICES, latest_per_key(prices, LAST_PRICES.key, ["ingestion_id"]))
 
     return each_batch(landing, store, "alert_on_jumps", write)
 

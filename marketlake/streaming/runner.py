@@ -36,13 +36,13 @@ def stream_table(
 def stream_in_steps(store: TableStore, folder: str, table: Table, steps: int) -> DataFrame:
     """A stream that works off a table's backlog in ``steps`` micro-batches, each one committed.
 
-    A micro-batch is made of whole files. The rows of an archive that is kept as one file are
-    therefore split into an inbox in the store first, except those that are already there.
+    A micro-batch is made of whole files. If the table has too few, its rows are first split into
+    an inbox in the store, except those that are already there, and the stream follows the inbox.
     """
-    spark = store.spark
+    spark, inbox = store.spark, f"{store.root}/inbox"
     archive = read_table(spark, folder, table)
-    if any(file.endswith(f"/{table.name}.parquet") for file in archive.inputFiles()):
-        folder = f"{store.root}/inbox"
+    if len(archive.inputFiles()) < steps or store.exists(inbox):
+        folder = inbox
         store.make_folder(table_path(folder, table))
         unfiled = absent(read_table(spark, folder, table), archive, table.key)
         if not unfiled.isEmpty():

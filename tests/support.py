@@ -43,6 +43,7 @@ ARROW_TYPES = {
 }
 APRIL = datetime(2025, 4, 1)
 MISSING = object()
+MALFORMED = object()
 
 
 class Raw(str):
@@ -67,6 +68,14 @@ def payload(coin="alpha", price=100, cap=6000, rank=1, **changes) -> str:
     return "{" + ", ".join(spelled) + "}"
 
 
+def parsed(text):
+    """JSON text as Python values with exact numbers, or ``MALFORMED``."""
+    try:
+        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
+    except (TypeError, ValueError):
+        return MALFORMED
+
+
 def hour(number: float) -> datetime:
     return APRIL + timedelta(hours=number)
 

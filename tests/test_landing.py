@@ -1,6 +1,5 @@
 """Landing and normalising JSON, against Python's own parser. The broken bodies are made up."""
 
-import json
 import os
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -15,9 +14,19 @@ from marketlake.plans.queries import landing_load
 from marketlake.schemas import API_PAGES, LANDING, PAGE_LOG
 from marketlake.sources.responses import read_response_files
 from marketlake.sources.store import TableStore
-from tests.support import APRIL, add_rows, frame, landed, page, payload, read_rows, settings, tuples
+from tests.support import (
+    APRIL,
+    add_rows,
+    frame,
+    landed,
+    page,
+    parsed,
+    payload,
+    read_rows,
+    settings,
+    tuples,
+)
 
-MALFORMED = object()
 JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -40,13 +49,6 @@ AWKWARD = [
 ]
 
 
-def parsed(text):
-    try:
-        return json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=int)
-    except (TypeError, ValueError):
-        return MALFORMED
-
-
 def normalized(spark, texts):
     rows = frame(spark, LANDING, [landed(number, text) for number, text in enumerate(texts)])
     return [text for _, text in tuples(normalize_payloads(rows), "ingestion_id", "normalized")]

@@ -1,5 +1,7 @@
 """Streams give the batch answer however their input is divided, ordered or replayed."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,10 +11,12 @@ from marketlake.plans.recovery import PlannedStop, daily_balance
 from marketlake.schemas import QUARANTINE, STAGING, WAREHOUSE_RUNS
 from marketlake.sources.store import TableStore
 from marketlake.streaming import health, layers, quotes, runner
-from marketlake.streaming.queries import stream_medallion
+from marketlake.streaming.queries import stream_medallion, stream_price_alerts
 from tests.support import (
     add_rows,
     assert_matches_definition,
+    landed,
+    payload,
     read_rows,
     selected_cases,
     side_by_side,
@@ -49,6 +53,8 @@ def restarted(request, spark, odd, tmp_path_factory):
         query, source = entry_points()[name], SOURCES[name]
         folder, root = (str(scratch / name / part) for part in ("input", "warehouse"))
         rows = read_rows(odd, source)
+        if name == "stream_medallion":
+            query = partial(query, steps=1)
         if name == "stream_price_alerts":
             rows.sort(key=lambda row: row["ingestion_id"])
         third = len(rows) // 3
@@ -96,3 +102,22 @@ def test_a_one_file_archive_is_worked_off_in_steps_and_only_once(spark, data, ro
         stream_medallion(spark, str(data / "sf0.001"), root, steps=2)
     runs = TableStore(spark, root).read(WAREHOUSE_RUNS)
     assert tuples(runs, "run_id", "status") == [(1, "success"), (2, "success")]
+
+
+def test_alerts_survive_a_stop_between_their_writes_and_refuse_disorder(
+    spark, tmp_path, root, monkeypatch
+):
+    def stop(*_):
+        raise PlannedStop("before the last prices were stored")
+
+    rows = [landed(5, payload(price=10)), landed(6, payload(price=12))]
+    folder = add_rows(tmp_path, landing_quotes=rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Planned"):
+        patch.setattr(TableStore, "replace", stop)
+        stream_price_alerts(spark, folder, root)
+    alerts = stream_price_alerts(spark, folder, root)
+    assert tuples(alerts, "ingestion_id", "change_pct") == [(6, 20.0)]
+
+    add_rows(folder, landing_quotes=[landed(4, payload())])
+    with pytest.raises(StreamingQueryException, match="quote 4 arrived after quote 6"):
+        stream_price_alerts(spark, folder, root)
