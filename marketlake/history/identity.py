@@ -10,7 +10,7 @@ from marketlake.functions.market import largest_first
 from marketlake.functions.text import match_key
 from marketlake.operators.calendar import with_stretch_no
 from marketlake.operators.components import connected_components
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.schemas import NAMES
 from marketlake.session import materialize
 

@@ -16,7 +16,7 @@ from marketlake.functions.clock import date_of, stamp
 from marketlake.functions.decimals import percent, ratio, total_cap
 from marketlake.functions.market import change_pct
 from marketlake.operators.layers import opening_quote
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.operators.ordered import as_of_join
 from marketlake.operators.reports import dominance, performers
 from marketlake.session import cached, materialize

@@ -18,7 +18,7 @@ from marketlake.functions.clock import date_of
 from marketlake.functions.decimals import ratio
 from marketlake.functions.json_text import field_text
 from marketlake.models.ranks import with_expected_rank
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.operators.quotes import project_quotes
 from marketlake.session import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_of
 from marketlake.functions.json_text import field_text
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.operators.quotes import QUOTE_COLUMNS, with_quote_columns
 from marketlake.operators.validation import meets, quote_rules, with_rule_fields
 from marketlake.session import materialize

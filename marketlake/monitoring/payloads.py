@@ -13,7 +13,7 @@ from marketlake.functions.json_text import (
     with_document,
 )
 from marketlake.operators.constraints import count_violations, missing_checks
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.operators.pages import classify_pages
 from marketlake.operators.quotes import candidate_quotes, fit_checks, fits
 from marketlake.schemas import BRONZE, MEASURES, NAMES, SILVER

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_of
 from marketlake.functions.json_text import is_quoted_number, once, unquote_numbers
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.operators.ordered import running
 from marketlake.operators.quotes import (
     QUOTE_COLUMNS,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.market import largest_first
 from marketlake.operators.calendar import days_away
-from marketlake.operators.merge import join_back, latest_per_key
-from marketlake.operators.ordered import value_positions
+from marketlake.operators.lookup import join_back
+from marketlake.operators.merge import latest_per_key
+from marketlake.operators.ordered import running
 from marketlake.schemas import MEASURES
 
 
@@ -34,13 +35,20 @@ def check_top_coin(silver: DataFrame) -> DataFrame:
 
 def rank_mismatches(silver: DataFrame) -> DataFrame:
     """Snapshots whose reported rank is shared, or differs from the rank that the caps imply."""
-    by_cap, by_rank = ["snapshot_date", "market_cap"], ["snapshot_date", "market_cap_rank"]
-    implied = value_positions(silver, ["snapshot_date"], "market_cap").select(
-        *by_cap, (F.col("position_overall") - F.col("position") + 1).alias("computed_rank")
+    by_rank = ["snapshot_date", "market_cap_rank"]
+    # Each coin goes by twice: first to read the running count, and then, after all coins of the
+    # same cap have read it, to add itself. Ties thus share a rank without meeting in one task.
+    counted = running(
+        silver.select(*by_rank, "coin_id", "market_cap", F.explode(F.lit([0, 1])).alias("adds")),
+        ["snapshot_date"],
+        [F.desc("market_cap"), "adds", "coin_id"],
+        F.sum,
+        {"larger": F.col("adds")},
     )
+    ranked = counted.where("adds = 0").withColumn("computed_rank", F.col("larger") + 1)
     shared = silver.groupBy(*by_rank).agg(F.count("*").alias("coins")).where("coins > 1")
     return (
-        join_back(join_back(silver, implied, by_cap), shared, by_rank, "left")
+        join_back(ranked, shared, by_rank, "left")
         .select(
             "snapshot_date",
             "coin_id",

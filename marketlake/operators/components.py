@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import skew_join
 from marketlake.session import materialize
 
 
 def _with_lowest_parent(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``: the least node that the edge's ``end`` points to, if it points anywhere."""
     lowest = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("lowest"))
-    return join_back(edges, lowest, [end], "left")
+    return skew_join(edges, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Keyed merges, and joins that bring a group's figures back to its rows.
-
-Keys are compared null-safely, so a NULL is a key like any other.
-"""
+"""Keyed merges. Keys are compared null-safely, so a NULL is a key like any other."""
 
 from __future__ import annotations
 
@@ -10,11 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.session import materialize
-
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 64
-
 
 def stored(name: str) -> Column:
     """A column of the existing row, for the conditions of ``upsert``."""
@@ -46,21 +38,6 @@ def absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.alias("incoming").join(known, _same_key(keys), "left_anti")
 
 
-def having_key(rows: DataFrame, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The ``rows`` whose key is in ``keys``, which has one string column.
-
-    The keys are measured first. Few are broadcast, so that ``rows`` are filtered where they are
-    read; many go through an ordinary shuffle join.
-    """
-    (key,) = keys.columns
-    keys = materialize(keys)
-    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    if size is None:
-        return rows.limit(0)
-    matches = rows.join(F.broadcast(keys) if size <= max_bytes else keys, key, "left_semi")
-    return matches.select(*rows.columns)
-
-
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``target`` plus the ``rows`` with unseen keys. An existing row always wins."""
     return target.unionByName(absent(target, rows, keys))
@@ -90,17 +67,3 @@ def upsert(
     old = target.withColumn("_present", F.lit(True)).alias("stored")
     new = rows.withColumn("_present", F.lit(True)).alias("incoming")
     return old.join(new, _same_key(keys), "full").select(*map(merged, target.columns))
-
-
-def join_back(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Attach one row of ``groups`` to all ``rows`` of its key, however many share that key.
-
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle, which
-    an aggregate over the same keys does not. Joining on the keys packed into a struct gives it
-    a shuffle of its own.
-    """
-    packed = F.struct(*keys)
-    lookup = groups.withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.decimals import mean_price, percent, total_cap
 from marketlake.functions.market import change, change_pct, direction, largest_first, tier
 from marketlake.operators.calendar import join_per_date, with_previous
-from marketlake.operators.merge import having_key, upsert
+from marketlake.operators.lookup import join_back
+from marketlake.operators.merge import upsert
 from marketlake.schemas import DOMINANCE, NAMES, PERFORMERS, SUMMARY, Table
 
 # The columns that keep their first value when a report row is written again.
@@ -68,7 +69,7 @@ def performers_from(silver: DataFrame, first: date, nearby_days: int = 3) -> Dat
     prices = silver.select("coin_id", day, "current_price")
     sightings = prices.where(nearby).groupBy("coin_id").agg(F.min(day).alias("earliest"))
     newcomers = sightings.where(F.col("earliest") >= first).select("coin_id")
-    long_ago = having_key(prices.where(~nearby), newcomers)
+    long_ago = join_back(prices.where(~nearby), newcomers, ["coin_id"], "left_semi")
     earlier = prices.where(nearby & (day < first)).union(long_ago)
     history = silver.where(day >= first).unionByName(earlier, allowMissingColumns=True)
     return performers(history).where(day >= first)

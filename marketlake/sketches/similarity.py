@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.vectors import dense_returns
 from marketlake.market.returns import return_vectors
-from marketlake.operators.merge import join_back
+from marketlake.operators.lookup import join_back
 from marketlake.session import materialize
 
 

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.components import connected_components
 from marketlake.operators.constraints import ConstraintError, conform, require_fit, violations
-from marketlake.operators.merge import (
-    incoming,
-    insert_if_absent,
-    join_back,
-    latest_per_key,
-    stored,
-    upsert,
-)
+from marketlake.operators.lookup import join_back
+from marketlake.operators.merge import incoming, insert_if_absent, latest_per_key, stored, upsert
 from marketlake.operators.ordered import (
     as_of_join,
     median_of,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.catalog import entry_points
-from marketlake.operators.merge import having_key, join_back
+from marketlake.operators.lookup import broadcast_if_small, skew_join
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.reports import dominance, performers_from
 from marketlake.schemas import LANDING
@@ -101,10 +101,11 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, odd, name):
 @pytest.mark.parametrize(
     ("max_bytes", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
 )
-def test_keys_are_broadcast_only_when_measured_small(spark, max_bytes, join):
+def test_a_lookup_is_broadcast_only_when_measured_small(spark, max_bytes, join):
     rows = spark.range(100).selectExpr("id", "CAST(id AS string) AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = having_key(rows, rows.where("id < 2").select("key"), max_bytes)
+        lookup = broadcast_if_small(rows.where("id < 2").select("key"), max_bytes)
+        found = skew_join(rows, lookup, ["key"], "inner")
         assert join in final_plan(found)
     assert tuples(found) == [(0, "0"), (1, "1")]
 
@@ -131,4 +132,5 @@ def test_a_hot_key_is_split_when_group_figures_are_joined_back(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, as_if_large):
-        assert "skew=true" in final_plan(join_back(rows, rows.groupBy("key").count(), ["key"]))
+        joined = skew_join(rows, rows.groupBy("key").count(), ["key"], "left")
+        assert "skew=true" in final_plan(joined)
