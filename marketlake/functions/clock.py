@@ -6,13 +6,14 @@ on the session's time zone. Jobs are given their clock, so that a retry writes t
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The feed is fetched every six hours.
 FETCH_INTERVAL_SECONDS = 6 * 3600
+_EPOCH = datetime(1970, 1, 1)
 
 
 def as_utc(instant: datetime) -> datetime:
@@ -47,10 +48,15 @@ def duration_seconds(start: Column, end: Column) -> Column:
 
 def fetch_slot(timestamp: Column) -> Column:
     """The number of the six-hour slot, aligned to midnight, that holds ``timestamp``."""
-    elapsed = seconds_between(stamp(datetime(1970, 1, 1)), timestamp)
+    elapsed = seconds_between(stamp(_EPOCH), timestamp)
     return F.floor(elapsed / FETCH_INTERVAL_SECONDS).cast("bigint")
 
 
+def slot_start(slot: Column) -> Column:
+    """The instant at which a slot of ``fetch_slot`` begins."""
+    return stamp(_EPOCH) + F.lit(timedelta(seconds=FETCH_INTERVAL_SECONDS)) * slot
+
+
 def parse_utc(text: Column) -> Column:
     """A real instant written exactly like ``2025-04-01T05:59:12.345Z``; anything else is NULL."""
     well_formed = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z")

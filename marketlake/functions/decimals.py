@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column types of prices, market caps, percentages and quality scores.
 PRICE = "decimal(20,8)"
 CAP = "decimal(30,2)"
 PERCENT = "decimal(10,4)"

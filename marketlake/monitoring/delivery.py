@@ -1,18 +1,26 @@
-"""How quotes are delivered: more than once, or late."""
+"""How quotes are delivered: more than once, late, not at all, or at odds with each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import FETCH_INTERVAL_SECONDS, date_of, parse_utc, seconds_between
+from marketlake.functions.clock import (
+    FETCH_INTERVAL_SECONDS,
+    date_of,
+    fetch_slot,
+    parse_utc,
+    seconds_between,
+    slot_start,
+)
+from marketlake.functions.decimals import ratio
 from marketlake.operators.ordered import percentile_of, value_positions
 from marketlake.schemas import MEASURES
 
 
 def repeated_observations(quotes: DataFrame) -> DataFrame:
     """Observations, by coin and ``source_time``, that landed more than once."""
-    disagreements = [F.min(name) != F.max(name) for name in MEASURES]
+    differences = [F.min(name) != F.max(name) for name in MEASURES]
     return (
         quotes.where(F.col("source_time").isNotNull())
         .groupBy("coin_id", "source_time")
@@ -21,7 +29,7 @@ def repeated_observations(quotes: DataFrame) -> DataFrame:
             F.count_distinct("created_at").alias("batches"),
             F.min("ingestion_id").alias("first_ingestion_id"),
             F.max("ingestion_id").alias("last_ingestion_id"),
-            F.greatest(*disagreements).alias("conflicting"),
+            F.greatest(*differences).alias("conflicting"),
         )
         .where("copies > 1")
     )
@@ -52,3 +60,59 @@ def freshness(quotes: DataFrame, stale_after: int = FETCH_INTERVAL_SECONDS) -> D
             F.max(age).cast("double").alias("max_age"),
         )
     )
+
+
+def completeness(landing: DataFrame, thin_share: float = 0.5) -> DataFrame:
+    """Per source, every six-hour slot from its first load to its last, with the rows it landed.
+
+    A slot is ``missing`` without rows, and ``thin`` with under ``thin_share`` of ``usual_rows``,
+    the mean of the source's slots that have any.
+    """
+    slot, landed = F.col("slot"), F.col("landed")
+    loads = landing.groupBy("source_name", "created_at").count()
+    slots = loads.groupBy("source_name", fetch_slot(F.col("created_at")).alias("slot")).agg(
+        F.sum("count").alias("landed")
+    )
+    # A source has at most four rows a day by now.
+    source = Window.partitionBy("source_name")
+    quiet_slots = F.zeroifnull(F.lead(slot).over(source.orderBy(slot)) - slot - 1)
+    thin = landed < F.col("usual_rows") * thin_share
+    return (
+        slots.withColumns({"usual_rows": F.avg(landed).over(source), "quiet_slots": quiet_slots})
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_slots")))
+        .select(
+            "source_name",
+            slot_start(slot + F.col("later")).alias("slot_start"),
+            F.when(F.col("later") == 0, landed).otherwise(0).alias("landed"),
+            "usual_rows",
+        )
+        .withColumn("verdict", F.when(landed == 0, "missing").when(thin, "thin").otherwise("ok"))
+    )
+
+
+def disagreements(quotes: DataFrame, percent: int = 2) -> DataFrame:
+    """Coins that two named sources price ``percent`` or more apart within one fetch slot.
+
+    Each source counts with the first quote it fetched in the slot, the one nearest the schedule.
+    """
+    first_price = F.min_by("current_price", F.struct("extraction_timestamp", "ingestion_id"))
+    offer = F.struct("price", "source_name")
+    low, high = F.col("low.price"), F.col("high.price")
+    return (
+        quotes.where(F.col("source_name").isNotNull())
+        .groupBy("coin_id", fetch_slot(F.col("extraction_timestamp")).alias("slot"), "source_name")
+        .agg(first_price.alias("price"))
+        .groupBy("coin_id", "slot")
+        .agg(F.count("*").alias("sources"), F.min(offer).alias("low"), F.max(offer).alias("high"))
+        .where((high > low) & ((high - low) * 100 >= low * percent))
+        .select(
+            "coin_id",
+            slot_start(F.col("slot")).alias("slot_start"),
+            "sources",
+            F.col("low.source_name").alias("low_source"),
+            low.alias("low_price"),
+            F.col("high.source_name").alias("high_source"),
+            high.alias("high_price"),
+            (ratio(high - low, low) * 100).alias("spread_pct"),
+        )
+    )

@@ -12,7 +12,7 @@ from marketlake.operators.constraints import violations
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.runs import latest_metrics
 from marketlake.schemas import BRONZE, LANDING, QUALITY_LOG, RUN_EVENTS, SILVER, STAGING
-from marketlake.sources.layers import read_landing, read_layer, read_silver
+from marketlake.sources.layers import read_landing, read_layer, read_quotes, read_silver
 from marketlake.sources.tables import read_pages, read_table
 from marketlake.sources.warehouse import SILVER_STAGE, Warehouse
 
@@ -84,6 +84,18 @@ def quote_freshness(spark: SparkSession, folder: str, warehouse: str | None = No
     return delivery.freshness(dated_quotes(read_landing(spark, folder, warehouse)))
 
 
+def batch_completeness(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The rows each source landed in every six-hour slot, with missing and thin loads marked."""
+    return delivery.completeness(read_layer(spark, folder, LANDING, warehouse))
+
+
+def source_disagreement(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
+    """Coins whose price differs by 2% or more between sources within one six-hour slot."""
+    return delivery.disagreements(read_quotes(spark, folder, warehouse))
+
+
 def top_coin_check(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Whether each day's rank 1 is missing, shared, or not the largest cap."""
     return snapshots.check_top_coin(read_silver(spark, folder, warehouse))

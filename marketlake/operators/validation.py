@@ -14,6 +14,7 @@ from marketlake.functions.decimals import quality_score
 from marketlake.functions.json_text import field_is, field_text, with_fields
 from marketlake.functions.text import rejection_reason
 
+# The percentage of valid rows that a load needs to pass the quality gate.
 MIN_SCORE = 95.0
 
 

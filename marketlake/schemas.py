@@ -71,6 +71,7 @@ SOURCE_NAME = Field("source_name", "string", max_length=100)
 CREATED_AT = Field("created_at", TIME, required=True)
 GENERATED_AT = Field("generated_at", TIME, required=True)
 
+# The six columns of a quote, with their greatest lengths in code points.
 COIN_ID = Field("coin_id", "string", required=True, max_length=100)
 SYMBOL = Field("symbol", "string", max_length=50)
 COIN_NAME = Field("coin_name", "string", max_length=200)

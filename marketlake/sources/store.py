@@ -105,7 +105,8 @@ class TableStore:
             parts.append(rows.where(~F.col(column).isin(written)) if table in _SUPERSEDED else rows)
         if not parts:
             nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.stored_fields]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            # Provably empty, so that the optimizer removes any join with it.
+            return self.spark.range(1).selectExpr(*nulls).where("false")
         return reduce(DataFrame.unionByName, parts)
 
     def read(self, table: Table, partitions: Sequence | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.catalog import entry_points
 from marketlake.operators.lookup import broadcast_if_small, skew_join
+from marketlake.operators.merge import absent, upsert
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.reports import dominance, performers_from
 from marketlake.schemas import LANDING
@@ -46,6 +47,13 @@ def test_reading_above_a_cursor_skips_older_loads_and_pushes_the_filter(spark, r
     assert "GreaterThan(ingestion_id,10)" in final_plan(unread)
 
 
+def test_a_first_write_needs_no_join_with_the_missing_table(spark, root):
+    missing = TableStore(spark, root).read(LANDING).select(*LANDING.columns)
+    rows = frame(spark, LANDING, [landed(1, payload())])
+    assert "Join" not in final_plan(absent(missing, rows, LANDING.key))
+    assert "Join" not in final_plan(upsert(missing, rows, LANDING.key, ["payload"]))
+
+
 def test_filters_on_typed_quotes_do_not_repeat_the_parse(spark, odd):
     quotes = dated_quotes(read_table(spark, odd, LANDING))
     plan = final_plan(quotes.where("current_price > 1 AND symbol > 'a'").select("source_time"))
