@@ -60,8 +60,7 @@ def land_pages(store: TableStore, pages: DataFrame, clock: Column) -> LandingRep
     load = Load(landed, reserved + sum(records or 0 for _, _, records in outcomes))
     if load.through > load.after:
         due = store.read(PAGE_LOG).where(F.col("last_id") > landed)
-        # The load's partition is new, so this only adds rows, and adds all of them or none.
-        store.replace(LANDING, page_records(pages.join(due, "page_id")), load)
+        store.append(LANDING, page_records(pages.join(due, "page_id")), load)
     return LandingReport(load, refused)
 
 

@@ -68,7 +68,7 @@ def record_metrics(store: TableStore, checked: DataFrame, load: Load, min_score:
     counted = store.highest_partition(QUALITY_METRICS)
     if counted is None or counted < load.through:
         uncounted = checked if counted is None else scan_since(checked, counted)
-        store.replace(QUALITY_METRICS, quality_metrics(uncounted, min_score), load)
+        store.append(QUALITY_METRICS, quality_metrics(uncounted, min_score), load)
 
 
 def _report(rows: DataFrame, total: Column, valid: Column, min_score: float) -> QualityReport:

@@ -84,7 +84,7 @@ NAMES = ("symbol", "coin_name")
 MEASURES = ("current_price", "market_cap", "market_cap_rank")
 
 API_PAGES = Table(
-    "input",
+    "inbox",
     "api_pages",
     (
         *_required(PAGE_ID),

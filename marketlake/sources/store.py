@@ -1,12 +1,13 @@
-"""A folder of partitioned Parquet tables, written with Spark's own append and overwrite."""
+"""A folder of partitioned Parquet tables, written with Spark's own partitioned writer."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.backlog import scan_since
@@ -19,6 +20,8 @@ from marketlake.sources.tables import read_table, table_path
 # The tables that an opening folder can supply: those only added to, and those rewritten.
 _EXTENDED = (LANDING, STAGING, CURSORS)
 _SUPERSEDED = (BRONZE, SILVER)
+# Each append has a folder of its own within the partition.
+_APPEND = "append_id"
 
 
 class Load(NamedTuple):
@@ -40,6 +43,7 @@ class TableStore:
     ``opening`` is an input folder with the tables that existed before this store. They are read
     where they lie and never copied or changed: appended rows follow theirs, and a partition
     written here takes the place of theirs. Without ``root`` the store is a new scratch folder.
+    A table is either appended to or has its partitions replaced, never both.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, opening: str | None = None):
@@ -99,7 +103,7 @@ class TableStore:
         parts = []
         if paths := [f"{folder}/{column}={value}" for value in written if wanted(value)]:
             reader = self.spark.read.schema(ddl(table.stored_fields)).option("basePath", folder)
-            parts.append(reader.parquet(*paths))
+            parts.append(reader.parquet(*paths).drop(_APPEND))
         if self._opens_with(table):
             rows = conform(read_table(self.spark, self.opening, table), table.stored_fields)
             parts.append(rows.where(~F.col(column).isin(written)) if table in _SUPERSEDED else rows)
@@ -126,31 +130,40 @@ class TableStore:
         loads = self._scan(table, lambda load_end: int(load_end) > cursor)
         return scan_since(loads.drop(BY_LOAD.name), cursor)
 
-    def _writer(self, table: Table, rows: DataFrame, load: Load | None) -> DataFrameWriter:
-        if table.partition == BY_LOAD:
-            rows = rows.withColumn(BY_LOAD.name, F.lit(load.through).cast(BY_LOAD.type))
+    def _write(self, table: Table, rows: DataFrame, **subfolders: str) -> None:
         rows = conform(rows, table.stored_fields)
         if table.partition not in (BY_LOAD, WHOLE):
             # Small partitions get one file each and large ones are split across tasks.
             rows = rows.hint("rebalance", table.partition.name)
-        return rows.write.partitionBy(table.partition.name)
-
-    def append(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows``. A log also needs the ``load`` they belong to."""
-        self._writer(table, rows, load).mode("append").parquet(self.path(table))
-
-    def replace(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
+        (
+            rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
+            .write.partitionBy(table.partition.name, *subfolders)
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path(table), mode="overwrite")
+        )
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in the partitions that ``rows`` fall into, and leave all others alone.
 
         Nothing changes until the job commits, so ``rows`` may be computed from the table itself.
         """
-        writer = self._writer(table, rows, load).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
+        self._write(table, rows)
+
+    def append(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
+        """Add ``rows``. A log also needs their ``load``, and gets all of them or none.
+
+        The rows are staged and then renamed into a new folder. Spark's append mode stages every
+        job in the same place, and would publish what a killed job had left there as well.
+        """
+        if table.partition == BY_LOAD:
+            rows = rows.withColumn(BY_LOAD.name, F.lit(load.through).cast(BY_LOAD.type))
+        self._write(table, rows, **{_APPEND: str(uuid.uuid4())})
 
     def append_absent(self, log: Table, rows: DataFrame, load: Load) -> None:
         """Add the rows of ``load`` whose keys the log lacks, so that a retry doubles nothing."""
         known = self.read_since(log, load.after).where(F.col("ingestion_id") <= load.through)
-        self.append(log, absent(known, rows, log.key), load)
+        # Usually the log has none of them, and then the load need not be shuffled for a join.
+        self.append(log, rows if known.isEmpty() else absent(known, rows, log.key), load)
 
     def touched(self, table: Table, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: dates or shards, so the list is short."""

@@ -13,44 +13,45 @@ from marketlake.operators.constraints import conform
 from marketlake.operators.merge import absent
 from marketlake.schemas import Table, ddl
 from marketlake.sources.store import TableStore
-from marketlake.sources.tables import read_table, spread, table_path
+from marketlake.sources.tables import read_table, spread
 from marketlake.sources.warehouse import Warehouse
 
 
+def _stream_files(pattern: str, table: Table, present: DataFrame, steps: int | None) -> DataFrame:
+    """Stream the files under ``pattern``; those ``present`` take ``steps`` micro-batches."""
+    spark, schema = present.sparkSession, ddl(table.fields)
+    reader, first_batch = spark.readStream.schema(schema), present
+    if steps and (files := present.inputFiles()):
+        files = files[: math.ceil(len(files) / steps)]
+        reader = reader.option("maxFilesPerTrigger", len(files))
+        first_batch = spark.read.schema(schema).parquet(*map(unquote, files))
+    stream = spread(reader.parquet(pattern), table.key[0], sized_like=first_batch)
+    return conform(stream, table.fields + table.tracking)
+
+
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, steps: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its Parquet files, old and new."""
-    reader = spark.readStream.schema(ddl(table.fields))
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder.
-    stream = reader.parquet(f"{folder}/{{{table.name}.parquet}}")
-    batch = read_table(spark, folder, table)
-    if files_per_batch is not None and (files := batch.inputFiles()[:files_per_batch]):
-        batch = spark.read.schema(ddl(table.fields)).parquet(*map(unquote, files))
-    stream = spread(stream, table.key[0], sized_like=batch)
-    return conform(stream, table.fields + table.tracking)
+    pattern = f"{folder}/{{{table.name}.parquet}}"
+    return _stream_files(pattern, table, read_table(spark, folder, table), steps)
 
 
 def stream_in_steps(store: TableStore, folder: str, table: Table, steps: int) -> DataFrame:
     """A stream that works off a table's backlog in ``steps`` micro-batches, each one committed.
 
     A micro-batch is made of whole files. If the table has too few, its rows are first split into
-    an inbox in the store, except those that are already there, and the stream follows the inbox.
+    the store's copy of it, except those that are already there, and the stream follows that copy.
     """
-    spark, inbox = store.spark, f"{store.root}/inbox"
-    archive = read_table(spark, folder, table)
-    if len(archive.inputFiles()) < steps or store.exists(inbox):
-        folder = inbox
-        store.make_folder(table_path(folder, table))
-        unfiled = absent(read_table(spark, folder, table), archive, table.key)
-        if not unfiled.isEmpty():
-            count = max(steps, archive.rdd.getNumPartitions())
-            parts = unfiled.repartitionByRange(count, *table.key)
-            parts.write.mode("append").parquet(table_path(folder, table))
-    files = len(read_table(spark, folder, table).inputFiles())
-    return stream_table(spark, folder, table, max(math.ceil(files / steps), 1))
+    archive = read_table(store.spark, folder, table)
+    if len(archive.inputFiles()) >= steps and not store.partitions(table):
+        return stream_table(store.spark, folder, table, steps)
+    unfiled = absent(store.read(table), archive, table.key)
+    count = max(steps, archive.rdd.getNumPartitions())
+    store.append(table, unfiled.repartitionByRange(count, *table.key))
+    pattern = f"{store.path(table)}/{table.partition.name}=*/*"
+    return _stream_files(pattern, table, store.read(table), steps)
 
 
 def each_batch(
