@@ -8,8 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from marketlake.session import materialize
 
@@ -17,16 +25,33 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 32
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``lookup``, a table of scalar columns, marked for broadcast only if it measures small."""
+def _width(field: StructField) -> Column:
+    """About how many bytes a column takes in one row of a broadcast table."""
+    kind, value = field.dataType, F.col(field.name)
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = F.array_size(value) * 8
+    elif isinstance(kind, AtomicType):
+        content = F.lit(0)
+    else:
+        content = F.octet_length(F.to_json(value))
+    return F.zeroifnull(content).cast("long") + _BYTES_PER_VALUE
+
+
+def _measured(lookup: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
+    """``lookup`` computed once, and whether it was small enough to be marked for broadcast."""
     lookup = materialize(lookup)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    width = sum(texts, F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
-    (size,) = lookup.agg(F.sum(width)).first()
+    (size,) = lookup.agg(F.sum(sum(map(_width, lookup.schema)))).first()
     if size is None:
         # Known to be empty, it lets the optimizer drop the join and even the other side's scan.
-        return lookup.limit(0)
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+        return lookup.limit(0), True
+    return (F.broadcast(lookup), True) if size <= max_bytes else (lookup, False)
+
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``lookup``, marked for broadcast only if it measures small."""
+    return _measured(lookup, max_bytes)[0]
 
 
 def skew_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -47,4 +72,9 @@ def join_back(
 
     With few groups the rows stay where they are; with many they are shuffled and hot keys split.
     """
-    return skew_join(rows, broadcast_if_small(groups), keys, how)
+    renamed = {key: f"_key{number}" for number, key in enumerate(keys)}
+    lookup, small = _measured(groups, MAX_BROADCAST_BYTES)
+    if not small:
+        return skew_join(rows, lookup, keys, how)
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -28,6 +28,7 @@ def running(
     ``aggregate`` is ``sum``, ``min`` or ``max``. ``order`` must be unique within a group, and
     ``keys`` may be empty. With ``inclusive=False`` a row sees only the rows before it.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
     ranges = materialize(
         rows.withColumns(dict(values))
@@ -52,7 +53,7 @@ def running(
     results = [*values, *(f"{name}_overall" for name in values)]
     return (
         ranges.unionByName(carried, allowMissingColumns=True)
-        .repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .repartitionById(partitions, "_range")
         .withColumns({name: aggregate(name).over(frame) for name in results})
         .where(F.col("_carried").isNull())
         .drop("_range", "_carried")
