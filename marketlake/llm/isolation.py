@@ -26,8 +26,14 @@ class IsolationForest:
     paths: np.ndarray
 
     @classmethod
-    def grow(cls, points: np.ndarray, trees: int, tree_sample: int, seed: int) -> IsolationForest:
-        """Grow each tree on ``tree_sample`` of the rows of ``points``, or all if there are fewer."""
+    def grow(
+        cls, points: np.ndarray, trees: int, tree_sample: int, seed: int, margin: float = 0.0
+    ) -> IsolationForest:
+        """Grow each tree on ``tree_sample`` of the rows of ``points``, or all if there are fewer.
+
+        A cut may fall up to ``margin`` outside the points of its node. A new point is then isolated
+        the sooner the further out it lies, even along a feature that never varied in the sample.
+        """
         random = np.random.default_rng(seed)
         size = min(tree_sample, len(points))
         leaves = 2 ** math.ceil(math.log2(max(size, 2)))
@@ -39,14 +45,14 @@ class IsolationForest:
                 path = splits + expected_path(len(inside))
                 paths[tree, node - leaves] = path / expected_path(size)
                 return
-            low, high = inside.min(axis=0), inside.max(axis=0)
-            if np.array_equal(low, high):
+            spread = np.ptp(inside, axis=0) + margin if len(inside) > 1 else 0
+            if not np.any(spread):
                 split(tree, 2 * node, inside, splits)
                 return
-            feature = features[tree, node] = random.choice(np.flatnonzero(low < high))
-            cut = random.uniform(low[feature], high[feature])
-            cuts[tree, node] = min(cut, np.nextafter(high[feature], -np.inf))
-            right = inside[:, feature] > cuts[tree, node]
+            feature = features[tree, node] = random.choice(np.flatnonzero(spread))
+            values = inside[:, feature]
+            cuts[tree, node] = random.uniform(values.min() - margin, values.max() + margin)
+            right = values > cuts[tree, node]
             split(tree, 2 * node, inside[~right], splits + 1)
             split(tree, 2 * node + 1, inside[right], splits + 1)
 

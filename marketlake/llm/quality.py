@@ -155,7 +155,7 @@ def _calibrate(forest: IsolationForest, examples: DataFrame) -> float:
     poor_kept, good_kept = histogram.cumsum(axis=1)
     errors = poor_kept - good_kept
     best = errors == errors.min()
-    if best[-1]:
+    if best[-1] or best[0]:
         return 1.0
     ranges = np.flatnonzero(np.diff(best, prepend=False)).reshape(-1, 2)
     start, stop = ranges[np.diff(ranges).argmax()]
@@ -166,15 +166,17 @@ def fit_quality_filter(
     docs: DataFrame,
     labels: DataFrame,
     trees: int = 200,
-    tree_sample: int = 64,
+    tree_sample: int = 128,
+    margin: float = 0.5,
     max_examples: int = 20_000,
     seed: int = 7,
 ) -> QualityFilter:
     """Learn from the documents that pass the fixed rules and have a ``quality`` in ``labels``.
 
-    The trees grow on at most ``max_examples`` of them, without seeing the labels. The threshold is
-    calibrated on all of them, 1 meaning good. If no threshold beats keeping everything, as when
-    there are no labels or no poor examples, only the fixed rules reject.
+    The trees grow on at most ``max_examples`` of the good ones, labelled 1, so junk stays anomalous
+    however common it is. Rates that stray by much less than ``margin`` hardly raise a score. The
+    threshold is calibrated on all labelled documents. If none beats keeping everything, as when
+    there are no good or no poor examples, only the fixed rules reject.
     """
     texts = labelled_texts(docs, labels, "quality")
     draw = F.xxhash64("text", F.lit(seed)).alias("draw")
@@ -183,6 +185,7 @@ def fit_quality_filter(
     examples = measured.where(~_base_failed(measured))
 
     # Copies of a text are drawn once, or a large group of them would pass for what is usual.
-    sample = examples.drop("label").distinct().orderBy("draw").limit(max_examples).toArrow()
-    forest = IsolationForest.grow(_rates(sample), trees, tree_sample, seed)
+    good = examples.where("label = 1").distinct()
+    sample = good.orderBy("draw").limit(max_examples).toArrow()
+    forest = IsolationForest.grow(_rates(sample), trees, tree_sample, seed, margin)
     return QualityFilter(forest, _calibrate(forest, examples))
