@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A sentence's chance is a logistic function of its words and their stems, and a document's is the
-noisy-or of those, ``1 - prod(1 - p)``. Maximising the likelihood of document labels thus teaches
-the sentence scorer, which then points at the offending sentences (Maron and Lozano-Perez, "A
-Framework for Multiple-Instance Learning", 1998). Only the text enters a score.
+noisy-or of those, ``1 - (1 - leak) * prod(1 - p)``. Maximising the likelihood of document labels
+thus teaches the sentence scorer, which then points at the offending sentences (Maron and
+Lozano-Perez, "A Framework for Multiple-Instance Learning", 1998). The leak accounts for labels that
+no sentence explains, so harmless sentences score 0 and length alone makes no text toxic. Only the
+text enters a score.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ from marketlake.llm.ragged import distinct_pairs, lists_of, numbered, offsets_of
 from marketlake.llm.words import Words
 from marketlake.session import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 MAX_TERM_CHARS = 64
 _DRAWS = 2**16
+_PRIOR_SENTENCES, _LONG_TEXT_SENTENCES = 4, 200
+_DROPOUT = 0.5
+_RELAXATION = 0.05
 
 
 def _forms(terms: pa.Array) -> list[pa.Array]:
@@ -41,6 +46,19 @@ def _forms(terms: pa.Array) -> list[pa.Array]:
     return [terms, *stems]
 
 
+def _prior(sentences: np.ndarray) -> np.ndarray:
+    """A sentence's log odds before its words are seen: the fewer the text has, the more each says.
+
+    They stop falling at some length, so that an insult cannot hide in a long text.
+    """
+    return np.log(_PRIOR_SENTENCES / np.clip(sentences, 1, _LONG_TEXT_SENTENCES))
+
+
+def _hazards(prior: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` for a logistic ``p`` that is rescaled to be 0 without evidence."""
+    return np.logaddexp(0, prior + evidence) - np.logaddexp(0, prior)
+
+
 class _Sentences:
     """The sentences of a chunk. Sentence ``holders[i]`` has term ``features[i]`` of the model."""
 
@@ -52,36 +70,37 @@ class _Sentences:
         numbers = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _forms(words.terms)]
         numbers = np.column_stack(numbers)
         known = np.flatnonzero((numbers >= 0).any(axis=1)[words.ids])
-        found = numbers[words.ids[known]]
-        holder = np.searchsorted(self.bounds, known[np.nonzero(found >= 0)[0]], "right") - 1
-        self.holders, self.features = distinct_pairs(holder, found[found >= 0])
+        sentences = np.searchsorted(self.bounds, known, "right") - 1
+        sentences, ids = distinct_pairs(sentences, words.ids[known])
+        word, form = np.nonzero(numbers[ids] >= 0)
+        self.holders, self.features = sentences[word], numbers[ids[word], form]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log odds are ``bias`` plus the ``weights`` of those ``terms`` that it has."""
+    """A sentence's evidence is the sum of the ``weights`` of its distinct words' ``terms``."""
 
     terms: list[str]
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def assess(self, text: Column | str, min_sentence_score: float = 0.5) -> Column:
         """A struct of the text's ``score`` from 0 to 1 and its offending ``sentences``.
 
         Those have a ``start``, an ``end`` and a ``score`` of their own. A text without words, or
-        NULL, scores 0.
+        NULL, scores the leak.
         """
 
         def score(texts: pa.Array) -> pa.Array:
             found = _Sentences(texts, pa.array(self.terms, pa.string()))
             evidence = np.bincount(found.holders, self.weights[found.features], len(found.rows))
-            hazards = np.logaddexp(0, self.bias + evidence)
+            hazards = _hazards(_prior(np.diff(found.offsets))[found.rows], evidence)
             chances = -np.expm1(-hazards)
             worst = np.flatnonzero(chances >= min_sentence_score)
             extent = found.words.extent(found.bounds[worst], found.bounds[worst + 1] - 1)
             spans = pa.StructArray.from_arrays([*extent, chances[worst]], ["start", "end", "score"])
             columns = [
-                1 - np.exp(-np.bincount(found.rows, hazards, len(texts))),
+                1 - (1 - self.leak) * np.exp(-np.bincount(found.rows, hazards, len(texts))),
                 lists_of(spans, np.searchsorted(worst, found.offsets)),
             ]
             return pa.StructArray.from_arrays(columns, ["score", "sentences"])
@@ -156,35 +175,40 @@ def _bags(examples: DataFrame, terms: list[str], max_entries: int) -> pa.Table:
 def _maximise_likelihood(
     bags: pa.Table, terms: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by Adam. Weights stay at 0 or above, so no word can excuse an insult."""
-    labels, sentences = bags["label"].to_numpy(), bags["sentences"].to_numpy()
+    """Weights and leak by Adam. Weights stay at 0 or above, so no word can excuse an insult.
+
+    Each step hides half of the sentences, so that every insult must convict without the others. A
+    first pass pays ``penalty * log(1 + weight)`` and so picks few terms; a second refits those at a
+    small part of that cost, lest they be too weak.
+    """
+    labels, firsts = bags["label"].to_numpy(), offsets_of(bags["sentences"].to_numpy())
     holders, features = (bags[name].combine_chunks() for name in ("holders", "features"))
-    firsts = offsets_of(sentences)
     overall = firsts[pc.list_parent_indices(holders)] + holders.flatten().to_numpy()
-    marked, holder = np.unique(overall, return_inverse=True)
-    features = features.flatten().to_numpy()
-    # All sentences of a bag that have no term score alike, and are one instance with many copies.
-    bag = np.searchsorted(firsts, marked, "right") - 1
-    copies = np.append(np.ones(len(bag)), sentences - np.bincount(bag, minlength=len(labels)))
-    bag = np.append(bag, np.arange(len(labels)))
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(holder, weights[features], len(bag)))
-        total = np.clip(np.bincount(bag, hazards * copies), 1e-12, 50)
-        slopes = np.where(labels, -1 / np.expm1(total), 1)[bag] * -np.expm1(-hazards) * copies
-        # The slope of penalty * log(1 + weight): it prefers a few decisive terms to many weak ones.
-        by_term = np.bincount(features, slopes[holder], terms) + penalty / (1 + weights)
-        return np.append(by_term, slopes.sum())
-
-    values = np.append(np.zeros(terms), np.log((labels.sum() + 1e-6) / (sentences.sum() + 1)))
-    mean, square = np.zeros((2, terms + 1))
-    for step in range(1, steps + 1):
-        slope = gradient(values[:-1], values[-1])
-        mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-        values -= 0.3 * (1 - step / (steps + 1)) * direction
-        np.maximum(values[:-1], 0, out=values[:-1])
-    return values[:-1], float(values[-1])
+    sentences, holder = np.unique(overall, return_inverse=True)
+    bag, features = np.searchsorted(firsts, sentences, "right") - 1, features.flatten().to_numpy()
+    prior = _prior(np.diff(firsts))[bag]
+
+    def gradient(weights: np.ndarray, leak_hazard: float, present: np.ndarray) -> np.ndarray:
+        evidence = np.bincount(holder, weights[features])
+        total = leak_hazard + np.bincount(bag, _hazards(prior, evidence) * present, len(labels))
+        by_bag = np.where(labels, -1 / np.expm1(np.minimum(total, 50)), 1)
+        by_sentence = by_bag[bag] * present / (1 + np.exp(-prior - evidence))
+        by_term = np.bincount(features, by_sentence[holder], terms)
+        return np.append(by_term, by_bag.sum() * leak_hazard)
+
+    random = np.random.default_rng(0)
+    values, ceilings = np.append(np.zeros(terms), np.log(0.01)), np.inf
+    for cost in (penalty, penalty * _RELAXATION):
+        mean, square = np.zeros((2, terms + 1))
+        for step in range(1, steps + 1):
+            slope = gradient(values[:-1], np.exp(values[-1]), random.random(len(bag)) >= _DROPOUT)
+            slope[:-1] += cost / (1 + values[:-1])
+            mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
+            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
+            values -= 0.2 * (1 - step / (steps + 1)) * direction
+            values[:-1] = np.clip(values[:-1], 0, ceilings)
+        ceilings = np.where(values[:-1] > 0.1, np.inf, 0)
+    return values[:-1], float(-np.expm1(-np.exp(values[-1])))
 
 
 def fit_toxicity_model(
@@ -194,7 +218,7 @@ def fit_toxicity_model(
     min_evidence: float = 10.83,
     max_entries: int = 500_000,
     penalty: float = 2.0,
-    steps: int = 300,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn from the documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
@@ -206,6 +230,6 @@ def fit_toxicity_model(
     examples = labelled_texts(docs, labels, "toxic")
     terms = _suspect_terms(examples, max_terms, min_evidence)
     bags = _bags(examples, terms, max_entries)
-    weights, bias = _maximise_likelihood(bags, len(terms), penalty, steps)
+    weights, leak = _maximise_likelihood(bags, len(terms), penalty, steps)
     used = np.flatnonzero(weights)
-    return ToxicityModel([terms[number] for number in used], weights[used], bias)
+    return ToxicityModel([terms[number] for number in used], weights[used], leak)

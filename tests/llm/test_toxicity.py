@@ -1,10 +1,11 @@
 import math
 import zlib
 
+import numpy as np
 import pytest
 
 from marketlake.llm import queries
-from marketlake.llm.toxicity import fit_toxicity_model
+from marketlake.llm.toxicity import ToxicityModel, fit_toxicity_model
 from tests.llm.support import ODD_ROWS, bag, documents, prose, stored, write_corpus
 
 # Insults invented for these tests.
@@ -40,16 +41,18 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
     assert toxic.score > 0.9 and clean.score < 0.3 and clean.sentences == []
 
 
-def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
+def test_a_score_is_the_noisy_or_of_its_sentences(spark):
+    model = ToxicityModel(["two", "fiv-"], np.array([1.0, 2.0]), leak=0.05)
     (result,) = assessed(spark, model, ["One 1.5 two. Three?\nFour\nfive"], min_sentence_score=0)
     assert [(s.start, s.end) for s in result.sentences] == [(0, 11), (13, 18), (20, 24), (25, 29)]
-    assert result.score == pytest.approx(1 - math.prod(1 - s.score for s in result.sentences))
+    harmless = (1 - model.leak) * math.prod(1 - sentence.score for sentence in result.sentences)
+    assert 0.1 < result.score == pytest.approx(1 - harmless)
 
 
 def test_odd_texts_and_the_very_end_of_a_long_one(spark, model):
     long = f"{prose('long', 30_000)} {INSULTS[0]}"
     results = assessed(spark, model, [*(text for _, text in ODD_ROWS), long])
-    assert [result.score for result in results[:3]] == [0, 0, 0]
+    assert [result.score for result in results[:3]] == pytest.approx([model.leak] * 3)
     assert all(0 <= result.score < 0.7 for result in results[:-1])
     assert [sentence.end for sentence in results[-1].sentences] == [len(long) - 1]
 
