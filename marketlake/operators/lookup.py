@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructField,
 )
 
-from marketlake.session import materialize
+from marketlake.session import materialize_with
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 32
@@ -41,8 +41,7 @@ def _width(field: StructField) -> Column:
 
 def _measured(lookup: DataFrame, max_bytes: int) -> tuple[DataFrame, bool]:
     """``lookup`` computed once, and whether it was small enough to be marked for broadcast."""
-    lookup = materialize(lookup)
-    (size,) = lookup.agg(F.sum(sum(map(_width, lookup.schema)))).first()
+    lookup, (size,) = materialize_with(lookup, F.sum(sum(map(_width, lookup.schema))))
     if size is None:
         # Known to be empty, it lets the optimizer drop the join and even the other side's scan.
         return lookup.limit(0), True
@@ -65,6 +64,16 @@ def skew_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str)
     return rows.withColumn("_key", packed).join(lookup, "_key", how).drop("_key")
 
 
+def _join_measured(
+    rows: DataFrame, lookup: DataFrame, small: bool, keys: Sequence[str], how: str
+) -> DataFrame:
+    if not small:
+        return skew_join(rows, lookup, keys, how)
+    renamed = {key: f"_key{number}" for number, key in enumerate(keys)}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def join_back(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -72,9 +81,10 @@ def join_back(
 
     With few groups the rows stay where they are; with many they are shuffled and hot keys split.
     """
-    renamed = {key: f"_key{number}" for number, key in enumerate(keys)}
-    lookup, small = _measured(groups, MAX_BROADCAST_BYTES)
-    if not small:
-        return skew_join(rows, lookup, keys, how)
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    return _join_measured(rows, *_measured(groups, MAX_BROADCAST_BYTES), keys, how)
+
+
+def split_by(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that match a row of ``wanted`` on all its columns, and the others."""
+    measured = *_measured(wanted, MAX_BROADCAST_BYTES), wanted.columns
+    return _join_measured(rows, *measured, "semi"), _join_measured(rows, *measured, "anti")

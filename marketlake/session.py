@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """As ``materialize``, and the numbers or texts that ``aggregates`` give, from the same job."""
+    watched = rows.observe("figures", *[a.alias(f"figure{n}") for n, a in enumerate(aggregates)])
+    stored = materialize(watched)
+    # An Observation would wait for an event, which a busy listener bus may drop.
+    figures = watched._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, [figures.get(number) for number in range(len(aggregates))]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in the block. Lost blocks are recomputed from lineage."""
