@@ -36,12 +36,23 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return runs(pc.binary_length(texts).to_numpy())
 
 
+def _releasing(batches: Iterable) -> Iterator:
+    """``batches``; between them, Arrow's freed memory goes back to the system.
+
+    A worker outlives its task and would otherwise hold its peak while the JVM needs the room.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def chunked_udf(compute: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """The column that ``compute`` makes from Arrow arrays, the first of them text or binary."""
     distribute_package(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _releasing(batches):
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in chunks(arrays[0]):
                 yield compute(*(array[part] for array in arrays))
@@ -56,7 +67,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     distribute_package(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(lambda batches: compute(_releasing(batches)), schema)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
