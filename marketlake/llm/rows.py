@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marketlake.session import materialize
+
 
 def document_key() -> Column:
     """A 64-bit hash of ``doc_id`` and ``text``. Rows that are equal in both are one document."""
@@ -24,3 +26,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """The columns inside ``row``, with ``text`` in the place of the text."""
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> list[Row]:
+    """The first ``count`` rows by ``order``.
+
+    They are read from the head of a stored sort. Spark's own plan would send ``count`` rows from
+    every partition to one place, which grows with the input.
+    """
+    return materialize(rows.orderBy(*order)).take(count)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import chunked_udf, count_terms, map_batches, readable, text_chunks
 from marketlake.llm.labels import labelled_texts
 from marketlake.llm.ragged import distinct_pairs, lists_of, numbered, offsets_of
+from marketlake.llm.rows import first_rows
 from marketlake.llm.words import Words
 from marketlake.session import materialize
 
@@ -140,7 +141,7 @@ def _suspect_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
     apart = log_likelihood(toxic, texts) + log_likelihood(total_toxic - toxic, total - texts)
     evidence = 2 * (apart - log_likelihood(F.lit(total_toxic), F.lit(total)))
     leaning = counts.where((toxic * total > texts * total_toxic) & (evidence >= min_evidence))
-    return [row.term for row in leaning.orderBy(evidence.desc(), "term").take(max_terms)]
+    return [row.term for row in first_rows(leaning, max_terms, evidence.desc(), "term")]
 
 
 def _bags(examples: DataFrame, terms: list[str], max_entries: int) -> pa.Table:
