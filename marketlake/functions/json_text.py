@@ -1,9 +1,11 @@
 """Strict, digit-exact reading of JSON text, on top of Spark's variant type.
 
-Spark's parser falls short of a ledger's needs in two ways, both closed here:
+Spark's parser falls short of a ledger's needs in three ways, all closed here:
 
 * it stops after the first value and ignores whatever follows;
-* it reads a number with an exponent, or of more than 38 digits, as a double.
+* it reads a number with an exponent, or of more than 38 digits, as a double;
+* it refuses or alters some well-formed texts. Only those, and malformed ones, are handed to
+  ``exact_json``, so the size or depth of a text never decides its verdict.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.exact_json import exact_document, exact_fields
+
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SHORT_DECIMAL = r"-?[\d.]{1,38}+(?![\d.eE])"
@@ -23,8 +27,10 @@ _NEXT_LOSSY_NUMBER = (
     rf'\G((?:[^"\d-]++|"{_CONTENT}"|{_SHORT_DECIMAL})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
 )
 # Marks a number that passes through the parser as a string. Unicode reserves both noncharacters
-# for a program's internal use.
+# for a program's internal use, and a text that has the first all the same is never shielded.
 _SHIELD = "\ufdd0number\ufdd1"
+# The escape of that character, or of half a surrogate pair.
+_DELICATE_ESCAPE = r"(?i)\\u(?:fdd0|d[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\u)d[c-f])"
 
 # JSON types by the first letters of the SQL type that a variant value reports.
 _KINDS = {
@@ -37,9 +43,11 @@ _KINDS = {
 }
 
 
-def _allow_repeated_keys(rows: DataFrame) -> None:
-    """Let the last of an object's repeated keys count. Spark offers this only per session."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _needs_exact(text: Column, sealed: str) -> Column:
+    """``text`` if Spark's parser refused it or may have changed a string of it, else NULL."""
+    escapes = F.replace(text, F.lit("\\\\"), F.lit(" "))
+    delicate = text.contains(_SHIELD[0]) | (text.contains("\\u") & escapes.rlike(_DELICATE_ESCAPE))
+    return F.when(F.isnull(sealed) | delicate, F.make_valid_utf8(text))
 
 
 def _checksum(text: Column) -> Column:
@@ -65,43 +73,53 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_document(rows: DataFrame, text: str, as_type: str = "variant") -> DataFrame:
-    """Add ``document``: column ``text`` parsed once, NULL if malformed or not of ``as_type``."""
-    _allow_repeated_keys(rows)
-    sealed = rows.withColumn("document", _sealed(F.col(text)))
-    return sealed.withColumn("document", once(_unsealed("document", F.col(text), as_type)))
-
-
 def _type_code(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)
 
 
-def json_kind(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null`` for a variant."""
+def _kind(value: Column) -> Column:
     pairs = [(code, kind) for kind, codes in _KINDS.items() for code in codes]
-    return F.create_map(*[F.lit(part) for pair in pairs for part in pair])[_type_code(value)]
+    kind = F.create_map(*[F.lit(part) for pair in pairs for part in pair])[_type_code(value)]
 
+    def unshielded(found: Column) -> Column:
+        shielded = (found == "string") & value.cast("string").startswith(_SHIELD)
+        return F.when(shielded, "number").otherwise(found)
 
-def shield_digits(text: Column) -> Column:
-    """Hide the numbers that parsing would turn into doubles; ``normal_json`` restores them."""
-    return F.regexp_replace(text, _NEXT_LOSSY_NUMBER, f'$1"{_SHIELD}$2"')
+    return F.transform(F.array(kind), unshielded)[0]
 
 
-def normal_json(value: Column) -> Column:
-    """A variant as compact JSON text with sorted keys, explicit nulls and uniform escapes."""
+def _normal(value: Column) -> Column:
     return F.regexp_replace(F.to_json(value), f'"{_SHIELD}([^"]*)"', "$1")
 
 
-def kind_of_text(normal: Column) -> Column:
-    """As ``json_kind``, for text from ``normal_json``: its first character tells."""
-    first = F.substring(normal, 1, 1)
+def with_document(rows: DataFrame, text: str, *parts: str) -> DataFrame:
+    """Add ``document``, a struct of these ``parts`` of the JSON in column ``text``, parsed once.
+
+    ``kind`` is ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``. ``normal`` is
+    compact JSON with sorted keys, all digits and uniform escapes; of repeated keys the last counts.
+    An object has ``keys`` and the ``kinds`` of their values. An array has the ``kinds`` and the
+    normal text of its ``elements``. Every part of a malformed text is NULL.
+    """
+    value, exact = F.col("_value"), F.col("_exact")
+    members = F.try_variant_get(value, "$", "map<string,variant>")
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    parsed = {
+        "kind": _kind(value),
+        "normal": _normal(value),
+        "keys": F.map_keys(members),
+        "kinds": F.transform(F.coalesce(elements, F.map_values(members)), _kind),
+        "elements": F.transform(elements, _normal),
+    }
+    chosen = [F.when(exact.isNull(), parsed[p]).otherwise(exact[p]).alias(p) for p in parts]
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first.isNotNull(), "number")
+        rows.withColumn("_shielded", F.regexp_replace(text, _NEXT_LOSSY_NUMBER, f'$1"{_SHIELD}$2"'))
+        .withColumn("_sealed", _sealed(F.col("_shielded")))
+        .withColumn("_value", _unsealed("_sealed", F.col("_shielded"), "variant"))
+        .withColumn("_refused", once(_needs_exact(F.col(text), "_value")))
+        .withColumn("_exact", exact_document(F.col("_refused")))
+        .withColumn("document", F.struct(*chosen))
+        .withColumn("document", once(F.col("document")))
+        .drop("_shielded", "_sealed", "_value", "_refused", "_exact")
     )
 
 
@@ -142,10 +160,11 @@ def _field_steps(strings: tuple[str, ...], numbers: tuple[str, ...]) -> dict[str
         "_types": per_key(lambda key: _type_code(values[key])),
         "_texts": per_key(text),
         "_written": F.when(respelled, F.try_variant_get(quoted, "$", struct_of("string"))),
-        "fields": once(
+        "_read": once(
             F.struct(
                 types.alias("types"),
                 F.when(written.isNull(), texts).otherwise(as_written).alias("texts"),
+                _needs_exact(payload, "_sealed").alias("refused"),
             )
         ),
     }
@@ -160,11 +179,14 @@ def with_fields(
     ``field_is`` and ``field_text`` to look at it. A payload that is NULL, malformed or not an
     object has no fields.
     """
-    _allow_repeated_keys(rows)
     steps = _field_steps(strings, numbers)
     for name, value in steps.items():
         rows = rows.withColumn(name, value)
-    return rows.drop(*steps.keys() - {"fields"})
+    codes = {kind: codes[0] for kind, codes in _KINDS.items()}
+    exact = exact_fields(F.col("_read.refused"), strings + numbers, codes)
+    fields = F.coalesce("_exact", F.col("_read").dropFields("refused"))
+    rows = rows.withColumn("_exact", exact).withColumn("fields", fields).drop(*steps, "_exact")
+    return rows.withColumn("fields", once(F.col("fields")))
 
 
 def field_is(key: str, *kinds: str) -> Column:

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.json_text import (
-    json_kind,
-    kind_of_text,
-    normal_json,
-    shield_digits,
-    with_document,
-)
+from marketlake.functions.json_text import with_document
 from marketlake.operators.constraints import count_violations, missing_checks
 from marketlake.operators.lookup import join_back
 from marketlake.operators.pages import classify_pages
@@ -19,15 +13,13 @@ from marketlake.operators.quotes import candidate_quotes, fit_checks, fits
 from marketlake.schemas import BRONZE, MEASURES, NAMES, SILVER
 from marketlake.session import materialize
 
-_OBJECT = "map<string,variant>"
-
 
 def audit_pages(pages: DataFrame) -> DataFrame:
     """Each page's outcome; for usable ones also their size and any earlier page they repeat."""
-    objects = F.filter("elements", lambda element: json_kind(element) == "object")
+    objects = F.filter("kinds", lambda kind: kind == "object")
     # Bodies are compared by digest, so that none has to be shuffled.
     facts = materialize(
-        classify_pages(pages).select(
+        classify_pages(pages, "kinds").select(
             "page_id",
             "outcome",
             "records",
@@ -49,31 +41,26 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 def normalize_payloads(landing: DataFrame) -> DataFrame:
     """Each payload in one normal spelling, so that equal values have equal text."""
-    shielded = landing.withColumn("payload", shield_digits(F.col("payload")))
-    parsed = with_document(shielded, "payload")
-    values = F.col("values")
-    return parsed.select(
-        "ingestion_id",
-        normal_json(F.col("document")).alias("normalized"),
-        F.map_values(F.try_variant_get("document", "$", _OBJECT)).alias("values"),
-    ).select(
+    kinds = F.when(F.col("document.kind") == "object", F.col("document.kinds"))
+    return with_document(landing, "payload", "kind", "normal", "kinds").select(
         "ingestion_id",
-        F.coalesce(kind_of_text(F.col("normalized")), F.lit("malformed")).alias("json_type"),
-        "normalized",
-        F.array_size(values).alias("key_count"),
-        F.array_size(F.filter(values, F.is_variant_null)).alias("null_keys"),
+        F.coalesce("document.kind", F.lit("malformed")).alias("json_type"),
+        F.col("document.normal").alias("normalized"),
+        F.array_size(kinds).alias("key_count"),
+        F.array_size(F.filter(kinds, lambda kind: kind == "null")).alias("null_keys"),
     )
 
 
 def schema_drift(landing: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occurs: how often, and from when to when."""
-    objects = with_document(landing, "payload", _OBJECT).where(F.col("document").isNotNull())
-    members = objects.select("created_at", F.posexplode_outer("document"))
+    objects = with_document(landing, "payload", "keys", "kinds").where("document.keys IS NOT NULL")
+    pairs = F.arrays_zip("document.keys", "document.kinds")
+    members = objects.select("created_at", F.posexplode_outer(pairs).alias("pos", "member"))
     # Counting each object at its first member yields the number of objects without a second parse.
     per_batch = materialize(
         members.groupBy(
-            F.col("key").alias("payload_key"),
-            json_kind(F.col("value")).alias("json_type"),
+            F.col("member.keys").alias("payload_key"),
+            F.col("member.kinds").alias("json_type"),
             "created_at",
         ).agg(
             F.count("*").alias("payloads"),

@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.json_text import normal_json, once, shield_digits, with_document
+from marketlake.functions.json_text import with_document
 from marketlake.operators.ordered import running
-from marketlake.session import cached
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``outcome``, and for usable (``ok``) pages ``elements`` and ``records``.
+def classify_pages(pages: DataFrame, part: str = "elements") -> DataFrame:
+    """Add each page's ``outcome``, and for usable (``ok``) pages the number of ``records``.
 
-    The other outcomes are ``no_response``, ``http_error``, ``malformed``, ``not_array`` and
-    ``empty``.
+    Those also get ``elements``, as normal JSON, or with that ``part`` only their ``kinds``. The
+    other outcomes are ``no_response``, ``http_error``, ``malformed``, ``not_array`` and ``empty``.
     """
-    status, elements = F.col("http_status"), F.col("elements")
+    status, kind, contents = F.col("http_status"), F.col("document.kind"), F.col("document")[part]
     outcome = (
         F.when(status.isNull(), "no_response")
         .when(status >= 400, "http_error")
-        .when(F.col("document").isNull(), "malformed")
-        .when(elements.isNull(), "not_array")
-        .when(F.size(elements) == 0, "empty")
+        .when(kind.isNull(), "malformed")
+        .when(kind != "array", "not_array")
+        .when(F.size(contents) == 0, "empty")
         .otherwise("ok")
     )
-    usable = F.when(F.col("outcome") == "ok", elements)
+    usable = F.when(F.col("outcome") == "ok", contents)
     return (
-        with_document(pages, "body")
-        .withColumn("elements", once(F.try_variant_get("document", "$", "array<variant>")))
+        with_document(pages, "body", "kind", part)
         .withColumn("outcome", outcome)
-        .withColumns({"elements": usable, "records": F.array_size(usable)})
+        .withColumns({part: usable, "records": F.array_size(usable)})
         .drop("document")
     )
 
@@ -38,10 +36,10 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 def assign_ids(classified: DataFrame, after: int) -> DataFrame:
     """Reserve ``first_id`` to ``last_id`` for each page's ``records``, counting on from ``after``.
 
-    Ids follow ``page_id`` without gaps and do not depend on how the pages are partitioned.
+    Ids follow ``page_id`` and then ``source_name`` without gaps, however the pages are partitioned.
     """
-    with cached(classified) as counts:
-        totals = running(counts, [], ["page_id"], F.sum, {"through": F.col("records")})
+    order = ["page_id", "source_name"]
+    totals = running(classified, [], order, F.sum, {"through": F.col("records")})
     first_id = F.col("through") - F.col("records") + F.lit(after + 1)
     return totals.select(
         *classified.columns,
@@ -51,16 +49,13 @@ def assign_ids(classified: DataFrame, after: int) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One landing row per element of pages that carry their ``first_id`` and ``created_at``."""
-    shielded = pages.withColumn("body", shield_digits(F.col("body")))
-    elements = with_document(shielded, "body", "array<variant>").select(
-        "*", F.posexplode("document").alias("position", "element")
-    )
+    """One landing row per element of classified pages with a ``first_id`` and ``created_at``."""
+    elements = pages.select("*", F.posexplode("elements").alias("position", "payload"))
     return elements.select(
         (F.col("first_id") + F.col("position")).alias("ingestion_id"),
         "source_name",
         F.col("fetched_at").alias("extraction_timestamp"),
-        normal_json(F.col("element")).alias("payload"),
+        "payload",
         "created_at",
         "page_id",
         "position",

@@ -59,7 +59,10 @@ def test_filters_on_typed_quotes_do_not_repeat_the_parse(spark, odd):
     plan = final_plan(quotes.where("current_price > 1 AND symbol > 'a'").select("source_time"))
     # The second parse is the conditional one for numbers with exponents.
     assert plan.count("parseJson") == 2
-    assert "ReadSchema: struct<payload:string>" in plan and "Python" not in plan
+    assert "ReadSchema: struct<payload:string>" in plan
+    # Python is handed nothing but the texts that the JVM refused.
+    assert len(re.findall("EvalPython", plan)) == 1
+    assert re.search(r"ArrowEvalPython \[read\(_read#\d+\.refused\)", plan)
 
 
 def test_generated_parsing_code_is_small_enough_to_be_compiled(spark, odd, capsys):
