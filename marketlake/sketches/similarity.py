@@ -1,8 +1,8 @@
 """The search for coins that move alike, without comparing every coin with every other.
 
 Random hyperplanes (Charikar, 2002) sort the return vectors into buckets, several times over, so
-that two similar vectors almost surely share a bucket once. Within a bucket one matrix product
-gives the true cosines, and only the pairs that qualify leave the task.
+that two similar vectors almost surely share a bucket once. Only 256-bit sketches go to the buckets.
+Pairs whose sketches are close then fetch their vectors, once, for the true cosine.
 """
 
 from __future__ import annotations
@@ -12,62 +12,85 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.json_text import once
 from marketlake.functions.vectors import dense_returns
 from marketlake.market.returns import return_vectors
-from marketlake.operators.lookup import join_back
-from marketlake.session import materialize
+from marketlake.operators.lookup import join_back, skew_join
+from marketlake.session import materialize, materialize_with
+
+MIN_BITS = 8
+_SKETCH_WORDS = 4
+_SKETCH_BITS = 64 * _SKETCH_WORDS
 
 
 def hash_plan(coins: int, threshold: float, miss_rate: float, block_size: int) -> tuple[int, int]:
     """Bits per hash, for buckets of about ``block_size``, and the hashes needed for the recall."""
-    bits = math.ceil(math.log2(max(coins / block_size, 1)))
+    bits = math.ceil(math.log2(max(coins / block_size, 2**MIN_BITS)))
     collision = (1 - math.acos(threshold) / math.pi) ** bits
     hashes = 1 if collision == 1 else math.ceil(math.log(miss_rate) / math.log1p(-collision))
     return bits, hashes
 
 
-def _with_buckets(vectors: DataFrame, bits: int, hashes: int, seed: int) -> DataFrame:
-    """Add ``buckets``: for each hash, its number and the sides of its hyperplanes, as one long."""
+def max_sketch_distance(threshold: float, miss_rate: float) -> int:
+    """The number of sketch bits that a pair at the threshold differs by only at ``miss_rate``."""
+    flip, tail = math.acos(threshold) / math.pi, 0.0
+    for bits in range(_SKETCH_BITS, 0, -1):
+        tail += math.comb(_SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (_SKETCH_BITS - bits)
+        if tail > miss_rate:
+            return bits
+    return 0
+
+
+def _signatures(vectors: DataFrame, bits: int, hashes: int, seed: int) -> DataFrame:
+    """Each coin's ``sketch``, and its ``buckets``: per hash, its number and sides as one long."""
 
     def hash_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for coins in batches:
             days, matrix = dense_returns(coins)
             # A day's coordinates depend on the day alone, so every task draws the same planes.
             planes = [np.random.default_rng([seed, d % 2**32]) for d in days.tolist()]
-            normals = np.array([plane.standard_normal(hashes * bits) for plane in planes])
-            sides = (matrix @ normals > 0).reshape(len(coins), hashes, bits)
+            normals = [plane.standard_normal(_SKETCH_BITS + hashes * bits) for plane in planes]
+            sketched, sides = np.hsplit(matrix @ np.array(normals) > 0, [_SKETCH_BITS])
+            sketches = np.packbits(sketched, axis=1).view(np.int64)
+            sides = sides.reshape(len(coins), hashes, bits)
             buckets = sides @ (1 << np.arange(bits)) + (np.arange(hashes) << bits)
-            yield coins.assign(buckets=list(buckets))
+            yield coins[["coin_id"]].assign(sketch=list(sketches), buckets=list(buckets))
 
-    schema = "coin_id string, days array<int>, returns array<double>, buckets array<bigint>"
+    schema = "coin_id string, sketch array<bigint>, buckets array<bigint>"
     return vectors.mapInPandas(hash_vectors, schema)
 
 
-def _tiles(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Cut each bucket into blocks, and send every coin to each tile that pairs its block.
+def _candidates(signatures: DataFrame, block_size: int, max_distance: int) -> DataFrame:
+    """The distinct pairs ``coin_a``, ``coin_b`` that share a bucket and have close sketches.
 
-    A bucket of ordinary size is one tile. A crowded one becomes many, none much larger than two
-    blocks, so no candidate is dropped and no task grows with the bucket.
+    A crowded bucket is cut into blocks, each of which all its coins visit, so no candidate is
+    dropped and the comparisons are spread over many tasks.
     """
-    members = hashed.select("coin_id", "days", "returns", F.explode("buckets").alias("bucket"))
+    members = signatures.select("coin_id", "sketch", F.explode("buckets").alias("bucket"))
     crowded = (
         members.groupBy("bucket")
         .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
         .where("blocks > 2")
     )
-    blocks, block, other = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("other")
+    members = join_back(members, crowded, ["bucket"], "left").fillna({"blocks": 1})
+    residents = members.withColumn("block", F.pmod(F.xxhash64("coin_id"), "blocks")).alias("a")
+    visitors = members.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").alias("b")
+    distance = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
     return (
-        join_back(members, crowded, ["bucket"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("coin_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .drop("blocks", "other")
+        residents.join(visitors, ["bucket", "block"])
+        .where(f"{distance} <= {max_distance} AND a.coin_id < b.coin_id")
+        .selectExpr("a.coin_id AS coin_a", "b.coin_id AS coin_b")
+        .distinct()
     )
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
+
+
 def similar_coins(
     silver: DataFrame,
     threshold: float = 0.9,
@@ -81,25 +104,19 @@ def similar_coins(
     Every pair returned carries its true cosine. A pair right at the threshold is missed with
     probability ``miss_rate``, and a more similar one less often.
     """
-
-    def qualifying_pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        _, matrix = dense_returns(tile)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        left = np.flatnonzero(tile["block"] == tile["low"])
-        right = np.flatnonzero(tile["block"] == tile["high"])
-        cosines = matrix[left] @ matrix[right].T
-        hits = cosines >= threshold
-        i, j = np.nonzero(np.triu(hits, 1) if tile["low"].iat[0] == tile["high"].iat[0] else hits)
-        ids = tile["coin_id"].to_numpy()
-        return pd.DataFrame({"x": ids[left[i]], "y": ids[right[j]], "cosine": cosines[i, j]})
-
-    moved = F.exists("returns", lambda value: value != 0)
-    vectors = materialize(return_vectors(silver, min_returns).where(moved))
-    bits, hashes = hash_plan(vectors.count(), threshold, miss_rate, block_size)
-    return (
-        _tiles(materialize(_with_buckets(vectors, bits, hashes, seed)), block_size)
-        .groupBy("bucket", "low", "high")
-        .applyInPandas(qualifying_pairs, "x string, y string, cosine double")
-        .groupBy(F.least("x", "y").alias("coin_a"), F.greatest("x", "y").alias("coin_b"))
-        .agg(F.least(F.max("cosine"), F.lit(1.0)).alias("similarity"))
-    )
+    norm = F.sqrt(_total(F.transform("returns", lambda value: value * value)))
+    moving = return_vectors(silver, min_returns).withColumn("norm", norm).where("norm > 0")
+    vectors, (coins,) = materialize_with(moving, F.count("*"))
+    # The buckets and the sketches may each lose half of what may be missed.
+    bits, hashes = hash_plan(coins, threshold, miss_rate / 2, block_size)
+    signatures = materialize(_signatures(vectors, bits, hashes, seed))
+    pairs = _candidates(signatures, block_size, max_sketch_distance(threshold, miss_rate / 2))
+
+    by_day = vectors.select("coin_id", F.map_from_arrays("days", "returns"), "norm")
+    for side in ("a", "b"):
+        named = by_day.toDF(f"coin_{side}", side, f"norm_{side}")
+        pairs = skew_join(pairs, named, [f"coin_{side}"], "inner")
+    products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: a * b))
+    cosine = F.least(_total(products) / F.expr("norm_a * norm_b"), F.lit(1.0))
+    scored = pairs.select("coin_a", "coin_b", once(cosine).alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import date_of
 from marketlake.functions.json_text import string_field, with_fields
 from marketlake.operators.calendar import join_per_date
+from marketlake.operators.ordered import running
 
 
 def distinct_coins(quotes: DataFrame, log_size: int = 14) -> DataFrame:
@@ -42,36 +43,40 @@ def quantiles(
 ) -> DataFrame:
     """Percentiles of each date's caps and prices, each within ``1 / accuracy`` of its rank.
 
-    The sketch holds doubles. A second scan turns each estimate back into the stored decimal.
+    The sketch holds doubles, and many wide decimals can share one. A second scan counts the rows
+    below each estimate and picks, by exact position, among the decimals that round to it.
     """
     measures = ("market_cap", "current_price")
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = silver.groupBy("snapshot_date").agg(
+        F.count("*").alias("coins"),
         *[
             F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(f"{name}_at")
             for name in measures
-        ]
+        ],
     )
 
-    def stored_value(name: str, index: int) -> Column:
-        hit = F.col(f"{name}_double") == F.col(f"{name}_at")[index]
-        return F.min(F.when(hit, F.col(name))).alias(name)
+    def standing(name: str, index: int) -> Column:
+        """NULL above the estimate. Values below it are left out, so that they add up to one row."""
+        estimate, value = F.col(f"{name}_at")[index], F.col(f"{name}_double")
+        tied = [F.when((value == estimate) & F.lit(m == name), F.col(m)).alias(m) for m in measures]
+        labels = F.lit(percentiles[index]).alias("percentile"), F.lit(name).alias("measure")
+        return F.when(value <= estimate, F.struct(*labels, *tied))
 
-    lines = [
-        F.struct(
-            F.lit(percentile).alias("percentile"),
-            F.count("*").alias("coins"),
-            *[stored_value(name, index) for name in measures],
-        )
-        for index, percentile in enumerate(percentiles)
-    ]
     doubles = {f"{name}_double": F.col(name).cast("double") for name in measures}
-    return (
+    standings = [standing(name, index) for name in measures for index in range(len(percentiles))]
+    line = ["snapshot_date", "percentile", "coins"]
+    counts = (
         join_per_date(silver.withColumns(doubles), estimates)
-        .groupBy("snapshot_date")
-        .agg(F.array(*lines).alias("lines"))
-        .select("snapshot_date", F.inline("lines"))
+        .select("snapshot_date", "coins", F.inline(F.array(*standings)))
+        .where(F.isnotnull("measure"))
+        .groupBy(*line, "measure", *measures)
+        .count()
     )
+    placed = running(counts, [*line, "measure"], measures, F.sum, {"position": F.col("count")})
+    reached = F.expr("position * 100 >= percentile * coins")
+    chosen = [F.coalesce(F.min(F.when(reached, F.col(m))), F.max(m)).alias(m) for m in measures]
+    return placed.groupBy(*line).agg(*chosen)
 
 
 def frequent_coins(landing: DataFrame, min_share: float = 0.015) -> DataFrame:

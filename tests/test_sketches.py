@@ -15,7 +15,7 @@ from marketlake.monitoring.rejections import sample_rejections
 from marketlake.schemas import LANDING, SILVER
 from marketlake.sketches import queries
 from marketlake.sketches.similarity import hash_plan, similar_coins
-from marketlake.sketches.summaries import distinct_coins, frequent_coins
+from marketlake.sketches.summaries import distinct_coins, frequent_coins, quantiles
 from tests.support import (
     APRIL,
     add_rows,
@@ -79,6 +79,12 @@ def test_quantiles_are_stored_values_at_about_the_right_position(spark, folder):
             assert row.coins == len(values) and min(misses) <= len(values) / 1000 + 1
 
 
+def test_quantiles_tell_apart_decimals_that_share_a_double(spark):
+    silver = frame(spark, SILVER, [snapshot(f"c{n}", 0, cap=10**20 + n) for n in range(1, 1001)])
+    found = tuples(quantiles(silver), "market_cap")
+    assert [cap - 10**20 for (cap,) in found] == [10, 250, 500, 750, 990]
+
+
 def test_frequent_coins_include_all_heavy_ids_and_no_light_ones(spark, folder):
     ids = [
         (row["created_at"].date(), row["texts"][0])
@@ -121,7 +127,7 @@ def test_a_crowded_bucket_is_tiled_without_losing_pairs(spark, tmp_path):
 
 
 def test_hashing_grows_far_slower_than_the_number_of_coins():
-    assert hash_plan(0, 0.9, 0.001, 1024) == hash_plan(1024, 0.9, 0.001, 1024) == (0, 1)
+    assert hash_plan(0, 0.9, 0.001, 1024) == hash_plan(1024, 0.9, 0.001, 1024) == (8, 21)
     bits, hashes = hash_plan(10**9, 0.9, 0.001, 1024)
     assert bits == 20 and hashes < 200
 
