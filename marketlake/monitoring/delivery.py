@@ -16,6 +16,7 @@ from marketlake.functions.clock import (
 from marketlake.functions.decimals import ratio
 from marketlake.operators.ordered import percentile_of, value_positions
 from marketlake.schemas import MEASURES
+from marketlake.session import materialize_with
 
 
 def repeated_observations(quotes: DataFrame) -> DataFrame:
@@ -63,22 +64,21 @@ def freshness(quotes: DataFrame, stale_after: int = FETCH_INTERVAL_SECONDS) -> D
 
 
 def completeness(landing: DataFrame, thin_share: float = 0.5) -> DataFrame:
-    """Per source, every six-hour slot from its first load to its last, with the rows it landed.
+    """Per source, every six-hour slot from its first load to the log's last, with the rows landed.
 
-    A slot is ``missing`` without rows, and ``thin`` with under ``thin_share`` of ``usual_rows``,
-    the mean of the source's slots that have any.
+    A slot is ``missing`` without rows, so a source that stopped for good stays in view. It is
+    ``thin`` with under ``thin_share`` of ``usual_rows``, the median of the source's slots with any.
     """
     slot, landed = F.col("slot"), F.col("landed")
     loads = landing.groupBy("source_name", "created_at").count()
-    slots = loads.groupBy("source_name", fetch_slot(F.col("created_at")).alias("slot")).agg(
-        F.sum("count").alias("landed")
-    )
+    by_slot = loads.groupBy("source_name", fetch_slot(F.col("created_at")).alias("slot"))
+    slots, (last_slot,) = materialize_with(by_slot.agg(F.sum("count").alias("landed")), F.max(slot))
     # A source has at most four rows a day by now.
     source = Window.partitionBy("source_name")
-    quiet_slots = F.zeroifnull(F.lead(slot).over(source.orderBy(slot)) - slot - 1)
+    quiet_slots = F.coalesce(F.lead(slot).over(source.orderBy(slot)) - 1, F.lit(last_slot)) - slot
     thin = landed < F.col("usual_rows") * thin_share
     return (
-        slots.withColumns({"usual_rows": F.avg(landed).over(source), "quiet_slots": quiet_slots})
+        slots.withColumns({"usual_rows": F.median(landed).over(source), "quiet_slots": quiet_slots})
         .withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_slots")))
         .select(
             "source_name",

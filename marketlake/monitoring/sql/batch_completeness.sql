@@ -4,8 +4,9 @@ WITH loads AS (
     GROUP BY source_name, slot
 ),
 schedule AS (
-    SELECT source_name, avg(n) AS usual_rows,
-           unnest(generate_series(min(slot), max(slot), INTERVAL 6 HOUR)) AS slot_start
+    SELECT source_name, median(n) AS usual_rows,
+           unnest(generate_series(min(slot), (SELECT max(slot) FROM loads), INTERVAL 6 HOUR))
+               AS slot_start
     FROM loads
     GROUP BY source_name
 )
