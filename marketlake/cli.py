@@ -14,13 +14,15 @@ from marketlake.catalog import entry_points
 from marketlake.functions.clock import utc_now
 from marketlake.operators.validation import MIN_SCORE
 from marketlake.plans.gold import Scope
+from marketlake.plans.landing import FetchError
 from marketlake.plans.medallion import run_batch
 from marketlake.plans.quality import Gate, QualityGateError
 from marketlake.schemas import API_PAGES
 from marketlake.session import build_session
 from marketlake.sources.responses import read_response_files
 from marketlake.sources.store import TableStore
-from marketlake.sources.tables import read_pages
+from marketlake.sources.tables import MAX_BATCH_BYTES, read_pages
+from marketlake.sources.warehouse import ClockError
 from marketlake.streaming.layers import follow_pages
 from marketlake.streaming.runner import drain, stream_table
 
@@ -37,6 +39,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.min_score,
         gate=options.gate,
         scope=options.scope,
+        require_pages=options.require_pages,
         page_reader=from_files if options.responses_from else read_pages,
     )
     checked, valid = run.quality[:2] if run.quality else (0, 0)
@@ -45,10 +48,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.responses_from:
-        pages = read_response_files(spark, options.input, options.responses_from, stream=True)
+    source, bound = options.responses_from, options.max_batch_bytes
+    if source:
+        pages = read_response_files(spark, options.input, source, stream=True, max_bytes=bound)
     else:
-        pages = stream_table(spark, options.input, API_PAGES)
+        pages = stream_table(spark, options.input, API_PAGES, bound)
     store = TableStore(spark, options.warehouse, opening=options.input)
     writer = follow_pages(pages, store, options.min_score)
     if options.every:
@@ -85,10 +89,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--clock", type=datetime.fromisoformat, help="time of the run (default: now)")
     run.add_argument("--gate", type=Gate, choices=list(Gate), default=Gate.HALT)
     run.add_argument("--scope", type=Scope, choices=list(Scope), default=Scope.TOUCHED_DATES)
+    run.add_argument(
+        "--require-pages", action="store_true", help="fail if no usable new page has arrived"
+    )
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[loading], help="follow pages as they arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
+    stream.add_argument(
+        "--max-batch-bytes", type=int, default=MAX_BATCH_BYTES, help="input per micro-batch"
+    )
     stream.set_defaults(action=_stream)
 
     query = commands.add_parser("query", help="compute one query")
@@ -101,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: list[str] | None = None) -> int:
-    """Returns the exit status: 0, or 3 if the quality gate stopped the run."""
+    """Returns the exit status: 0, 3 if the quality gate stopped the run, or 4 without pages."""
     parser = _parser()
     options = parser.parse_args(arguments)
     queries = entry_points()
@@ -119,9 +129,9 @@ def main(arguments: list[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         options.action(build_session(), options)
-    except QualityGateError as error:
+    except (QualityGateError, FetchError) as error:
         log.error("%s", error)
-        return 3
-    except FileNotFoundError as error:
+        return 3 if isinstance(error, QualityGateError) else 4
+    except (FileNotFoundError, ClockError) as error:
         parser.error(str(error))
     return 0

@@ -11,15 +11,22 @@ from marketlake.monitoring import delivery, feeds, payloads, rejections, snapsho
 from marketlake.operators.constraints import violations
 from marketlake.operators.quotes import dated_quotes
 from marketlake.operators.runs import latest_metrics
-from marketlake.schemas import BRONZE, LANDING, QUALITY_LOG, RUN_EVENTS, SILVER, STAGING
-from marketlake.sources.layers import read_landing, read_layer, read_quotes, read_silver
-from marketlake.sources.tables import read_pages, read_table
+from marketlake.schemas import BRONZE, LANDING, SILVER, STAGING
+from marketlake.sources.layers import (
+    read_counts,
+    read_landing,
+    read_layer,
+    read_notices,
+    read_quotes,
+    read_silver,
+)
+from marketlake.sources.tables import read_pages, spread
 from marketlake.sources.warehouse import SILVER_STAGE, Warehouse
 
 
 def page_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every saved response: failed, malformed, empty, short or repeated."""
-    return payloads.audit_pages(read_pages(spark, folder))
+    return payloads.audit_pages(spread(read_pages(spark, folder), "page_id"))
 
 
 def payload_normalize(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -119,22 +126,26 @@ def price_spikes(spark: SparkSession, folder: str, warehouse: str | None = None)
     return snapshots.find_spikes(read_silver(spark, folder, warehouse))
 
 
-def latest_quality_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def latest_quality_metrics(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The newest quality counts of every feed, beside its score over all time."""
-    events, counts = read_table(spark, folder, RUN_EVENTS), read_table(spark, folder, QUALITY_LOG)
-    return feeds.feed_quality(events, counts)
+    source = spark, folder, warehouse
+    return feeds.feed_quality(read_notices(*source), read_counts(*source))
 
 
-def newest_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+def newest_quality_counts(
+    spark: SparkSession, folder: str, warehouse: str | None = None
+) -> DataFrame:
     """The counts of the newest quality row of any feed, or zeros if there is none."""
-    return latest_metrics(read_table(spark, folder, QUALITY_LOG))
+    return latest_metrics(read_counts(spark, folder, warehouse))
 
 
-def run_reliability(spark: SparkSession, folder: str) -> DataFrame:
+def run_reliability(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each feed's outcomes, run times, most failing task and missed slots."""
-    return feeds.reliability(read_table(spark, folder, RUN_EVENTS))
+    return feeds.reliability(read_notices(spark, folder, warehouse))
 
 
-def run_outages(spark: SparkSession, folder: str) -> DataFrame:
+def run_outages(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Stretches of consecutive failed runs per feed, and the time to recovery."""
-    return feeds.outages(read_table(spark, folder, RUN_EVENTS))
+    return feeds.outages(read_notices(spark, folder, warehouse))

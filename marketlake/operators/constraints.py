@@ -118,6 +118,13 @@ def violations(rows: DataFrame, table: Table) -> DataFrame:
     return count_violations(rows, table_checks(table, dict(rows.dtypes)), key)
 
 
+def require_unique(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows``, once their keys alone have shown that none repeats; else ``ConstraintError``."""
+    if repeat := rows.groupBy(*table.key).count().where("count > 1").orderBy(*table.key).first():
+        raise ConstraintError(f"duplicate key for {table.name}: {repeat.asDict()}")
+    return rows
+
+
 def require_fit(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` conformed to ``table``. Raises ``ConstraintError`` if any row does not fit."""
     found = violations(rows, table).where("violations > 0").collect()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,14 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return target.unionByName(absent(target, rows, keys))
 
 
+def _keyed_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_key`` and fail on a repeat of it, within the shuffle and sort that a join needs anyway."""
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    counted = keyed.withColumn("_copies", F.count("*").over(Window.partitionBy("_key")))
+    complaint = F.concat(F.lit("duplicate key "), F.col("_key").cast("string"))
+    return counted.where(F.assert_true(F.col("_copies") == 1, complaint).isNull())
+
+
 def upsert(
     target: DataFrame,
     rows: DataFrame,
@@ -51,11 +59,12 @@ def upsert(
 ) -> DataFrame:
     """Insert new keys, overwrite the ``update`` columns of known ones, and delete nothing.
 
-    Both sides have the columns of ``target`` and one row per key. ``update`` may map each column
-    to a condition on ``stored`` and ``incoming`` under which it is overwritten. An update to NULL
-    counts like any other.
+    Both sides have the columns of ``target``. A key that is repeated on either side fails the job,
+    so a write of the result commits nothing. ``update`` may map each column to a condition on
+    ``stored`` and ``incoming`` under which it is overwritten. An update to NULL counts like any
+    other.
     """
-    is_new, has_news = stored("_present").isNull(), incoming("_present").isNotNull()
+    is_new, has_news = stored("_key").isNull(), incoming("_key").isNotNull()
     if isinstance(update, Mapping):
         takes = {name: is_new | (has_news & condition) for name, condition in update.items()}
     else:
@@ -64,6 +73,7 @@ def upsert(
     def merged(name: str) -> Column:
         return F.when(takes.get(name, is_new), incoming(name)).otherwise(stored(name)).alias(name)
 
-    old = target.withColumn("_present", F.lit(True)).alias("stored")
-    new = rows.withColumn("_present", F.lit(True)).alias("incoming")
-    return old.join(new, _same_key(keys), "full").select(*map(merged, target.columns))
+    old, new = _keyed_once(target, keys).alias("stored"), _keyed_once(rows, keys).alias("incoming")
+    return old.join(new, stored("_key") == incoming("_key"), "full").select(
+        *map(merged, target.columns)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import duration_seconds
 from marketlake.functions.text import failure_text
-from marketlake.operators.ordered import as_of_join
+from marketlake.operators.ordered import as_of_join, running
 from marketlake.schemas import RUN_COUNTS, RUN_FIELDS
 
 RUN_COLUMNS = [field.name for field in RUN_FIELDS]
@@ -91,3 +91,43 @@ def ledger_runs(events: DataFrame, quality_log: DataFrame) -> DataFrame:
         .join(own, "run_id", "left")
         .select(*RUN_COLUMNS, "own.metric_id", *_run_counts("own"), borrowed.alias("misattributed"))
     )
+
+
+def notices_of(runs: DataFrame) -> DataFrame:
+    """A warehouse's own audit rows as the start and end notices that the run reports read."""
+    notice = "named_struct('event_id', 2 * run_id + {}, 'event_ts', {}, 'status', {})"
+    both = notice.format(0, "start_time", "'running'"), notice.format(1, "end_time", "status")
+    return runs.select(
+        "run_id",
+        "dag_id",
+        F.col("failed_task").alias("task_id"),
+        F.regexp_replace("error_message", r"^\[task: .*?\] ", "").alias("error_text"),
+        F.inline(F.array(*map(F.expr, both))),
+    ).where(F.isnotnull("event_ts"))
+
+
+def counts_of(runs: DataFrame) -> DataFrame:
+    """The counts of those of a warehouse's own runs that checked any quote, as a quality log."""
+    counts = [F.zeroifnull(own).alias(name) for own, name in zip(RUN_COUNTS, METRIC_COUNTS)]
+    return runs.where(F.isnotnull("quality_score")).select(
+        F.col("run_id").alias("metric_id"),
+        "run_id",
+        F.col("end_time").alias("execution_timestamp"),
+        *counts,
+    )
+
+
+def run_history(runs: DataFrame) -> DataFrame:
+    """A warehouse's scheduled runs, with the newest counts on record and the clock of recovery."""
+    on_record = as_of_join(runs, counts_of(runs), ("end_time", "run_id"), _METRIC_ORDER, "on_record")
+    success = {"next_success": F.when(F.col("status") == "success", F.col("run_clock"))}
+    scheduled = on_record.where(F.isnotnull("run_clock"))
+    return running(scheduled, [], [F.desc("run_id")], F.min, success).select(
+        "run_clock",
+        "status",
+        "failed_task",
+        "refused_pages",
+        "quality_score",
+        *_run_counts("on_record"),
+        F.when(F.col("status") == "failed", F.col("next_success")).alias("recovered_at"),
+    )

@@ -135,10 +135,12 @@ def quality_metrics(checked: DataFrame, min_score: float = MIN_SCORE) -> DataFra
 
 
 def whole_batches(metrics: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """One metric per batch, adding up the parts of any batch that was cut between two loads."""
+    """One metric per batch. Only a batch that has several parts is scored and judged anew."""
     counts = metrics.groupBy("batch_ts").agg(
         F.sum("total_records").alias("total_records"),
         F.sum("valid_records").alias("valid_records"),
         F.max("max_ingestion_id").alias("max_ingestion_id"),
+        F.when(F.count("*") == 1, F.bool_and("passed")).alias("verdict"),
     )
-    return quality_gate(counts, min_score)
+    judged = quality_gate(counts, min_score)
+    return judged.withColumn("passed", F.coalesce("verdict", "passed")).drop("verdict")

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import duration_seconds, stamp, utc_now
+from marketlake.functions.decimals import SCORE
 from marketlake.functions.text import failure_text
 from marketlake.operators.runs import audited_count
 from marketlake.plans.landing import LandingReport
@@ -28,6 +29,7 @@ class Run:
     run_id: int
     feed: str
     start_time: datetime
+    clock: datetime | None = None
     task: str | None = None
     landing: LandingReport | None = None
     quality: QualityReport | None = None
@@ -43,10 +45,14 @@ def _record(store: TableStore, run: Run, status: str, error: str | None = None)
         "end_time": end,
         "duration_seconds": duration_seconds(start, end),
         "status": F.lit(status),
+        "run_clock": stamp(run.clock),
+        "refused_pages": F.lit(run.landing and sum(run.landing.refused.values())).cast("bigint"),
+        "quality_score": F.lit(run.quality and run.quality.quality_score).cast(SCORE),
     }
     for name, count in zip(RUN_COUNTS, run.quality or (0, 0, 0)):
         columns[name] = audited_count(F.lit(count).cast("bigint"), F.lit(status))
     if status == "failed":
+        columns["failed_task"] = F.lit(run.task).cast("string")
         columns["error_message"] = failure_text(F.lit(run.task), F.lit(error))
     store.replace(WAREHOUSE_RUNS, store.spark.range(1, numPartitions=1).withColumns(columns))
 
@@ -60,9 +66,9 @@ def _close(store: TableStore, run: Run, status: str, error: str | None = None) -
 
 
 @contextmanager
-def audited_run(store: TableStore, feed: str) -> Iterator[Run]:
+def audited_run(store: TableStore, feed: str, clock: datetime | None = None) -> Iterator[Run]:
     """Record the block as a run: ``running`` at first, then ``success`` or ``failed``."""
-    run = Run((store.highest_partition(WAREHOUSE_RUNS) or 0) + 1, feed, utc_now())
+    run = Run((store.highest_partition(WAREHOUSE_RUNS) or 0) + 1, feed, utc_now(), clock)
     _record(store, run, "running")
     try:
         yield run

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 from enum import StrEnum
 from functools import partial
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import stamp
 from marketlake.operators.calendar import with_previous
+from marketlake.operators.merge import latest_per_key
 from marketlake.operators.reports import (
     dominance,
     market_summary,
@@ -19,12 +21,22 @@ from marketlake.operators.reports import (
     performers_from,
     side_by_side,
 )
-from marketlake.schemas import DOMINANCE, PERFORMERS, SILVER, SUMMARY, Table
+from marketlake.schemas import (
+    DOMINANCE,
+    PERFORMERS,
+    SETTLED_PRICES,
+    SILVER,
+    SUMMARY,
+    WHOLE_TABLE,
+    Table,
+)
 from marketlake.session import concurrently
 from marketlake.sources.store import TableStore
 from marketlake.sources.warehouse import GOLD_STAGE, Warehouse
 
 REPORTS = {SUMMARY: market_summary, PERFORMERS: performers, DOMINANCE: dominance}
+# How late a snapshot may be and still be refreshed without a search of the whole history.
+GRACE = timedelta(days=3)
 
 
 class Scope(StrEnum):
@@ -40,12 +52,15 @@ def _on(dates: list[date]) -> Column:
     return F.col("snapshot_date").isin(dates)
 
 
-def write_report(store: TableStore, report: Table, rows: DataFrame, clock: datetime) -> None:
-    """Replace the dates of ``rows`` in one report."""
+def write_report(
+    store: TableStore, report: Table, rows: DataFrame, clock: datetime, emptying: Sequence[date] = ()
+) -> None:
+    """Replace the dates of ``rows`` in one report, and those in ``emptying`` even without rows."""
     rows = rows.withColumn("generated_at", stamp(clock))
     if report == SUMMARY:
-        rows = merge_report(store.read(SUMMARY), rows, SUMMARY)
-    store.replace(report, rows)
+        rows = merge_report(store.read(SUMMARY).where(~_on(list(emptying))), rows, SUMMARY)
+        emptying = store.partitions(SUMMARY) if emptying else ()
+    store.replace(report, rows, emptying)
 
 
 def _upsert_report(
@@ -56,34 +71,75 @@ def _upsert_report(
     store.replace(report, merge_report(target, stamped, report))
 
 
-def _dependent_dates(silver: DataFrame, changed: Column, dates: list[date]) -> list[date]:
-    """Untouched dates on which some coin's previous snapshot changed, as after a late load."""
-    recent = silver.where(F.col("snapshot_date") >= dates[0])
-    if recent.where(~_on(dates)).isEmpty():
+def _dependent_dates(later: DataFrame, changed: DataFrame, dates: list[date]) -> list[date]:
+    """Untouched dates on which a coin looks back at a ``changed`` snapshot, as after a late load."""
+    if later.where(~_on(dates)).isEmpty():
         return []
-    linked = with_previous(recent.withColumn("changed", changed), follows_change="changed")
+    marks = changed.select(*SILVER.key, F.lit(True).alias("changed"))
+    timeline = later.select(*SILVER.key).join(marks, list(SILVER.key), "full")
+    linked = with_previous(timeline, follows_change="changed")
     stale = linked.where(F.col("follows_change") & ~_on(dates)).select("snapshot_date").distinct()
     return [day for (day,) in stale.collect()]
 
 
+def _settled_before(warehouse: Warehouse) -> date | None:
+    horizon = warehouse.progress.settled_before
+    return date.fromisoformat(horizon) if horizon and warehouse.partitions(SETTLED_PRICES) else None
+
+
+def _history(warehouse: Warehouse) -> DataFrame:
+    """The daily history, with each coin's settled price in the place of all its older snapshots."""
+    if (horizon := _settled_before(warehouse)) is None:
+        return warehouse.read(SILVER)
+    recent = warehouse.read_from(SILVER, horizon)
+    return recent.unionByName(warehouse.read(SETTLED_PRICES), allowMissingColumns=True)
+
+
+def _moves_from(warehouse: Warehouse, first: date) -> DataFrame:
+    horizon = _settled_before(warehouse)
+    if horizon and horizon <= first:
+        return performers(_history(warehouse)).where(F.col("snapshot_date") >= first)
+    warehouse.record(settled_before=None)
+    return performers_from(warehouse.read(SILVER), first)
+
+
+def _settle(warehouse: Warehouse, horizon: date) -> None:
+    """Fold the dates before ``horizon`` into the settled prices, which happens once a day."""
+    if horizon <= (_settled_before(warehouse) or date.min):
+        return
+    older = _history(warehouse).where(F.col("snapshot_date") < horizon)
+    prices = latest_per_key(older.select(*SETTLED_PRICES.columns), ["coin_id"], ["snapshot_date"])
+    # Should the write be interrupted, the next refresh starts from the history again.
+    warehouse.record(settled_before=None)
+    warehouse.replace(SETTLED_PRICES, prices, [WHOLE_TABLE])
+    warehouse.record(settled_before=horizon.isoformat())
+
+
 def refresh_gold(
-    warehouse: Warehouse, clock: datetime, scope: Scope = Scope.TOUCHED_DATES
+    warehouse: Warehouse,
+    clock: datetime,
+    scope: Scope = Scope.TOUCHED_DATES,
+    repair_later: bool = True,
 ) -> list[date]:
-    """Bring the reports up to date with silver, and return the dates that had changes."""
+    """Bring the reports up to date with silver, and return the dates that had changes.
+
+    Only the dates that silver announced and the last few days are opened. ``repair_later`` also
+    rewrites the price moves of untouched dates that look back at a recomputed snapshot.
+    """
     cursor = warehouse.cursor(GOLD_STAGE)
-    silver = warehouse.read(SILVER)
     changed = F.col("ingestion_id") > cursor
     reach = F.col("ingestion_id")
     if Scope(scope) == Scope.TOUCHED_DATES:
         changed |= F.col("last_ingestion_id") > cursor
         reach = F.greatest(reach, "last_ingestion_id")
-    reach_by_date = dict(silver.where(changed).groupBy("snapshot_date").agg(F.max(reach)).collect())
+    news = warehouse.read(SILVER, warehouse.announced_dates()).where(changed)
+    reach_by_date = dict(news.groupBy("snapshot_date").agg(F.max(reach)).collect())
     dates = sorted(reach_by_date)
     if not dates:
         return []
 
-    touched = silver.where(_on(dates))
-    moves = performers_from(silver, dates[0])
+    touched = warehouse.read(SILVER, dates)
+    moves = _moves_from(warehouse, dates[0])
     if scope == Scope.NEW_ROWS:
         write = partial(_upsert_report, warehouse, clock=clock, dates=dates)
         results = {
@@ -93,16 +149,34 @@ def refresh_gold(
         }
     else:
         write = partial(write_report, warehouse, clock=clock)
+        later = warehouse.read_from(SILVER, dates[0])
+        dependent = _dependent_dates(later, news, dates) if repair_later else []
         results = {
             SUMMARY: market_summary(touched),
-            PERFORMERS: moves.where(_on(dates + _dependent_dates(silver, changed, dates))),
+            PERFORMERS: moves.where(_on(dates + dependent)),
             DOMINANCE: dominance(touched),
         }
     concurrently(warehouse.spark, *[partial(write, *result) for result in results.items()])
+    _settle(warehouse, dates[-1] - GRACE)
     warehouse.move_cursor(GOLD_STAGE, max(reach_by_date.values()))
+    warehouse.clear_dates()
     return dates
 
 
+def restate_gold(warehouse: Warehouse, snapshots: DataFrame, clock: datetime) -> None:
+    """Repair the reports after the ``snapshots`` of these keys were changed in or taken from silver."""
+    dates = sorted(warehouse.touched(SILVER, snapshots))
+    touched = warehouse.read(SILVER, dates)
+    dependent = _dependent_dates(warehouse.read_from(SILVER, dates[0]), snapshots, dates)
+    results = {
+        SUMMARY: market_summary(touched),
+        PERFORMERS: _moves_from(warehouse, dates[0]).where(_on(dates + dependent)),
+        DOMINANCE: dominance(touched),
+    }
+    write = partial(write_report, warehouse, clock=clock, emptying=dates)
+    concurrently(warehouse.spark, *[partial(write, *result) for result in results.items()])
+
+
 def rebuild_gold(warehouse: Warehouse, clock: datetime) -> None:
     """Compute the reports afresh over the history that the gold cursor has already passed.
 

@@ -8,65 +8,97 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.constraints import ConstraintError, require_unique
+from marketlake.operators.lookup import join_back
 from marketlake.operators.merge import absent
 from marketlake.operators.pages import assign_ids, classify_pages, page_records
 from marketlake.schemas import LANDING, PAGE_LOG
-from marketlake.session import concurrently
+from marketlake.session import materialize, materialize_with
 from marketlake.sources.store import Load, TableStore, load_of
+from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import STAGE_INPUTS, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class FetchError(RuntimeError):
+    """A run that expected new quotes got no usable page."""
+
+
 class LandingReport(NamedTuple):
     """The ids that were landed, and the number of pages refused for each reason."""
 
     load: Load
     refused: dict[str, int]
 
+    def require_quotes(self) -> None:
+        """Raise ``FetchError`` if nothing was landed."""
+        if self.load.through == self.load.after:
+            reasons = ", ".join(f"{count} {why}" for why, count in sorted(self.refused.items()))
+            raise FetchError(f"no usable page: {reasons or 'none arrived'}")
+
 
 def _highest_id(store: TableStore) -> int:
     highest = store.highest_partition(LANDING)
-    if highest is None:
+    if highest is None and store.opens_with(LANDING):
         (highest,) = store.read(LANDING).agg(F.max("ingestion_id")).first()
     return highest or 0
 
 
+def _waiting_pages(store: TableStore, pages: DataFrame, landed: int) -> DataFrame | None:
+    """The pages that are neither refused nor landed yet, found by their keys alone."""
+    key = PAGE_LOG.key
+    done = store.read(PAGE_LOG).where(F.isnull("last_id") | (F.col("last_id") <= landed))
+    repeated = F.min(F.when(F.col("count") > 1, F.concat_ws(" ", *key)))
+    waiting, (first, last, repeat) = materialize_with(
+        absent(done, pages.groupBy(*key).count(), key), F.min("page_id"), F.max("page_id"), repeated
+    )
+    if repeat:
+        raise ConstraintError(f"duplicate key in the saved pages: {repeat}")
+    if first is None:
+        return None
+    # The range reaches the scan, so that files of older pages are skipped unread.
+    recent = pages.where(F.col("page_id").between(first, last))
+    new = join_back(recent, waiting.select(*key), key, "left_semi")
+    return spread(new, "page_id", sized_like=recent)
+
+
 def land_pages(store: TableStore, pages: DataFrame, clock: Column) -> LandingReport:
     """Append the elements of the usable pages that have not been landed before.
 
-    Each new page first enters the page log, with the reason it is refused or with the ids reserved
-    for it. A retry finds the reservation, so a page is numbered once and landed once.
+    A page is known by its source and its id; two new ones that share both raise
+    ``ConstraintError`` before anything is written. Each new page first enters the page log, with
+    the reason it is refused or with the ids reserved for it. A retry finds the reservation, so a
+    page is numbered once and landed once.
     """
-    seen = store.read(PAGE_LOG)
-    landed, (reserved,), (first_page,) = concurrently(
-        store.spark,
-        lambda: _highest_id(store),
-        seen.agg(F.max("last_id")).first,
-        pages.agg(F.min("page_id")).first,
-    )
-    reserved = landed if reserved is None else max(reserved, landed)
+    landed, logged = _highest_id(store), store.highest_partition(PAGE_LOG)
+    reserved = landed if logged is None else max(logged, landed)
+    waiting = _waiting_pages(store, pages, landed)
+    if waiting is None:
+        return LandingReport(Load(landed, landed), {})
+
+    def due() -> DataFrame:
+        loads = [end for end in map(int, store.partitions(PAGE_LOG)) if end > landed]
+        return store.read(PAGE_LOG, loads).select(*PAGE_LOG.key, "first_id", "created_at")
+
+    facts = *PAGE_LOG.key, "fetched_at", "outcome", "records"
+    parsed = materialize(classify_pages(waiting).select(*facts, "elements"))
+    fresh = absent(due(), parsed.select(*facts, clock.alias("created_at")), PAGE_LOG.key)
+    outcomes = fresh.groupBy("outcome").agg(F.count("*"), F.sum("records")).collect()
+    load = Load(landed, reserved + sum(records or 0 for _, _, records in outcomes))
+    store.append(PAGE_LOG, assign_ids(fresh, after=reserved), load)
+    if load.through > load.after:
+        store.append(LANDING, page_records(join_back(parsed, due(), PAGE_LOG.key)), load)
 
-    fresh = classify_pages(absent(seen.where(F.col("page_id") >= first_page), pages, PAGE_LOG.key))
-    entries = assign_ids(
-        fresh.select("page_id", "outcome", "records", clock.alias("created_at")), after=reserved
-    )
-    tally = entries.groupBy("outcome").agg(F.count("*"), F.sum("records"))
-    outcomes, _ = concurrently(store.spark, tally.collect, lambda: store.append(PAGE_LOG, entries))
     refused = {outcome: count for outcome, count, _ in outcomes if outcome != "ok"}
     if refused:
         log.error("unusable pages, listed in %s: %s", store.path(PAGE_LOG), refused)
-
-    load = Load(landed, reserved + sum(records or 0 for _, _, records in outcomes))
-    if load.through > load.after:
-        due = store.read(PAGE_LOG).where(F.col("last_id") > landed)
-        store.append(LANDING, page_records(pages.join(due, "page_id")), load)
     return LandingReport(load, refused)
 
 
 def land_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Append raw quotes that already carry their ids, such as the next part of an exported log."""
-    load = load_of(quotes)
+    load = load_of(require_unique(quotes, LANDING))
     if load is None:
         return
     if load.after < 0 and warehouse.read(LANDING).isEmpty():

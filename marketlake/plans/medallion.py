@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,29 +29,32 @@ FEED = "market_quotes"
 LANDING_TASK = "landing_load"
 
 
-def run_batch(
-    spark: SparkSession,
-    input_folder: str,
-    warehouse_folder: str,
+def scheduled_run(
+    warehouse: Warehouse,
+    fetched: Callable[[], DataFrame],
     clock: datetime,
     min_score: float = MIN_SCORE,
     *,
     gate: Gate = Gate.HALT,
     scope: Scope = Scope.TOUCHED_DATES,
     feed: str = FEED,
-    page_reader: Callable[[SparkSession, str], DataFrame] = read_pages,
+    require_pages: bool = False,
 ) -> Run:
-    """One scheduled run, in which everything that waits is processed under ``clock``.
+    """One audited run, in which the ``fetched`` pages and all that waits go under ``clock``.
 
-    ``input_folder`` holds the saved pages and any opening tables, and is only read. A load that
-    scores under ``min_score`` raises ``QualityGateError`` before bronze, after staging, quarantine
-    and the metric are written.
+    A load that scores under ``min_score`` raises ``QualityGateError`` before bronze, after staging,
+    quarantine and the metric are written. With ``require_pages``, a run that gets no usable new page
+    raises ``FetchError`` and changes no layer. So does one that finds a partition lost or its clock
+    behind an earlier run's, with ``LostPartitionError`` or ``ClockError``.
     """
-    warehouse = Warehouse(spark, warehouse_folder, opening=input_folder)
     warehouse.initialize()
-    with audited_run(warehouse, feed) as run:
+    with audited_run(warehouse, feed, clock) as run:
+        warehouse.require_intact()
+        warehouse.advance_clock(clock)
         run.task = LANDING_TASK
-        run.landing = land_pages(warehouse, page_reader(spark, input_folder), stamp(clock))
+        run.landing = land_pages(warehouse, fetched(), stamp(clock))
+        if require_pages:
+            run.landing.require_quotes()
         run.task = QUALITY_STAGE
         run.quality = check_quality(warehouse, stamp(clock), min_score)
         enforce_gate(warehouse, run.quality, gate, min_score)
@@ -63,6 +67,25 @@ def run_batch(
     return run
 
 
+def run_batch(
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    clock: datetime,
+    min_score: float = MIN_SCORE,
+    *,
+    page_reader: Callable[[SparkSession, str], DataFrame] = read_pages,
+    **options,
+) -> Run:
+    """A ``scheduled_run``, with any of its ``options``, from one folder into another.
+
+    ``input_folder`` holds the saved pages and any opening tables, and is only read.
+    """
+    warehouse = Warehouse(spark, warehouse_folder, opening=input_folder)
+    fetched = partial(page_reader, spark, input_folder)
+    return scheduled_run(warehouse, fetched, clock, min_score, **options)
+
+
 def catch_up(
     warehouse: Warehouse,
     *,
@@ -79,6 +102,7 @@ def catch_up(
     """
     warehouse.initialize()
     with audited_run(warehouse, feed) as run:
+        warehouse.require_intact()
         run.task = LANDING_TASK
         if quotes is not None:
             land_quotes(warehouse, quotes)

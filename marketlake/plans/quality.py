@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.backlog import scan_since
+from marketlake.operators.constraints import require_unique
 from marketlake.operators.quotes import checked_quotes
-from marketlake.operators.validation import MIN_SCORE, quality_gate, quality_metrics, split
+from marketlake.operators.validation import (
+    MIN_SCORE,
+    quality_gate,
+    quality_metrics,
+    split,
+    whole_batches,
+)
 from marketlake.schemas import QUALITY_METRICS, QUARANTINE, STAGING
-from marketlake.session import cached, concurrently
+from marketlake.session import concurrently, materialize_with
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import QUALITY_STAGE, Warehouse
@@ -47,15 +54,18 @@ class QualityReport(NamedTuple):
     passed: bool
 
 
-def inspect_rows(rows: DataFrame, clock: Column) -> DataFrame:
+def inspect_rows(rows: DataFrame, clock: Column, *carried: str) -> DataFrame:
     """Validated and typed landing rows stamped with ``clock``, as ``route`` needs them."""
     stamped = checked_quotes(rows).withColumns({"created_at": clock, "typed": F.lit(True)})
-    return stamped.selectExpr(*STAGING.all_columns, "valid", "errors")
+    return stamped.selectExpr(*STAGING.all_columns, "valid", "errors", *carried)
 
 
 def route(store: TableStore, checked: DataFrame, load: Load) -> None:
-    """Add each row to staging or to quarantine, unless its id is already there."""
-    valid, rejected = split(checked)
+    """Add each row to staging or to quarantine, unless its id is already there.
+
+    An id that ``checked`` itself repeats raises ``ConstraintError`` before either write.
+    """
+    valid, rejected = split(require_unique(checked, STAGING))
     concurrently(
         store.spark,
         lambda: store.append_absent(STAGING, valid, load),
@@ -63,16 +73,17 @@ def route(store: TableStore, checked: DataFrame, load: Load) -> None:
     )
 
 
-def record_metrics(store: TableStore, checked: DataFrame, load: Load, min_score: float) -> None:
-    """Append one metric per batch, leaving out rows that an earlier attempt has counted."""
-    counted = store.highest_partition(QUALITY_METRICS)
-    if counted is None or counted < load.through:
-        uncounted = checked if counted is None else scan_since(checked, counted)
-        store.append(QUALITY_METRICS, quality_metrics(uncounted, min_score), load)
+def record_metrics(store: TableStore, checked: DataFrame, min_score: float) -> None:
+    """Add the rows to the one metric of their batch, except those an earlier attempt has counted."""
+    stored = store.read(QUALITY_METRICS)
+    if counted := stored.orderBy(F.desc("max_ingestion_id")).first():
+        checked = scan_since(checked, counted.max_ingestion_id)
+    parts = stored.unionByName(quality_metrics(checked, min_score))
+    store.replace(QUALITY_METRICS, whole_batches(parts, min_score))
 
 
-def _report(rows: DataFrame, total: Column, valid: Column, min_score: float) -> QualityReport:
-    counts = rows.agg(total.alias("total_records"), valid.alias("valid_records"))
+def _report(store: TableStore, total: int, valid: int, min_score: float) -> QualityReport:
+    counts = store.spark.sql(f"VALUES ({total}L, {valid}L) AS counts(total_records, valid_records)")
     return QualityReport(**quality_gate(counts, min_score).first().asDict())
 
 
@@ -86,33 +97,27 @@ def check_quality(
     rows, load = warehouse.next_load(QUALITY_STAGE)
     if load is None:
         return None
-    with cached(inspect_rows(spread(rows, "ingestion_id"), clock)) as checked:
-        # Counting first fills the cache, so that the writes do not race to parse the same rows.
-        report = _report(checked, F.count("*"), F.count_if("valid"), min_score)
-        concurrently(
-            warehouse.spark,
-            lambda: route(warehouse, checked, load),
-            lambda: record_metrics(warehouse, checked, load, min_score),
-        )
+    inspected = inspect_rows(spread(rows, "ingestion_id"), clock)
+    checked, counts = materialize_with(inspected, F.count("*"), F.count_if("valid"))
+    route(warehouse, checked, load)
+    record_metrics(warehouse, checked, min_score)
+    warehouse.record(last_counts=counts)
     warehouse.move_cursor(QUALITY_STAGE, load.through)
-    return report
+    return _report(warehouse, *counts, min_score)
 
 
-def last_report(store: TableStore, min_score: float = MIN_SCORE) -> QualityReport | None:
+def last_report(warehouse: Warehouse, min_score: float = MIN_SCORE) -> QualityReport | None:
     """The stored result of the most recent load, held against ``min_score``."""
-    load_end = store.highest_partition(QUALITY_METRICS)
-    if load_end is None:
-        return None
-    metrics = store.read(QUALITY_METRICS, [load_end])
-    return _report(metrics, F.sum("total_records"), F.sum("valid_records"), min_score)
+    counts = warehouse.progress.last_counts
+    return counts and _report(warehouse, *counts, min_score)
 
 
 def enforce_gate(
-    store: TableStore, report: QualityReport | None, gate: Gate, min_score: float = MIN_SCORE
+    warehouse: Warehouse, report: QualityReport | None, gate: Gate, min_score: float = MIN_SCORE
 ) -> None:
     """Raise ``QualityGateError`` if ``gate`` forbids going on after ``report``."""
     if report is None and gate == Gate.HOLD:
-        report = last_report(store, min_score)
+        report = last_report(warehouse, min_score)
     if report is None or report.passed:
         return
     message = f"quality score {report.quality_score} is under the minimum of {min_score}"

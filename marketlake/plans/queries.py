@@ -14,15 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import stamp, utc_now
+from marketlake.functions.clock import date_of, stamp, utc_now
 from marketlake.functions.json_text import string_field, with_fields
 from marketlake.functions.text import rejection_reason
 from marketlake.operators.backlog import pending
-from marketlake.operators.constraints import conform
 from marketlake.operators.layers import CURRENT_STATE_COLUMNS, coins_of, days_of
 from marketlake.operators.quotes import QUOTE_COLUMNS, candidate_quotes, fits, project_quotes
-from marketlake.operators.runs import audit_runs, ledger_runs
-from marketlake.operators.validation import MIN_SCORE, quality_gate, validate, whole_batches
+from marketlake.operators.runs import audit_runs, ledger_runs, run_history
+from marketlake.operators.validation import MIN_SCORE, quality_gate, quality_metrics, validate
 from marketlake.plans.gold import (
     REPORTS,
     Scope,
@@ -31,6 +30,7 @@ from marketlake.plans.gold import (
     stored_reports,
     write_report,
 )
+from marketlake.plans.guarded import RUN_STARTS, append_loads
 from marketlake.plans.landing import land_pages
 from marketlake.plans.medallion import catch_up, cut_into_loads, run_batch
 from marketlake.plans.quality import (
@@ -38,32 +38,45 @@ from marketlake.plans.quality import (
     QualityGateError,
     check_quality,
     enforce_gate,
-    record_metrics,
+    inspect_rows,
 )
 from marketlake.plans.recovery import daily_balance, load_with_stops
 from marketlake.plans.refine import report_misfits, update_bronze, update_silver
+from marketlake.plans.retraction import failed_batches, retract_batches, retraction_report
+from marketlake.plans.schedule import import_reports, layers_side_by_side, replay_runs
 from marketlake.schemas import (
+    BATCH_QUALITY,
     BRONZE,
+    DAY_PAGES,
     DOMINANCE,
     LANDING,
     PERFORMERS,
     QUALITY_LOG,
-    QUALITY_METRICS,
     RUN_AUDIT,
     RUN_EVENTS,
+    SHARDS,
     SILVER,
     STAGING,
     SUMMARY,
+    WAREHOUSE_RUNS,
     Table,
 )
-from marketlake.session import materialize
-from marketlake.sources.layers import read_landing
+from marketlake.session import concurrently, materialize
+from marketlake.sources.layers import read_counts, read_landing, read_notices
 from marketlake.sources.store import TableStore, load_of
 from marketlake.sources.tables import read_pages, read_table, spread
 from marketlake.sources.warehouse import QUALITY_STAGE, SILVER_STAGE, STAGE_INPUTS, Warehouse
 
 log = logging.getLogger(__name__)
 
+DAY_OF_RUNS = tuple(datetime(2025, 4, 30, hour, 30) for hour in (0, 6, 12, 18))
+
+
+def _intact(spark: SparkSession, folder: str, warehouse: str | None) -> Warehouse:
+    house = Warehouse(spark, warehouse, opening=folder)
+    house.require_intact()
+    return house
+
 
 def medallion_run(
     spark: SparkSession,
@@ -112,7 +125,7 @@ def quality_check(
     gate: Gate = Gate.WARN,
 ) -> DataFrame:
     """Stage or quarantine the unread landing rows; returns the load's counts and its verdict."""
-    house = Warehouse(spark, warehouse, opening=folder)
+    house = _intact(spark, folder, warehouse)
     staged_before = house.read(STAGING).count()
     report = check_quality(house, stamp(clock), min_score)
     enforce_gate(house, report, gate, min_score)
@@ -157,7 +170,7 @@ def bronze_upsert(
     clock: datetime = datetime(2025, 4, 1, 6, 30),
 ) -> DataFrame:
     """Merge newly staged quotes into the current state; returns the whole table."""
-    house = Warehouse(spark, warehouse, opening=folder)
+    house = _intact(spark, folder, warehouse)
     update_bronze(house, clock)
     return house.read(BRONZE).select(*BRONZE.columns)
 
@@ -169,7 +182,7 @@ def silver_upsert(
     clock: datetime = datetime(2025, 3, 31, 6, 30),
 ) -> DataFrame:
     """File the changed coins under the clock's date; returns the whole daily history."""
-    house = Warehouse(spark, warehouse, opening=folder)
+    house = _intact(spark, folder, warehouse)
     update_silver(house, clock)
     return house.read(SILVER).select(*SILVER.columns)
 
@@ -181,7 +194,7 @@ def gold_upsert(
     clock: datetime = datetime(2025, 4, 30),
 ) -> DataFrame:
     """Upsert the three reports from the new snapshots alone; returns the rows written."""
-    house = Warehouse(spark, warehouse, opening=folder)
+    house = _intact(spark, folder, warehouse)
     return stored_reports(house, refresh_gold(house, clock, Scope.NEW_ROWS), written_at=clock)
 
 
@@ -192,10 +205,10 @@ def gold_refresh_touched_dates(
     clock: datetime = datetime(2025, 4, 30),
 ) -> DataFrame:
     """Recompute the reports for every date with a new snapshot; returns those dates' rows."""
-    house = Warehouse(spark, warehouse, opening=folder)
+    house = _intact(spark, folder, warehouse)
     if not house.partitions(SUMMARY):
         rebuild_gold(house, clock)
-    return stored_reports(house, refresh_gold(house, clock, Scope.TOUCHED_DATES))
+    return stored_reports(house, refresh_gold(house, clock, repair_later=False))
 
 
 def _whole_report(
@@ -234,13 +247,14 @@ def _landing(store: TableStore) -> DataFrame:
 def bronze_rebuild(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Replace the current state by each coin's latest valid quote in the landing log."""
     store = TableStore(spark, warehouse, opening=folder)
-    store.replace(BRONZE, coins_of(project_quotes(_landing(store))))
+    store.replace(BRONZE, coins_of(project_quotes(_landing(store))), emptying=range(SHARDS))
     return store.own_tables().read(BRONZE).select(*CURRENT_STATE_COLUMNS)
 
 
 def silver_backfill(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the days that the landing log covers, as if each batch had been processed at once."""
-    store = TableStore(spark, warehouse, opening=folder)
+    store = Warehouse(spark, warehouse, opening=folder)
+    store.record(changed_dates=None, settled_before=None)
     store.replace(SILVER, days_of(project_quotes(_landing(store))))
     return store.own_tables().read(SILVER).select(*SILVER.columns, "last_ingestion_id")
 
@@ -310,9 +324,8 @@ def batch_quality_metrics(
 ) -> DataFrame:
     """Write the counts, score and verdict of every batch in the landing log."""
     store = TableStore(spark, warehouse, opening=folder)
-    if load := load_of(store.read(LANDING)):
-        record_metrics(store, validate(_landing(store)), load, min_score)
-    return conform(whole_batches(store.read(QUALITY_METRICS), min_score), QUALITY_METRICS.fields)
+    store.replace(BATCH_QUALITY, quality_metrics(validate(_landing(store)), min_score))
+    return store.read(BATCH_QUALITY)
 
 
 def run_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -323,7 +336,63 @@ def run_audit(spark: SparkSession, folder: str, warehouse: str | None = None) ->
     return store.read(RUN_AUDIT)
 
 
-def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def run_ledger(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """One row per run with its own quality counts, flagging those the audit gets wrong."""
-    events, counts = read_table(spark, folder, RUN_EVENTS), read_table(spark, folder, QUALITY_LOG)
-    return ledger_runs(events, counts)
+    source = spark, folder, warehouse
+    return ledger_runs(read_notices(*source), read_counts(*source))
+
+
+def medallion_successive_runs(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    clocks: tuple[datetime, ...] = DAY_OF_RUNS,
+) -> DataFrame:
+    """A day of scheduled runs over the stored tables; shows what each upsert overwrote and kept."""
+    house = Warehouse(spark, warehouse, opening=folder)
+    import_reports(house, folder)
+    replay_runs(house, read_table(spark, folder, DAY_PAGES), clocks, scope=Scope.NEW_ROWS)
+    return layers_side_by_side(house)
+
+
+def warehouse_run_history(
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    clocks: tuple[datetime, ...] = DAY_OF_RUNS,
+) -> DataFrame:
+    """A day of runs that fail without a usable page; returns their outcomes and recoveries."""
+    house = Warehouse(spark, warehouse)
+    pages = read_table(spark, folder, DAY_PAGES)
+    replay_runs(house, pages, clocks, scope=Scope.NEW_ROWS, require_pages=True)
+    filed = house.read(SILVER).groupBy(F.col("processed_at").alias("run_clock")).count()
+    runs = run_history(house.read(WAREHOUSE_RUNS))
+    *outcome, recovered_at = runs.columns
+    snapshots = F.zeroifnull("count").alias("snapshots")
+    return runs.join(filed, "run_clock", "left").select(*outcome, snapshots, recovered_at)
+
+
+def batch_retraction(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load the log, then withdraw the batches that failed the gate; returns each snapshot's fate."""
+    house = Warehouse(spark, warehouse)
+    catch_up(house, quotes=read_table(spark, folder, LANDING))
+    retract_batches(house, failed_batches(house), utc_now())
+    return retraction_report(house)
+
+
+def guarded_append(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Append each feed's daily load of quotes and of run starts, unless it would repeat a key."""
+    store = TableStore(spark, warehouse, opening=folder)
+    quotes = inspect_rows(_landing(store), F.col("created_at"), "source_name").where("valid")
+    starts = read_table(spark, folder, RUN_EVENTS).where("status = 'running'")
+
+    def offer(target: str, table: Table, rows: DataFrame, feed: str, time: str) -> DataFrame:
+        loads = rows.withColumns({"feed": F.col(feed), "load_date": date_of(time)})
+        return append_loads(store, table, loads).select(F.lit(target).alias("target"), "*")
+
+    staging, runs = concurrently(
+        spark,
+        lambda: offer("staging", STAGING, quotes, "source_name", "created_at"),
+        lambda: offer("runs", RUN_STARTS, starts, "dag_id", "event_ts"),
+    )
+    return staging.union(runs)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import date_of
-from marketlake.operators.validation import whole_batches
 from marketlake.plans.medallion import catch_up
 from marketlake.schemas import (
     DOMINANCE,
@@ -59,7 +58,7 @@ def daily_balance(store: TableStore) -> DataFrame:
         "landed": (store.read(LANDING), "created_at"),
         "staged": (store.read(STAGING), "created_at"),
         "quarantined": (store.read(QUARANTINE), "rejected_at"),
-        "metric_rows": (whole_batches(store.read(QUALITY_METRICS)), "batch_ts"),
+        "metric_rows": (store.read(QUALITY_METRICS), "batch_ts"),
         "snapshots": (store.read(SILVER), "snapshot_date"),
         "dominance_rows": (store.read(DOMINANCE), "snapshot_date"),
     }

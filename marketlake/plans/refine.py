@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from marketlake.operators.layers import (
     daily_snapshot,
     days_of,
 )
+from marketlake.operators.merge import latest_per_key
 from marketlake.operators.quotes import (
     QUOTE_COLUMNS,
     checked_quotes,
@@ -26,7 +29,7 @@ from marketlake.operators.quotes import (
     set_aside,
 )
 from marketlake.schemas import BRONZE, SET_ASIDE, SILVER
-from marketlake.session import concurrently, materialize
+from marketlake.session import concurrently, materialize, materialize_with
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import BRONZE_STAGE, SILVER_STAGE, Warehouse
@@ -57,20 +60,19 @@ def update_bronze(warehouse: Warehouse, clock: datetime) -> None:
     if load is None:
         return
     checked = _typed(staged)
-    merged = current_state(warehouse.read(BRONZE), checked.where(is_quote()), stamp(clock))
+    latest = latest_per_key(checked.where(is_quote()), BRONZE.key, ["ingestion_id"])
     concurrently(
         warehouse.spark,
         lambda: report_misfits(warehouse, checked, load),
-        lambda: warehouse.replace(BRONZE, merged),
+        lambda: warehouse.merge(BRONZE, latest, partial(current_state, clock=stamp(clock))),
     )
     warehouse.move_cursor(BRONZE_STAGE, load.through)
 
 
-def update_silver(warehouse: Warehouse, clock: datetime) -> None:
-    """File the changed bronze rows under the clock's date. No other date is read or written."""
-    changed, load = warehouse.next_load(SILVER_STAGE)
-    if load is None:
-        return
+def _file_load(warehouse: Warehouse, load: Load, clock: datetime) -> None:
+    warehouse.announce_dates([as_utc(clock).date()])
+    warehouse.record(filing=[as_utc(clock).isoformat(), load.through])
+    changed = warehouse.unread(SILVER_STAGE).where(F.col("ingestion_id") <= load.through)
     incomplete = set_aside(changed, missing_checks(QUOTE_COLUMNS), SILVER.layer)
     today = warehouse.read(SILVER, [as_utc(clock).date()])
     merged = daily_snapshot(today, changed.dropna(subset=QUOTE_COLUMNS), stamp(clock))
@@ -82,12 +84,41 @@ def update_silver(warehouse: Warehouse, clock: datetime) -> None:
     warehouse.move_cursor(SILVER_STAGE, load.through)
 
 
+def _finish_filing(warehouse: Warehouse) -> None:
+    """Complete a load that a stopped run had begun to file, under that run's clock."""
+    if warehouse.progress.filing:
+        clock, through = warehouse.progress.filing
+        load = Load(warehouse.cursor(SILVER_STAGE), through)
+        _file_load(warehouse, load, datetime.fromisoformat(clock))
+
+
+def update_silver(warehouse: Warehouse, clock: datetime) -> None:
+    """File the changed bronze rows under the clock's date. No other date is read or written.
+
+    The clock and the load are recorded before the write, so a retry on a later day does not file
+    the same quotes under a second date. A clock that has gone backwards raises ``ClockError``.
+    """
+    warehouse.advance_clock(clock)
+    _finish_filing(warehouse)
+    _, load = warehouse.next_load(SILVER_STAGE)
+    if load is not None:
+        _file_load(warehouse, load, clock)
+
+
+def _absorb_days(warehouse: Warehouse, days: DataFrame) -> None:
+    days, (listed,) = materialize_with(days, F.to_json(F.collect_set("snapshot_date")))
+    dates = list(map(date.fromisoformat, json.loads(listed)))
+    warehouse.announce_dates(dates)
+    warehouse.replace(SILVER, absorb_days(warehouse.read(SILVER, dates), days))
+
+
 def absorb_staged(warehouse: Warehouse) -> None:
     """Bring bronze and silver up to date with staged quotes that keep their own clock.
 
     Such a load can span many days, of which bronze would remember only the last. Silver therefore
     reads staging too, and the two stages run side by side.
     """
+    _finish_filing(warehouse)
     cursors = {stage: warehouse.cursor(stage) for stage in (BRONZE_STAGE, SILVER_STAGE)}
     staged, load = warehouse.next_load(BRONZE_STAGE, after=min(cursors.values()))
     if load is None:
@@ -98,7 +129,7 @@ def absorb_staged(warehouse: Warehouse) -> None:
         warehouse.spark,
         lambda: report_misfits(warehouse, checked, load),
         lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
-        lambda: warehouse.merge(SILVER, days_of(quotes[SILVER_STAGE]), absorb_days),
+        lambda: _absorb_days(warehouse, days_of(quotes[SILVER_STAGE])),
     )
     for stage, position in cursors.items():
         if position < load.through:

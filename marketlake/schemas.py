@@ -26,7 +26,12 @@ BY_LOAD = Field("load_end", "bigint")
 BY_DATE = Field("snapshot_date", "date", required=True)
 # A table that is always rewritten in full has a single partition: Spark then stages the new files
 # and swaps them in when the job commits, instead of emptying the folder before it starts.
-WHOLE = Field("version", "string", default="'current'")
+WHOLE_TABLE = "current"
+WHOLE = Field("version", "string", default=f"'{WHOLE_TABLE}'")
+# Tables with a row per coin or run are hashed into shards, so that a small load rewrites few.
+SHARDS = 16
+BY_COIN_SHARD = Field("coin_shard", "int", default=f"pmod(xxhash64(coin_id), {SHARDS})")
+BY_RUN_SHARD = Field("run_shard", "int", default=f"pmod(xxhash64(run_id), {SHARDS})")
 
 
 @dataclass(frozen=True)
@@ -98,18 +103,22 @@ API_PAGES = Table(
     key=("page_id",),
 )
 
+# The pages that one day's scheduled runs received.
+DAY_PAGES = replace(API_PAGES, name="day_pages")
+
 PAGE_LOG = Table(
     "landing",
     "page_log",
     (
+        SOURCE_NAME,
         *_required(PAGE_ID),
         Field("outcome", "string", required=True),
         Field("first_id", "bigint"),
         Field("last_id", "bigint"),
         CREATED_AT,
     ),
-    key=("page_id",),
-    partition=Field("load_date", "date", default="CAST(created_at AS date)"),
+    key=("source_name", "page_id"),
+    partition=BY_LOAD,
 )
 
 LANDING = Table(
@@ -176,6 +185,7 @@ BRONZE = Table(
         Field("updated_at", TIME),
     ),
     key=("coin_id",),
+    partition=BY_COIN_SHARD,
     # An adopted coin came with the opening tables, so its first sighting is settled.
     tracking=(PAGE_ID, Field("adopted", "boolean", default="true")),
 )
@@ -244,6 +254,10 @@ DOMINANCE = Table(
     tracking=(GENERATED_AT,),
 )
 
+# Each coin's last snapshot before a recent date: all that price moves need of the older history.
+SETTLED_PRICES = Table("gold", "settled_prices", (COIN_ID, BY_DATE, CURRENT_PRICE), key=("coin_id",))
+
+# What the quality stage counted, by the clock under which it checked the rows.
 QUALITY_METRICS = Table(
     "audit",
     "quality_metrics",
@@ -256,10 +270,12 @@ QUALITY_METRICS = Table(
         Field("passed", "boolean"),
         Field("max_ingestion_id", "bigint"),
     ),
-    key=("batch_ts", "max_ingestion_id"),
-    partition=BY_LOAD,
+    key=("batch_ts",),
 )
 
+# The same counts for the whole landing log, by the clock under which the rows landed.
+BATCH_QUALITY = replace(QUALITY_METRICS, name="batch_quality")
+
 CURSORS = Table(
     "audit",
     "stage_cursors",
@@ -268,9 +284,7 @@ CURSORS = Table(
         Field("last_ingestion_id", "bigint"),
         Field("updated_at", TIME),
     ),
-    key=("stage_name", "revision"),
-    partition=Field("moved_on", "date", default="CAST(updated_at AS date)"),
-    tracking=(Field("revision", "bigint", default="0"),),
+    key=("stage_name",),
 )
 
 RUN_ID = Field("run_id", "bigint", required=True)
@@ -284,14 +298,19 @@ RUN_FIELDS = (
     Field("error_message", "string"),
 )
 RUN_COUNTS = ("records_extracted", "records_valid", "records_invalid")
-# Neighbouring runs share a shard, so recent notices touch few of the 256.
-BY_RUN_SHARD = Field("run_shard", "int", default="pmod(shiftright(run_id, 16), 256)")
 
 # The runs of this warehouse.
 WAREHOUSE_RUNS = Table(
     "audit",
     "warehouse_runs",
-    (*RUN_FIELDS, *(Field(name, "bigint") for name in RUN_COUNTS)),
+    (
+        *RUN_FIELDS,
+        *(Field(name, "bigint") for name in RUN_COUNTS),
+        Field("run_clock", TIME),
+        Field("failed_task", "string"),
+        Field("refused_pages", "bigint"),
+        Field("quality_score", SCORE),
+    ),
     key=("run_id",),
     partition=RUN_ID,
 )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.quotes import project_quotes
-from marketlake.schemas import LANDING, SILVER, Table
-from marketlake.sources.store import TableStore
+from marketlake.operators.runs import counts_of, notices_of
+from marketlake.schemas import LANDING, QUALITY_LOG, RUN_EVENTS, SILVER, WAREHOUSE_RUNS, Table
 from marketlake.sources.tables import read_table, spread
+from marketlake.sources.warehouse import Warehouse
 
 
 def read_layer(
@@ -16,8 +17,9 @@ def read_layer(
     """``table`` from the input folder, with whatever ``warehouse`` has added to it since."""
     if warehouse is None:
         return read_table(spark, folder, table)
-    store = TableStore(spark, warehouse, opening=folder)
+    store = Warehouse(spark, warehouse, opening=folder)
     store.require_folder(warehouse)
+    store.require_intact()
     return store.read(table)
 
 
@@ -34,3 +36,23 @@ def read_quotes(spark: SparkSession, folder: str, warehouse: str | None = None)
 def read_silver(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The daily history."""
     return read_layer(spark, folder, SILVER, warehouse)
+
+
+def read_notices(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The start and end notices of the input folder's runs, or of those that made ``warehouse``."""
+    if warehouse is None:
+        return read_table(spark, folder, RUN_EVENTS)
+    return notices_of(_own_runs(spark, warehouse))
+
+
+def read_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The quality counts of the same runs as ``read_notices``."""
+    if warehouse is None:
+        return read_table(spark, folder, QUALITY_LOG)
+    return counts_of(_own_runs(spark, warehouse))
+
+
+def _own_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    store = Warehouse(spark, warehouse)
+    store.require_folder(warehouse)
+    return store.read(WAREHOUSE_RUNS)

@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.constraints import conform
 from marketlake.schemas import API_PAGES
+from marketlake.sources.tables import MAX_BATCH_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_response_files(
-    spark: SparkSession, folder: str, source_name: str, stream: bool = False
+    spark: SparkSession,
+    folder: str,
+    source_name: str,
+    stream: bool = False,
+    max_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """The ``*.json`` files under ``folder`` as pages, in a batch or as a stream.
 
-    A file's name ends in its page id, a unique number that rises in the order of saving, such as
-    ``markets-20250425060000.json``; a name without one is an error. The file's modification time
-    is taken as the time of the request.
+    A file's name ends in its page id, a number that is unique within the source and rises in the
+    order of saving, such as ``markets-20250425060000.json``; a name without one is an error. The
+    file's modification time is taken as the time of the request. A stream's micro-batches take up
+    to ``max_bytes`` each.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes) if stream else spark.read
     files = reader.load(
         folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.json", recursiveFileLookup=True
     )

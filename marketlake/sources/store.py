@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -12,9 +13,22 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.backlog import scan_since
 from marketlake.operators.constraints import conform
+from marketlake.operators.lookup import split_by
 from marketlake.operators.merge import absent
-from marketlake.schemas import BRONZE, BY_LOAD, CURSORS, LANDING, SILVER, STAGING, WHOLE, Table, ddl
-from marketlake.session import cached, scratch_folder
+from marketlake.schemas import (
+    BRONZE,
+    BY_DATE,
+    BY_LOAD,
+    CURSORS,
+    LANDING,
+    RUN_ID,
+    SILVER,
+    STAGING,
+    WHOLE,
+    Table,
+    ddl,
+)
+from marketlake.session import materialize, scratch_folder
 from marketlake.sources.tables import read_table, table_path
 
 # The tables that an opening folder can supply: those only added to, and those rewritten.
@@ -22,6 +36,8 @@ _EXTENDED = (LANDING, STAGING, CURSORS)
 _SUPERSEDED = (BRONZE, SILVER)
 # Each append has a folder of its own within the partition.
 _APPEND = "append_id"
+# Spark swaps only partitions that get a row, so an emptied one gets a row with this mark.
+_VACANT = "vacant"
 
 
 class Load(NamedTuple):
@@ -37,6 +53,13 @@ def load_of(rows: DataFrame) -> Load | None:
     return None if highest is None else Load(lowest - 1, highest)
 
 
+def _filed(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` as stored. Small partitions get one file each and large ones many tasks."""
+    rows = conform(rows, table.stored_fields)
+    one_partition = table.partition in (BY_LOAD, WHOLE, RUN_ID)
+    return rows if one_partition else rows.hint("rebalance", table.partition.name)
+
+
 class TableStore:
     """Tables under ``<root>/<layer>/<name>``, for one writer at a time.
 
@@ -50,7 +73,9 @@ class TableStore:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
         self.opening = opening
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         if opening is not None:
             self.require_folder(opening)
@@ -83,28 +108,36 @@ class TableStore:
         files.mkdirs(path)
 
     def partitions(self, table: Table) -> list[str]:
-        """The partition values written here so far, from the folder listing alone."""
+        """The partition values written here so far, from one listing of the table's folder."""
         files, pattern = self._locate(f"{self.path(table)}/{table.partition.name}=*")
-        found = files.globStatus(pattern) or []
-        return [status.getPath().getName().partition("=")[2] for status in found]
+        if not (found := files.globStatus(pattern)):
+            return []
+        # Printed in the JVM, or each name would cost its own round trips from Python.
+        paths = self._printed(self._paths_of(found))
+        return re.findall(rf"/{table.partition.name}=([^/,}}]*)[,}}]", paths)
 
     def highest_partition(self, table: Table) -> int | None:
         """The highest load or run number written here, or None before the first."""
         return max(map(int, self.partitions(table)), default=None)
 
-    def _opens_with(self, table: Table) -> bool:
+    def opens_with(self, table: Table) -> bool:
+        """Whether the opening folder supplies rows of ``table``."""
         if self.opening is None or table not in _EXTENDED + _SUPERSEDED:
             return False
         return self.exists(table_path(self.opening, table))
 
+    def _written(self, table: Table, partitions: Sequence[str]) -> DataFrame:
+        folder, schema = self.path(table), f"{ddl(table.stored_fields)}, {_VACANT} boolean"
+        paths = [f"{folder}/{table.partition.name}={value}" for value in partitions]
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        return rows.where(f"{_VACANT} IS NULL").drop(_VACANT)
+
     def _scan(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
         """The opening rows and the ``wanted`` partitions. No other partition is even listed."""
-        folder, column, written = self.path(table), table.partition.name, self.partitions(table)
-        parts = []
-        if paths := [f"{folder}/{column}={value}" for value in written if wanted(value)]:
-            reader = self.spark.read.schema(ddl(table.stored_fields)).option("basePath", folder)
-            parts.append(reader.parquet(*paths).drop(_APPEND))
-        if self._opens_with(table):
+        column, written, parts = table.partition.name, self.partitions(table), []
+        if chosen := list(filter(wanted, written)):
+            parts.append(self._written(table, chosen).drop(_APPEND))
+        if self.opens_with(table):
             rows = conform(read_table(self.spark, self.opening, table), table.stored_fields)
             parts.append(rows.where(~F.col(column).isin(written)) if table in _SUPERSEDED else rows)
         if not parts:
@@ -123,6 +156,11 @@ class TableStore:
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
         return rows.selectExpr(*table.all_columns)
 
+    def read_from(self, table: Table, first) -> DataFrame:
+        """The dates of ``table`` from ``first`` on."""
+        rows = self._scan(table, lambda name: name >= str(first))
+        return rows.where(F.col(BY_DATE.name) >= first).selectExpr(*table.all_columns)
+
     def read_since(self, table: Table, cursor: int) -> DataFrame:
         """The rows of ``table`` whose ingestion id is above ``cursor``."""
         if table.partition != BY_LOAD:
@@ -130,24 +168,26 @@ class TableStore:
         loads = self._scan(table, lambda load_end: int(load_end) > cursor)
         return scan_since(loads.drop(BY_LOAD.name), cursor)
 
-    def _write(self, table: Table, rows: DataFrame, **subfolders: str) -> None:
-        rows = conform(rows, table.stored_fields)
-        if table.partition not in (BY_LOAD, WHOLE):
-            # Small partitions get one file each and large ones are split across tasks.
-            rows = rows.hint("rebalance", table.partition.name)
-        (
-            rows.withColumns({name: F.lit(value) for name, value in subfolders.items()})
-            .write.partitionBy(table.partition.name, *subfolders)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(table), mode="overwrite")
-        )
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def _write(self, table: Table, rows: DataFrame, folders: DataFrame | None = None) -> None:
+        """Swap in the folders that ``rows`` fall into, and those of ``folders`` even if none do."""
+        if folders is not None:
+            marks = folders.coalesce(1).withColumn(_VACANT, F.lit(True))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        levels = [name for name in (table.partition.name, _APPEND) if name in rows.columns]
+        writer = rows.write.partitionBy(*levels).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), mode="overwrite")
+
+    def replace(self, table: Table, rows: DataFrame, emptying: Sequence = ()) -> None:
         """Swap in the partitions that ``rows`` fall into, and leave all others alone.
 
-        Nothing changes until the job commits, so ``rows`` may be computed from the table itself.
+        The partitions in ``emptying`` lose their old rows even if they get no new ones. Nothing
+        changes until the job commits, so ``rows`` may be computed from the table itself.
         """
-        self._write(table, rows)
+        folders = None
+        if emptying:
+            names = F.lit(list(map(str, emptying))).cast(f"array<{table.partition.type}>")
+            folders = self.spark.range(1).select(F.explode(names).alias(table.partition.name))
+        self._write(table, _filed(table, rows), folders)
 
     def append(self, table: Table, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``. A log also needs their ``load``, and gets all of them or none.
@@ -157,7 +197,7 @@ class TableStore:
         """
         if table.partition == BY_LOAD:
             rows = rows.withColumn(BY_LOAD.name, F.lit(load.through).cast(BY_LOAD.type))
-        self._write(table, rows, **{_APPEND: str(uuid.uuid4())})
+        self._write(table, _filed(table, rows).withColumn(_APPEND, F.lit(str(uuid.uuid4()))))
 
     def append_absent(self, log: Table, rows: DataFrame, load: Load) -> None:
         """Add the rows of ``load`` whose keys the log lacks, so that a retry doubles nothing."""
@@ -165,18 +205,39 @@ class TableStore:
         # Usually the log has none of them, and then the load need not be shuffled for a join.
         self.append(log, rows if known.isEmpty() else absent(known, rows, log.key), load)
 
+    def withdraw(self, log: Table, unwanted: DataFrame) -> None:
+        """Rewrite the appends that hold rows matching ``unwanted`` on its columns, without those."""
+        if loads := self.partitions(log):
+            going, staying = split_by(self._written(log, loads), unwanted)
+            folders = materialize(going.select(log.partition.name, _APPEND).distinct())
+            self._write(log, split_by(staying, folders)[0], folders)
+
     def touched(self, table: Table, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: dates or shards, so the list is short."""
         return [value for (value,) in conform(rows, [table.partition]).distinct().collect()]
 
     def merge(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        table: Table,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        by: Sequence[str] = (),
     ) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
+        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``.
+
+        With ``by``, only stored rows that match ``rows`` on those columns are combined. The others
+        are copied without a shuffle, which pays when few rows change in a large partition.
+        """
         if table.partition == WHOLE:
             self.replace(table, combine(self.read(table), rows))
             return
-        with cached(rows):
-            partitions = self.touched(table, rows)
-            if partitions:
-                self.replace(table, combine(self.read(table, partitions), rows))
+        rows = materialize(rows)
+        if not (partitions := self.touched(table, rows)):
+            return
+        stored = self.read(table, partitions)
+        if not by:
+            self.replace(table, combine(stored, rows))
+            return
+        affected, others = split_by(stored, rows.select(*by).distinct())
+        changed = _filed(table, combine(affected, rows))
+        self._write(table, changed.union(conform(others, table.stored_fields)))

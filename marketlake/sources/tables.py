@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marketlake.operators.constraints import conform
 from marketlake.schemas import API_PAGES, Table, ddl
 
+# The most input that one micro-batch of a stream takes.
+MAX_BATCH_BYTES = 4 * 2**30
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where ``table`` lies in an input folder."""
@@ -42,5 +45,5 @@ def spread(scan: DataFrame, unique_key: str, sized_like: DataFrame | None = None
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved API responses of an input folder, ready to be parsed."""
-    return spread(read_table(spark, folder, API_PAGES), "page_id")
+    """The saved API responses of an input folder."""
+    return read_table(spark, folder, API_PAGES)

@@ -1,17 +1,30 @@
-"""A table store that remembers how far each stage has read."""
+"""A table store that remembers how far each stage has got."""
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+import json
+from collections.abc import Iterable
+from contextlib import closing, suppress
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import stamp, utc_now
-from marketlake.operators.backlog import pending
-from marketlake.operators.merge import latest_per_key
-from marketlake.schemas import BRONZE, CURSORS, LANDING, MEDALLION_TABLES, SILVER, STAGING
+from marketlake.functions.clock import as_utc
+from marketlake.schemas import (
+    BRONZE,
+    BY_LOAD,
+    CURSORS,
+    LANDING,
+    MEDALLION_TABLES,
+    SILVER,
+    STAGING,
+    WAREHOUSE_RUNS,
+)
 from marketlake.sources.store import Load, TableStore
+from marketlake.sources.tables import table_path
 
 QUALITY_STAGE = "quality_check"
 BRONZE_STAGE = "bronze_upsert"
@@ -25,46 +38,79 @@ STAGE_INPUTS = {
     SILVER_STAGE: BRONZE,
     GOLD_STAGE: SILVER,
 }
+# The tables whose partitions are swapped, and so can be lost if an application dies in a swap.
+_SWAPPED = [t for t in MEDALLION_TABLES if t.partition != BY_LOAD and t != WAREHOUSE_RUNS]
+
+
+class LostPartitionError(RuntimeError):
+    """A partition that was written earlier is gone."""
+
+
+class ClockError(ValueError):
+    """A run's clock lies before what the warehouse has already filed."""
+
+
+@dataclass(frozen=True)
+class Progress:
+    """All that a run must know of earlier ones. Times and dates are ISO text."""
+
+    revision: int = 0
+    cursors: dict[str, int] = field(default_factory=dict)
+    """The highest ingestion id that each stage has consumed."""
+    clock: str | None = None
+    """The latest clock of a scheduled run."""
+    last_counts: list[int] | None = None
+    """The total and the valid rows of the latest load."""
+    filing: list | None = None
+    """The clock and the highest id of the load that silver last began to file."""
+    changed_dates: list[str] | None = None
+    """The silver dates written since gold was refreshed; None if it could be any."""
+    opening_history: int | None = None
+    """When the opening silver table that gold has seen was last modified."""
+    settled_before: str | None = None
+    """The date before which the settled prices stand in for the history."""
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    """The partitions that each swapped table is known to have."""
 
 
 class Warehouse(TableStore):
-    """The medallion tables and their four cursors.
+    """The medallion tables and their ``Progress``.
 
-    A cursor is the highest ingestion id that its stage has consumed. Each move is appended as a
-    new revision, so a crash can lose a move but never the cursor.
+    Revisions of the progress take turns in two JSON files, so a crash can spoil the one being
+    written but never the one before, and reading it costs the same after any number of runs.
     """
 
-    @cached_property
-    def _cursors(self) -> dict[str, tuple[int, int]]:
-        """Position and revision of each stage that has a stored cursor."""
-        known = self.read(CURSORS).where(F.col("stage_name").isin(*STAGE_INPUTS))
-        latest = latest_per_key(known, ["stage_name"], ["revision"]).collect()
-        return {row.stage_name: (row.last_ingestion_id or 0, row.revision) for row in latest}
+    def _slot(self, revision: int):
+        return self._locate(f"{self.path(CURSORS)}/progress-{revision % 2}")
 
-    def _state(self, stage: str) -> tuple[int, int]:
-        if stage not in STAGE_INPUTS:
-            raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGE_INPUTS)}")
-        return self._cursors.get(stage, (0, 0))
-
-    def _store_cursors(self, positions: dict[str, int]) -> None:
-        moves = {stage: (to, self._state(stage)[1] + 1) for stage, to in positions.items()}
-        rows = [
-            self.spark.range(1, numPartitions=1).select(
-                F.lit(stage).alias("stage_name"),
-                F.lit(position).cast("bigint").alias("last_ingestion_id"),
-                stamp(utc_now()).alias("updated_at"),
-                F.lit(revision).cast("bigint").alias("revision"),
-            )
-            for stage, (position, revision) in moves.items()
-        ]
-        self.append(CURSORS, reduce(DataFrame.union, rows))
-        self._cursors.update(moves)
+    @cached_property
+    def progress(self) -> Progress:
+        """The newest intact revision, or at first the opening table's cursors."""
+        revisions = []
+        for files, path in map(self._slot, (0, 1)):
+            if files.exists(path):
+                with closing(files.open(path)) as stream, suppress(ValueError):
+                    revisions.append(Progress(**json.loads(bytes(stream.readAllBytes()))))
+        if revisions:
+            return max(revisions, key=lambda progress: progress.revision)
+        if not self.opens_with(CURSORS):
+            return Progress()
+        opening = self.read(CURSORS).where(F.col("stage_name").isin(*STAGE_INPUTS)).collect()
+        return Progress(cursors={row.stage_name: row.last_ingestion_id or 0 for row in opening})
+
+    def record(self, **changes) -> None:
+        """Store a new revision of the progress, unless nothing changes."""
+        progress = replace(self.progress, **changes)
+        if progress != self.progress:
+            progress = replace(progress, revision=progress.revision + 1)
+            files, path = self._slot(progress.revision)
+            with closing(files.create(path)) as stream:
+                stream.write(json.dumps(asdict(progress)).encode())
+            self.progress = progress
 
     def seed_cursors(self) -> None:
         """Store a cursor of 0 for each stage that has none; existing cursors stay."""
-        missing = [stage for stage in STAGE_INPUTS if stage not in self._cursors]
-        if missing:
-            self._store_cursors(dict.fromkeys(missing, 0))
+        self.record(cursors=dict.fromkeys(STAGE_INPUTS, 0) | self.progress.cursors)
 
     def initialize(self) -> None:
         """Create missing tables and seed missing cursors. Harmless on a warehouse in use."""
@@ -72,13 +118,64 @@ class Warehouse(TableStore):
             self.make_folder(self.path(table))
         self.seed_cursors()
 
+    def require_intact(self) -> None:
+        """Raise ``LostPartitionError`` rather than read a lost partition as an empty or old one."""
+        for table in _SWAPPED:
+            known = self.progress.partitions.get(table.name)
+            if known and (lost := sorted(set(known) - set(self.partitions(table)))):
+                where = f"{self.path(table)} has lost {table.partition.name} {', '.join(lost)}"
+                raise LostPartitionError(f"{where}; restore or rebuild it before the next run")
+
+    def note_partitions(self) -> None:
+        """Remember the partitions that exist now, for ``require_intact``."""
+        known = self.progress.partitions
+        found = {t.name: sorted({*known.get(t.name, ()), *self.partitions(t)}) for t in _SWAPPED}
+        self.record(partitions=found)
+
+    def advance_clock(self, clock: datetime) -> None:
+        """Record a scheduled run's clock. An earlier one would put new prices into a past day."""
+        now = as_utc(clock).isoformat()
+        reached = max([self.progress.clock or "", *self.partitions(SILVER)])
+        if now < reached:
+            raise ClockError(f"the clock {now} lies before {reached}, which is already filed")
+        self.record(clock=now)
+
+    def _opening_history(self) -> int | None:
+        if not self.opens_with(SILVER):
+            return None
+        files, path = self._locate(table_path(self.opening, SILVER))
+        return files.getFileStatus(path).getModificationTime()
+
+    def announce_dates(self, dates: Iterable[date] | None) -> None:
+        """Tell gold, before writing them, which silver dates change; None if it may be any."""
+        known = self.progress.changed_dates
+        unknown = dates is None or known is None
+        self.record(changed_dates=None if unknown else sorted({*known, *map(str, dates)}))
+
+    def announced_dates(self) -> list[date] | None:
+        """The silver dates that may have changed since gold was refreshed; None if any may."""
+        progress = self.progress
+        if progress.changed_dates is None or progress.opening_history != self._opening_history():
+            return None
+        return list(map(date.fromisoformat, progress.changed_dates))
+
+    def clear_dates(self) -> None:
+        """Record that gold has seen all of silver."""
+        self.record(changed_dates=[], opening_history=self._opening_history())
+
     def cursor(self, stage: str) -> int:
         """How far ``stage`` has read; 0 if its cursor is missing or NULL."""
-        return self._state(stage)[0]
+        if stage not in STAGE_INPUTS:
+            raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGE_INPUTS)}")
+        return self.progress.cursors.get(stage, 0)
 
     def move_cursor(self, stage: str, position: int) -> None:
         """Record that ``stage`` has consumed the ids up to ``position``, or rewind it."""
-        self._store_cursors({stage: position})
+        if position < self.cursor(stage) and stage == GOLD_STAGE:
+            self.announce_dates(None)
+        self.note_partitions()
+        finished = {"filing": None} if stage == SILVER_STAGE else {}
+        self.record(cursors=self.progress.cursors | {stage: position}, **finished)
 
     def unread(self, stage: str) -> DataFrame:
         """The rows that wait for ``stage``."""
@@ -89,5 +186,5 @@ class Warehouse(TableStore):
         """The stage's input above its cursor, or above ``after``; the load is None if empty."""
         cursor = self.cursor(stage) if after is None else after
         rows = self.read_since(STAGE_INPUTS[stage], cursor)
-        backlog = pending(rows, cursor).first()
-        return rows, Load(cursor, backlog.next_cursor) if backlog.pending_rows else None
+        newest = rows.select("ingestion_id").orderBy(F.desc("ingestion_id")).first()
+        return rows, newest and Load(cursor, newest.ingestion_id)

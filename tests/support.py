@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from marketlake import schemas
 from marketlake.definitions import definition
+from marketlake.plans.schedule import EXPORTED_REPORTS
 
 INPUT_TABLES = {
     table.name: table
@@ -30,6 +31,8 @@ INPUT_TABLES = {
         schemas.CURSORS,
         schemas.RUN_EVENTS,
         schemas.QUALITY_LOG,
+        schemas.DAY_PAGES,
+        *EXPORTED_REPORTS.values(),
     )
 }
 ARROW_TYPES = {
@@ -38,6 +41,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "decimal(10,4)": pa.decimal128(10, 4),
     "decimal(20,8)": pa.decimal128(20, 8),
     "decimal(30,2)": pa.decimal128(30, 2),
 }

@@ -15,6 +15,8 @@ def test_run_reports_its_outcome_in_the_exit_status(spark, tmp_path, root, capsy
     assert "run 1: 1 of 1 quotes valid" in capsys.readouterr().out
     (tmp_path / "page-2.json").write_text(f"[{payload('beta', price=0)}]")
     assert main(command) == 3
+    (tmp_path / "page-3.json").write_text("[]")
+    assert main([*command, "--require-pages"]) == 4
 
 
 def test_stream_follows_response_files(spark, tmp_path, root):

@@ -313,8 +313,9 @@ def test_cursors_are_seeded_once_and_unknown_stages_are_refused(spark, tmp_path,
     for _ in range(2):
         warehouse = Warehouse(spark, root, folder)
         warehouse.initialize()
-    positions = tuples(warehouse.read(CURSORS), "stage_name", "last_ingestion_id")
-    assert positions == sorted({**dict.fromkeys(STAGE_INPUTS, 0), SILVER_STAGE: 7}.items())
+    stored = Warehouse(spark, root).progress
+    assert stored.cursors == {**dict.fromkeys(STAGE_INPUTS, 0), SILVER_STAGE: 7}
+    assert stored.revision == 1
     assert all(Path(warehouse.path(table)).is_dir() for table in MEDALLION_TABLES)
     with pytest.raises(ValueError, match="unknown stage"):
         warehouse.cursor("export")
