@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.functions.decimals import SCORE
+from marketlake.operators.lookup import split_by
 from marketlake.operators.merge import absent, upsert
 from marketlake.operators.runs import fold_runs
 from marketlake.operators.validation import MIN_SCORE, quality_gate, validate
 from marketlake.schemas import BY_RUN_SHARD, RUN_EVENTS, RUN_FIELDS, SOURCE_NAME, TIME, Field, Table
-from marketlake.session import cached
+from marketlake.session import materialize
 from marketlake.sources.store import TableStore
 from marketlake.streaming.runner import each_batch
 
@@ -71,16 +72,17 @@ def watch_quality(
 def track_runs(events: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep one current row per run.
 
-    Distinct notices are stored, and the shards that received any are folded again, so neither a
+    Distinct notices are stored, and the runs that received any are folded again, so neither a
     repeat nor the order of arrival can change a run.
     """
 
     def write(tables: TableStore, batch: DataFrame) -> None:
-        with cached(batch.distinct()) as notices:
-            shards = tables.touched(RUN_EVENTS, notices)
-            known = tables.read(RUN_EVENTS, shards)
-            tables.append(RUN_EVENTS, absent(known, notices, RUN_EVENTS.key))
-        runs = fold_runs(tables.read(RUN_EVENTS, shards), F.count("*").alias("events"))
-        tables.replace(RUN_STATUS, runs)
+        notices = materialize(batch.distinct())
+        in_shards = tables.read(RUN_EVENTS, tables.touched(RUN_EVENTS, notices))
+        known, _ = split_by(in_shards, notices.select("run_id").distinct())
+        new = materialize(absent(known, notices, RUN_EVENTS.key))
+        tables.append(RUN_EVENTS, new)
+        runs = fold_runs(known.unionByName(new), F.count("*").alias("events"))
+        tables.merge(RUN_STATUS, runs, lambda _, refolded: refolded, by=RUN_STATUS.key)
 
     return each_batch(events, store, "track_runs", write)

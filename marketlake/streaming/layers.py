@@ -44,6 +44,6 @@ def track_coins(landing: DataFrame, store: TableStore) -> DataStreamWriter:
     """Merge landed quotes into the current state, in whatever order they come."""
 
     def write(warehouse: Warehouse, batch: DataFrame) -> None:
-        warehouse.merge(BRONZE, coins_of(project_quotes(batch)), absorb_coins)
+        warehouse.merge(BRONZE, coins_of(project_quotes(batch)), absorb_coins, by=BRONZE.key)
 
     return each_batch(landing, store, "track_coins", write)

@@ -1,90 +1,88 @@
 """The streaming jobs as entry points: process what an input folder holds, then return the table.
 
 Called again with the same ``warehouse``, each resumes from its checkpoint and reads only the files
-that are new.
+that are new. A micro-batch takes files of up to ``max_bytes`` together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.operators.layers import CURRENT_STATE_COLUMNS
-from marketlake.schemas import API_PAGES, BRONZE, LANDING, QUARANTINE, RUN_EVENTS, SUMMARY, Table
+from marketlake.schemas import API_PAGES, BRONZE, LANDING, QUARANTINE, RUN_EVENTS, SUMMARY
 from marketlake.sources.store import TableStore
+from marketlake.sources.tables import MAX_BATCH_BYTES
 from marketlake.streaming import health, layers, quotes
-from marketlake.streaming.runner import drain, stream_in_steps, stream_table
-
-
-def _drained(
-    job: Callable[[DataFrame, TableStore], DataStreamWriter],
-    folder: str,
-    source: Table,
-    store: TableStore,
-    target: Table,
-) -> DataFrame:
-    drain(job(stream_table(store.spark, folder, source), store))
-    return store.read(target)
+from marketlake.streaming.runner import drain, stream_table
 
 
 def stream_medallion(
-    spark: SparkSession, folder: str, warehouse: str | None = None, steps: int = 3
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Take page files through every layer in ``steps`` micro-batches; returns the daily summary."""
+    """Take page files through every layer as they arrive; returns the daily summary."""
     store = TableStore(spark, warehouse)
-    drain(layers.follow_pages(stream_in_steps(store, folder, API_PAGES, steps), store))
+    drain(layers.follow_pages(stream_table(spark, folder, API_PAGES, max_bytes), store))
     return store.read(SUMMARY).select(*SUMMARY.columns)
 
 
-def stream_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stream_quarantine(
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Route landed rows to staging or quarantine; returns the quarantine table."""
-    return _drained(layers.route_quotes, folder, LANDING, TableStore(spark, warehouse), QUARANTINE)
+    store = TableStore(spark, warehouse)
+    drain(layers.route_quotes(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(QUARANTINE)
 
 
 def stream_current_state(
-    spark: SparkSession, folder: str, warehouse: str | None = None
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Merge landed quotes into the stored current state; returns that table."""
     store = TableStore(spark, warehouse, opening=folder)
-    bronze = _drained(layers.track_coins, folder, LANDING, store, BRONZE)
-    return bronze.select(*CURRENT_STATE_COLUMNS)
+    drain(layers.track_coins(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(BRONZE).select(*CURRENT_STATE_COLUMNS)
 
 
 def stream_quality_windows(
-    spark: SparkSession, folder: str, warehouse: str | None = None
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Each source's quality score over a sliding day of fetch time."""
     store = TableStore(spark, warehouse)
-    return _drained(health.watch_quality, folder, LANDING, store, health.QUALITY_WINDOWS)
+    drain(health.watch_quality(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(health.QUALITY_WINDOWS)
 
 
-def stream_run_ledger(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def stream_run_ledger(
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """The status of every run, kept current from its start and end notices."""
     store = TableStore(spark, warehouse)
-    return _drained(health.track_runs, folder, RUN_EVENTS, store, health.RUN_STATUS)
+    drain(health.track_runs(stream_table(spark, folder, RUN_EVENTS, max_bytes), store))
+    return store.read(health.RUN_STATUS)
 
 
 def stream_dedup_quotes(
-    spark: SparkSession, folder: str, warehouse: str | None = None
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Each distinct quote once, although the landing log repeats them."""
     store = TableStore(spark, warehouse)
-    return _drained(quotes.deduplicate, folder, LANDING, store, quotes.DISTINCT_QUOTES)
+    drain(quotes.deduplicate(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(quotes.DISTINCT_QUOTES)
 
 
 def stream_price_alerts(
-    spark: SparkSession, folder: str, warehouse: str | None = None
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """An alert for each quote whose price jumps or falls by a fifth from the coin's last."""
     store = TableStore(spark, warehouse)
-    return _drained(quotes.alert_on_jumps, folder, LANDING, store, quotes.PRICE_ALERTS)
+    drain(quotes.alert_on_jumps(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(quotes.PRICE_ALERTS)
 
 
 def stream_feed_sessions(
-    spark: SparkSession, folder: str, warehouse: str | None = None
+    spark: SparkSession, folder: str, warehouse: str | None = None, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The unbroken stretches during which each coin is being quoted."""
     store = TableStore(spark, warehouse)
-    return _drained(quotes.track_sessions, folder, LANDING, store, quotes.FEED_SESSIONS)
+    drain(quotes.track_sessions(stream_table(spark, folder, LANDING, max_bytes), store))
+    return store.read(quotes.FEED_SESSIONS).select(*quotes.FEED_SESSIONS.columns)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketlake.functions.clock import seconds_between, stamp
 from marketlake.functions.decimals import PRICE, ratio
 from marketlake.functions.market import direction
+from marketlake.operators.calendar import before, so_far
+from marketlake.operators.lookup import split_by
 from marketlake.operators.merge import absent, latest_per_key
 from marketlake.operators.ordered import running
 from marketlake.operators.quotes import dated_quotes, project_quotes
 from marketlake.schemas import (
+    BY_COIN_SHARD,
     BY_LOAD,
     COIN_ID,
     CURRENT_PRICE,
@@ -42,7 +49,13 @@ DISTINCT_QUOTES = Table(
     partition=Field("quote_date", "date", default="CAST(extraction_timestamp AS date)"),
 )
 
-LAST_PRICES = Table("live", "last_prices", (COIN_ID, INGESTION_ID, CURRENT_PRICE), key=("coin_id",))
+LAST_PRICES = Table(
+    "live",
+    "last_prices",
+    (COIN_ID, INGESTION_ID, CURRENT_PRICE),
+    key=("coin_id",),
+    partition=BY_COIN_SHARD,
+)
 
 PRICE_ALERTS = Table(
     "live",
@@ -72,6 +85,9 @@ FEED_SESSIONS = Table(
         Field("high_price", PRICE),
     ),
     key=("coin_id", "first_seen"),
+    partition=BY_COIN_SHARD,
+    # The coin's highest id in the last micro-batch that had any, by which a repeat of it is known.
+    tracking=(Field("receipt", "bigint"),),
 )
 
 
@@ -120,42 +136,82 @@ def alert_on_jumps(landing: DataFrame, store: TableStore, percent: int = 20) ->
             load = load_of(quotes)
             if load is None:
                 return
-            known = tables.read(LAST_PRICES)
-            (reached,) = known.agg(F.max("ingestion_id")).first()
-            # The prices are stored last, so a micro-batch that finds its own is already complete.
-            if reached == load.through:
-                return
-            if reached is not None and reached > load.after:
+            (reached,) = tables.read(LAST_PRICES).agg(F.max("ingestion_id")).first()
+            if reached is None or reached <= load.after:
+                in_shards = tables.read(LAST_PRICES, tables.touched(LAST_PRICES, quotes))
+                known, _ = split_by(in_shards, quotes.select("coin_id").distinct())
+                alerts = price_jumps(quotes.unionByName(known), percent)
+                tables.append_absent(PRICE_ALERTS, alerts, load)
+            # The prices are stored last, so a micro-batch that finds its own has raised its alerts.
+            elif quotes.where(F.col("ingestion_id") == reached).isEmpty():
                 raise ValueError(f"quote {load.after + 1} arrived after quote {reached}")
-            prices = quotes.unionByName(known)
-            tables.append_absent(PRICE_ALERTS, price_jumps(prices, percent), load)
-            tables.replace(LAST_PRICES, latest_per_key(prices, LAST_PRICES.key, ["ingestion_id"]))
+            latest = latest_per_key(quotes, LAST_PRICES.key, ["ingestion_id"])
+            tables.merge(LAST_PRICES, latest, lambda _, newer: newer, by=LAST_PRICES.key)
 
     return each_batch(landing, store, "alert_on_jumps", write)
 
 
-def track_sessions(landing: DataFrame, store: TableStore, gap: str = "9 hours") -> DataStreamWriter:
-    """Keep the stretches in which each coin is quoted with no pause longer than ``gap``.
-
-    A late quote can join two sessions of any age, so the whole table is written each time.
-    """
-    # Each task merges its own rows into sessions first, so a hot coin is not shuffled row by row.
-    landing.sparkSession.conf.set(
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
-    )
-    sessions = (
-        project_quotes(landing)
-        .groupBy("coin_id", F.session_window("extraction_timestamp", gap))
+def _joined(stretches: DataFrame, session: Column) -> DataFrame:
+    return (
+        stretches.groupBy("coin_id", session.alias("session"))
         .agg(
-            F.min("extraction_timestamp").alias("first_seen"),
-            F.max("extraction_timestamp").alias("last_seen"),
-            F.count("*").alias("quotes"),
-            F.min("current_price").alias("low_price"),
-            F.max("current_price").alias("high_price"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("quotes").alias("quotes"),
+            F.min("low_price").alias("low_price"),
+            F.max("high_price").alias("high_price"),
+            F.max("receipt").alias("receipt"),
         )
+        .drop("session")
+    )
+
+
+def _stretches(quotes: DataFrame, gap: timedelta) -> DataFrame:
+    """Each coin's quotes per period of one ``gap``: bounded by the calendar however hot the coin."""
+    single = quotes.selectExpr(
+        "coin_id",
+        "extraction_timestamp AS first_seen",
+        "extraction_timestamp AS last_seen",
+        "1 AS quotes",
+        "current_price AS low_price",
+        "current_price AS high_price",
+        "ingestion_id AS receipt",
     )
+    elapsed = seconds_between(stamp(datetime(2000, 1, 1)), F.col("first_seen"))
+    return _joined(single, F.floor(elapsed / gap.total_seconds()))
+
+
+def _extend_sessions(stored: DataFrame, stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge new stretches into their coins' sessions, unless the receipt shows that it was done."""
+    coin, is_new = Window.partitionBy("coin_id"), F.col("is_new")
+    in_time = coin.orderBy("first_seen", "last_seen", "is_new")
+    receipts = {
+        name: F.max(F.when(side, F.col("receipt"))).over(coin)
+        for name, side in (("receipt", is_new), ("old_receipt", ~is_new))
+    }
+    paused = F.col("first_seen") > F.max("last_seen").over(before(in_time)) + F.lit(gap)
+    numbered = (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(stretches.withColumn("is_new", F.lit(True)))
+        .withColumns(receipts)
+        .where("NOT (is_new AND receipt <=> old_receipt)")
+        .withColumn("paused", paused)
+        .withColumn("number", F.count_if("paused").over(so_far(in_time)))
+    )
+    return _joined(numbered, F.col("number"))
+
+
+def track_sessions(
+    landing: DataFrame, store: TableStore, gap: timedelta = timedelta(hours=9)
+) -> DataStreamWriter:
+    """Keep the stretches in which each coin is quoted with no pause longer than ``gap``.
+
+    A late quote can join two sessions of any age, so a micro-batch is merged with all stored
+    sessions of its own coins, and with no others.
+    """
 
     def write(tables: TableStore, batch: DataFrame) -> None:
-        tables.replace(FEED_SESSIONS, batch)
+        stretches = _stretches(project_quotes(batch), gap)
+        tables.merge(FEED_SESSIONS, stretches, partial(_extend_sessions, gap=gap), by=["coin_id"])
 
-    return each_batch(sessions, store, "track_sessions", write).outputMode("complete")
+    return each_batch(landing, store, "track_sessions", write)

@@ -2,56 +2,31 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.operators.constraints import conform
-from marketlake.operators.merge import absent
 from marketlake.schemas import Table, ddl
 from marketlake.sources.store import TableStore
-from marketlake.sources.tables import read_table, spread
+from marketlake.sources.tables import MAX_BATCH_BYTES, read_table, spread
 from marketlake.sources.warehouse import Warehouse
 
 
-def _stream_files(pattern: str, table: Table, present: DataFrame, steps: int | None) -> DataFrame:
-    """Stream the files under ``pattern``; those ``present`` take ``steps`` micro-batches."""
-    spark, schema = present.sparkSession, ddl(table.fields)
-    reader, first_batch = spark.readStream.schema(schema), present
-    if steps and (files := present.inputFiles()):
-        files = files[: math.ceil(len(files) / steps)]
-        reader = reader.option("maxFilesPerTrigger", len(files))
-        first_batch = spark.read.schema(schema).parquet(*map(unquote, files))
-    stream = spread(reader.parquet(pattern), table.key[0], sized_like=first_batch)
-    return conform(stream, table.fields + table.tracking)
-
-
 def stream_table(
-    spark: SparkSession, folder: str, table: Table, steps: int | None = None
+    spark: SparkSession, folder: str, table: Table, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """An input table as a stream of its Parquet files, old and new."""
-    # As a glob, the path may name a single file as well as a folder.
-    pattern = f"{folder}/{{{table.name}.parquet}}"
-    return _stream_files(pattern, table, read_table(spark, folder, table), steps)
+    """An input table as a stream of its Parquet files, old and new.
 
-
-def stream_in_steps(store: TableStore, folder: str, table: Table, steps: int) -> DataFrame:
-    """A stream that works off a table's backlog in ``steps`` micro-batches, each one committed.
-
-    A micro-batch is made of whole files. If the table has too few, its rows are first split into
-    the store's copy of it, except those that are already there, and the stream follows that copy.
+    A micro-batch takes whole files up to ``max_bytes``, and at least one, so a backlog of any size
+    is worked off in steps that are each committed.
     """
-    archive = read_table(store.spark, folder, table)
-    if len(archive.inputFiles()) >= steps and not store.partitions(table):
-        return stream_table(store.spark, folder, table, steps)
-    unfiled = absent(store.read(table), archive, table.key)
-    count = max(steps, archive.rdd.getNumPartitions())
-    store.append(table, unfiled.repartitionByRange(count, *table.key))
-    pattern = f"{store.path(table)}/{table.partition.name}=*/*"
-    return _stream_files(pattern, table, store.read(table), steps)
+    reader = spark.readStream.schema(ddl(table.fields)).option("maxBytesPerTrigger", max_bytes)
+    # As a glob, the path may name a single file as well as a folder.
+    stream = reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    stream = spread(stream, table.key[0], sized_like=read_table(spark, folder, table))
+    return conform(stream, table.fields + table.tracking)
 
 
 def each_batch(
@@ -60,7 +35,10 @@ def each_batch(
     """A writer that hands every micro-batch to ``write``, with the store opened afresh."""
 
     def process(batch: DataFrame, _batch_id: int) -> None:
-        write(Warehouse(batch.sparkSession, store.root, store.opening), batch)
+        warehouse = Warehouse(batch.sparkSession, store.root, store.opening)
+        warehouse.require_intact()
+        write(warehouse, batch)
+        warehouse.note_partitions()
 
     checkpoint = f"{store.root}/checkpoints/{name}"
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

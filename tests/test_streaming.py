@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is divided, ordered or replayed."""
 
-from functools import partial
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from marketlake.catalog import entry_points
 from marketlake.plans.queries import landing_load
 from marketlake.plans.recovery import PlannedStop, daily_balance
-from marketlake.schemas import QUARANTINE, STAGING, WAREHOUSE_RUNS
+from marketlake.schemas import BRONZE, QUARANTINE, STAGING
 from marketlake.sources.store import TableStore
 from marketlake.streaming import health, layers, quotes, runner
-from marketlake.streaming.queries import stream_medallion, stream_price_alerts
+from marketlake.streaming.queries import stream_price_alerts
 from tests.support import (
+    APRIL,
     add_rows,
     assert_matches_definition,
     landed,
@@ -53,8 +55,6 @@ def restarted(request, spark, odd, tmp_path_factory):
         query, source = entry_points()[name], SOURCES[name]
         folder, root = (str(scratch / name / part) for part in ("input", "warehouse"))
         rows = read_rows(odd, source)
-        if name == "stream_medallion":
-            query = partial(query, steps=1)
         if name == "stream_price_alerts":
             rows.sort(key=lambda row: row["ingestion_id"])
         third = len(rows) // 3
@@ -97,11 +97,53 @@ def test_every_streamed_page_is_landed_and_checked_once(spark, restarted, odd, n
     assert all(day.landed == day.staged + day.quarantined for day in balance)
 
 
-def test_a_one_file_archive_is_worked_off_in_steps_and_only_once(spark, data, root):
-    for _ in range(2):
-        stream_medallion(spark, str(data / "sf0.001"), root, steps=2)
-    runs = TableStore(spark, root).read(WAREHOUSE_RUNS)
-    assert tuples(runs, "run_id", "status") == [(1, "success"), (2, "success")]
+@pytest.fixture(scope="module")
+def bounded(request, spark, odd, tmp_path_factory):
+    """Each stream after one drain of three files, each of them over the bound of a micro-batch."""
+
+    def deliver(name):
+        source, (folder, root) = SOURCES[name], (scratch / name / x for x in ("input", "warehouse"))
+        rows = sorted(read_rows(odd, source), key=lambda row: next(iter(row.values())))
+        size = len(rows) // 3 + 1
+        add_rows(folder, bronze_coins=read_rows(odd, "bronze_coins"), **{source: rows[:size]})
+        for number in (1, 2):
+            add_rows(folder, **{source: rows[number * size :][:size]})
+        for number, file in enumerate(sorted(folder.glob(f"{source}.parquet/*"))):
+            os.utime(file, (number + 1, number + 1))
+        result = entry_points()[name](spark, str(folder), str(root), max_bytes=1)
+        return result, len(list(root.glob("checkpoints/*/commits/[0-9]*")))
+
+    scratch = tmp_path_factory.mktemp("bounded")
+    return side_by_side(deliver, selected_cases(request))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_backlog_is_worked_off_in_bounded_steps(bounded, odd, name):
+    result, micro_batches = bounded[name,].result()
+    assert micro_batches == 3
+    assert_matches_definition(result, odd, name)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_current_state", BRONZE),
+        ("stream_price_alerts", quotes.LAST_PRICES),
+        ("stream_feed_sessions", quotes.FEED_SESSIONS),
+        ("stream_run_ledger", health.RUN_STATUS),
+    ],
+)
+def test_a_one_row_batch_rewrites_one_shard(spark, tmp_path, root, name, table):
+    def files_after(numbers):
+        notice = {"event_ts": APRIL, "status": "running"}
+        rows = [landed(n, payload(f"c{n}")) | notice | {"event_id": n, "run_id": n} for n in numbers]
+        entry_points()[name](spark, add_rows(tmp_path, **{SOURCES[name]: rows}), root)
+        return set(Path(store.path(table)).glob("*/*.parquet"))
+
+    store = TableStore(spark, root)
+    before, after = files_after(range(1, 60)), files_after([60])
+    assert len({file.parent for file in before}) > 10 and store.read(table).count() == 60
+    assert len({file.parent for file in before ^ after}) == 1
 
 
 def test_alerts_survive_a_stop_between_their_writes_and_refuse_disorder(
@@ -113,7 +155,7 @@ def test_alerts_survive_a_stop_between_their_writes_and_refuse_disorder(
     rows = [landed(5, payload(price=10)), landed(6, payload(price=12))]
     folder = add_rows(tmp_path, landing_quotes=rows)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Planned"):
-        patch.setattr(TableStore, "replace", stop)
+        patch.setattr(TableStore, "merge", stop)
         stream_price_alerts(spark, folder, root)
     alerts = stream_price_alerts(spark, folder, root)
     assert tuples(alerts, "ingestion_id", "change_pct") == [(6, 20.0)]
