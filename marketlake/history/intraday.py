@@ -35,8 +35,10 @@ def state_as_of(quotes: DataFrame, instants: Iterable[datetime]) -> DataFrame:
         "ingestion_id",
         F.col("created_at").alias("landed_at"),
     )
+    moments = F.array(*map(stamp, instants))
     return (
-        quotes.withColumn("as_of", F.explode(F.array(*map(stamp, instants))))
+        quotes.where(F.col("created_at") <= F.array_max(moments))
+        .withColumn("as_of", F.explode(moments))
         .where(F.col("created_at") <= F.col("as_of"))
         .groupBy("as_of", "coin_id")
         .agg(F.max_by(quote, "ingestion_id").alias("quote"))

@@ -4,7 +4,7 @@ Prices and caps move, but three relations between a quote's numbers hardly do:
 
 * ``supply``: cap over price is the number of coins, which is steady for each coin;
 * ``rank``: on one day, rank follows cap;
-* ``turnover``: volume is a fairly steady fraction of cap across the market.
+* ``turnover``: volume is a fairly steady fraction of cap, which differs from coin to coin.
 
 What is normal for each is learned with medians, so that the anomalies do not teach the model.
 """
@@ -46,15 +46,19 @@ def _observations(landing: DataFrame) -> DataFrame:
     )
 
 
-def _usual_supply(observations: DataFrame, silver: DataFrame) -> DataFrame:
-    """Each coin's median log supply, over its stored history and its quotes together."""
+def _usual_figures(observations: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each coin's median turnover, and its median log supply over history and quotes together."""
     history = silver.where(F.col("current_price") >= _MIN_PRECISE_PRICE).select(
         "coin_id", F.log(ratio(F.col("market_cap"), F.col("current_price"))).alias("log_supply")
     )
+    quoted = observations.select("coin_id", "log_supply", "turnover")
     return (
-        history.union(observations.select("coin_id", "log_supply"))
+        quoted.unionByName(history, allowMissingColumns=True)
         .groupBy("coin_id")
-        .agg(F.percentile_approx("log_supply", 0.5).alias("usual_supply"))
+        .agg(
+            F.percentile_approx("log_supply", 0.5).alias("usual_supply"),
+            F.percentile_approx("turnover", 0.5).alias("usual_turnover"),
+        )
     )
 
 
@@ -67,15 +71,15 @@ def score_quotes(landing: DataFrame, silver: DataFrame, alarm: float = 6.0) -> D
     observations = materialize(_observations(landing))
     compared = join_back(
         with_expected_rank(observations, observations),
-        _usual_supply(observations, silver),
+        _usual_figures(observations, silver),
         ["coin_id"],
     )
     # Adding five keeps a swap of places at the very top from counting as a doubling.
     rank_gap = F.log((F.col("market_cap_rank") + 5.0) / (F.col("expected_rank") + 5.0))
+    own = {"supply": "log_supply - usual_supply", "turnover": "turnover - usual_turnover"}
     gaps = materialize(
-        compared.withColumns(
-            {"supply": F.col("log_supply") - F.col("usual_supply"), "rank": rank_gap}
-        ).drop("log_supply", "usual_supply", "cap_bin", "expected_rank")
+        compared.withColumns({"rank": rank_gap} | {name: F.expr(gap) for name, gap in own.items()})
+        .drop("log_supply", "usual_supply", "usual_turnover", "cap_bin", "expected_rank")
     )
 
     deciles = gaps.agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9]) for name in SIGNALS]).first()

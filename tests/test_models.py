@@ -193,15 +193,17 @@ def test_rank_estimate_needs_a_ranked_quote_on_the_same_date(spark):
 def test_planted_anomalies_get_the_alarms(spark):
     draw, rows = np.random.default_rng(1), []
     planted = {3: "supply", 100: "rank", 200: "turnover"}
+    never_traded = 70
     for number in range(480):
         rank, fault = number % 80 + 1, planted.get(number)
         cap = round(10**10 * 0.9**rank * draw.uniform(0.999, 1.001))
+        turnover = 5000 if fault == "turnover" else draw.uniform(0.02, 0.1)
         text = payload(
             f"c{rank}",
             cap / 10**6 * (1000 if fault == "supply" else 1),
             cap,
             900 if fault == "rank" else rank,
-            total_volume=cap * (5000 if fault == "turnover" else draw.uniform(0.02, 0.1)),
+            total_volume=0 if rank == never_traded else cap * turnover,
         )
         rows.append(landed(number, text))
     rows.append(landed(480, payload("newcomer", 1, 2_000_000, 81)))
