@@ -1,11 +1,9 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, with built-in functions only.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
-Lines are cut at ``\\n`` and compared as sets of character shingles; a shorter line is one shingle.
-Lines and shingles are told apart by 64-bit hashes.
+Lines are cut at ``\\n``, told apart by 64-bit hashes and compared as sets of character shingles. By
+default everything is built-in Spark functions.
 
-1. **Signatures.** A line's shingle hashes are sorted into a ring, once. Each band starts at its own
-   anchor on the ring and takes the next ``rows`` hashes: the least ones under that rotation of the
-   hash. Lines of similarity ``s`` agree on a band with a chance of about ``s ** rows``.
+1. **Signatures.** Each line gets a MinHash signature, cut into bands.
 2. **Stars.** Lines that agree on a band form a bucket, and each is verified against just one
    member. That connects a group of near copies of any size at linear cost.
 3. **The rest.** Bucket mates that are still apart are verified too, unless a parity sketch proves
@@ -21,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.rows import document_key, keyed_rows, precedence, with_text
+from marketlake.llm.shingles import SKETCH_WORDS, Shingles
 from marketlake.llm.storage import temporary_table
 from marketlake.operators.components import connected_components
 from marketlake.operators.lookup import join_back, skew_join
 from marketlake.session import materialize
 
-_SKETCH_WORDS = 16
 _TILE_LINES = 256
 
 
@@ -35,57 +33,24 @@ class LineMatching:
     """When lines are near copies. The defaults find 99% of pairs at 0.8 and 99.9% at 0.85."""
 
     threshold: float = 0.8
-    shingle_chars: int = 8
+    shingles: Shingles = Shingles(chars=8)
     bands: int = 12
     rows: int = 5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_chars, self.bands, self.rows) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingles.chars, self.bands, self.rows) < 1:
             raise ValueError("needs a threshold above 0 and up to 1, and positive sizes")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with more than white space, and where it stands."""
+    """Every line, and where it stands."""
     texts = docs.select("doc_id", document_key().alias("doc_key"), "text")
     split = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.select("doc_id", "doc_key", split)
-    lines = lines.where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
-    return lines.withColumn("line_id", F.xxhash64("line"))
+    return texts.select("doc_id", "doc_key", split).withColumn("line_id", F.xxhash64("line"))
 
 
-def _shingles(line: str, chars: int) -> Column:
-    """The distinct hashes of the line's shingles."""
-
-    def hashes(units: Column) -> Column:
-        last = F.greatest(F.length(units) - 4 * chars + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(4))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 4 * chars)))
-
-    # In UTF-32 a character is found without a scan. As a lambda's argument it is encoded once.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
-
-
-def _with_ring(lines: DataFrame, chars: int, arcs: int) -> tuple[DataFrame, list[Column]]:
-    """Add the sorted shingle hashes as ``ring``; also say where in it each equal arc begins."""
-    anchors = [-(2**63) + 2**64 * arc // arcs for arc in range(1, arcs)]
-    marks = F.array(*map(F.lit, anchors)).cast("array<long>")
-    ringed = lines.withColumn("ring", F.sort_array(_shingles("line", chars)))
-    ringed = ringed.withColumn("marked", F.sort_array(F.concat("ring", F.array_compact(marks))))
-    starts = [
-        (F.array_position("marked", F.lit(anchor).cast("long")) - earlier).cast("int")
-        for earlier, anchor in enumerate(anchors)
-    ]
-    return ringed, [F.lit(1), *starts]
-
-
-def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    ringed, starts = _with_ring(lines, matching.shingle_chars, matching.bands)
-    closed = ringed.withColumn("closed", F.concat("ring", F.slice("ring", 1, matching.rows)))
-    buckets = [
-        F.xxhash64(F.lit(band), F.slice("closed", start, matching.rows))
-        for band, start in enumerate(starts)
-    ]
-    return closed.select(*lines.drop("line").columns, F.array(*buckets).alias("buckets"))
+def _has_words(text: str) -> Column:
+    return F.col(text).rlike(r"[^ \t-\r]")
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
@@ -104,17 +69,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     pairs = pairs.where("a < b").distinct()
     for side in ("a", "b"):
         pairs = skew_join(pairs, texts.toDF(side, f"{side}_line"), [side], "inner")
-    sets = {f"{side}_set": _shingles(f"{side}_line", matching.shingle_chars) for side in "ab"}
-    sizes = pairs.withColumns(sets).selectExpr(
-        "a",
-        "b",
-        "size(a_set) + size(b_set) AS total",
-        "size(array_intersect(a_set, b_set)) AS shared",
-    )
-    similar = F.expr("shared / (total - shared)") >= matching.threshold
     # Stored before filtering, or the optimizer would build the sets again for each use of them.
-    tested = materialize(sizes.select("a", "b", similar.alias("similar")))
-    return tested.where("similar").select("a", "b")
+    tested = materialize(matching.shingles.with_similarity(pairs).select("a", "b", "similarity"))
+    return tested.where(F.col("similarity") >= matching.threshold).select("a", "b")
 
 
 def _with_root(lines: DataFrame, components: DataFrame) -> DataFrame:
@@ -122,26 +79,6 @@ def _with_root(lines: DataFrame, components: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "line_id"))
 
 
-def _sketches(texts: DataFrame, chars: int) -> DataFrame:
-    """Each line's number of shingles, and a bitmap in which every shingle flips one bit.
-
-    Two bitmaps differ in no more bits than their lines differ in shingles.
-    """
-
-    def flip(word: Column, shingle: Column) -> Column:
-        bit = shingle.bitwiseAND(63).cast("int")
-        return word.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
-    def word(arc: Column) -> Column:
-        start, stop = F.get("starts", arc), F.get("starts", arc + 1)
-        return F.aggregate(F.slice("ring", start, stop - start), F.lit(0).cast("long"), flip)
-
-    ringed, starts = _with_ring(texts, chars, _SKETCH_WORDS)
-    ringed = ringed.withColumn("starts", F.array(*starts, F.size("ring") + 1))
-    sketch = F.transform(F.lit(list(range(_SKETCH_WORDS))), word)
-    return ringed.select("line_id", F.size("ring").alias("size"), sketch.alias("sketch"))
-
-
 def _remaining_pairs(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Bucket mates with different roots that their sketches cannot tell apart.
 
@@ -153,14 +90,14 @@ def _remaining_pairs(members: DataFrame, texts: DataFrame, matching: LineMatchin
     divided = parts.groupBy("bucket").agg(tiles, main, F.count("*").alias("parts"))
     members = materialize(join_back(members, divided.where("parts > 1"), ["bucket"]))
     involved = texts.join(members.select("line_id"), "line_id", "left_semi")
-    sketches = materialize(_sketches(involved, matching.shingle_chars))
+    sketches = materialize(matching.shingles.with_sketches(involved).drop("line"))
     members = materialize(members.join(sketches, "line_id"))
 
     residents = members.withColumn("tile", F.pmod("line_id", "tiles")).alias("a")
     visitors = members.where("root != main")
     visitors = visitors.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile").alias("b")
     apart = F.expr("a.root != b.root AND (a.root = a.main OR a.line_id < b.line_id)")
-    flipped = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(_SKETCH_WORDS))
+    flipped = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(SKETCH_WORDS))
     differences = F.expr(f"greatest(abs(a.size - b.size), {flipped})")
     allowed = F.expr("a.size + b.size") * (1 - matching.threshold) / (1 + matching.threshold)
     meetings = residents.join(visitors, ["bucket", "tile"])
@@ -183,7 +120,9 @@ def _components(lines: DataFrame, signatures: DataFrame, matching: LineMatching)
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``doc_key`` that loses lines, their numbers as ``surplus``."""
     lines = _lines(docs)
-    with temporary_table(_signatures(lines, matching)) as signatures:
+    worded = lines.where(_has_words("line"))
+    signed = matching.shingles.with_buckets(worded, matching.bands, matching.rows)
+    with temporary_table(signed.drop("line")) as signatures:
         components = _components(lines, signatures, matching)
         places = _with_root(signatures.drop("buckets"), components)
         repeated = places.groupBy("root").count().where("count > 1").select("root")
@@ -225,5 +164,5 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     A document that had lines and has lost them all is dropped.
     """
     rows = _rewritten(docs, matching)
-    left = F.isnull("surplus") | (F.btrim("text", F.lit(" \t\n\v\f\r")) != "")
+    left = F.isnull("surplus") | _has_words("text")
     return with_text(rows.where(left), F.col("text"))
