@@ -133,7 +133,7 @@ def _column(text: Column, describe, result: pa.StructType) -> Column:
 
 
 def exact_document(text: Column) -> Column:
-    """The ``normal`` text and ``kind``, and the ``keys``, ``kinds`` and ``elements`` one level in."""
+    """The ``normal`` text and ``kind``, and the top ``keys``, ``kinds`` and ``elements``."""
 
     def describe(value) -> dict:
         found = {"normal": normal_text(value), "kind": _kind(value)}

@@ -95,8 +95,8 @@ def _normal(value: Column) -> Column:
 def with_document(rows: DataFrame, text: str, *parts: str) -> DataFrame:
     """Add ``document``, a struct of these ``parts`` of the JSON in column ``text``, parsed once.
 
-    ``kind`` is ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``. ``normal`` is
-    compact JSON with sorted keys, all digits and uniform escapes; of repeated keys the last counts.
+    ``kind`` is ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``. ``normal``
+    is compact JSON with sorted keys, all digits and uniform escapes; the last of equal keys counts.
     An object has ``keys`` and the ``kinds`` of their values. An array has the ``kinds`` and the
     normal text of its ``elements``. Every part of a malformed text is NULL.
     """

@@ -44,7 +44,7 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
 
 
 def _keyed_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_key`` and fail on a repeat of it, within the shuffle and sort that a join needs anyway."""
+    """Add ``_key`` and fail on a repeat of it, within the shuffle that a join needs anyway."""
     keyed = rows.withColumn("_key", F.struct(*keys))
     counted = keyed.withColumn("_copies", F.count("*").over(Window.partitionBy("_key")))
     complaint = F.concat(F.lit("duplicate key "), F.col("_key").cast("string"))

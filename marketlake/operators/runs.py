@@ -119,9 +119,9 @@ def counts_of(runs: DataFrame) -> DataFrame:
 
 def run_history(runs: DataFrame) -> DataFrame:
     """A warehouse's scheduled runs, with the newest counts on record and the clock of recovery."""
-    on_record = as_of_join(runs, counts_of(runs), ("end_time", "run_id"), _METRIC_ORDER, "on_record")
+    closed = as_of_join(runs, counts_of(runs), ("end_time", "run_id"), _METRIC_ORDER, "on_record")
     success = {"next_success": F.when(F.col("status") == "success", F.col("run_clock"))}
-    scheduled = on_record.where(F.isnotnull("run_clock"))
+    scheduled = closed.where(F.isnotnull("run_clock"))
     return running(scheduled, [], [F.desc("run_id")], F.min, success).select(
         "run_clock",
         "status",

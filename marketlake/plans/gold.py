@@ -53,7 +53,7 @@ def _on(dates: list[date]) -> Column:
 
 
 def write_report(
-    store: TableStore, report: Table, rows: DataFrame, clock: datetime, emptying: Sequence[date] = ()
+    store: TableStore, report: Table, rows: DataFrame, clock: datetime, emptying: Sequence = ()
 ) -> None:
     """Replace the dates of ``rows`` in one report, and those in ``emptying`` even without rows."""
     rows = rows.withColumn("generated_at", stamp(clock))
@@ -72,7 +72,7 @@ def _upsert_report(
 
 
 def _dependent_dates(later: DataFrame, changed: DataFrame, dates: list[date]) -> list[date]:
-    """Untouched dates on which a coin looks back at a ``changed`` snapshot, as after a late load."""
+    """Untouched dates on which a coin looks back at a ``changed`` snapshot, say a late one."""
     if later.where(~_on(dates)).isEmpty():
         return []
     marks = changed.select(*SILVER.key, F.lit(True).alias("changed"))
@@ -164,7 +164,7 @@ def refresh_gold(
 
 
 def restate_gold(warehouse: Warehouse, snapshots: DataFrame, clock: datetime) -> None:
-    """Repair the reports after the ``snapshots`` of these keys were changed in or taken from silver."""
+    """Repair the reports after silver changed or lost the ``snapshots`` with these keys."""
     dates = sorted(warehouse.touched(SILVER, snapshots))
     touched = warehouse.read(SILVER, dates)
     dependent = _dependent_dates(warehouse.read_from(SILVER, dates[0]), snapshots, dates)

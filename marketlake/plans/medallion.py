@@ -43,9 +43,9 @@ def scheduled_run(
     """One audited run, in which the ``fetched`` pages and all that waits go under ``clock``.
 
     A load that scores under ``min_score`` raises ``QualityGateError`` before bronze, after staging,
-    quarantine and the metric are written. With ``require_pages``, a run that gets no usable new page
-    raises ``FetchError`` and changes no layer. So does one that finds a partition lost or its clock
-    behind an earlier run's, with ``LostPartitionError`` or ``ClockError``.
+    quarantine and the metric are written. Three errors come before any layer is changed:
+    ``LostPartitionError``, ``ClockError`` for a clock behind an earlier run's, and with
+    ``require_pages`` a ``FetchError`` if no usable new page has arrived.
     """
     warehouse.initialize()
     with audited_run(warehouse, feed, clock) as run:

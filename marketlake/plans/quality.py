@@ -74,7 +74,7 @@ def route(store: TableStore, checked: DataFrame, load: Load) -> None:
 
 
 def record_metrics(store: TableStore, checked: DataFrame, min_score: float) -> None:
-    """Add the rows to the one metric of their batch, except those an earlier attempt has counted."""
+    """Add the rows to their batch's one metric, except those an earlier attempt has counted."""
     stored = store.read(QUALITY_METRICS)
     if counted := stored.orderBy(F.desc("max_ingestion_id")).first():
         checked = scan_since(checked, counted.max_ingestion_id)

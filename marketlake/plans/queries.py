@@ -373,7 +373,7 @@ def warehouse_run_history(
 
 
 def batch_retraction(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Load the log, then withdraw the batches that failed the gate; returns each snapshot's fate."""
+    """Load the log and withdraw the batches that failed the gate; returns each snapshot's fate."""
     house = Warehouse(spark, warehouse)
     catch_up(house, quotes=read_table(spark, folder, LANDING))
     retract_batches(house, failed_batches(house), utc_now())

@@ -46,7 +46,7 @@ def _rebuild(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFram
 
 
 def retract_batches(warehouse: Warehouse, batches: DataFrame, clock: datetime) -> None:
-    """Leave staging, bronze, silver and gold as if ``batches`` had never passed. Landing keeps them.
+    """Leave staging, bronze, silver and gold as if ``batches`` had never left landing.
 
     Only the coins and dates that the batches reached are rebuilt, from the quotes that remain in
     staging. So the warehouse must have been filled by ``catch_up``, without opening tables. Staging
@@ -75,7 +75,7 @@ def _add_snapshots(known: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def retraction_report(store: TableStore) -> DataFrame:
-    """Every snapshot that silver ever held: ``kept``, ``repaired`` or ``removed``, and its figures."""
+    """Every snapshot silver ever held: ``kept``, ``repaired`` or ``removed``, and its figures."""
     key = list(SILVER.key)
     outcome = (
         F.when(F.isnull("ingestion_id"), "removed")

@@ -50,7 +50,7 @@ def import_reports(store: TableStore, folder: str) -> None:
 def replay_runs(
     warehouse: Warehouse, pages: DataFrame, clocks: Sequence[datetime], **options
 ) -> None:
-    """Make a ``scheduled_run`` at each of ``clocks``. One that fails its fetch or gate stops no other.
+    """Make a ``scheduled_run`` at each of ``clocks``. A failed fetch or gate stops no later run.
 
     A page belongs to the first run at or after its ``fetched_at``, or else to the last.
     """

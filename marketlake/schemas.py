@@ -255,7 +255,9 @@ DOMINANCE = Table(
 )
 
 # Each coin's last snapshot before a recent date: all that price moves need of the older history.
-SETTLED_PRICES = Table("gold", "settled_prices", (COIN_ID, BY_DATE, CURRENT_PRICE), key=("coin_id",))
+SETTLED_PRICES = Table(
+    "gold", "settled_prices", (COIN_ID, BY_DATE, CURRENT_PRICE), key=("coin_id",)
+)
 
 # What the quality stage counted, by the clock under which it checked the rows.
 QUALITY_METRICS = Table(

@@ -206,7 +206,7 @@ class TableStore:
         self.append(log, rows if known.isEmpty() else absent(known, rows, log.key), load)
 
     def withdraw(self, log: Table, unwanted: DataFrame) -> None:
-        """Rewrite the appends that hold rows matching ``unwanted`` on its columns, without those."""
+        """Rewrite each append that has rows matching ``unwanted`` on its columns, without them."""
         if loads := self.partitions(log):
             going, staying = split_by(self._written(log, loads), unwanted)
             folders = materialize(going.select(log.partition.name, _APPEND).distinct())

@@ -167,7 +167,7 @@ def _joined(stretches: DataFrame, session: Column) -> DataFrame:
 
 
 def _stretches(quotes: DataFrame, gap: timedelta) -> DataFrame:
-    """Each coin's quotes per period of one ``gap``: bounded by the calendar however hot the coin."""
+    """Each coin's quotes per period of one ``gap``, which the calendar bounds for any coin."""
     single = quotes.selectExpr(
         "coin_id",
         "extraction_timestamp AS first_seen",

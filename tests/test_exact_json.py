@@ -19,7 +19,7 @@ OVERSIZED = {
     "nesting": '"note":' + "[" * 20_000 + "]" * 20_000,
     "key": '"n' + "o" * 50_000 + '":1',
 }
-TOKENS = [*'[]{},: "', '"a"', '"\\u00e9\\n"', '"k":', "-0", "1.50", "2e3", "01", "null", "NaN", "\\"]
+TOKENS = [*'[]{},: "\\', '"a"', '"\\u00e9\\n"', '"k":', "-0", "1.50", "2e3", "01", "null", "NaN"]
 
 
 def landing(spark, texts):
@@ -53,7 +53,8 @@ def test_size_does_not_decide_a_verdict(spark, tmp_path, member):
 
 
 def test_marker_and_surrogate_strings_keep_their_value(spark):
-    strings = ["\ufdd0number\ufdd1abc", "\ufdd0number\ufdd15", "\ud800x", "x\udc00", "\\ud83c\udf15"]
+    marker = "\ufdd0number\ufdd1"
+    strings = [f"{marker}abc", f"{marker}5", "\ud800x", "x\udc00", "\\ud83c\udf15"]
     texts = [json.dumps({"name": text, text: 1e50}) for text in strings]
     texts.append(json.dumps([strings[1]], ensure_ascii=False))
     assert list(map(parsed, normalized(spark, texts))) == list(map(parsed, texts))
@@ -66,8 +67,8 @@ def test_ids_that_differ_in_an_unpaired_surrogate_stay_two_coins(spark):
 
 def test_both_readers_give_the_same_normal_form_and_kinds(spark):
     numbers = Raw("[0.0, -0, -0.0, 1.50, 100, 100.0, 0.000000010, 1E5, 2e-07]")
-    members = {"\uff5e": "\x00\x1f\x7f\b\t/\\\"é\u2028", "\U0001f315": None, "n": numbers, "e": Raw("1e5")}
-    once = payload(**members)
+    members = {"\uff5e": "\x00\x1f\x7f\b\t/\\\"é\u2028", "\U0001f315": None}
+    once = payload(**members, n=numbers, e=Raw("1e5"))
     # A repeated key sends the second text to the other reader.
     texts = [once, '{"id": 0, ' + once[1:]]
     assert len(set(normalized(spark, texts))) == 1

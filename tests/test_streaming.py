@@ -136,7 +136,7 @@ def test_a_backlog_is_worked_off_in_bounded_steps(bounded, odd, name):
 def test_a_one_row_batch_rewrites_one_shard(spark, tmp_path, root, name, table):
     def files_after(numbers):
         notice = {"event_ts": APRIL, "status": "running"}
-        rows = [landed(n, payload(f"c{n}")) | notice | {"event_id": n, "run_id": n} for n in numbers]
+        rows = [landed(n, payload(f"c{n}")) | dict(notice, event_id=n, run_id=n) for n in numbers]
         entry_points()[name](spark, add_rows(tmp_path, **{SOURCES[name]: rows}), root)
         return set(Path(store.path(table)).glob("*/*.parquet"))
 

@@ -88,7 +88,7 @@ EXAMPLES = {
     "newest_quality_counts": (RUNS, "6 1 5"),
     "run_reliability": (RUNS, "f 4 1 2 1 0.333333 3600 load 2"),
     "run_outages": (
-        {"run_events": [notice(n, n, s, n // 2) for n, s in enumerate(["failed", "success"] + ["failed"] * 2)]},
+        {"run_events": [notice(n, n, "success" if n == 1 else "failed", n // 2) for n in range(4)]},
         """0 f h0 1 h0 0
         2 f h1 2 - -""",
     ),
@@ -156,7 +156,7 @@ EXAMPLES = {
         8 no_response - - - -""",
     ),
     "payload_schema_drift": (
-        log(('{"k": 1e3}', 0), ('{"k": 2, "K": {"x": 1}}', 6), ('{"k": "3"}', 6), ("{}",), ("[1]",)),
+        log(('{"k":1e3}', 0), ('{"k":2,"K":{"x":1}}', 6), ('{"k":"3"}', 6), ("{}",), ("[1]",)),
         """k number 2 0.5 h0 h6 2
         k string 1 0.25 h6 h6 1
         K object 1 0.25 h6 h6 1""",
@@ -204,7 +204,7 @@ EXAMPLES = {
         a h0 t 1 6000 1""",
     ),
     "quote_freshness": (
-        log(*[(stamped(t), 7) for t in ("01:00:00.000", "00:59:59.500", "07:00:01.000", "07:00:00")]),
+        log(*[(stamped(t), 7) for t in ("01:00:00.000", "00:59:59.500", "07:00:01.000", "07:00")]),
         "d90 main 4 1 1 1 21600 21600.5 21600.5",
     ),
     "batch_completeness": (
@@ -212,7 +212,7 @@ EXAMPLES = {
             "landing_quotes": [
                 landed(n, "{}", hour(at), source=source)
                 for n, (source, at) in enumerate(
-                    [("gone", 6), ("main", 18)] + [("main", 0), ("main", 6)] * 3 + [("main", 12)] * 90
+                    [("gone", 6)] + [("main", at) for at in [0, 6] * 3 + [12] * 90 + [18]]
                 )
             ]
         },
@@ -228,7 +228,7 @@ EXAMPLES = {
         {
             "landing_quotes": [
                 landed(n, payload(coin, price), source="xy"[n % 2])
-                for n, (coin, price) in enumerate([("a", 100), ("a", 102), ("b", 100), ("b", 101.99)])
+                for n, (coin, price) in enumerate(zip("aabb", [100, 102, 100, 101.99]))
             ]
         },
         "a h0 2 x 100 y 102 2",
@@ -296,7 +296,9 @@ EXAMPLES = {
         new pending 1 - -""",
     ),
     "price_spikes": (
-        history(*prices("a", 2, 2, 2, 10), *prices("b", 1, 5, 5, 5), *prices("c", 1, 1, 1, None, 99)),
+        history(
+            *prices("a", 2, 2, 2, 10), *prices("b", 1, 5, 5, 5), *prices("c", 1, 1, 1, None, 99)
+        ),
         """a d3 10 2 3 up
         b d0 1 5 3 down""",
     ),
@@ -323,7 +325,7 @@ EXAMPLES = {
         {
             "bronze_coins": [
                 snapshot("a", 0, symbol="x", market_cap=None),
-                *[snapshot(coin, 0, symbol=s) for coin, s in zip("bcdefg", [" X", "x", "É", "é", "", " "])],
+                *[snapshot(c, 0, symbol=s) for c, s in zip("bcdefg", [" X", *"xÉé ", ""])],
             ]
         },
         """a x 3 b -
