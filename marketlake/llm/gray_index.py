@@ -28,7 +28,7 @@ _COMPARISONS_AT_ONCE = 2**20
 
 
 def _in_gray_order(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint once per block, with its ``tree``, its ``position`` there and the ``size``."""
+    """Each fingerprint once per block, with its ``position`` in a ``tree`` of some ``size``."""
     width, bits = 64 // (max_distance + 1), F.col("fingerprint")
     rotations = [
         F.shiftleft(bits, turn).bitwiseOR(F.shiftrightunsigned(bits, -turn % 64))
@@ -123,7 +123,7 @@ def hamming_links(
     it finds to a forest, so a dense cluster sends on about one link per member.
     """
     if not 0 <= max_distance < 64 or leaf_size < 1 or fanout < 2:
-        raise ValueError("needs a distance from 0 to 63, a leaf size of 1 and a fanout of 2 or more")
+        raise ValueError("needs a distance from 0 to 63, a leaf size above 0 and a fanout above 1")
     placed = _in_gray_order(fingerprints, max_distance).where("size > 1")
     nodes, capacity = materialize(_leaves(placed, leaf_size)), leaf_size
     largest = nodes.agg(F.max("size")).first()[0] or 0

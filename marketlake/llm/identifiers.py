@@ -56,7 +56,7 @@ KINDS = tuple(_KINDS)
 
 
 def find_identifiers(text: str) -> list[Span]:
-    """Each kind's leftmost matches that pass its check, by start and then in the order of ``KINDS``.
+    """Each kind's leftmost matches that pass its check, by start and then as in ``KINDS``.
 
     Matches of one kind do not overlap, and no shorter match is tried within one that fails.
     """

@@ -15,7 +15,7 @@ def expected_path(points: int) -> float:
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees, one per row, in which node ``n`` has the children ``2n`` and ``2n + 1``.
+    """Full binary trees, one per row, where node ``n`` has the children ``2n`` and ``2n + 1``.
 
     A node that is not split has an infinite cut and hands everything to its left child. ``paths``
     holds each leaf's path length, as a multiple of the expected one.

@@ -38,7 +38,7 @@ _MATCH_TYPE = pa.struct(
 
 
 def winnow(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The least hash of every 8 consecutive 8-byte grams of the words, and the word it begins in."""
+    """The least hash of every 8 consecutive 8-byte grams, and the word it begins in."""
     letters, offsets = bytes_of(words.terms.take(words.ids))
     count = len(letters) - _GRAM_BYTES + 1
     if count < _WINDOW:
@@ -72,8 +72,8 @@ def align(template: Sequence, text: Sequence, shift: int, band: int) -> tuple[in
     for i, word in enumerate(template):
         row = {}
         for j in range(max(i + shift - band, 0), min(i + shift + band + 1, len(text))):
-            cell = above.get(j - 1, nothing)
-            cell = (cell[0] + _MATCH, (i, j, cell[1])) if text[j] == word else (cell[0] + _MISS, cell[1])
+            score, trail = above.get(j - 1, nothing)
+            cell = (score + _MATCH, (i, j, trail)) if text[j] == word else (score + _MISS, trail)
             for score, trail in (above.get(j, nothing), row.get(j - 1, nothing)):
                 if score + _MISS > cell[0]:
                     cell = (score + _MISS, trail)
@@ -180,7 +180,9 @@ class LicenseIndex:
         start = max(begin - band, int(words.offsets[row]))
         stop = min(begin + len(wanted) + band, words.offsets[row + 1])
         text = words.terms.take(words.ids[start:stop]).to_pylist()
-        if not {wanted[i] for phrase in phrases for i in phrase} <= set(text):
+        present = list(map(set(text).__contains__, wanted))
+        named = all(present[i] for phrase in phrases for i in phrase)
+        if not named or sum(present) / len(wanted) < self._min_coverage:
             return None
 
         score, matched = align(wanted, text, begin - start, band)

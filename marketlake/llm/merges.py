@@ -1,4 +1,4 @@
-"""Exact byte-pair merging: in each word the pair of lowest rank goes first, leftmost among equals."""
+"""Exact byte-pair merging: a word's pair of lowest rank goes first, leftmost among equals."""
 
 from __future__ import annotations
 

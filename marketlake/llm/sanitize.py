@@ -78,7 +78,8 @@ class Policy:
     def broaden(self, terms: pa.Array) -> pa.Array:
         """Each term's broader term, or the term itself if it is too short to have one."""
         stems = pc.utf8_slice_codeunits(terms, 0, self.stem_chars)
-        stems = pc.if_else(pc.equal(stems, terms), terms, pc.binary_join_element_wise(stems, "", "*"))
+        starred = pc.binary_join_element_wise(stems, "", "*")
+        stems = pc.if_else(pc.equal(stems, terms), terms, starred)
         listed = pc.index_in(terms, pa.array(self.taxonomy.keys(), pa.string()))
         return pc.coalesce(pa.array(self.taxonomy.values(), pa.string()).take(listed), stems)
 
@@ -94,7 +95,7 @@ def _unprotected_words(words: Words, row: int, mentions: list[Span]) -> tuple[np
 
 
 def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple]:
-    """For each document and entity, the distinct terms near its mentions and their broader terms."""
+    """Per document and entity, the distinct terms near its mentions and their broader terms."""
     mentioned = policy.mentions(chunk["text"])
     words = Words(chunk["text"].take(pa.array(list(mentioned), pa.int64())))
     broader = policy.broaden(words.terms)
@@ -151,7 +152,7 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc_key``, a JSON object from each revealing term to a safe broader term, or to ``""``."""
+    """Per ``doc_key``, a JSON object from each revealing term to a safe broader one or ``""``."""
     contexts = _entity_contexts(docs, policy)
     measured = _disclosures(docs, contexts, policy)
     revealing = materialize(measured.where(F.col("disclosure") > policy.max_disclosure))

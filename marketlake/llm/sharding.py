@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.ordered import running
@@ -20,7 +20,7 @@ def _cell_starts(points: DataFrame, axes: Sequence[str], cells: int) -> dict[str
     """For each axis, the least value and the number of its occupied cells, by exact quantiles."""
 
     def alone(axis: str) -> Column:
-        value = F.struct(*[F.when(F.lit(other == axis), F.col(other)).alias(other) for other in axes])
+        value = F.struct(*[F.when(F.lit(a == axis), F.col(a)).alias(a) for a in axes])
         return F.when(F.isnotnull(axis), F.struct(F.lit(axis).alias("axis"), value.alias("value")))
 
     values = points.select(F.inline(F.array_compact(F.array(*map(alone, axes)))))
@@ -45,10 +45,13 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
     After Skilling, "Programming the Hilbert curve" (2004): undo each level's reflection and
     exchange of axes, interleave the bits, and decode the result as a Gray code.
     """
-    names = [f"x{axis}" for axis in range(len(cells))]
-    levels = F.lit([1 << level for level in reversed(range(bits))]).cast("array<long>")
-    steps = F.flatten(F.transform(levels, lambda bit: F.array_repeat(bit, len(names))))
-    steps = F.transform(steps, lambda bit, n: F.struct(bit.alias("bit"), (n % len(names)).alias("axis")))
+    steps = F.array(
+        *[
+            F.struct(F.lit(1 << level).cast("long").alias("bit"), F.lit(axis).alias("axis"))
+            for level in reversed(range(bits))
+            for axis in range(len(cells))
+        ]
+    )
 
     def is_set(point: Column, step: Column) -> Column:
         return F.get(point, step.axis).bitwiseAND(step.bit) != 0
@@ -145,7 +148,7 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
     sharded.limit(0).write.parquet(f"{folder}/schema")
 
 
-def read_shards(spark, folder: str, ranges: Mapping[str, tuple]) -> DataFrame:
+def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple]) -> DataFrame:
     """The rows within the closed ``ranges``, from only those shards whose ranges meet them."""
 
     def within(low_of, high_of) -> Column:

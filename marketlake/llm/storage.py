@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import scratch_folder, shared_folder
 
+_DISTRIBUTING = threading.Lock()
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -21,21 +24,19 @@ def _locate(spark: SparkSession, location: str):
 
 
 def distribute(spark: SparkSession, content: bytes, suffix: str) -> str:
-    """Give every executor, present or future, a copy of ``content``; returns its ``SparkFiles`` name.
+    """Give every executor, present or future, ``content``; returns its ``SparkFiles`` name.
 
     A ``.zip`` file is also put on the executors' import path.
     """
     name = f"marketlake-{hashlib.sha256(content).hexdigest()[:24]}{suffix}"
     location = f"{shared_folder(spark)}/{name}"
     files, path = _locate(spark, location)
-    if not files.exists(path):
-        stream = files.create(path)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        context = spark.sparkContext
-        (context.addPyFile if suffix == ".zip" else context.addFile)(location)
+    with _DISTRIBUTING:
+        if not files.exists(path):
+            with closing(files.create(path)) as stream:
+                stream.write(content)
+            context = spark.sparkContext
+            (context.addPyFile if suffix == ".zip" else context.addFile)(location)
     return name
 
 

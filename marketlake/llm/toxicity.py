@@ -34,7 +34,7 @@ _RELAXATION = 0.05
 
 
 def _forms(terms: pa.Array) -> list[pa.Array]:
-    """Each term, and each of its stems followed by a dash. A term that is too short gives ``""``."""
+    """Each term, and each of its stems followed by a dash. Too short a term gives ``""``."""
     lengths = pc.utf8_length(terms)
     stems = [
         pc.if_else(
@@ -68,8 +68,8 @@ class _Sentences:
         self.bounds = words.sentence_offsets()
         self.rows = words.rows[self.bounds[:-1]]
         self.offsets = np.searchsorted(self.rows, np.arange(len(texts) + 1))
-        numbers = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in _forms(words.terms)]
-        numbers = np.column_stack(numbers)
+        forms = _forms(words.terms)
+        numbers = np.column_stack([pc.index_in(form, terms).fill_null(-1) for form in forms])
         known = np.flatnonzero((numbers >= 0).any(axis=1)[words.ids])
         sentences = np.searchsorted(self.bounds, known, "right") - 1
         sentences, ids = distinct_pairs(sentences, words.ids[known])
@@ -164,7 +164,9 @@ def _bags(examples: DataFrame, terms: list[str], max_entries: int) -> pa.Table:
 
     schema = "key long, label int, sentences long, holders array<int>, features array<int>"
     keyed = examples.select(F.xxhash64("doc_id", "text").alias("key"), "label", "text")
-    bags = materialize(map_batches(keyed, describe, schema).where("sentences > 0"))
+    # No single document may crowd the others out of the sample.
+    usable = (F.col("sentences") > 0) & (F.size("features") <= max_entries / 10)
+    bags = materialize(map_batches(keyed, describe, schema).where(usable))
     draw = F.pmod("key", F.lit(_DRAWS))
     entries = np.zeros(_DRAWS, np.int64)
     for number, count in bags.groupBy(draw).agg(F.sum(F.size("features") + 1)).collect():
@@ -226,7 +228,7 @@ def fit_toxicity_model(
     All of them are counted to find at most ``max_terms`` terms whose G statistic is at least
     ``min_evidence``; the default is the 0.1% level. The weights are fitted on a random sample of
     whole documents with at most ``max_entries`` entries, one per document and one per term of a
-    sentence. Without toxic examples every text scores about 0.
+    sentence, of which no document has over a tenth. Without toxic examples all scores are near 0.
     """
     examples = labelled_texts(docs, labels, "toxic")
     terms = _suspect_terms(examples, max_terms, min_evidence)

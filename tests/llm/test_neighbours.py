@@ -1,11 +1,14 @@
 import math
 
+import duckdb
 import numpy as np
 import pytest
 
+from marketlake.definitions import definition
 from marketlake.llm import queries
 from marketlake.llm.neighbours import Tile, cosine_bounds, nearest_neighbours
 from tests.llm.support import stored
+from tests.support import assert_same_rows
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -29,6 +32,13 @@ def test_recall_is_whole_on_the_sample(spark, large_sample):
     assert_brute_force(queries.similar_vectors(spark, large_sample), vectors, asked, 5)
 
 
+def test_the_query_matches_its_definition(spark, sample):
+    connection = duckdb.connect()
+    connection.read_parquet(f"{sample}/embeddings.parquet").create_view("embeddings")
+    expected = connection.sql(definition("similar_vectors")).fetchall()
+    assert_same_rows(queries.similar_vectors(spark, sample).collect(), expected)
+
+
 def test_many_blocks_with_copies_and_differences_below_the_rounding(spark):
     random = np.random.default_rng(2)
     points = random.normal(size=(600, 12))

@@ -50,8 +50,8 @@ def test_every_token_is_packed_into_few_sequences(spark, request, tmp_path, odd)
 @pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
 def test_all_three_capacities_hold_over_many_lanes(spark, many_partitions, rule):
     capacity, draw = Capacity(tokens=64, documents=4, attention=1700), random.Random(3)
-    docs = {n: [draw.randrange(1, 2**32) for _ in range(draw.choice([0, 2, 40, 41, 90]))] for n in range(200)}
-    encoded = spark.createDataFrame([(n, packed(ids)) for n, ids in docs.items()], ["doc_id", "ids"])
+    docs = {n: draw.sample(range(2**32), draw.choice([0, 2, 40, 41, 90])) for n in range(200)}
+    encoded = spark.createDataFrame([(n, packed(docs[n])) for n in docs], ["doc_id", "ids"])
     pieces = cut_pieces(encoded, capacity).withColumns({"row": F.lit(1), "offset": F.lit("old")})
     placed = pack_pieces(pieces, capacity, rule, lane_size=50)
     found = placed.collect()
@@ -64,7 +64,8 @@ def test_all_three_capacities_hold_over_many_lanes(spark, many_partitions, rule)
     assert {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()} == {
         number: b"".join(piece.ids for piece in inside) for number, inside in sequences.items()
     }
-    assert bag(pack_pieces(pieces.repartition(3), capacity, rule, lane_size=50).collect()) == bag(found)
+    again = pack_pieces(pieces.repartition(3), capacity, rule, lane_size=50)
+    assert bag(again.collect()) == bag(found)
 
 
 @pytest.mark.parametrize(

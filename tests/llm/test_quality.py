@@ -7,8 +7,17 @@ import pytest
 from marketlake.llm import queries
 from marketlake.llm.isolation import IsolationForest, expected_path
 from marketlake.llm.quality import fit_quality_filter
-from tests.llm.support import ODD_ROWS, ascii_words, bag, documents, plan, prose, stored
-from tests.llm.support import stored_texts, write_corpus
+from tests.llm.support import (
+    ODD_ROWS,
+    ascii_words,
+    bag,
+    documents,
+    plan,
+    prose,
+    stored,
+    stored_texts,
+    write_corpus,
+)
 
 
 def plain_statistics(text):
@@ -55,7 +64,7 @@ def test_accuracy_on_labels_that_were_held_out(spark, large_sample):
     quality = fit_quality_filter(docs, labels.where("doc_id % 2 = 0"))
     held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id")
     verdicts = held_out.select("quality", quality.assess("text").alias("v")).collect()
-    kept = {q: [v.kept for label, v in verdicts if label == q and not v.base_failed] for q in (0, 1)}
+    kept = {q: [v.kept for n, v in verdicts if n == q and not v.base_failed] for q in (0, 1)}
     assert np.mean(kept[1]) > 0.995 and np.mean(kept[0]) < 0.02
 
 

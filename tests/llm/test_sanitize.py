@@ -38,7 +38,7 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
-PARTS = ["1", "25", "0256", ".", ".1", "@", "a", "b.c", "+1", " ", "-", "(", "4111111111111111", "55555"]
+PARTS = [*"1.@a -(", "25", "0256", ".1", "b.c", "+1", "4111111111111111", "55555"]
 
 
 @settings(max_examples=1000, deadline=None, database=None)

@@ -62,9 +62,10 @@ def test_the_partitioning_of_the_input_does_not_matter(spark):
 def test_a_filter_on_either_dimension_skips_most_shards(spark, tmp_path):
     grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "exp(id div 64) AS y")
     write_shards(hilbert_shards(grid, ["x", "y"], 16), ["x", "y"], str(tmp_path))
-    for ranges, shards in [({"x": (3, 9)}, 4), ({"y": (0, 99)}, 4), ({"x": (3, 9), "y": (0, 9)}, 1)]:
+    on_x, on_y = {"x": (3, 9)}, {"y": (0, 99)}
+    for ranges, shards in [(on_x, 4), (on_y, 4), (on_x | on_y, 1)]:
         found = read_shards(spark, str(tmp_path), ranges)
         wanted = " AND ".join(f"{name} BETWEEN {a} AND {b}" for name, (a, b) in ranges.items())
-        assert sorted(row.doc_id for row in found.collect()) == [r[0] for r in grid.where(wanted).collect()]
+        assert bag(row[:3] for row in found.collect()) == bag(grid.where(wanted).collect())
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numPartitions").value() == shards

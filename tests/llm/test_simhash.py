@@ -8,8 +8,16 @@ from xxhash import xxh64_intdigest
 from marketlake.llm import queries
 from marketlake.llm.gray_index import hamming_links
 from marketlake.llm.simhash import drop_near_duplicates
-from tests.llm.support import ODD_ROWS, ascii_words, bag, components, documents, prose
-from tests.llm.support import stored_texts, write_corpus
+from tests.llm.support import (
+    ODD_ROWS,
+    ascii_words,
+    bag,
+    components,
+    documents,
+    prose,
+    stored_texts,
+    write_corpus,
+)
 
 
 def plain_simhash(text):
@@ -56,7 +64,8 @@ def test_the_index_connects_what_all_pairs_do(spark, many_partitions, distance,
     found = hamming_links(signed, distance, leaf_size, fanout).collect()
     links = {frozenset((a % 2**64, b % 2**64)) for a, b in found}
     ours = components(len(prints), lambda a, b: {prints[a], prints[b]} in links)
-    assert ours == components(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
+    exact = components(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
+    assert ours == exact
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -74,14 +74,15 @@ def test_a_small_training_bound_still_learns(spark):
     rows, labels = corpus()
     labelled = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     bounded = fit_toxicity_model(documents(spark, rows), labelled, max_entries=250)
-    assert [r.score > 0.7 for r in assessed(spark, bounded, [*INSULTS, "Yöu"])] == [True, True, False]
+    results = assessed(spark, bounded, [*INSULTS, "Yöu"])
+    assert [result.score > 0.7 for result in results] == [True, True, False]
 
 
 @pytest.mark.parametrize("scale, least", [("sample", 0.8), ("large_sample", 0.95)])
 def test_held_out_accuracy(spark, request, scale, least):
     folder = request.getfixturevalue(scale)
     toxic = {row["doc_id"]: row["toxic"] for row in stored(folder, "labels")}
-    found = queries.toxicity_scores(spark, folder).collect()
-    pairs = [(row.predicted, toxic[row.doc_id]) for row in found if row.held_out and row[0] in toxic]
+    found = queries.toxicity_scores(spark, folder).where("held_out").collect()
+    pairs = [(row.predicted, toxic[row.doc_id]) for row in found if row.doc_id in toxic]
     f1 = 2 * pairs.count((1, 1)) / sum(map(sum, pairs))
     assert f1 >= least
