@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that its predecessor kept and the input folder. All but
 the last return the columns they were given. A table without rows passes through as one.
+
+As a job: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from marketlake.llm.queries import TOKENIZER
 from marketlake.llm.sanitize import remove_personal_data
 from marketlake.llm.simhash import drop_near_duplicates
 from marketlake.llm.tables import read_labels, spread_over_cores
-from marketlake.session import scratch_folder
+from marketlake.session import build_session, scratch_folder
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -87,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
