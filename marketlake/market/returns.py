@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.decimals import ratio
 from marketlake.operators.calendar import join_per_date, last_days, with_previous
+from marketlake.session import materialize
 
 # A log return beyond this is a bad tick, such as a price in the wrong unit.
 MAX_RETURN = 1.0
@@ -82,7 +83,9 @@ def volatility(silver: DataFrame, days: int = 30, min_returns: int = 10) -> Data
 
 def betas(silver: DataFrame, min_returns: int = 20) -> DataFrame:
     """The least-squares line of each coin's returns on the cap-weighted return of the market."""
-    returns, own, market = daily_returns(silver), "daily_return", "market_return"
+    columns = "coin_id", "snapshot_date", "daily_return", "previous_cap"
+    needed = daily_returns(silver).select(*columns)
+    returns, own, market = materialize(needed), "daily_return", "market_return"
     weight = F.col("previous_cap").cast("double")
     market_returns = (
         returns.where(weight > 0)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,19 +27,19 @@ from marketlake.operators.quotes import (
     is_quote,
     set_aside,
 )
-from marketlake.schemas import BRONZE, SET_ASIDE, SILVER
-from marketlake.session import concurrently, materialize, materialize_with
+from marketlake.schemas import BRONZE, SET_ASIDE, SILVER, STAGING
+from marketlake.session import concurrently, materialize
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import BRONZE_STAGE, SILVER_STAGE, Warehouse
 
 
-def _typed(staged: DataFrame) -> DataFrame:
+def _typed(store: TableStore, staged: DataFrame) -> DataFrame:
     """Staged rows with ``valid`` and the typed columns. Only opening rows still need parsing."""
     columns = [*QUOTE_COLUMNS, "ingestion_id", "page_id", "created_at"]
     known = staged.where("typed").selectExpr(*columns, "true AS valid")
     raw = staged.where("NOT typed")
-    if raw.isEmpty():
+    if not store.opens_with(STAGING) or raw.isEmpty():
         return known
     parsed = checked_quotes(spread(raw, "ingestion_id")).select(*known.columns)
     return known.union(materialize(parsed))
@@ -59,7 +58,7 @@ def update_bronze(warehouse: Warehouse, clock: datetime) -> None:
     staged, load = warehouse.next_load(BRONZE_STAGE)
     if load is None:
         return
-    checked = _typed(staged)
+    checked = _typed(warehouse, staged)
     latest = latest_per_key(checked.where(is_quote()), BRONZE.key, ["ingestion_id"])
     concurrently(
         warehouse.spark,
@@ -106,8 +105,7 @@ def update_silver(warehouse: Warehouse, clock: datetime) -> None:
 
 
 def _absorb_days(warehouse: Warehouse, days: DataFrame) -> None:
-    days, (listed,) = materialize_with(days, F.to_json(F.collect_set("snapshot_date")))
-    dates = list(map(date.fromisoformat, json.loads(listed)))
+    days, dates = warehouse.staged(SILVER, days)
     warehouse.announce_dates(dates)
     warehouse.replace(SILVER, absorb_days(warehouse.read(SILVER, dates), days))
 
@@ -123,7 +121,7 @@ def absorb_staged(warehouse: Warehouse) -> None:
     staged, load = warehouse.next_load(BRONZE_STAGE, after=min(cursors.values()))
     if load is None:
         return
-    checked = _typed(staged)
+    checked = _typed(warehouse, staged)
     quotes = {stage: scan_since(checked.where(is_quote()), at) for stage, at in cursors.items()}
     concurrently(
         warehouse.spark,

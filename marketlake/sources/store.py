@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,7 +30,7 @@ from marketlake.schemas import (
     Table,
     ddl,
 )
-from marketlake.session import materialize, scratch_folder
+from marketlake.session import materialize, materialize_with, scratch_folder
 from marketlake.sources.tables import read_table, table_path
 
 # The tables that an opening folder can supply: those only added to, and those rewritten.
@@ -156,7 +158,7 @@ class TableStore:
             rows = rows.where(F.col(table.partition.name).isin(list(partitions)))
         return rows.selectExpr(*table.all_columns)
 
-    def read_from(self, table: Table, first) -> DataFrame:
+    def read_from(self, table: Table, first: date) -> DataFrame:
         """The dates of ``table`` from ``first`` on."""
         rows = self._scan(table, lambda name: name >= str(first))
         return rows.where(F.col(BY_DATE.name) >= first).selectExpr(*table.all_columns)
@@ -216,6 +218,14 @@ class TableStore:
         """The partitions that ``rows`` fall into: dates or shards, so the list is short."""
         return [value for (value,) in conform(rows, [table.partition]).distinct().collect()]
 
+    def staged(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list]:
+        """``rows`` computed once, and from the same job the partitions that they fall into."""
+        field = table.partition
+        value = F.col(field.name) if field.name in rows.columns else F.expr(field.default)
+        rows, (listed,) = materialize_with(rows, F.to_json(F.collect_set(value)))
+        read_back = date.fromisoformat if field.type == "date" else int
+        return rows, list(map(read_back, json.loads(listed)))
+
     def merge(
         self,
         table: Table,
@@ -231,8 +241,8 @@ class TableStore:
         if table.partition == WHOLE:
             self.replace(table, combine(self.read(table), rows))
             return
-        rows = materialize(rows)
-        if not (partitions := self.touched(table, rows)):
+        rows, partitions = self.staged(table, rows)
+        if not partitions:
             return
         stored = self.read(table, partitions)
         if not by:

@@ -132,6 +132,11 @@ class Warehouse(TableStore):
         found = {t.name: sorted({*known.get(t.name, ()), *self.partitions(t)}) for t in _SWAPPED}
         self.record(partitions=found)
 
+    def accept_losses(self) -> None:
+        """Go on without the partitions that are lost and cannot be rebuilt."""
+        self.record(partitions={}, settled_before=None)
+        self.note_partitions()
+
     def advance_clock(self, clock: datetime) -> None:
         """Record a scheduled run's clock. An earlier one would put new prices into a past day."""
         now = as_utc(clock).isoformat()

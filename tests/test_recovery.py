@@ -94,6 +94,12 @@ def test_a_lost_partition_stops_runs_until_it_is_rebuilt(spark, tmp_path, root):
         assert tuples(warehouse.read(table), *table.columns) == before
     run_batch(spark, folder, root, hour(6))
 
+    shutil.rmtree(warehouse.path(QUALITY_METRICS))
+    with pytest.raises(LostPartitionError):
+        Warehouse(spark, root).require_intact()
+    Warehouse(spark, root).accept_losses()
+    Warehouse(spark, root).require_intact()
+
 
 def test_progress_stays_two_files_and_survives_a_torn_one(spark, root):
     warehouse = Warehouse(spark, root)
