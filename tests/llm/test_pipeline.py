@@ -7,12 +7,13 @@ import corpus_pipeline
 from marketlake.llm import queries
 from marketlake.llm.bpe import Codec, tokenizer_file
 from tests.llm.support import ODD_ROWS, bag, documents, prose, write_corpus
+from tests.support import selected_cases, side_by_side
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
+QUERIES = {
+    name: function
+    for name, function in inspect.getmembers(queries, inspect.isfunction)
     if function.__module__ == queries.__name__
-]
+} | {"pipeline": corpus_pipeline.run}
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
@@ -57,21 +58,35 @@ SURVIVORS = {
 }
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=list(SURVIVORS))
-def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
-    docs = documents(spark, ODD_ROWS)
-    result = stage(spark, docs, write_corpus(tmp_path, []))
-    if stage is corpus_pipeline.pack:
-        result = result.where("piece = 0")
+@pytest.fixture(scope="module")
+def after_odd_rows(request, spark, tmp_path_factory):
+    def apply(name):
+        result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_ROWS), folder)
+        return result.dtypes, result.collect()
+
+    folder = write_corpus(tmp_path_factory.mktemp("unlabelled"), [])
+    return side_by_side(apply, selected_cases(request))
+
+
+@pytest.mark.parametrize("name", SURVIVORS)
+def test_a_stage_takes_odd_rows_and_clashing_columns(spark, after_odd_rows, name):
+    columns, rows = after_odd_rows[name,].result()
+    if name == "best_fit_packing":
+        rows = [row for row in rows if row.piece == 0]
     else:
-        assert result.dtypes == docs.dtypes
-    assert bag([row.doc_id] for row in result.collect()) == bag([n] for n in SURVIVORS[name])
+        assert columns == documents(spark, []).dtypes
+    assert bag([row.doc_id] for row in rows) == bag([n] for n in SURVIVORS[name])
+
+
+@pytest.fixture(scope="module")
+def from_nothing(request, spark, tmp_path_factory):
+    folder = write_corpus(tmp_path_factory.mktemp("nothing"), [])
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    vectors.write.parquet(f"{folder}/embeddings.parquet")
+    cases = selected_cases(request)[::-1]
+    return side_by_side(lambda name: QUERIES[name](spark, folder).collect(), cases)
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    folder = write_corpus(tmp_path, [])
-    if query is queries.similar_vectors:
-        nothing = spark.createDataFrame([], "vec_id long, embedding array<float>")
-        nothing.write.parquet(f"{folder}/embeddings.parquet")
-    assert query(spark, folder).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_empty_results(from_nothing, name):
+    assert from_nothing[name,].result() == []
