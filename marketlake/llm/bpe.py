@@ -26,6 +26,7 @@ from marketlake.llm.batches import chunked_udf, count_terms, readable
 from marketlake.llm.merges import Merger
 from marketlake.llm.pretokens import BYTE_LETTERS, SPECIAL, Splitter, letter_bytes
 from marketlake.llm.ragged import bytes_of, joined, lists_of, scattered, strings_of
+from marketlake.llm.rows import first_rows
 from marketlake.llm.storage import distribute
 from marketlake.llm.transducer import Transducer
 
@@ -76,7 +77,7 @@ def frequent_words(docs: DataFrame, path: str, count: int = 100_000) -> list[byt
     texts = docs.select(readable("text").alias("text"))
     counts = count_terms(texts, count_words, ["uses"], "binary")
     short = counts.where(F.length("term") <= MAX_LEXICON_WORD_BYTES)
-    return [bytes(row.term) for row in short.orderBy(F.desc("uses"), "term").take(count)]
+    return [bytes(row.term) for row in first_rows(short, count, F.desc("uses"), "term")]
 
 
 def compile_lexicon(path: str, words: list[bytes] | None = None) -> bytes:
@@ -156,7 +157,7 @@ def _mapped(file_name: str) -> MappedLexicon:
 
 @dataclass(frozen=True)
 class Codec:
-    """Column expressions that encode and decode. NULL is read as empty, and nothing is truncated."""
+    """Column expressions that encode and decode. NULL is read as empty; nothing is truncated."""
 
     file_name: str
 
@@ -173,7 +174,7 @@ class Codec:
         return self._column(MappedLexicon.encode, "binary", readable(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of ``ids``, special tokens included. An id outside the vocabulary is an error."""
+        """The text of ``ids``, special tokens included. An unknown id is an error."""
         return self._column(MappedLexicon.decode, "string", F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: Column | str) -> Column:
