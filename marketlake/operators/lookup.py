@@ -70,7 +70,10 @@ def _join_measured(
     if not small:
         return skew_join(rows, lookup, keys, how)
     renamed = {key: f"_key{number}" for number, key in enumerate(keys)}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    # Plain equality lets Spark keep a whole-number key in its most compact hash table.
+    nullable = any(rows.schema[key].nullable and lookup.schema[key].nullable for key in keys)
+    equals = "<=>" if nullable else "="
+    same = [F.expr(f"`{key}` {equals} {other}") for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

@@ -63,8 +63,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so the result outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate and a join multiplies two, so in a loop the
+    # estimate's digits double with every join. Rows without a history start afresh.
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), stored._jdf.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:

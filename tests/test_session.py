@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from marketlake.session import concurrently, scratch_folder, shared_folder
+from marketlake.session import concurrently, materialize, scratch_folder, shared_folder
 
 
 def session_on(master: str, **conf: str) -> SimpleNamespace:
@@ -39,3 +39,10 @@ def test_a_failed_action_is_raised_only_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow)
     assert ended == [3]
+
+
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows._jdf.logicalPlan().stats().sizeInBytes() < 2**63 and rows.count() == 10
