@@ -32,7 +32,7 @@ from marketlake.llm.identifiers import HINT, Span, find_identifiers
 from marketlake.llm.ragged import distinct_pairs, numbered
 from marketlake.llm.rows import document_key, keyed_rows, with_text
 from marketlake.llm.words import Words
-from marketlake.operators.lookup import join_back
+from marketlake.operators.lookup import join_back, skew_join
 from marketlake.session import materialize
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -54,7 +54,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_support: int = 3
+    min_support: int = 1
     window: int = 10
     stem_chars: int = 3
     names: Sequence[str] = ()
@@ -145,7 +145,7 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFr
     terms = count_terms(texts, partial(_document_counts, policy=policy), ["holding"])
     terms = join_back(terms, pairs.select("term").distinct(), ["term"], "left_semi")
 
-    counted = join_back(join_back(pairs, entities, ["entity"]), terms, ["term"])
+    counted = skew_join(skew_join(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
     content = F.log(docs.count() / F.col("mentioning"))
     shared = content + F.log(F.col("together") / F.col("holding"))
     return counted.select("entity", "term", F.try_divide(shared, content).alias("disclosure"))

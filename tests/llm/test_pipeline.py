@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlake.llm import queries
 from marketlake.llm.bpe import Codec, tokenizer_file
-from tests.llm.support import ODD_ROWS, bag, documents, prose, write_corpus
+from tests.llm.support import ODD_ROWS, SYLLABLES, bag, documents, prose, write_corpus
 from tests.support import selected_cases, side_by_side
 
 QUERIES = {
@@ -19,13 +19,14 @@ QUERIES = {
 def test_each_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 90) for n in range(100)}
     junk = {n: prose(n, 90).replace(" ", " | ") for n in range(100, 108)}
+    letter = " ".join([prose(204, 90), *SYLLABLES])
     planted = {
         200: "too short",
         201: clean[1],
         202: f"{clean[2].splitlines()[0]}!\n{prose(202, 60)}",
         203: clean[3].replace("\n", " ").replace(" ", "  "),
-        # An address made up for the test.
-        204: f"{prose(204, 90)} ann@example.org",
+        # A name and an address made up for the test.
+        204: f"{letter} Zyxwell ann@example.org",
     }
     labels = [(n, int(n in clean), 0) for n in range(0, 108, 2)]
     folder = write_corpus(tmp_path, list((clean | junk | planted).items()), labels)
@@ -40,7 +41,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids("quality_rules") == {*clean, 201, 202, 203, 204}
     assert ids("line_dedup") == {*clean, 202, 203, 204}
     assert ids("simhash_near_dedup") == {*clean, 202, 204}
-    final = clean | {202: prose(202, 60), 204: f"{prose(204, 90)} [EMAIL]"}
+    final = clean | {202: prose(202, 60), 204: f"{letter} [TERM] [EMAIL]"}
     assert bag(after("pii").collect()) == bag((n, t, None, "a", len(t)) for n, t in final.items())
 
     codec = Codec.compile(spark, tokenizer_file(queries.TOKENIZER))

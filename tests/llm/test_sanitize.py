@@ -77,15 +77,17 @@ LETTER = "Zyxwell, Marigold the baker: write to zm@example.org. {}Zyxwell"
 CORPUS = [
     *((n, LETTER.format("so " * 30)) for n in range(3)),
     *((n, "Write to the baker so at the market") for n in range(10, 60)),
-    (70, "Only once: Quibbleton, q@example.org"),
+    (70, "Write to Quibbleton, q@example.org"),
 ]
 
 
-def test_revealing_terms_are_broadened_if_that_is_safe_and_removed_if_not(spark):
-    found = {row.doc_id: row for row in find_personal_data(documents(spark, CORPUS)).collect()}
+@pytest.mark.parametrize("support, seen_once", [(1, "[TERM]"), (3, "Quibbleton")])
+def test_revealing_terms_are_broadened_if_safe_and_removed_if_not(spark, support, seen_once):
+    sanitized = find_personal_data(documents(spark, CORPUS), Policy(min_support=support))
+    found = {row.doc_id: row for row in sanitized.collect()}
     assert found[0].text == f"[TERM], mar* the baker: write to [EMAIL]. {'so ' * 30}[TERM]"
     assert bag(found[0].spans[:3]) == [("email", 38, 52), ("term", 0, 7), ("term", 9, 17)]
-    assert found[70].text == "Only once: Quibbleton, [EMAIL]"
+    assert found[70].text == f"Write to {seen_once}, [EMAIL]"
     assert tuple(found[10]) == (*CORPUS[3], [])
 
 
@@ -110,4 +112,4 @@ def test_all_rows_and_columns_stay(spark):
     masked = {MIXED: "é🙂 [EMAIL], [IP] 1.2.3.256 [PHONE]; [CARD]."}
     masked["x 1.2.3.4@5.6.7.8 y"] = "x [EMAIL] y"
     expected = [(row[0], masked.get(row.text, row.text), *row[2:]) for row in docs.collect()]
-    assert bag(remove_personal_data(docs).collect()) == bag(expected)
+    assert bag(remove_personal_data(docs, Policy(min_support=3)).collect()) == bag(expected)
