@@ -19,6 +19,7 @@ from marketlake.llm.batches import chunked_udf, map_batches, readable
 from marketlake.llm.isolation import IsolationForest
 from marketlake.llm.labels import labelled_texts
 from marketlake.llm.ragged import bytes_of, distinct_pairs, numbered, offsets_of
+from marketlake.llm.rows import first_rows
 from marketlake.llm.words import byte_set, split_at_whitespace
 from marketlake.session import materialize
 
@@ -185,7 +186,8 @@ def fit_quality_filter(
     examples = measured.where(~_base_failed(measured))
 
     # Copies of a text are drawn once, or a large group of them would pass for what is usual.
-    good = examples.where("label = 1").distinct()
-    sample = good.orderBy("draw").limit(max_examples).toArrow()
+    good = examples.where("label = 1").select(*STATISTICS, "draw").distinct()
+    drawn = first_rows(good, max_examples, "draw")
+    sample = {name: [row[name] for row in drawn] for name in STATISTICS}
     forest = IsolationForest.grow(_rates(sample), trees, tree_sample, seed, margin)
     return QualityFilter(forest, _calibrate(forest, examples))
