@@ -6,8 +6,10 @@ default everything is built-in Spark functions.
 1. **Signatures.** Each line gets a MinHash signature, cut into bands.
 2. **Stars.** Lines that agree on a band form a bucket, and each is verified against just one
    member. That connects a group of near copies of any size at linear cost.
-3. **The rest.** Bucket mates that are still apart are verified too, unless a parity sketch proves
-   them too different. So no bucket is capped, and no link within one is lost.
+3. **The rest.** Lines still apart from their bucket's largest component meet 64 of its members,
+   then 64 times as many, until they have met all. A line with many partners thus joins them early
+   and is paired with few. No bucket is capped, and no link within one is lost. A pair is verified
+   unless parity sketches prove it too different.
 4. **Union-find.** Verified links are merged into components, whose first line stays.
 """
 
@@ -23,9 +25,10 @@ from marketlake.llm.shingles import SKETCH_WORDS, Shingles
 from marketlake.llm.storage import temporary_table
 from marketlake.operators.components import connected_components
 from marketlake.operators.lookup import join_back, skew_join
-from marketlake.session import materialize
+from marketlake.session import materialize, materialize_with
 
 _TILE_LINES = 256
+_WIDENING = 64
 
 
 @dataclass(frozen=True)
@@ -79,29 +82,38 @@ def _with_root(lines: DataFrame, components: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "line_id"))
 
 
-def _remaining_pairs(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Bucket mates with different roots that their sketches cannot tell apart.
+def _divided_buckets(members: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets that span several components, and the size of the largest bucket.
 
-    A bucket is cut into tiles, and only the lines outside its largest component visit them.
+    Each has its ``root``, its bucket's ``crowd`` of lines, and the ``main`` root among those.
     """
-    parts = members.groupBy("bucket", "root").count()
-    tiles = F.ceil(F.sum("count") / _TILE_LINES).alias("tiles")
+    rooted = _with_root(members.select("bucket", "line_id"), components)
+    parts = rooted.groupBy("bucket", "root").count()
     main = F.max(F.struct("count", "root"))["root"].alias("main")
-    divided = parts.groupBy("bucket").agg(tiles, main, F.count("*").alias("parts"))
-    members = materialize(join_back(members, divided.where("parts > 1"), ["bucket"]))
-    involved = texts.join(members.select("line_id"), "line_id", "left_semi")
-    sketches = materialize(matching.shingles.with_sketches(involved).drop("line"))
-    members = materialize(members.join(sketches, "line_id"))
+    sizes = F.sum("count").alias("crowd"), F.count("*").alias("parts")
+    buckets = parts.groupBy("bucket").agg(main, *sizes)
+    divided = join_back(rooted, buckets.where("parts > 1").drop("parts"), ["bucket"])
+    divided, (largest,) = materialize_with(divided, F.zeroifnull(F.max("crowd")))
+    return divided, largest
+
+
+def _meetings(members: DataFrame, hosts: int, threshold: float) -> DataFrame:
+    """Pairs of a line outside the main component and one of about ``hosts`` lines of its bucket.
+
+    Hosts are cut into tiles, which spreads a crowded bucket over many tasks. Only the pairs that
+    their sketches cannot tell apart leave the join.
+    """
+    seated = members.selectExpr("*", "pmod(xxhash64(line_id, bucket), crowd) AS seat")
+    hosting = seated.where(F.col("seat") < hosts).selectExpr("*", f"seat div {_TILE_LINES} AS tile")
+    tiles = f"sequence(0, (least(crowd, {hosts}) - 1) div {_TILE_LINES})"
+    visiting = members.where("root != main").selectExpr("*", f"explode({tiles}) AS tile")
 
-    residents = members.withColumn("tile", F.pmod("line_id", "tiles")).alias("a")
-    visitors = members.where("root != main")
-    visitors = visitors.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile").alias("b")
     apart = F.expr("a.root != b.root AND (a.root = a.main OR a.line_id < b.line_id)")
     flipped = " + ".join(f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(SKETCH_WORDS))
     differences = F.expr(f"greatest(abs(a.size - b.size), {flipped})")
-    allowed = F.expr("a.size + b.size") * (1 - matching.threshold) / (1 + matching.threshold)
-    meetings = residents.join(visitors, ["bucket", "tile"])
-    return meetings.where(apart & (differences < allowed + 1)).select("a.line_id", "b.line_id")
+    allowed = F.expr("a.size + b.size") * (1 - threshold) / (1 + threshold)
+    met = hosting.alias("a").join(visiting.alias("b"), ["bucket", "tile"])
+    return met.where(apart & (differences < allowed + 1)).select("a.line_id", "b.line_id")
 
 
 def _components(lines: DataFrame, signatures: DataFrame, matching: LineMatching) -> DataFrame:
@@ -109,12 +121,19 @@ def _components(lines: DataFrame, signatures: DataFrame, matching: LineMatching)
     members = materialize(_bucket_members(signatures))
     wanted = join_back(lines, members.select("line_id").distinct(), ["line_id"], "left_semi")
     texts = materialize(wanted.select("line_id", "line").distinct())
+    components = connected_components(_verified(members.drop("bucket"), texts, matching))
 
-    stars = _verified(members.select("line_id", "pivot"), texts, matching)
-    components = connected_components(stars)
-    rooted = _with_root(members.drop("pivot"), components)
-    rest = _verified(_remaining_pairs(rooted, texts, matching), texts, matching)
-    return connected_components(components.union(rest))
+    members, largest = _divided_buckets(members, components)
+    involved = texts.join(members.select("line_id"), "line_id", "left_semi")
+    sketches = materialize(matching.shingles.with_sketches(involved).drop("line"))
+    hosts = 1
+    while hosts < largest:
+        hosts *= _WIDENING
+        pairs = _meetings(members.join(sketches, "line_id"), hosts, matching.threshold)
+        components = connected_components(components.union(_verified(pairs, texts, matching)))
+        if hosts < largest:
+            members, largest = _divided_buckets(members.where(F.col("crowd") > hosts), components)
+    return components
 
 
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
