@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.array_shingles import ArrayShingles
 from marketlake.llm.bpe import Codec, frequent_words, token_count, tokenizer_file
 from marketlake.llm.identifiers import KINDS
 from marketlake.llm.licenses import LicenseIndex
-from marketlake.llm.line_dedup import deduplicate_lines
+from marketlake.llm.line_dedup import LineMatching, deduplicate_lines
 from marketlake.llm.neighbours import nearest_neighbours
 from marketlake.llm.packing import cut_pieces, pack_pieces
 from marketlake.llm.quality import fit_quality_filter
@@ -103,7 +104,8 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every text without the lines that repeat or nearly repeat an earlier line of the corpus."""
-    return deduplicate_lines(read_documents(spark, folder)).select(
+    matching = LineMatching(shingles=ArrayShingles())
+    return deduplicate_lines(read_documents(spark, folder), matching).select(
         "doc_id",
         "text",
         F.size("removed_lines").cast("long").alias("n_removed"),
@@ -124,7 +126,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        described = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(described, ",")
 
     return find_personal_data(read_documents(spark, folder)).select(

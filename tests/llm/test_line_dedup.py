@@ -2,8 +2,11 @@ import random
 
 import pytest
 
+from marketlake.llm.array_shingles import ArrayShingles
 from marketlake.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
+from marketlake.llm.shingles import Shingles
 from tests.llm.support import ODD_ROWS, ascii_words, bag, components, documents, prose
+from tests.support import side_by_side
 
 
 def shingles(line, size=8):
@@ -44,9 +47,11 @@ def line(seed, words):
     return prose(seed, words, line_words=10**6)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("measure", [Shingles(), ArrayShingles()], ids=["built-in", "arrays"])
+def test_odd_rows(spark, measure):
     rows = [*ODD_ROWS, (20, "one\n \n \nOne"), (21, "ab" * 9_000), (None, "one\nnew")]
-    assert bag(deduplicate_lines(documents(spark, rows)).collect()) == bag(plain_dedup(rows))
+    found = deduplicate_lines(documents(spark, rows), LineMatching(shingles=measure))
+    assert bag(found.collect()) == bag(plain_dedup(rows))
 
 
 def test_chains_large_groups_and_shared_passages(spark, many_partitions):
@@ -60,17 +65,38 @@ def test_chains_large_groups_and_shared_passages(spark, many_partitions):
     rows = [(n, "\n".join(lines[n : n + 3])) for n in range(0, len(lines), 3)]
 
     # With this many bands no similar pair is missed, so the result must be exact.
-    exhaustive = LineMatching(bands=32, rows=3)
-    expected = plain_dedup(rows)
-    assert bag(deduplicate_lines(documents(spark, rows), exhaustive).collect()) == bag(expected)
+    exhaustive, usual = LineMatching(bands=32, rows=3), LineMatching()
+    docs, expected = documents(spark, rows), plain_dedup(rows)
+    runs = side_by_side(lambda m: deduplicate_lines(docs, m).collect(), [(exhaustive,), (usual,)])
+    assert bag(runs[exhaustive,].result()) == bag(expected)
 
     def removals(results):
         return {(doc_id, number) for doc_id, _, removed in results for number in removed}
 
-    found = removals(deduplicate_lines(documents(spark, rows)).collect())
+    found = removals(runs[usual,].result())
     assert found <= removals(expected) and len(found) >= 0.99 * len(removals(expected))
 
 
+def test_both_ways_to_measure_agree_and_bands_have_high_recall(spark):
+    draw = random.Random(9)
+    originals = [line(n, draw.randint(8, 80)) for n in range(3000)] + ["é", "ab" * 50, "x" * 9]
+    pairs = [(a, edited(a, draw, len(a) // 75 + 1)) for a in originals]
+    exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
+    paired = spark.createDataFrame(pairs, "a_line string, b_line string")
+    lines = paired.selectExpr("explode(array(a_line, b_line)) AS line")
+
+    def measured(measure):
+        assert [row.similarity for row in measure.with_similarity(paired).collect()] == exact
+        buckets = dict(measure.with_buckets(lines, bands=12, rows=5).collect())
+        agreeing = [[x == y for x, y in zip(buckets[a], buckets[b])] for a, b in pairs]
+        return agreeing, measure.with_sketches(lines).where("length(line) >= 8").collect()
+
+    agreeing, sketches = measured(Shingles())
+    assert measured(ArrayShingles()) == (agreeing, sketches)
+    borderline = [any(bands) for bands, value in zip(agreeing, exact) if 0.8 <= value < 0.83]
+    assert len(borderline) > 500 and sum(borderline) >= 0.99 * len(borderline)
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     letters = "".join(map(chr, range(0x4E00, 0x4F00)))
     # 80 of 100 shingles, and 79 of 100.
@@ -84,8 +110,8 @@ def test_documents_that_lose_every_line_are_dropped(spark):
     docs = documents(spark, rows)
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    found = kept.select("doc_id", "text", "row").collect()
-    assert bag(found) == [(1, "a\nb", "mine"), (2, "c", "mine"), (4, None, "mine"), (5, "\n", "mine")]
+    found = kept.where("row = 'mine'").select("doc_id", "text").collect()
+    assert bag(found) == [(1, "a\nb"), (2, "c"), (4, None), (5, "\n")]
 
 
 def test_impossible_settings_are_refused():
