@@ -149,7 +149,7 @@ def test_a_one_row_batch_rewrites_one_shard(spark, tmp_path, root, name, table):
 def test_alerts_survive_a_stop_between_their_writes_and_refuse_disorder(
     spark, tmp_path, root, monkeypatch
 ):
-    def stop(*_):
+    def stop(*_, **__):
         raise PlannedStop("before the last prices were stored")
 
     rows = [landed(5, payload(price=10)), landed(6, payload(price=12))]
