@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.constraints import ConstraintError, require_unique
+from marketlake.operators.constraints import ConstraintError
 from marketlake.operators.lookup import join_back
 from marketlake.operators.merge import absent
 from marketlake.operators.pages import assign_ids, classify_pages, page_records
 from marketlake.schemas import LANDING, PAGE_LOG
 from marketlake.session import materialize, materialize_with
-from marketlake.sources.store import Load, TableStore, load_of
+from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
 from marketlake.sources.warehouse import STAGE_INPUTS, Warehouse
 
@@ -41,7 +41,8 @@ class LandingReport(NamedTuple):
 def _highest_id(store: TableStore) -> int:
     highest = store.highest_partition(LANDING)
     if highest is None and store.opens_with(LANDING):
-        (highest,) = store.read(LANDING).agg(F.max("ingestion_id")).first()
+        ids = store.read(LANDING).select("ingestion_id")
+        (highest,) = ids.orderBy(F.desc("ingestion_id")).first() or (None,)
     return highest or 0
 
 
@@ -96,9 +97,23 @@ def land_pages(store: TableStore, pages: DataFrame, clock: Column) -> LandingRep
     return LandingReport(load, refused)
 
 
+def _checked_load(quotes: DataFrame) -> Load | None:
+    """The load that holds ``quotes``, from the same scan that shows that no id repeats."""
+    identifier = F.col("ingestion_id")
+    repeated = F.min(F.when(F.col("count") > 1, identifier))
+    per_id = quotes.groupBy(identifier).count()
+    lowest, highest, repeat = per_id.agg(F.min(identifier), F.max(identifier), repeated).first()
+    if repeat is not None:
+        raise ConstraintError(f"duplicate key for {LANDING.name}: ingestion_id {repeat}")
+    return None if highest is None else Load(lowest - 1, highest)
+
+
 def land_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Append raw quotes that already carry their ids, such as the next part of an exported log."""
-    load = load_of(require_unique(quotes, LANDING))
+    """Append raw quotes that already carry their ids, such as the next part of an exported log.
+
+    An id that ``quotes`` repeat raises ``ConstraintError`` before anything is written.
+    """
+    load = _checked_load(quotes)
     if load is None:
         return
     if load.after < 0 and warehouse.read(LANDING).isEmpty():

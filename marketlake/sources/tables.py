@@ -29,8 +29,8 @@ def _leaves_cores_idle(scan: DataFrame, cores: int) -> bool:
     if not cores / 2 <= splits <= cores * 2:
         return splits < cores
     # A Parquet row group cannot be divided, so the splits of a few files can be very uneven.
-    sizes = scan.groupBy(F.spark_partition_id()).count()
-    return bool(sizes.agg(F.max("count") * cores > F.sum("count") * 2).first()[0])
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) * cores > sum(sizes) * 2
 
 
 def spread(scan: DataFrame, unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
