@@ -7,23 +7,26 @@ most it can tell is the entity's information content. Their ratio is the term's
     log(p(e, t) / (p(e) * p(t))) / -log(p(e))
 
 The chances are shares of all documents: those that mention the entity, that hold the term, and
-that hold the term near a mention. A term that discloses too much is replaced by a broader term if
+that do both, however far apart. A term that discloses too much is replaced by a broader term if
 that is safe by the same measure, and removed if not (Sanchez and Batet, "C-sanitized: A privacy
 model for document redaction and sanitization", 2016).
+
+If ``m`` of ``n`` documents mention an entity, only a term in fewer than ``m * (n / m) ** (1 - d)``
+documents can have a disclosure above ``d``. More frequent terms are never paired with it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh128_digest
 
@@ -33,14 +36,10 @@ from marketlake.llm.ragged import distinct_pairs, numbered
 from marketlake.llm.rows import document_key, keyed_rows, with_text
 from marketlake.llm.words import Words
 from marketlake.operators.lookup import join_back, skew_join
-from marketlake.session import materialize
+from marketlake.session import materialize, materialize_with
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
-_STRINGS = pa.list_(pa.string())
-_CONTEXT = pa.struct(
-    {"doc_key": pa.int64(), "entity": pa.binary(), "terms": _STRINGS, "broader": _STRINGS}
-)
 
 
 @dataclass(frozen=True)
@@ -48,14 +47,13 @@ class Policy:
     """What is protected, and how strictly.
 
     The entities are all identifiers of a fixed form and the listed ``names``, in any case. A term
-    is near a mention within ``window`` words, and reveals it if that happens in ``min_support``
-    documents with a disclosure above ``max_disclosure``. ``taxonomy`` maps lower-case terms to
-    broader ones; any other term is broadened to its first ``stem_chars`` characters and a star.
+    reveals an entity if they share ``min_support`` documents and its disclosure is above
+    ``max_disclosure``. ``taxonomy`` maps lower-case terms to broader ones; any other term is
+    broadened to its first ``stem_chars`` characters and a star.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 1
-    window: int = 10
     stem_chars: int = 3
     names: Sequence[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -94,79 +92,105 @@ def _unprotected_words(words: Words, row: int, mentions: list[Span]) -> tuple[np
     return words.ids[own[free]], starts[free], ends[free]
 
 
-def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple]:
-    """Per document and entity, the distinct terms near its mentions and their broader terms."""
-    mentioned = policy.mentions(chunk["text"])
-    words = Words(chunk["text"].take(pa.array(list(mentioned), pa.int64())))
-    broader = policy.broaden(words.terms)
-    for number, (row, mentions) in enumerate(mentioned.items()):
-        ids, starts, _ = _unprotected_words(words, number, mentions)
-        nearby: dict[bytes, set[int]] = {}
-        for span in mentions:
-            at = np.searchsorted(starts, span.start)
-            near = ids[max(at - policy.window, 0) : at + policy.window].tolist()
-            entity = xxh128_digest(f"{span.kind}:{span.value}".encode())
-            nearby.setdefault(entity, set()).update(near)
-        for entity, near in nearby.items():
-            picks = pa.array(sorted(near), pa.int64())
-            terms = [forms.take(picks).to_pylist() for forms in (words.terms, broader)]
-            yield chunk["doc_key"][row].as_py(), entity, *terms
-
-
-def _entity_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
+def _mentioning_texts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``doc_key``, ``text`` and the distinct ``entities`` of every row that mentions any."""
+
     def describe(batches):
         for chunk in text_chunks(batches):
-            found = pa.array(list(_contexts(chunk, policy)), _CONTEXT)
-            yield pa.RecordBatch.from_struct_array(found)
+            mentioned = policy.mentions(chunk["text"])
+            entities = [
+                sorted({xxh128_digest(f"{span.kind}:{span.value}".encode()) for span in spans})
+                for spans in mentioned.values()
+            ]
+            rows = chunk.take(pa.array(list(mentioned), pa.int64()))
+            yield rows.append_column("entities", pa.array(entities, pa.list_(pa.binary())))
 
     texts = docs.select(document_key().alias("doc_key"), readable("text").alias("text"))
-    schema = "doc_key long, entity binary, terms array<string>, broader array<string>"
+    schema = "doc_key long, text string, entities array<binary>"
     return materialize(map_batches(texts, describe, schema))
 
 
-def _document_counts(chunk: pa.RecordBatch, policy: Policy):
-    """In how many of a chunk's texts each term occurs. A word also counts for its broader term."""
-    words = Words(chunk["text"])
+def _held_terms(texts: pa.Array, policy: Policy) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct pairs of text and term number, and the terms. A word holds its broader term."""
+    words = Words(texts)
     rows, ids = distinct_pairs(words.rows, words.ids)
     numbers, terms = numbered(pa.concat_arrays([words.terms, policy.broaden(words.terms)]))
-    _, held = distinct_pairs(np.tile(rows, 2), numbers[np.append(ids, ids + len(words.terms))])
+    return *distinct_pairs(np.tile(rows, 2), numbers[np.append(ids, ids + len(words.terms))]), terms
+
+
+def _document_counts(chunk: pa.RecordBatch, policy: Policy):
+    """In how many of a chunk's texts each term occurs."""
+    _, held, terms = _held_terms(chunk["text"], policy)
     return terms, np.bincount(held)
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of every pair with enough support."""
-    near = contexts.select("entity", F.explode(F.array_union("terms", "broader")).alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= policy.min_support))
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("mentioning"))
-    entities = entities.where(F.col("mentioning") >= policy.min_support)
+def _document_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """``doc_key``, ``term`` and its ``broader`` term, once for every term that a row holds."""
+
+    def describe(batches):
+        for chunk in text_chunks(batches):
+            rows, held, terms = _held_terms(chunk["text"], policy)
+            forms = {"term": terms.take(held), "broader": policy.broaden(terms).take(held)}
+            yield pa.record_batch({"doc_key": chunk["doc_key"].take(rows), **forms})
+
+    schema = "doc_key long, term string, broader string"
+    return map_batches(texts.select("doc_key", "text"), describe, schema)
+
+
+def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` with enough support, and the number of documents ``mentioning`` it.
+
+    The same terms reveal all entities that occur in the same documents, so one stands for them
+    all. That keeps a list of addresses from pairing every name in it with every address.
+    """
+    documents = F.sum(F.col("doc_key").cast("decimal(38, 0)")).alias("documents")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("mentioning"), documents)
+    alike = entities.where(F.col("mentioning") >= policy.min_support)
+    alike = alike.groupBy("mentioning", "documents")
+    return alike.agg(F.min("entity").alias("entity")).drop("documents")
+
+
+def _disclosure(together: Column, total: int) -> Column:
+    """The disclosure of a pair that is ``together`` in so many of ``total`` documents."""
+    content = F.log(total / F.col("mentioning"))
+    return F.try_divide(content + F.log(together / F.col("holding")), content)
+
+
+def _pairs(docs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    """Every row's entities, each with those of the row's terms that are rare enough to reveal it.
+
+    A pair carries the numbers of documents ``mentioning`` its entity and ``holding`` its term.
+    """
+    mentioning = _mentioning_texts(docs, policy)
+    mentions = mentioning.select("doc_key", F.explode("entities").alias("entity"))
+    reach = F.col("mentioning") * F.pow(total / F.col("mentioning"), 1 - policy.max_disclosure)
+    entities, (most,) = materialize_with(_entities(mentions, policy), F.zeroifnull(F.max(reach)))
+    # Repeated rows are counted through their terms, so their entities must be joined only once.
+    mentions = skew_join(mentions.distinct(), entities, ["entity"], "inner")
 
     texts = docs.select(readable("text").alias("text"))
     terms = count_terms(texts, partial(_document_counts, policy=policy), ["holding"])
-    terms = join_back(terms, pairs.select("term").distinct(), ["term"], "left_semi")
+    # One document of slack leaves terms at the bound to the exact test below.
+    terms = terms.where(F.col("holding").between(policy.min_support, most + 1))
+    # Rare terms are most of the vocabulary, which soon outgrows a broadcast.
+    rare = skew_join(_document_terms(mentioning, policy), terms, ["term"], "inner")
 
-    counted = skew_join(skew_join(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
-    content = F.log(docs.count() / F.col("mentioning"))
-    shared = content + F.log(F.col("together") / F.col("holding"))
-    return counted.select("entity", "term", F.try_divide(shared, content).alias("disclosure"))
+    possible = _disclosure(F.least("mentioning", "holding"), total) > policy.max_disclosure
+    return materialize(join_back(rare, mentions, ["doc_key"]).where(possible))
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``doc_key``, a JSON object from each revealing term to a safe broader one or ``""``."""
-    contexts = _entity_contexts(docs, policy)
-    measured = _disclosures(docs, contexts, policy)
-    revealing = materialize(measured.where(F.col("disclosure") > policy.max_disclosure))
-
-    near = contexts.select("doc_key", "entity", F.inline(F.arrays_zip("terms", "broader")))
-    near = near.withColumnRenamed("terms", "term")
-    risky = join_back(near, revealing.drop("disclosure"), ["entity", "term"], "left_semi")
-    unsafe = revealing.withColumnRenamed("term", "broader")
-    risky = join_back(risky, unsafe, ["entity", "broader"], "left")
-    # The empty string sorts first, so a term is removed if any entity of the document asks for it.
-    substitute = F.min(F.when(F.isnull("disclosure"), F.col("broader")).otherwise(""))
-    chosen = risky.groupBy("doc_key", "term").agg(substitute.alias("substitute"))
-    mapping = F.map_from_entries(F.collect_list(F.struct("term", "substitute")))
-    return chosen.groupBy("doc_key").agg(F.to_json(mapping).alias("replacements"))
+    """Per ``doc_key``, a JSON object from each revealing term to its broader one."""
+    total = docs.count()
+    pairs = _pairs(docs, total, policy)
+    counted = pairs.groupBy("entity", "term", "mentioning", "holding").count()
+    supported = counted.where(F.col("count") >= policy.min_support)
+    revealing = supported.where(_disclosure(F.col("count"), total) > policy.max_disclosure)
+
+    keys = ["entity", "term"]
+    risky = join_back(pairs.select("doc_key", "broader", *keys), revealing.select(keys), keys)
+    mapping = F.map_from_entries(F.collect_set(F.struct("term", "broader")))
+    return risky.groupBy("doc_key").agg(F.to_json(mapping).alias("replacements"))
 
 
 def _rewrite(text: str, spans: list[Span]) -> str:
@@ -185,7 +209,9 @@ def _sanitize_chunk(texts: pa.Array, replacements: pa.Array, policy: Policy) ->
     affected = pc.indices_nonzero(replacements.is_valid())
     words = Words(texts.take(affected))
     for number, row in enumerate(affected.to_pylist()):
-        substitutes = json.loads(replacements[row].as_py())
+        revealing = json.loads(replacements[row].as_py())
+        # A broader term is safe only if it reveals none of the document's entities.
+        substitutes = {term: "" if wide in revealing else wide for term, wide in revealing.items()}
         ids, starts, ends = _unprotected_words(words, number, found.setdefault(row, []))
         found[row] += [
             Span("term", int(start), int(end), substitutes[term])
@@ -217,9 +243,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an ``end``. The kinds are ``email``, ``ip``, ``card``,
     ``phone``, ``name`` and ``term``, and spans are sorted by start and then in that order. A term
-    that reveals a nearby entity is replaced throughout that document. Documents that mention no
-    entity, and NULL or empty texts, have no spans and stay as they are. Copies and repeated rows
-    count as documents, since they show a reader the same link again.
+    that reveals an entity is replaced throughout every document that mentions the entity. Documents
+    that mention none, and NULL or empty texts, have no spans and stay as they are. Copies and
+    repeated rows count as documents, since they show a reader the same link again.
     """
     return _sanitized(docs.select("doc_id", "text"), policy).select("row.doc_id", "text", "spans")
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlake.llm import queries
 from marketlake.llm.bpe import Codec, tokenizer_file
+from marketlake.llm.sanitize import Policy
 from tests.llm.support import ODD_ROWS, SYLLABLES, bag, documents, prose, write_corpus
+from tests.llm.test_sanitize import plain_sanitize
 from tests.support import selected_cases, side_by_side
 
 QUERIES = {
@@ -41,7 +43,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert ids("quality_rules") == {*clean, 201, 202, 203, 204}
     assert ids("line_dedup") == {*clean, 202, 203, 204}
     assert ids("simhash_near_dedup") == {*clean, 202, 204}
-    final = clean | {202: prose(202, 60), 204: f"{letter} [TERM] [EMAIL]"}
+    final = clean | {202: prose(202, 60)}
+    final[204] = plain_sanitize([*final.values(), planted[204].lower()], Policy())[-1]
+    assert final[204].endswith(" ".join([*SYLLABLES, "[TERM] [EMAIL]"]))
     assert bag(after("pii").collect()) == bag((n, t, None, "a", len(t)) for n, t in final.items())
 
     codec = Codec.compile(spark, tokenizer_file(queries.TOKENIZER))

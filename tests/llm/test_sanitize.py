@@ -1,4 +1,6 @@
 import hashlib
+import math
+import random
 import re
 import time
 
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from marketlake.llm import queries
 from marketlake.llm.identifiers import HINT, KINDS, find_identifiers
 from marketlake.llm.sanitize import Policy, find_personal_data, remove_personal_data
-from tests.llm.support import ODD_ROWS, bag, documents, stored_texts, write_corpus
+from tests.llm.support import ODD_ROWS, bag, documents, prose, stored_texts, write_corpus
 
 # Every person, address and number here is made up for the tests.
 MIXED = "é🙂 a.b@mail.example.org, 10.0.0.255 1.2.3.256 +1 (974) 555-3436; 4111-1111 1111 1111."
@@ -100,6 +102,63 @@ def test_disclosure_is_mutual_information_over_information_content(spark, limit,
     assert found[0] == ("[TERM] [IP]" if revealed else "ox [IP]") and found[3:] == texts[3:]
 
 
+def test_a_name_is_found_however_far_from_the_address(spark):
+    body = "so " * 200
+    letters = [f"Zyxwell {body}a@example.org"] * 4
+    letters += [f"{body}Quibbleton b@example.org"] * 3 + [f"Quibbleton {body}b@example.org"] * 7
+    letters += [f"Wobbly {body}wobbly@example.org"] + [f"{body}wobbly@example.org"] * 5
+    texts = letters + ["so"] * 100
+    found = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
+    masked = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("[A-Z][a-z]+", "[TERM]", t)) for t in texts]
+    assert [row.text for row in found] == masked
+
+
+def plain_sanitize(texts, policy):
+    """Measures every word of a text against every address in it."""
+    address = RULES["email"][0]
+
+    def broader(word):
+        return f"{word[:3]}*" if len(word) > 3 else word
+
+    mentioning, holding = {}, {}
+    for number, text in enumerate(texts):
+        for match in re.finditer(address, text):
+            mentioning.setdefault(match[0], set()).add(number)
+        for word in re.findall(r"\w+", text):
+            for term in (word, broader(word)):
+                holding.setdefault(term, set()).add(number)
+
+    def reveals(term, rows):
+        together, content = len(rows & holding[term]), math.log(len(texts) / len(rows))
+        disclosure = 1 + math.log(together / len(holding[term])) / content
+        return together >= policy.min_support and disclosure > policy.max_disclosure
+
+    def sanitized(number, text):
+        own = [rows for rows in mentioning.values() if number in rows]
+
+        def substitute(match):
+            if "@" in match[0]:
+                return "[EMAIL]"
+            forms = match[0], broader(match[0])
+            return next((t for t in forms if not any(reveals(t, rows) for rows in own)), "[TERM]")
+
+        return re.sub(rf"{address}|\w+", substitute, text)
+
+    return [sanitized(*numbered) for numbered in enumerate(texts)]
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.55, min_support=2)])
+def test_leaving_out_frequent_terms_loses_no_revealing_one(spark, many_partitions, policy):
+    draw, rows = random.Random(3), []
+    for n in range(200):
+        people = [int(draw.paretovariate(0.4)) for _ in range(draw.choice([0, 0, 1, 2, 6]))]
+        rows.append((n, " ".join([prose(n, 60), *(f"p{k}@example.org" for k in people)])))
+    rows += rows[:20]
+    ids, texts = zip(*rows)
+    found = find_personal_data(documents(spark, rows), policy).drop("spans").collect()
+    assert bag(found) == bag(zip(ids, plain_sanitize(texts, policy)))
+
+
 def test_listed_names_and_a_taxonomy(spark):
     texts = ["ADA QUILL takes wobblexin"] * 3 + ["Nevada Quill takes medicine"] * 30
     policy = Policy(names=["Ada Quill"], taxonomy={"wobblexin": "medicine"})
