@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from marketlake.llm.batches import CHUNK_ROWS, chunked_udf, readable, runs
-from marketlake.llm.ragged import bytes_of, lists_of, offsets_of
-from marketlake.llm.shingles import SKETCH_WORDS, Shingles, anchors
+from marketlake.llm.ragged import bytes_of, lists_of, offsets_of, spans
+from marketlake.llm.shingles import SKETCH_WORDS, Shingles, anchors, factors
 
 # Lines are worked on in parts of about this many bytes, whose arrays stay in the processor's cache.
 _PART_BYTES = 2**18
@@ -71,15 +71,26 @@ class ArrayShingles(Shingles):
         keys = _distinct(owners << 32 | digests[begins]).view(np.int64)
         return keys, np.searchsorted(keys, np.arange(len(lines) + 1) << 32)
 
+    def _min_hashes(self, lines: pa.Array, permutations: np.ndarray) -> np.ndarray:
+        """For each line and arc, the arc's first hash, or else the line's least permuted one."""
+        keys, offsets = self._rings(lines)
+        marks = (np.arange(len(lines))[:, None] << 32) + [*anchors(len(permutations)), 2**32]
+        bounds = np.searchsorted(keys, marks)
+        digests, sizes = keys.astype(np.uint32), np.diff(offsets)
+        least = digests.take(bounds[:, :-1], mode="clip")
+        for arc, empty in enumerate(map(np.flatnonzero, np.diff(bounds).T == 0)):
+            permuted = digests[spans(offsets[empty], sizes[empty])] * permutations[arc]
+            least[empty, arc] = np.minimum.reduceat(permuted, offsets_of(sizes[empty])[:-1])
+        return least
+
     def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
+        permutations = np.array(factors(bands * rows), np.uint32)
+
         def buckets(chunk: pa.Array) -> pa.Array:
-            keys, offsets = self._rings(chunk)
-            firsts, sizes = offsets[:-1, None], np.diff(offsets)[:, None]
-            starts = np.searchsorted(keys, np.arange(len(chunk))[:, None] << 32 | anchors(bands))
+            least = self._min_hashes(chunk, permutations).reshape(len(chunk), bands, rows)
             mixed = np.arange(1, bands + 1, dtype=np.uint64) * _MIX
             for row in range(rows):
-                least = keys[firsts + (starts - firsts + row) % sizes].astype(np.uint32)
-                mixed = (mixed ^ mixed >> 32 ^ least) * _MIX
+                mixed = (mixed ^ mixed >> 32 ^ least[:, :, row]) * _MIX
             return lists_of(mixed.view(np.int64).ravel(), np.arange(len(chunk) + 1) * bands)
 
         return lines.withColumn("buckets", _column(buckets, "array<long>", "line"))

@@ -1,12 +1,15 @@
 """Lines as sets of character shingles: MinHash bands, parity sketches and exact similarity.
 
-A line's 32-bit shingle hashes are sorted into a ring, once. Each band starts at its own anchor on
-the ring and takes the next ``rows`` hashes, which are the least ones under that rotation of the
-hash. Lines of Jaccard similarity ``s`` agree on a band with a chance of about ``s ** rows``.
+A line's 32-bit shingle hashes are sorted into a ring, once. Every row of every band has an arc of
+the ring to itself, and its min-hash is the first hash in that arc. If the arc is empty, as most are
+for a short line, it is the least of all the line's hashes under the row's own permutation. So each
+row orders the shingles in its own way, and lines of Jaccard similarity ``s`` agree on it with a
+chance of ``s``, and on a band with about ``s ** rows``, whatever their lengths.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,6 +24,12 @@ def anchors(arcs: int) -> list[int]:
     return [2**32 * arc // arcs for arc in range(arcs)]
 
 
+def factors(arcs: int) -> list[int]:
+    """For each arc, an odd number below 2**31 whose products modulo 2**32 permute the hashes."""
+    digests = (hashlib.sha256(arc.to_bytes(4)).digest() for arc in range(arcs))
+    return [int.from_bytes(digest[:4]) >> 1 | 1 for digest in digests]
+
+
 @dataclass(frozen=True)
 class Shingles:
     """Shingles of ``chars`` characters, by built-in functions alone. A shorter line is one."""
@@ -43,23 +52,29 @@ class Shingles:
     def _with_ring(self, lines: DataFrame, arcs: int) -> DataFrame:
         """Add the ``ring``, its ``size``, and as ``starts`` the index at which each arc begins."""
         marks = [F.lit(anchor).cast("long") for anchor in anchors(arcs)]
-        starts = [F.array_position("marked", mark) - count for count, mark in enumerate(marks, 1)]
+        places = F.array(*[F.array_position("marked", mark) for mark in marks])
+        starts = F.transform("places", lambda place, arc: (place - arc - 1).cast("int"))
         return (
             lines.withColumn("ring", F.sort_array(self._digests("line", F.crc32)))
             .withColumn("marked", F.sort_array(F.concat("ring", F.array(*marks))))
-            .withColumns({"starts": F.array(*starts).cast("array<int>"), "size": F.size("ring")})
+            .withColumns({"places": places, "size": F.size("ring")})
+            # Named twice, the places keep their own generated code instead of being interpreted.
+            .withColumn("starts", F.when(F.size("places") > 0, starts))
         )
 
     def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
-        """Add ``buckets``: for each band, a hash of its ``rows`` least shingles of ``line``."""
+        """Add ``buckets``: for each band, a hash of its ``rows`` min-hashes of ``line``."""
+        arcs = bands * rows
 
-        def bucket(start: Column, band: Column) -> Column:
-            least = [F.get("ring", (start + row) % F.col("size")) for row in range(rows)]
-            return F.xxhash64(band, *least)
+        def min_hash(factor: Column, arc: Column) -> Column:
+            start, stop = F.get("starts", arc), F.coalesce(F.get("starts", arc + 1), "size")
+            permuted = F.transform("ring", lambda digest: (digest * factor).bitwiseAND(2**32 - 1))
+            return F.when(start < stop, F.get("ring", start)).otherwise(F.array_min(permuted))
 
-        # Named twice, the starts keep their own generated code instead of being interpreted here.
-        buckets = F.when(F.size("starts") > 0, F.transform("starts", bucket))
-        return self._with_ring(lines, bands).select(*lines.columns, buckets.alias("buckets"))
+        least = F.transform(F.lit(factors(arcs)), min_hash)
+        signed = self._with_ring(lines, arcs).withColumn("least", least)
+        buckets = [F.xxhash64(F.lit(n), F.slice("least", n * rows + 1, rows)) for n in range(bands)]
+        return signed.select(*lines.columns, F.array(*buckets).alias("buckets"))
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
         """Add the ``size`` of each line's set, and a ``sketch`` in which each shingle flips a bit.

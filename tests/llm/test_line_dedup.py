@@ -1,4 +1,5 @@
 import random
+import string
 
 import pytest
 
@@ -97,6 +98,24 @@ def test_both_ways_to_measure_agree_and_bands_have_high_recall(spark):
     assert len(borderline) > 500 and sum(borderline) >= 0.99 * len(borderline)
 
 
+@pytest.mark.parametrize("measure", [Shingles(), ArrayShingles()], ids=["built-in", "arrays"])
+def test_bands_have_high_recall_on_short_lines(spark, measure):
+    draw, pairs = random.Random(11), []
+    # Similarities from 0.80 to 0.83.
+    for shorter, longer in [(11, 12), (12, 13), (15, 17), (20, 23), (26, 30)] * 1000:
+        text = "".join(draw.choices(string.ascii_letters, k=longer))
+        pairs.append((text[:shorter], text))
+    lines = spark.createDataFrame([(text,) for pair in pairs for text in pair], "line string")
+    buckets = dict(measure.with_buckets(lines, bands=12, rows=5).collect())
+    found = sum(bool(set(buckets[a]) & set(buckets[b])) for a, b in pairs)
+    assert found >= 0.99 * len(pairs)
+
+
+def test_lines_with_fewer_shingles_than_a_band_has_rows(spark):
+    found = deduplicate_lines(documents(spark, [(1, "Read more >\nRead more >>")]))
+    assert bag(found.collect()) == [(1, "Read more >", [1])]
+
+
 def test_the_threshold_is_inclusive_and_exact(spark):
     letters = "".join(map(chr, range(0x4E00, 0x4F00)))
     # 80 of 100 shingles, and 79 of 100.
