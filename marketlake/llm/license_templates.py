@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from marketlake.llm.license_texts import LONG_TEXTS
+
 
 class Template(NamedTuple):
-    """A license's text or notice. Phrases in [brackets] name it, and must match word for word."""
+    """A license's text or notice. Phrases in [brackets] name it, and must match word for word.
+
+    The text may begin with an ``opening`` that is enough to recognize it when the rest is missing.
+    """
 
     license: str
     kind: str
     text: str
+    opening: str = ""
 
 
 # What follows "under" in a one-line statement such as "Released under the MIT License".
@@ -70,14 +76,14 @@ language governing permissions and limitations under the License.""",
 https://mozilla.org/MPL/2.0/.""",
 }
 
-# The operative paragraphs of licenses that are usually quoted in full.
+# The opening paragraphs of the short licenses.
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of
 source code must retain the above copyright notice, this list of conditions and the following
 disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list
 of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
-_TEXTS = {
+_OPENINGS = {
     "BSD-2-Clause": _BSD_CONDITIONS,
     "BSD-3-Clause": f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names
 of its contributors may be used to [endorse or promote] products derived from this software without
@@ -101,6 +107,47 @@ Permission is granted to anyone to use this software for any purpose, including
 applications, and to alter it and redistribute it freely, subject to the following restrictions:""",
 }
 
+# What follows each opening, to the end of the license.
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+_REMAINDERS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.""",
+    "MIT": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "Unlicense": """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE.""",
+    "Zlib": """1. The origin of this software must not be misrepresented; you must not claim that
+you wrote the original software. If you use this software in a product, an acknowledgment in the
+product documentation would be appreciated but is not required. 2. Altered source versions must be
+plainly marked as such, and must not be misrepresented as being the original software. 3. This
+notice may not be removed or altered from any source distribution.""",
+}
+
 TEMPLATES = (
     *(
         Template(license, "statement", f"{verb} under {name}")
@@ -110,5 +157,9 @@ TEMPLATES = (
     ),
     *(Template(license, "notice", _GNU_NOTICE.format(*parts)) for license, parts in _GNU.items()),
     *(Template(license, "notice", text) for license, text in _NOTICES.items()),
-    *(Template(license, "text", text) for license, text in _TEXTS.items()),
+    *(
+        Template(license, "text", f"{opening} {_REMAINDERS[license]}", opening)
+        for license, opening in _OPENINGS.items()
+    ),
+    *(Template(license, "text", text) for license, text in LONG_TEXTS.items()),
 )

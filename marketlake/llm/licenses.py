@@ -115,6 +115,15 @@ def _parse(template: Template) -> tuple[list[str], list[range]]:
     return words, phrases
 
 
+def _stretches(places: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """The first and last of each run of sorted ``places`` that is at most ``width`` wide."""
+    start = 0
+    while start < len(places):
+        stop = np.searchsorted(places, places[start] + width, "right")
+        yield int(places[start]), int(places[stop - 1])
+        start = stop
+
+
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     """The best of any matches that share a word, in reading order."""
     kept: list[_Match] = []
@@ -130,7 +139,8 @@ class LicenseIndex:
 
     A template is aligned wherever ``min_votes`` of its fingerprints agree on a place, and reported
     if ``min_coverage`` of its words and all its bracketed phrases match. The band is a third of its
-    length, and at most ``max_band`` words.
+    length, and at most ``max_band`` words. If it has an opening, those shares of the opening are
+    enough, but the alignment and the reported coverage are still those of its whole text.
     """
 
     def __init__(
@@ -151,11 +161,13 @@ class LicenseIndex:
         fingerprints = np.bincount(self._owners, minlength=len(templates))
         if not fingerprints.all():
             raise ValueError(f"too short to be found: {templates[fingerprints.argmin()].text!r}")
-        self._votes_needed = np.ceil(fingerprints * min_votes)
+        self._openings = np.array([len(_words_of(t.opening or t.text)) for t in templates], int)
+        early = self._owners[self._places < self._openings[self._owners]]
+        self._votes_needed = np.ceil(np.bincount(early, minlength=len(templates)) * min_votes)
         self._bands = np.minimum(np.diff(words.offsets) // 3, max_band)
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """A text, a template and the word at which the template would begin."""
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """A text, a template, the word at which the template would begin, and the band."""
         hashes, at = winnow(words)
         first = np.searchsorted(self._hashes, hashes)
         listed = np.append(self._hashes, np.uint64(0))[first] == hashes
@@ -171,18 +183,26 @@ class LicenseIndex:
             distinct = np.unique(places)
             votes = np.searchsorted(places, distinct + band, "right")
             votes -= np.searchsorted(places, distinct - band)
-            for place in distinct[votes >= self._votes_needed[template]].tolist():
+            # Nearby places of a long template are one occurrence, so one wider band covers them.
+            width = 2 * band if self._openings[template] > 6 * band else 0
+            for low, high in _stretches(distinct[votes >= self._votes_needed[template]], width):
+                place = (low + high) // 2
                 row = round(place / 2**32)
-                yield row, template, place - (row << 32)
+                yield row, template, place - (row << 32), int(band) + high - place
+
+    def _suffices(self, template: int, found: list[bool]) -> bool:
+        """Whether enough words are ``found``, of the whole template or of its opening."""
+        parts = found, found[: self._openings[template]]
+        return any(sum(part) / len(part) >= self._min_coverage for part in parts)
 
-    def _match(self, words: Words, row: int, template: int, begin: int) -> _Match | None:
-        (wanted, phrases), band = self._parsed[template], int(self._bands[template])
+    def _match(self, words: Words, row: int, template: int, begin: int, band: int) -> _Match | None:
+        wanted, phrases = self._parsed[template]
         start = max(begin - band, int(words.offsets[row]))
         stop = min(begin + len(wanted) + band, words.offsets[row + 1])
         text = words.terms.take(words.ids[start:stop]).to_pylist()
         present = list(map(set(text).__contains__, wanted))
         named = all(present[i] for phrase in phrases for i in phrase)
-        if not named or sum(present) / len(wanted) < self._min_coverage:
+        if not named or not self._suffices(template, present):
             return None
 
         score, matched = align(wanted, text, begin - start, band)
@@ -192,7 +212,8 @@ class LicenseIndex:
             for phrase in phrases
             for i in phrase
         )
-        if not (matched and intact and coverage >= self._min_coverage):
+        aligned = [i in matched for i in range(len(wanted))]
+        if not (matched and intact and self._suffices(template, aligned)):
             return None
         ends = start + min(matched.values()), start + max(matched.values())
         return _Match(score, coverage, template, *ends)
@@ -202,7 +223,7 @@ class LicenseIndex:
         matches = [self._match(words, *candidate) for candidate in self._candidates(words)]
         found = [[] for _ in range(len(texts))]
         for match in _without_overlaps([match for match in matches if match]):
-            license, kind, _ = self._templates[match.template]
+            license, kind, *_ = self._templates[match.template]
             extent = words.extent(match.first, match.last)
             found[words.rows[match.first]].append((license, kind, match.coverage, *extent))
         return pa.array(found, pa.list_(_MATCH_TYPE))

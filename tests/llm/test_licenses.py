@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -36,6 +37,36 @@ def test_an_edited_text_in_a_comment_is_partly_covered(spark):
     assert tuple(match) == ("MIT", "text", (words - 4) / words, 3, len(text) - 1)
 
 
+def whole_text(license):
+    (text,) = [" ".join(wording(t).split()) for t in TEMPLATES if t[:2] == (license, "text")]
+    return text
+
+
+def test_a_span_reaches_the_end_of_its_license(spark):
+    endings = {
+        "Apache-2.0": "END OF TERMS AND CONDITIONS",
+        "BSD-3-Clause": "POSSIBILITY OF SUCH DAMAGE",
+        "GPL-2.0": "END OF TERMS AND CONDITIONS",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "MIT": "DEALINGS IN THE SOFTWARE",
+        "Zlib": "from any source distribution",
+    }
+    texts = list(map(whole_text, endings))
+    for license, text, (match,) in zip(endings, texts, scanned(spark, texts)):
+        assert match[:4] == (license, "text", 1.0, 0)
+        assert text[: match.end].endswith(endings[license])
+
+
+def test_a_license_without_its_conditions_is_found_but_only_partly_covered(spark):
+    whole = whole_text("Zlib")
+    opening = whole.partition(": 1.")[0]
+    kept, total = np.diff(Words(pa.array([opening, whole])).offsets)
+    # The shortened and the rewritten license are made up for the test.
+    for (match,) in scanned(spark, [opening, f"{opening}: {prose('terms', 70)}"]):
+        assert tuple(match) == ("Zlib", "text", kept / total, 0, len(opening))
+        assert match.coverage < 0.5
+
+
 def test_similar_names_and_repeats(spark):
     texts = [
         "Released under the Wobble License.",
