@@ -57,13 +57,18 @@ def _has_words(text: str) -> Column:
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """``bucket``, ``line_id`` and one member as ``pivot``, for buckets with different lines."""
+    """``line_id`` and ``bucket``, stored, for buckets with different lines."""
     entries = signatures.select("line_id", F.explode("buckets").alias("bucket"))
+    # Most buckets hold one line, so only their keys are shuffled to find the others.
+    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    return materialize(join_back(entries, shared, ["bucket"], "left_semi"))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Each ``line_id`` with one member of its bucket as ``pivot``."""
     # Mixing in the bucket gives every band another pivot.
-    draw = F.expr("line_id ^ bucket")
-    ends = entries.groupBy("bucket").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
-    pivots = ends.where("low < high").selectExpr("bucket", "low ^ bucket AS pivot")
-    return join_back(entries, pivots, ["bucket"]).distinct()
+    pivots = members.groupBy("bucket").agg(F.expr("min(line_id ^ bucket) ^ bucket AS pivot"))
+    return skew_join(members, pivots, ["bucket"], "inner").drop("bucket")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -116,12 +121,9 @@ def _meetings(members: DataFrame, hosts: int, threshold: float) -> DataFrame:
     return met.where(apart & (differences < allowed + 1)).select("a.line_id", "b.line_id")
 
 
-def _components(lines: DataFrame, signatures: DataFrame, matching: LineMatching) -> DataFrame:
+def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """``node`` and ``root`` for the lines that have a near copy."""
-    members = materialize(_bucket_members(signatures))
-    wanted = join_back(lines, members.select("line_id").distinct(), ["line_id"], "left_semi")
-    texts = materialize(wanted.select("line_id", "line").distinct())
-    components = connected_components(_verified(members.drop("bucket"), texts, matching))
+    components = connected_components(_verified(_stars(members), texts, matching))
 
     members, largest = _divided_buckets(members, components)
     involved = texts.join(members.select("line_id"), "line_id", "left_semi")
@@ -136,16 +138,31 @@ def _components(lines: DataFrame, signatures: DataFrame, matching: LineMatching)
     return components
 
 
+def _candidates(lines: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The members of shared buckets, and all ``lines`` that are members or have an exact copy.
+
+    Only members keep their text as ``line``.
+    """
+    copied = (F.count("*") > 1).alias("copied")
+    different = lines.groupBy("line_id").agg(F.first("line").alias("line"), copied)
+    worded = different.where(_has_words("line"))
+    signed = matching.shingles.signatures(worded, matching.bands, matching.rows)
+    with temporary_table(signed) as signatures:
+        members = _bucket_members(signatures)
+        copies = signatures.where("copied").selectExpr("line_id", "false AS member")
+        wanted = members.selectExpr("line_id", "true AS member").union(copies)
+        wanted = wanted.groupBy("line_id").agg(F.max("member").alias("member"))
+        found = join_back(lines, wanted, ["line_id"])
+    return members, found.withColumn("line", F.expr("if(member, line, NULL)")).drop("member")
+
+
 def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``doc_key`` that loses lines, their numbers as ``surplus``."""
-    lines = _lines(docs)
-    worded = lines.where(_has_words("line"))
-    signed = matching.shingles.with_buckets(worded, matching.bands, matching.rows)
-    with temporary_table(signed.drop("line")) as signatures:
-        components = _components(lines, signatures, matching)
-        places = _with_root(signatures.drop("buckets"), components)
-        repeated = places.groupBy("root").count().where("count > 1").select("root")
-        places = materialize(join_back(places, repeated, ["root"], "left_semi"))
+    members, found = _candidates(_lines(docs), matching)
+    with temporary_table(found) as candidates:
+        texts = materialize(candidates.select("line_id", "line").dropna().distinct())
+        components = _components(members, texts, matching)
+        places = materialize(_with_root(candidates.drop("line"), components))
 
     firsts = places.groupBy("root").agg(F.min(precedence("line_no")).alias("first"))
     firsts = firsts.selectExpr("root", "first.doc_key AS first_key", "first.line_no AS first_no")

@@ -1,10 +1,8 @@
 """Lines as sets of character shingles: MinHash bands, parity sketches and exact similarity.
 
-A line's 32-bit shingle hashes are sorted into a ring, once. Every row of every band has an arc of
-the ring to itself, and its min-hash is the first hash in that arc. If the arc is empty, as most are
-for a short line, it is the least of all the line's hashes under the row's own permutation. So each
-row orders the shingles in its own way, and lines of Jaccard similarity ``s`` agree on it with a
-chance of ``s``, and on a band with about ``s ** rows``, whatever their lengths.
+Every shingle is hashed once. Every row of every band has its own permutation of the hashes, and its
+min-hash is the least of a line's hashes under it. So lines of Jaccard similarity ``s`` agree on a
+row with a chance of ``s``, and on a band with about ``s ** rows``, whatever their lengths.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_WORDS = 16
+# Shingles that share one update of the aggregates. Many more make a method too long to be compiled.
+_BLOCK_SHINGLES = 32
 
 
 def anchors(arcs: int) -> list[int]:
@@ -24,10 +24,15 @@ def anchors(arcs: int) -> list[int]:
     return [2**32 * arc // arcs for arc in range(arcs)]
 
 
-def factors(arcs: int) -> list[int]:
-    """For each arc, an odd number below 2**31 whose products modulo 2**32 permute the hashes."""
-    digests = (hashlib.sha256(arc.to_bytes(4)).digest() for arc in range(arcs))
-    return [int.from_bytes(digest[:4]) >> 1 | 1 for digest in digests]
+def permutations(count: int) -> list[tuple[int, int]]:
+    """Pairs of a shift and a mask, for each of which ``h ^ h << shift ^ mask`` permutes 64 bits."""
+    masks = (hashlib.sha256(n.to_bytes(4)).digest()[:8] for n in range(count))
+    return [(n * 13 % 60 + 1, int.from_bytes(mask, signed=True)) for n, mask in enumerate(masks)]
+
+
+def _units(line: str) -> Column:
+    """``line`` in UTF-32, where a character is found without a scan."""
+    return F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
 
 
 @dataclass(frozen=True)
@@ -44,10 +49,9 @@ class Shingles:
             starts = F.sequence(F.lit(1), last, F.lit(4))
             return F.transform(starts, lambda start: digest(F.substring(units, start, width)))
 
-        # In UTF-32 a character is found without a scan, and as a lambda's argument the line is
-        # encoded once. Digests that cannot be NULL are sorted as plain numbers.
-        units = F.coalesce(F.encode(line, "UTF-32"), F.lit(b""))
-        return F.array_distinct(F.transform(F.array(units), of_all)[0])
+        # As a lambda's argument the line is encoded once. Digests that cannot be NULL are sorted as
+        # plain numbers.
+        return F.array_distinct(F.transform(F.array(_units(line)), of_all)[0])
 
     def _with_ring(self, lines: DataFrame, arcs: int) -> DataFrame:
         """Add the ``ring``, its ``size``, and as ``starts`` the index at which each arc begins."""
@@ -62,19 +66,37 @@ class Shingles:
             .withColumn("starts", F.when(F.size("places") > 0, starts))
         )
 
-    def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
-        """Add ``buckets``: for each band, a hash of its ``rows`` min-hashes of ``line``."""
-        arcs = bands * rows
+    def signatures(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
+        """Replace ``line`` by ``buckets``: for each band, a hash of its ``rows`` min-hashes.
 
-        def min_hash(factor: Column, arc: Column) -> Column:
-            start, stop = F.get("starts", arc), F.coalesce(F.get("starts", arc + 1), "size")
-            permuted = F.transform("ring", lambda digest: (digest * factor).bitwiseAND(2**32 - 1))
-            return F.when(start < stop, F.get("ring", start)).otherwise(F.array_min(permuted))
+        The other columns must tell different lines apart. Lines that are partitioned by one of
+        them are not shuffled again.
+        """
+        keys, width = [name for name in lines.columns if name != "line"], 4 * self.chars
+        encoded = lines.select(*keys, _units("line").alias("units"))
+        encoded = encoded.selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
+        # Spark compiles blocks of columns and their aggregates, but would interpret a lambda.
+        starts = f"explode(sequence(1, last, {4 * _BLOCK_SHINGLES})) AS start"
+        # A line's last block is filled up with its last shingle, which changes no minimum.
+        hashes = {
+            f"h{n}": F.expr(f"xxhash64(crc32(substr(units, least(start + {4 * n}, last), {width})))")
+            for n in range(_BLOCK_SHINGLES)
+        }
+        blocks = encoded.selectExpr("*", starts).withColumns(hashes)
+
+        def min_hash(shift: int, mask: int) -> Column:
+            permuted = ", ".join(f"{h} ^ shiftleft({h}, {shift}) ^ {mask}L" for h in hashes)
+            return F.expr(f"min(least({permuted}))")
+
+        least = [min_hash(*permutation) for permutation in permutations(bands * rows)]
+        buckets = [F.xxhash64(F.lit(n), *least[n * rows : (n + 1) * rows]) for n in range(bands)]
+        return blocks.groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
 
-        least = F.transform(F.lit(factors(arcs)), min_hash)
-        signed = self._with_ring(lines, arcs).withColumn("least", least)
-        buckets = [F.xxhash64(F.lit(n), F.slice("least", n * rows + 1, rows)) for n in range(bands)]
-        return signed.select(*lines.columns, F.array(*buckets).alias("buckets"))
+    def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
+        """Add the ``buckets`` of ``signatures`` to lines that have no key."""
+        keyed = lines.withColumn("_line", F.xxhash64("line"))
+        different = keyed.select("_line", "line").dropDuplicates(["_line"])
+        return keyed.join(self.signatures(different, bands, rows), "_line").drop("_line")
 
     def with_sketches(self, lines: DataFrame) -> DataFrame:
         """Add the ``size`` of each line's set, and a ``sketch`` in which each shingle flips a bit.
