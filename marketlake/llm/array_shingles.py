@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from marketlake.llm.batches import CHUNK_ROWS, chunked_udf, readable, runs
-from marketlake.llm.ragged import bytes_of, lists_of, offsets_of, spans
-from marketlake.llm.shingles import SKETCH_WORDS, Shingles, anchors, factors
+from marketlake.llm.ragged import bytes_of, lists_of, offsets_of
+from marketlake.llm.shingles import SKETCH_WORDS, Shingles, permutations
 
 # Lines are worked on in parts of about this many bytes, whose arrays stay in the processor's cache.
 _PART_BYTES = 2**18
@@ -31,6 +31,18 @@ def _crc_terms(code: int, chars: int) -> list[int]:
     return [zlib.crc32(shingle) ^ zlib.crc32(bytes(4 * chars)) for shingle in shingles]
 
 
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integers."""
+    p1, p2, p3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+    p4, p5, seed, size = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5, 42, 8
+    mixed = values.view(np.uint64) * p2
+    mixed = (mixed << 31 | mixed >> 33) * p1 ^ (seed + p5 + size)
+    mixed = (mixed << 27 | mixed >> 37) * p1 + p4
+    mixed = (mixed ^ mixed >> 33) * p2
+    mixed = (mixed ^ mixed >> 29) * p3
+    return (mixed ^ mixed >> 32).view(np.int64)
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     keys.sort()
     return keys[np.append(True, keys[1:] != keys[:-1])]
@@ -71,23 +83,20 @@ class ArrayShingles(Shingles):
         keys = _distinct(owners << 32 | digests[begins]).view(np.int64)
         return keys, np.searchsorted(keys, np.arange(len(lines) + 1) << 32)
 
-    def _min_hashes(self, lines: pa.Array, permutations: np.ndarray) -> np.ndarray:
-        """For each line and arc, the arc's first hash, or else the line's least permuted one."""
+    def _min_hashes(self, lines: pa.Array, count: int) -> np.ndarray:
+        """For each line, its least hash under each of ``count`` permutations."""
         keys, offsets = self._rings(lines)
-        marks = (np.arange(len(lines))[:, None] << 32) + [*anchors(len(permutations)), 2**32]
-        bounds = np.searchsorted(keys, marks)
-        digests, sizes = keys.astype(np.uint32), np.diff(offsets)
-        least = digests.take(bounds[:, :-1], mode="clip")
-        for arc, empty in enumerate(map(np.flatnonzero, np.diff(bounds).T == 0)):
-            permuted = digests[spans(offsets[empty], sizes[empty])] * permutations[arc]
-            least[empty, arc] = np.minimum.reduceat(permuted, offsets_of(sizes[empty])[:-1])
-        return least
+        hashes = _xxhash64(keys & 2**32 - 1)
+        permuted = (hashes ^ hashes << shift ^ mask for shift, mask in permutations(count))
+        least = [np.minimum.reduceat(values, offsets[:-1]) for values in permuted]
+        return np.column_stack(least).view(np.uint64)
 
-    def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
-        permutations = np.array(factors(bands * rows), np.uint32)
+    def signatures(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
+        return self.with_buckets(lines, bands, rows).drop("line")
 
+    def with_buckets(self, lines: DataFrame, bands: int, rows: int) -> DataFrame:
         def buckets(chunk: pa.Array) -> pa.Array:
-            least = self._min_hashes(chunk, permutations).reshape(len(chunk), bands, rows)
+            least = self._min_hashes(chunk, bands * rows).reshape(len(chunk), bands, rows)
             mixed = np.arange(1, bands + 1, dtype=np.uint64) * _MIX
             for row in range(rows):
                 mixed = (mixed ^ mixed >> 32 ^ least[:, :, row]) * _MIX

@@ -1,12 +1,16 @@
 import random
 import string
+import zlib
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from marketlake.llm.array_shingles import ArrayShingles
 from marketlake.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
-from marketlake.llm.shingles import Shingles
-from tests.llm.support import ODD_ROWS, ascii_words, bag, components, documents, prose
+from marketlake.llm.queries import deduplicated_lines
+from marketlake.llm.shingles import Shingles, permutations
+from tests.llm.support import ODD_ROWS, ascii_words, bag, components, documents, prose, write_corpus
 from tests.support import side_by_side
 
 
@@ -111,6 +115,43 @@ def test_bands_have_high_recall_on_short_lines(spark, measure):
     assert found >= 0.99 * len(pairs)
 
 
+def test_every_shingle_of_a_line_reaches_its_bands(spark):
+    def min_hashes(text):
+        digests = (zlib.crc32(shingle.encode("utf-32-be")) for shingle in shingles(text))
+        hashes = [xxhash.xxh64_intdigest(digest.to_bytes(8, "little"), 42) for digest in digests]
+        return [
+            min(((h ^ h << shift ^ mask) + 2**63) % 2**64 for h in hashes) - 2**63
+            for shift, mask in permutations(60)
+        ]
+
+    draw = random.Random(13)
+    texts = ["".join(draw.choices("abcdefé字🙂 ", k=size)) for size in (*range(1, 140), 1000, 9000)]
+    rows = spark.createDataFrame([(x, min_hashes(x)) for x in texts], "line string, m array<long>")
+    bands = [F.xxhash64(F.lit(n), *[rows.m[5 * n + row] for row in range(5)]) for n in range(12)]
+    found = Shingles().with_buckets(rows.drop("m"), bands=12, rows=5)
+    assert dict(found.collect()) == dict(rows.select("line", F.array(*bands)).collect())
+
+
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    long = line("long", 50)
+    rows = [(1, f"{long}\nFooter."), (2, f"Footer.\n{long}!\nIts own line.")]
+    folder, plans = write_corpus(tmp_path, rows), []
+
+    def planned(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    # Whatever is stored on the way no longer shows in the result's plan.
+    kind = type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: checkpoint(planned(frame)))
+    monkeypatch.setattr(kind, "write", property(lambda frame: write(planned(frame))))
+    found = planned(deduplicated_lines(spark, folder)).collect()
+    assert bag(found) == [(1, rows[0][1], 0, ""), (2, "Its own line.", 2, "0,1")]
+    assert len(plans) > 5
+    assert not [word for word in ("EvalPython", "InArrow", "InPandas") if word in "".join(plans)]
+
+
 def test_lines_with_fewer_shingles_than_a_band_has_rows(spark):
     found = deduplicate_lines(documents(spark, [(1, "Read more >\nRead more >>")]))
     assert bag(found.collect()) == [(1, "Read more >", [1])]
