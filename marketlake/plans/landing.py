medallion_restart: take over what a stopped run has stored

Symptom: A restart cost nearly as much as a new load, although the stopped run had already stored most of it.
Evidence: On 965,756 quotes the job read 20,316,240 rows in 72 scans and 153 stages and shuffled 396 MB. The stopped load was parsed twice, and 204 MB went through anti-joins that found nothing to add.
Fix: A restart recognises a landed load by its ids, takes the quality counts from staging and quarantine when they account for every row, and skips a bronze stage that had finished. In any other case the stage runs as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1447 -> 1389 s, shuffle 5.08 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.14 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 5553 -> 4787 s, shuffle 25.09 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 28.02 -> 17.98 GB, longest task 38 -> 57 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1554 -> 1260 s, shuffle 5.08 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.14 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -16,7 +16,7 @@ from marketlake.schemas import LANDING, PAGE_LOG
 from marketlake.session import materialize, materialize_with
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
-from marketlake.sources.warehouse import STAGE_INPUTS, Warehouse
+from marketlake.sources.warehouse import GOLD_STAGE, QUALITY_STAGE, STAGE_INPUTS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -108,11 +108,24 @@ def _checked_load(quotes: DataFrame) -> Load | None:
     return None if highest is None else Load(lowest - 1, highest)
 
 
+def _landed_by_stopped_run(warehouse: Warehouse, quotes: DataFrame) -> bool:
+    """Whether ``quotes`` only repeat an unfinished load, going by their ids alone."""
+    landed = warehouse.highest_partition(LANDING)
+    unchecked = landed is not None and landed > warehouse.cursor(QUALITY_STAGE)
+    if not unchecked and not warehouse.announced_dates():
+        return False
+    unfinished = warehouse.own_tables().read_since(LANDING, warehouse.cursor(GOLD_STAGE))
+    # The log has each id once, so a repeated id is left over just like a new one.
+    return quotes.select(*LANDING.key).exceptAll(unfinished.select(*LANDING.key)).isEmpty()
+
+
 def land_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Append raw quotes that already carry their ids, such as the next part of an exported log.
 
     An id that ``quotes`` repeat raises ``ConstraintError`` before anything is written.
     """
+    if _landed_by_stopped_run(warehouse, quotes):
+        return
     load = _checked_load(quotes)
     if load is None:
         return

@@ -14,7 +14,7 @@ from marketlake.operators.validation import MIN_SCORE
 from marketlake.plans.audit import Run, audited_run
 from marketlake.plans.gold import Scope, refresh_gold
 from marketlake.plans.landing import land_pages, land_quotes
-from marketlake.plans.quality import Gate, check_quality, enforce_gate
+from marketlake.plans.quality import Gate, check_quality, enforce_gate, resume_quality
 from marketlake.plans.refine import absorb_staged, update_bronze, update_silver
 from marketlake.sources.tables import read_pages
 from marketlake.sources.warehouse import (
@@ -109,7 +109,8 @@ def catch_up(
         if pages is not None:
             run.landing = land_pages(warehouse, pages, F.col("fetched_at"))
         run.task = QUALITY_STAGE
-        run.quality = check_quality(warehouse, F.col("created_at"), min_score)
+        resumed = resume_quality(warehouse, min_score)
+        run.quality = resumed or check_quality(warehouse, F.col("created_at"), min_score)
         enforce_gate(warehouse, run.quality, Gate.WARN, min_score)
         run.task = f"{BRONZE_STAGE}, {SILVER_STAGE}"
         absorb_staged(warehouse)

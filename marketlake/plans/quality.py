@@ -106,6 +106,29 @@ def check_quality(
     return _report(warehouse, *counts, min_score)
 
 
+def resume_quality(warehouse: Warehouse, min_score: float = MIN_SCORE) -> QualityReport | None:
+    """Finish a load that a stopped run has routed and scored, without parsing it again.
+
+    None, and nothing changes, unless the stored tables account for every unread landing row.
+    """
+    cursor = warehouse.cursor(QUALITY_STAGE)
+    routed = [*warehouse.partitions(STAGING), *warehouse.partitions(QUARANTINE)]
+    through = max(map(int, routed), default=cursor)
+    if through <= cursor:
+        return None
+    if warehouse.read(QUALITY_METRICS).where(F.col("max_ingestion_id") == through).isEmpty():
+        return None
+    own = warehouse.own_tables()
+    total = warehouse.unread(QUALITY_STAGE).count()
+    valid = scan_since(own.read(STAGING, [through]), cursor).count()
+    rejected = scan_since(own.read(QUARANTINE, [through]), cursor).count()
+    if valid + rejected != total:
+        return None
+    warehouse.record(last_counts=[total, valid])
+    warehouse.move_cursor(QUALITY_STAGE, through)
+    return _report(warehouse, total, valid, min_score)
+
+
 def last_report(warehouse: Warehouse, min_score: float = MIN_SCORE) -> QualityReport | None:
     """The stored result of the most recent load, held against ``min_score``."""
     counts = warehouse.progress.last_counts

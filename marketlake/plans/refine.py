@@ -27,7 +27,7 @@ from marketlake.operators.quotes import (
     is_quote,
     set_aside,
 )
-from marketlake.schemas import BRONZE, SET_ASIDE, SILVER, STAGING
+from marketlake.schemas import BRONZE, CURSORS, SET_ASIDE, SILVER, STAGING
 from marketlake.session import concurrently, materialize
 from marketlake.sources.store import Load, TableStore
 from marketlake.sources.tables import spread
@@ -123,12 +123,14 @@ def absorb_staged(warehouse: Warehouse) -> None:
         return
     checked = _typed(warehouse, staged)
     quotes = {stage: scan_since(checked.where(is_quote()), at) for stage, at in cursors.items()}
-    concurrently(
-        warehouse.spark,
-        lambda: report_misfits(warehouse, checked, load),
-        lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
-        lambda: _absorb_days(warehouse, days_of(quotes[SILVER_STAGE])),
-    )
+    writes = [lambda: _absorb_days(warehouse, days_of(quotes[SILVER_STAGE]))]
+    # Bronze may have finished before a stop. An opening cursor does not vouch for the misfits.
+    if cursors[BRONZE_STAGE] < load.through or warehouse.opens_with(CURSORS):
+        writes += [
+            lambda: report_misfits(warehouse, checked, load),
+            lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
+        ]
+    concurrently(warehouse.spark, *writes)
     for stage, position in cursors.items():
         if position < load.through:
             warehouse.move_cursor(stage, load.through)
