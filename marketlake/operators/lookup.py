@@ -6,7 +6,7 @@ the lookup was tiny. Here the lookup is computed and measured first.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +91,9 @@ def split_by(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that match a row of ``wanted`` on all its columns, and the others."""
     measured = *_measured(wanted, MAX_BROADCAST_BYTES), wanted.columns
     return _join_measured(rows, *measured, "semi"), _join_measured(rows, *measured, "anti")
+
+
+def splitter(wanted: DataFrame) -> Callable[[DataFrame], tuple[DataFrame, ...]]:
+    """``split_by`` for any number of tables, with ``wanted`` computed and measured only once."""
+    measured = *_measured(wanted, MAX_BROADCAST_BYTES), wanted.columns
+    return lambda rows: tuple(_join_measured(rows, *measured, how) for how in ("semi", "anti"))

@@ -163,9 +163,11 @@ def refresh_gold(
     return dates
 
 
-def restate_gold(warehouse: Warehouse, snapshots: DataFrame, clock: datetime) -> None:
-    """Repair the reports after silver changed or lost the ``snapshots`` with these keys."""
-    dates = sorted(warehouse.touched(SILVER, snapshots))
+def restate_gold(
+    warehouse: Warehouse, snapshots: DataFrame, dates: list[date], clock: datetime
+) -> None:
+    """Repair the reports after silver changed or lost the ``snapshots``, which lie on ``dates``."""
+    dates = sorted(dates)
     touched = warehouse.read(SILVER, dates)
     dependent = _dependent_dates(warehouse.read_from(SILVER, dates[0]), snapshots, dates)
     results = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.calendar import join_per_date
 from marketlake.operators.layers import coins_of, days_of
-from marketlake.operators.lookup import split_by
+from marketlake.operators.lookup import split_by, splitter
 from marketlake.operators.merge import insert_if_absent
 from marketlake.operators.quotes import fits
 from marketlake.plans.gold import restate_gold
@@ -38,11 +39,33 @@ def failed_batches(store: TableStore) -> DataFrame:
     return store.read(QUALITY_METRICS).where("NOT passed").selectExpr("batch_ts AS created_at")
 
 
-def _rebuild(warehouse: Warehouse, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in the place of all stored rows that have one of ``keys``."""
-    partitions = warehouse.touched(table, keys)
-    _, others = split_by(warehouse.read(table, partitions), keys)
-    warehouse.replace(table, others.unionByName(rows), emptying=partitions)
+def _rebuild(
+    warehouse: Warehouse,
+    table: Table,
+    partitions: list,
+    keys: DataFrame,
+    quotes: DataFrame,
+    rows_of: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the stored rows that have one of ``keys`` by the ``rows_of`` their ``quotes``."""
+    if partitions:
+        by_key = splitter(keys)
+        rebuilt = rows_of(by_key(quotes)[0])
+        _, others = by_key(warehouse.read(table, partitions))
+        warehouse.replace(table, others.unionByName(rebuilt), emptying=partitions)
+
+
+def _stale_coins(bronze: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The coins that may lose their first or their last quote. No other quote shows in bronze."""
+    lost = withdrawn.groupBy("coin_id").agg(
+        F.min("created_at").alias("earliest"), F.max("ingestion_id").alias("highest")
+    )
+    unaffected = [
+        lost.coin_id == bronze.coin_id,
+        lost.earliest > bronze.created_at,
+        lost.highest < bronze.ingestion_id,
+    ]
+    return lost.join(bronze, unaffected, "left_anti").select("coin_id")
 
 
 def retract_batches(warehouse: Warehouse, batches: DataFrame, clock: datetime) -> None:
@@ -54,20 +77,27 @@ def retract_batches(warehouse: Warehouse, batches: DataFrame, clock: datetime) -
     """
     if any(map(warehouse.opens_with, (STAGING, BRONZE, SILVER))):
         raise ValueError("opening tables cannot be rebuilt from the quotes in staging")
-    withdrawn, remaining = split_by(warehouse.read(STAGING).where(fits()), batches)
+    staged = warehouse.appended(STAGING)
+    if staged is None:
+        return
+    by_batch, day = splitter(batches), F.to_date("created_at").alias("snapshot_date")
+    # Only bronze can need a quote from another day than those of the batches.
+    same_days, _ = split_by(staged.drop("payload").select("*", day), batches.select(day))
+    going, staying = by_batch(materialize(same_days))
+    withdrawn, kept = going.where(fits()), staying.where(fits())
     snapshots = materialize(days_of(withdrawn).select(*SILVER.key))
-    if not snapshots.isEmpty():
-        coins = snapshots.select("coin_id").distinct()
-        dated = remaining.withColumn("snapshot_date", F.to_date("created_at"))
+    if dates := warehouse.touched(SILVER, snapshots):
+        coins, shards = warehouse.staged(BRONZE, _stale_coins(warehouse.read(BRONZE), withdrawn))
+        _, remaining = by_batch(staged.where(fits()))
         warehouse.record(settled_before=None)
         concurrently(
             warehouse.spark,
             lambda: warehouse.merge(RETRACTED, snapshots, _add_snapshots),
-            lambda: _rebuild(warehouse, BRONZE, coins, coins_of(split_by(remaining, coins)[0])),
-            lambda: _rebuild(warehouse, SILVER, snapshots, days_of(split_by(dated, snapshots)[0])),
+            lambda: _rebuild(warehouse, BRONZE, shards, coins, remaining, coins_of),
+            lambda: _rebuild(warehouse, SILVER, dates, snapshots, kept, days_of),
         )
-        restate_gold(warehouse, snapshots, clock)
-    warehouse.withdraw(STAGING, batches)
+        restate_gold(warehouse, snapshots, dates, clock)
+    warehouse.withdraw(STAGING, going, keep=lambda rows: by_batch(rows)[1])
 
 
 def _add_snapshots(known: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from marketlake.schemas import (
     Table,
     ddl,
 )
-from marketlake.session import materialize, materialize_with, scratch_folder
+from marketlake.session import materialize_with, scratch_folder
 from marketlake.sources.tables import read_table, table_path
 
 # The tables that an opening folder can supply: those only added to, and those rewritten.
@@ -207,11 +207,21 @@ class TableStore:
         # Usually the log has none of them, and then the load need not be shuffled for a join.
         self.append(log, rows if known.isEmpty() else absent(known, rows, log.key), load)
 
-    def withdraw(self, log: Table, unwanted: DataFrame) -> None:
-        """Rewrite each append that has rows matching ``unwanted`` on its columns, without them."""
-        if loads := self.partitions(log):
-            going, staying = split_by(self._written(log, loads), unwanted)
-            folders = materialize(going.select(log.partition.name, _APPEND).distinct())
+    def appended(self, log: Table) -> DataFrame | None:
+        """The rows appended here, each with the folder it lies in. None before the first."""
+        loads = self.partitions(log)
+        return self._written(log, loads) if loads else None
+
+    def withdraw(
+        self, log: Table, going: DataFrame, keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite each append that holds a row of ``going`` as ``keep(its rows)``.
+
+        ``going`` must come from ``appended``. No other load is opened.
+        """
+        folders, loads = self.staged(log, going.select(log.partition.name, _APPEND).distinct())
+        if loads:
+            staying = keep(self._written(log, loads))
             self._write(log, split_by(staying, folders)[0], folders)
 
     def touched(self, table: Table, rows: DataFrame) -> list:
