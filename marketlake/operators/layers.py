@@ -59,12 +59,12 @@ def daily_snapshot(silver: DataFrame, changed: DataFrame, clock: Column) -> Data
     return upsert(silver, rows, SILVER.key, _CLOSING)
 
 
-def coins_of(quotes: DataFrame) -> DataFrame:
+def coins_of(quotes: DataFrame, seen_at: str = "created_at") -> DataFrame:
     """The bronze rows that ``quotes`` alone imply: each coin's last quote and first sighting."""
     last = F.struct(*_QUOTE, F.col("created_at").alias("updated_at"))
     return (
         quotes.groupBy("coin_id")
-        .agg(F.max_by(last, _arrival()).alias("last"), F.min("created_at").alias("first_seen"))
+        .agg(F.max_by(last, _arrival()).alias("last"), F.min(seen_at).alias("first_seen"))
         .select(
             "coin_id",
             "last.*",
@@ -89,14 +89,18 @@ def opening_quote(*columns: str | Column) -> Column:
     return F.min_by(F.struct(*columns), F.struct("created_at", F.bitwise_not("ingestion_id")))
 
 
-def days_of(quotes: DataFrame) -> DataFrame:
-    """The silver rows that processing every batch of ``quotes`` on arrival would have left."""
+def days_of(quotes: DataFrame, last_names: bool = False) -> DataFrame:
+    """The silver rows that processing every batch of ``quotes`` on arrival would have left.
+
+    ``last_names`` adds the closing quote's symbol and name, which ``coins_of_days`` needs.
+    """
     opening = opening_quote(*NAMES, "ingestion_id", F.col("created_at").alias("opened_at"))
     closing = F.struct(
         *MEASURES,
         F.col("created_at").alias("processed_at"),
         F.col("ingestion_id").alias("last_ingestion_id"),
         "page_id",
+        *[F.col(name).alias(f"last_{name}") for name in NAMES if last_names],
     )
     return (
         quotes.groupBy("coin_id", date_of("created_at").alias("snapshot_date"))
@@ -105,6 +109,13 @@ def days_of(quotes: DataFrame) -> DataFrame:
     )
 
 
+def coins_of_days(days: DataFrame) -> DataFrame:
+    """``coins_of`` the quotes behind ``days``: the first opened a day and the last closed one."""
+    closing = {name: F.col(f"last_{name}") for name in (*NAMES, "ingestion_id")}
+    quotes = days.withColumns({**closing, "created_at": F.col("processed_at")})
+    return coins_of(quotes, seen_at="opened_at")
+
+
 def absorb_days(silver: DataFrame, days: DataFrame) -> DataFrame:
     """Merge the result of ``days_of`` into silver: the earlier opening and later closing win."""
     opens_earlier = (incoming("opened_at") < stored("opened_at")) | (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from marketlake.operators.layers import (
     absorb_coins,
     absorb_days,
     coins_of,
+    coins_of_days,
     current_state,
     daily_snapshot,
     days_of,
@@ -104,8 +105,21 @@ def update_silver(warehouse: Warehouse, clock: datetime) -> None:
         _file_load(warehouse, load, clock)
 
 
-def _absorb_days(warehouse: Warehouse, days: DataFrame) -> None:
-    days, dates = warehouse.staged(SILVER, days)
+def _staged_load(warehouse: Warehouse, cursor: int) -> tuple[DataFrame, Load | None]:
+    """The staged rows above ``cursor``, and their load.
+
+    The newest partition is named after its highest id, unless that row was rejected. Looking
+    there first lets Parquet skip nearly all ids.
+    """
+    end = warehouse.highest_partition(STAGING)
+    if end is not None and end > cursor:
+        _, tail = warehouse.next_load(BRONZE_STAGE, after=end - 1)
+        if tail is not None:
+            return warehouse.read_since(STAGING, cursor), Load(cursor, tail.through)
+    return warehouse.next_load(BRONZE_STAGE, after=cursor)
+
+
+def _absorb_days(warehouse: Warehouse, days: DataFrame, dates: list[date]) -> None:
     warehouse.announce_dates(dates)
     warehouse.replace(SILVER, absorb_days(warehouse.read(SILVER, dates), days))
 
@@ -114,21 +128,24 @@ def absorb_staged(warehouse: Warehouse) -> None:
     """Bring bronze and silver up to date with staged quotes that keep their own clock.
 
     Such a load can span many days, of which bronze would remember only the last. Silver therefore
-    reads staging too, and the two stages run side by side.
+    reads staging itself. If both stages start from the same id, bronze follows from the same pass.
     """
     _finish_filing(warehouse)
     cursors = {stage: warehouse.cursor(stage) for stage in (BRONZE_STAGE, SILVER_STAGE)}
-    staged, load = warehouse.next_load(BRONZE_STAGE, after=min(cursors.values()))
+    staged, load = _staged_load(warehouse, min(cursors.values()))
     if load is None:
         return
     checked = _typed(warehouse, staged)
     quotes = {stage: scan_since(checked.where(is_quote()), at) for stage, at in cursors.items()}
-    writes = [lambda: _absorb_days(warehouse, days_of(quotes[SILVER_STAGE]))]
+    level = cursors[BRONZE_STAGE] == cursors[SILVER_STAGE]
+    days, dates = warehouse.staged(SILVER, days_of(quotes[SILVER_STAGE], last_names=level))
+    coins = coins_of_days(days) if level else coins_of(quotes[BRONZE_STAGE])
+    writes = [lambda: _absorb_days(warehouse, days, dates)]
     # Bronze may have finished before a stop. An opening cursor does not vouch for the misfits.
     if cursors[BRONZE_STAGE] < load.through or warehouse.opens_with(CURSORS):
         writes += [
             lambda: report_misfits(warehouse, checked, load),
-            lambda: warehouse.merge(BRONZE, coins_of(quotes[BRONZE_STAGE]), absorb_coins),
+            lambda: warehouse.merge(BRONZE, coins, absorb_coins),
         ]
     concurrently(warehouse.spark, *writes)
     for stage, position in cursors.items():
